@@ -1,0 +1,212 @@
+"""The command line. A command exits with 1 if its data was refused or failed a check."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallystar.errors import DataError
+from tallystar.jobs import daily, loading, publishing
+from tallystar.jobs.database_sync import sync_database
+from tallystar.jobs.flat_export import export_flat
+from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
+from tallystar.plans import drop_checks, quality
+from tallystar.plans.star import Star
+from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
+from tallystar.session import build_session, checkpoint
+from tallystar.sources.archive import Archive
+from tallystar.sources.drops import Drop, list_drops
+from tallystar.sources.extract import Extract
+from tallystar.sources.jdbc import Database
+from tallystar.streaming.drops import watch_drops
+from tallystar.warehouse import Warehouse, copy_tables
+
+log = logging.getLogger(__name__)
+
+PASSWORD_VARIABLE = "TALLYSTAR_JDBC_PASSWORD"
+
+Arguments = argparse.Namespace
+
+
+def init(spark: SparkSession, args: Arguments) -> bool:
+    """Create the tables and views, optionally starting from an exported star schema."""
+    warehouse = _open(spark, args)
+    if args.extract:
+        copy_tables(Extract(spark, args.extract), warehouse, STAR_TABLES)
+    return True
+
+
+def load(spark: SparkSession, args: Arguments) -> bool:
+    """Run the daily job on a folder that holds orders.csv and customers.csv."""
+    loaded_at = args.loaded_at or datetime.now(UTC)
+    retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
+    return daily.run_daily_load(spark, args.source, args.location, loaded_at, args.prefix, retry).ok
+
+
+def backfill(spark: SparkSession, args: Arguments) -> bool:
+    """Run the daily job for the dated drops of a landing folder, oldest first."""
+    retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
+    reports = daily.load_drops(_open(spark, args), _drops(spark, args), retry)
+    return all(report.ok for report in reports)
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> bool:
+    """Load the good records of dated drops and set the bad ones aside."""
+    warehouse, archive = _open(spark, args), Archive.scan(spark, _drops(spark, args))
+    load_with_quarantine(warehouse, archive)
+    outcomes = warehouse.read(OUTCOMES, archive.days)
+    _show(outcomes.orderBy("drop_date", "file_name", "outcome"), args)
+    return True
+
+
+def watch(spark: SparkSession, args: Arguments) -> bool:
+    """Load every drop that is new in a landing folder, exactly once."""
+    retry, reports = daily.RetryPolicy(delay_seconds=args.retry_delay), []
+    query = watch_drops(_open(spark, args), args.landing, args.interval, retry, reports.append)
+    query.awaitTermination()
+    return all(report.ok for report in reports)
+
+
+def validate(spark: SparkSession, args: Arguments) -> bool:
+    """Tell which dated drops would be refused and which cells are invalid. Loads nothing."""
+    archive = Archive.scan(spark, _drops(spark, args))
+    faults = checkpoint(drop_checks.drop_faults(archive))
+    _show(faults.orderBy("drop_date"), args)
+    _show(drop_checks.invalid_cells(archive).drop("record_id"), args)
+    return faults.filter("NOT sound").isEmpty()
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> bool:
+    """Apply all batches of exported staging tables in one commit."""
+    staged = map(Extract(spark, args.extract).read, STAGING_TABLES)
+    report = loading.catch_up(_open(spark, args), *staged)
+    return not report.verdict.refusals and not report.failed_checks
+
+
+def withdraw(spark: SparkSession, args: Arguments) -> bool:
+    """Take one day's load out of the fact table."""
+    with _open(spark, args).transaction() as changes:
+        changes.delete_partitions(FACT_SALES, [args.day])
+    return True
+
+
+def check(spark: SparkSession, args: Arguments) -> bool:
+    """Run the quality and foreign key checks on the whole fact table."""
+    star = Star(_open(spark, args).snapshot())
+    quality.enforce(quality.fact_checks(star.facts), quality.foreign_key_checks(star))
+    return True
+
+
+def sql(spark: SparkSession, args: Arguments) -> bool:
+    """Answer a query on the databases staging, dwh and datamart."""
+    _open(spark, args)
+    _show(spark.sql(args.query), args)
+    return True
+
+
+def publish(spark: SparkSession, args: Arguments) -> bool:
+    """Store the marts as tables and reconcile them with the facts."""
+    warehouse = _open(spark, args)
+    with warehouse.transaction() as changes:
+        publishing.store_marts(changes, Star(changes))
+    _show(publishing.reconcile_marts(changes, Star(changes)), args)
+    return True
+
+
+def export(spark: SparkSession, args: Arguments) -> bool:
+    """Export the star as one wide table, and print its folder."""
+    warehouse = _open(spark, args)
+    print(export_flat(warehouse, Star(warehouse.snapshot())) or "There are no facts to export")
+    return True
+
+
+def sync(spark: SparkSession, args: Arguments) -> bool:
+    """Deliver what has changed in the star and the marts to a relational database."""
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in login.items() if value is not None}
+    database = Database(spark, args.url, properties, args.connections)
+    _show(sync_database(Star(_open(spark, args).snapshot()), database), args)
+    return True
+
+
+def retired(spark: SparkSession, args: Arguments) -> bool:
+    """List the data folders that recent commits no longer use, for a retention job."""
+    for folder in _open(spark, args).retired_folders(args.keep):
+        print(folder)
+    return True
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        return 0 if args.command(build_session(), args) else 1
+    except DataError as error:
+        log.error("%s", error)
+        return 1
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallystar", description="A sales warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    stored, landing, retrying, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored.add_argument("location", help="the warehouse's folder")
+    stored.add_argument("--prefix", default="", help="put before the database names")
+    landing.add_argument("landing", help="a folder of drops named YYYY-MM-DD")
+    retrying.add_argument(
+        "--retry-delay", type=float, default=daily.DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
+    )
+    showing.add_argument("--rows", type=int, default=100, help="the most rows to print")
+    dated = argparse.ArgumentParser(add_help=False, parents=[landing])
+    dated.add_argument("--since", type=date.fromisoformat, default=date.min, metavar="DAY")
+    dated.add_argument("--until", type=date.fromisoformat, default=date.max, metavar="DAY")
+
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, text = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=text, description=text, parents=shared)
+        options.set_defaults(command=command)
+        return options
+
+    add(init, stored).add_argument("--extract", help="a folder with the five tables as Parquet")
+    one_day = add(load, stored, retrying)
+    one_day.add_argument("source", help="the folder with the two files")
+    one_day.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now, in UTC")
+    add(backfill, stored, dated, retrying)
+    add(quarantine, stored, dated, showing)
+    add(watch, stored, landing, retrying).add_argument(
+        "--interval", help='keep running and look this often, such as "5 minutes"'
+    )
+    add(validate, dated, showing)
+    add(catch_up, stored).add_argument("extract", help="a folder with staging tables as Parquet")
+    add(withdraw, stored).add_argument("day", type=date.fromisoformat)
+    add(check, stored)
+    add(sql, stored, showing).add_argument("query")
+    add(publish, stored, showing)
+    add(export, stored)
+    delivery = add(sync, stored, showing)
+    delivery.add_argument("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}")
+    delivery.add_argument("--user")
+    delivery.add_argument("--connections", type=int, default=Database.connections)
+    add(retired, stored).add_argument("--keep", type=int, default=30, help="commits to keep")
+    return parser
+
+
+def _open(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, args.location, args.prefix)
+    warehouse.define()
+    return warehouse
+
+
+def _drops(spark: SparkSession, args: Arguments) -> list[Drop]:
+    return [drop for drop in list_drops(spark, args.landing) if args.since <= drop.day <= args.until]
+
+
+def _show(rows: DataFrame, args: Arguments) -> None:
+    rows.show(args.rows, truncate=False)

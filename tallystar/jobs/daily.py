@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -83,6 +83,8 @@ class DailyLoad:
         loaded_at: datetime,
         retry: RetryPolicy = DEFAULT_RETRY,
     ):
+        if loaded_at.tzinfo is not None:
+            loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
         self.warehouse = warehouse
         self.source_folder = source_folder
         self.loaded_at = loaded_at

@@ -1,6 +1,9 @@
-WITH counts AS (
-    SELECT column_name, content, count(*) AS n
-    FROM staging_orders UNPIVOT INCLUDE NULLS (content FOR column_name IN (
+-- The row of weight 0 keeps every column in the result when the table is empty.
+WITH weighted AS (
+    SELECT *, 1 AS weight FROM staging_orders UNION ALL BY NAME SELECT 0 AS weight
+), counts AS (
+    SELECT column_name, content, sum(weight)::BIGINT AS n
+    FROM weighted UNPIVOT INCLUDE NULLS (content FOR column_name IN (
         order_id, customer_id, order_date, ship_date, ship_mode, product_id, product_name,
         category, sub_category, city, state, country, region
     ))

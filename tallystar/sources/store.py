@@ -28,6 +28,9 @@ from tallystar.sources.files import FileSystem
 # The value of a table's partition column, or a tuple of values if it has several.
 Partition = date | int | tuple
 
+# Named like a partition, so that one scan can read the folders of many writes.
+_WRITE_FOLDER = "write_id="
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published while this transaction was open."""
@@ -149,7 +152,8 @@ class Transaction(Snapshot):
         written = Observation()
         largest_keys = (F.max(key).alias(key) for key in table.surrogate_keys)
         rows = rows.observe(written, F.count("*").alias("rows"), *largest_keys)
-        target = f"{self.store.folder(table)}/write_id={self.version}-{uuid.uuid4().hex[:12]}"
+        write_id = f"{self.version}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.store.folder(table)}/{_WRITE_FOLDER}{write_id}"
         rows.write.partitionBy(*table.partition_by).parquet(target)
 
         figures = written.get
@@ -204,6 +208,23 @@ class Store:
         if changes.manifest != base.manifest:
             self._publish(changes)
 
+    def retired_folders(self, keep_versions: int) -> list[str]:
+        """The replaced and abandoned writes that none of the latest commits refers to.
+
+        A store never erases anything; this is the list for a retention job.
+        """
+        latest = self.snapshot().version
+        live = {
+            f"{self.location}/{table.replace('.', '/')}/{folder.partition('/')[0]}"
+            for version in range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+            for table, folders in self.snapshot_at(version).manifest.folders.items()
+            for folder in folders
+        }
+        writes = self.files.glob(f"{self.location}/*/*/{_WRITE_FOLDER}*")
+        # A higher version belongs to a transaction that may still be open.
+        ended = (w for w in writes if int(w.name.removeprefix(_WRITE_FOLDER).split("-")[0]) <= latest)
+        return [write.path for write in ended if write.path not in live]
+
     def _publish(self, changes: Transaction) -> None:
         draft = f"{self.location}/_commits/{uuid.uuid4().hex}.draft"
         self.files.create(draft, json.dumps(asdict(changes.manifest), indent=1))

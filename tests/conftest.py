@@ -6,8 +6,7 @@ import pytest
 from tallystar.session import build_session, session_setting
 from tallystar.sources.store import Store
 from tallystar.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +30,18 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    """A folder of small tables full of nulls, repeats, hot keys and extreme values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), with_rows=False)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
