@@ -10,14 +10,20 @@ from tallystar.functions.dates import any_unreadable, read_date
 from tallystar.plans.facts import MISS_FLAGS, resolve, to_facts
 from tallystar.plans.star import TableSource
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, ORDERS, STAGING_ORDERS, Table
-from tallystar.session import cached, session_setting
+from tallystar.session import cached, session_settings
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.sink import start_transactional
 
 ALLOWED_DELAY_DAYS = 45
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that may outgrow memory. A micro-batch uploads only its changes and counts no rows.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 STREAM_REJECTS = Table("audit", "stream_rejects", STAGING_ORDERS.columns | {"reason": "string"})
 DISTINCT_LINES = Table("streamed", "distinct_order_lines", ORDERS.columns)
@@ -76,7 +82,7 @@ def start_deduplication(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         changes.append(DISTINCT_LINES, batch)
 
-    with session_setting(orders.sparkSession, STATE_STORE_SETTING, ON_DISK_STATE_STORE):
+    with session_settings(orders.sparkSession, ON_DISK_STATE):
         return start_transactional(new_lines, store, "deduplication", apply, interval)
 
 

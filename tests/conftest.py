@@ -3,10 +3,14 @@ import uuid
 
 import pytest
 
-from tallystar.session import build_session, session_setting
+from tallystar.session import build_session, session_settings
 from tallystar.sources.store import Store
 from tallystar.warehouse import Warehouse
 from tests.awkward_data import write_tables
+from tests.support import AS_IF_LARGE
+
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -54,9 +59,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: nothing is broadcast, and partitions are not merged."""
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    with session_settings(spark, AS_IF_LARGE):
         yield

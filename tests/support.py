@@ -21,6 +21,12 @@ from tallystar.schemas import (
 
 LONG_AGO = datetime(2020, 1, 1)
 
+# Small tables are planned like large ones if nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 ORDER = {
     "order_id": "O1",
     "customer_id": "C1",

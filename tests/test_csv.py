@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tallystar.errors import RefusedError
 from tallystar.operators.frames import literal_rows
 from tallystar.schemas import CUSTOMERS
-from tallystar.session import session_setting
+from tallystar.session import session_settings
 from tallystar.sources import archive
 from tallystar.sources.archive import Archive
 from tallystar.sources.csv_files import ONE_TASK_BYTES, CsvFile, write_csv
@@ -63,7 +63,7 @@ def test_records_survive_block_and_buffer_boundaries(spark, tmp_path, limit):
     records.insert(5000, ["longer than a block\n" * 9000, "", "", ""])
     text = csv_text([HEADER, *records]).removesuffix("\n")
     source = open_text(spark, tmp_path, text)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "65536"):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "65536"}):
         assert source.lines().rdd.getNumPartitions() > 20
         assert bag(source.cells(COLUMNS, limit)) == read_with_python(text)
 
