@@ -51,8 +51,7 @@ def load(spark: SparkSession, args: Arguments) -> bool:
 def backfill(spark: SparkSession, args: Arguments) -> bool:
     """Run the daily job for the dated drops of a landing folder, oldest first."""
     retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
-    reports = daily.load_drops(_open(spark, args), _drops(spark, args), retry)
-    return all(report.ok for report in reports)
+    return daily.load_drops(_open(spark, args), _drops(spark, args), retry).ok
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> bool:
@@ -84,8 +83,7 @@ def validate(spark: SparkSession, args: Arguments) -> bool:
 def catch_up(spark: SparkSession, args: Arguments) -> bool:
     """Apply all batches of exported staging tables in one commit."""
     staged = map(Extract(spark, args.extract).read, STAGING_TABLES)
-    report = loading.catch_up(_open(spark, args), *staged)
-    return not report.verdict.refusals and not report.failed_checks
+    return loading.catch_up(_open(spark, args), *staged).ok
 
 
 def withdraw(spark: SparkSession, args: Arguments) -> bool:
@@ -205,7 +203,8 @@ def _open(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _drops(spark: SparkSession, args: Arguments) -> list[Drop]:
-    return [drop for drop in list_drops(spark, args.landing) if args.since <= drop.day <= args.until]
+    drops = list_drops(spark, args.landing)
+    return [drop for drop in drops if args.since <= drop.day <= args.until]
 
 
 def _show(rows: DataFrame, args: Arguments) -> None:

@@ -1,4 +1,4 @@
-"""Delivered date text, date keys and calendar attributes."""
+"""Delivered date text, date keys, calendar attributes and load times."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallystar.schemas import LOADED_AT
+
 # A cast alone would also accept a bare year, a time of day, padding and years of five digits.
 _YEAR_MONTH_DAY = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _SATURDAY = 5
@@ -60,4 +62,14 @@ def calendar_columns(day: str) -> list[Column]:
 
 def timestamp(moment: datetime) -> Column:
     """A zoneless literal. `lit` would shift it between the machine's and the session's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(_timestamp_sql(moment))
+
+
+def in_batches(batches: Iterable[datetime], column: str = LOADED_AT) -> Column:
+    """Whether a column holds the load time of one of the batches."""
+    moments = ", ".join(map(_timestamp_sql, sorted(batches)))
+    return F.expr(f"{column} IN ({moments})" if moments else "false")
+
+
+def _timestamp_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"

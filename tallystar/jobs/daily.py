@@ -1,32 +1,38 @@
-"""The daily job: one drop of CSV files, through staging, into the star schema."""
+"""The daily job: drops of CSV files, through staging, into the star schema.
+
+A run takes one drop or a backlog of them. The result is that of loading them one after another,
+but every table is written only once, so a backlog costs about as much as one large drop.
+"""
 
 from __future__ import annotations
 
 import logging
 import time
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallystar.errors import DataError, RefusedError
+from tallystar.errors import DataError
 from tallystar.jobs import loading
-from tallystar.jobs.screening import screen_delivery
-from tallystar.jobs.staging import stage_file
+from tallystar.jobs.loading import LoadReport
+from tallystar.jobs.screening import Verdict, screen_delivery, screen_each
+from tallystar.jobs.staging import stage_files
 from tallystar.plans import quality
 from tallystar.plans.star import Star
-from tallystar.schemas import FACT_SALES, STAGING_CUSTOMERS, STAGING_ORDERS, Feed
+from tallystar.schemas import CUSTOMERS, FACT_SALES, ORDERS, STAGING_ORDERS, STAGING_TABLES, Feed
 from tallystar.session import concurrently
-from tallystar.sources.csv_files import CsvFile
+from tallystar.sources.csv_files import count_lines
 from tallystar.sources.drops import Drop, open_sources
+from tallystar.sources.store import Transaction
 from tallystar.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Names the load whose dimensions are stored while its facts are not yet.
-_AWAITING_FACTS = "daily_load.awaiting_facts"
+# Names the run whose batches are in staging, its verdict on them, and what it has stored.
+_PROGRESS = "daily_load"
 
 
 @dataclass(frozen=True)
@@ -51,115 +57,115 @@ class RetryPolicy:
 DEFAULT_RETRY = RetryPolicy()
 
 
-@dataclass
-class LoadReport:
-    """What became of a drop.
-
-    Attributes:
-        line_counts: Lines after the header, by file name.
-        refusal: Why the drop is broken. In that case no dimension or fact has changed.
-        failed_checks: The quality checks that failed after loading. They remove nothing.
-    """
-
-    loaded_at: datetime
-    line_counts: dict[str, int] = field(default_factory=dict)
-    staged_rows: dict[str, int] = field(default_factory=dict)
-    fact_rows: int | None = None
-    refusal: str | None = None
-    failed_checks: list[str] = field(default_factory=list)
-
-    @property
-    def ok(self) -> bool:
-        return self.refusal is None and not self.failed_checks
+class DailyLoad:
+    """The steps of one run. Each publishes all or nothing and can safely be repeated.
 
+    A broken drop is reported and changes no dimension or fact; the others are loaded.
 
-class DailyLoad:
-    """The steps of one day's load. Each publishes all or nothing and can safely be repeated."""
+    Args:
+        name: Tells this run from other runs on the same drops.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        source_folder: str,
-        loaded_at: datetime,
+        drops: Iterable[Drop],
         retry: RetryPolicy = DEFAULT_RETRY,
+        name: str = "",
     ):
-        if loaded_at.tzinfo is not None:
-            loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
+        drops = sorted(drops)
         self.warehouse = warehouse
-        self.source_folder = source_folder
-        self.loaded_at = loaded_at
         self.retry = retry
-        self.report = LoadReport(loaded_at)
-        self._sources: dict[Feed, CsvFile] = {}
+        self.report = LoadReport()
+        self._folders = {drop.loaded_at: drop.folder for drop in drops}
+        self._identity = [name, *(f"{drop.folder} at {drop.loaded_at}" for drop in drops)]
+        if len(self._folders) < len(drops):
+            raise ValueError("Each drop needs a load time of its own")
+
+    @property
+    def has_finished(self) -> bool:
+        """Whether this very run is the last one to have stored its facts."""
+        return self._progress().get("stored") == "facts"
 
     def run(self, dimensions_only: bool = False) -> LoadReport:
-        """Run the load. If an earlier run stopped before the facts, go on from stored staging.
+        """Run the load. If it was stopped before its facts earlier, go on from stored staging.
 
         Args:
             dimensions_only: Stop before the facts, and leave them to a later run.
         """
-        if not self.warehouse.is_defined:
-            self.retry.run(self.warehouse.define)
-        steps = []
-        if self.warehouse.snapshot().marks.get(_AWAITING_FACTS) != self._identity:
-            steps += [self._check_sources, self._stage, self._load_dimensions]
+        steps = [] if self.warehouse.is_defined else [self.warehouse.define]
+        progress = self._progress()
+        if progress.get("stored") == "dimensions":
+            self.report.verdict = Verdict.from_json(progress["verdict"])
+        else:
+            steps += [self._stage, self._load_dimensions]
         if not dimensions_only:
             steps += [self._load_facts, self._check_quality]
-        try:
-            for step in steps:
-                self.retry.run(step)
-        except RefusedError as refusal:
-            self.report.refusal = str(refusal)
-        log.log(logging.INFO if self.report.ok else logging.WARNING, "%s", self.report)
+        for step in steps:
+            self.retry.run(step)
+        self.report.log()
         return self.report
 
-    @property
-    def _identity(self) -> str:
-        return f"{self.source_folder} at {self.loaded_at}"
-
-    def _check_sources(self) -> None:
-        spark = self.warehouse.spark
-        self._sources = open_sources(spark, self.source_folder)
-        counts = concurrently(spark, [source.count_lines for source in self._sources.values()])
-        self.report.line_counts = self._by_file(counts)
-
     def _stage(self) -> None:
+        spark = self.warehouse.spark
+        sources, on_presence = screen_each(self._folders, partial(open_sources, spark))
+        files = [file for by_feed in sources.values() for file in by_feed.values()]
         with self.warehouse.transaction() as changes:
-            changes.marks.pop(_AWAITING_FACTS, None)
-            loads = [
-                partial(stage_file, changes, source, feed, self.loaded_at)
-                for feed, source in self._sources.items()
-            ]
-            self.report.staged_rows = self._by_file(concurrently(changes.spark, loads))
+
+            def stage(feed: Feed) -> Verdict:
+                return stage_files(changes, feed, {at: each[feed] for at, each in sources.items()})
+
+            changes.marks.pop(_PROGRESS, None)
+            on_orders, on_customers, counts = concurrently(
+                spark,
+                [
+                    partial(stage, ORDERS),
+                    partial(stage, CUSTOMERS),
+                    partial(count_lines, spark, files),
+                ],
+            )
+        self.report.line_counts = {file.path: n for file, n in zip(files, counts, strict=True)}
+        self.report.verdict = on_presence | on_orders | on_customers
 
     def _load_dimensions(self) -> None:
+        verdict = self.report.verdict
+        if not verdict.accepted:
+            return
         with self.warehouse.transaction() as changes:
-            staged = changes.read(STAGING_ORDERS), changes.read(STAGING_CUSTOMERS)
-            delivery, verdict = screen_delivery(*staged)
-            if verdict.refusals:
-                raise RefusedError("; ".join(refusal.reason for refusal in verdict.refusals))
-            loading.load_dimensions(changes, delivery)
-            changes.marks[_AWAITING_FACTS] = self._identity
+            staged = (verdict.keep_accepted(changes.read(table)) for table in STAGING_TABLES)
+            delivery, on_content = screen_delivery(*staged)
+            self.report.verdict = verdict | on_content
+            if self.report.verdict.accepted:
+                loading.load_dimensions(changes, delivery)
+                self._note(changes, "dimensions")
 
     def _load_facts(self) -> None:
+        if not (batches := self.report.verdict.accepted):
+            return
         with self.warehouse.transaction() as changes:
             orders = changes.read(STAGING_ORDERS)
-            self.report.fact_rows = loading.replace_facts(changes, orders, [self.loaded_at])
-            changes.marks.pop(_AWAITING_FACTS, None)
+            self.report.fact_rows = loading.replace_facts(changes, orders, batches)
+            self._note(changes, "facts")
 
     def _check_quality(self) -> None:
-        """Check the day's facts only: other days have not changed since they were checked."""
+        """Check the new days' facts only: the others have not changed since they were checked."""
+        if not (days := {batch.date() for batch in self.report.verdict.accepted}):
+            return
         stored = self.warehouse.snapshot()
-        new_facts = stored.read(FACT_SALES, [self.loaded_at.date()])
+        new_facts = stored.read(FACT_SALES, days)
         checks = quality.fact_checks(new_facts)
         if stored.partitions(FACT_SALES):
             checks = checks.filter("check_name <> 'not_empty'")
         keys = quality.foreign_key_checks(Star(stored).with_table(FACT_SALES, new_facts))
-        failed = concurrently(stored.spark, [partial(quality.failures, r) for r in (checks, keys)])
-        self.report.failed_checks = [line for lines in failed for line in lines]
+        self.report.failed_checks = quality.failures(checks, keys)
 
-    def _by_file(self, counts: list[int]) -> dict[str, int]:
-        return {feed.file_name: count for feed, count in zip(self._sources, counts, strict=True)}
+    def _note(self, changes: Transaction, stored: str) -> None:
+        verdict = self.report.verdict.to_json()
+        changes.marks[_PROGRESS] = {"run": self._identity, "verdict": verdict, "stored": stored}
+
+    def _progress(self) -> dict:
+        progress = self.warehouse.snapshot().marks.get(_PROGRESS, {})
+        return progress if progress.get("run") == self._identity else {}
 
 
 def run_daily_load(
@@ -173,14 +179,15 @@ def run_daily_load(
     """Load the `orders.csv` and `customers.csv` of a folder into the warehouse at `location`.
 
     Missing tables and views are created first. Running again with a load time on the same day
-    replaces that day's facts.
+    replaces that day's facts. A load time with a zone is stored in UTC.
     """
-    return DailyLoad(Warehouse(spark, location, prefix), source_folder, loaded_at, retry).run()
+    if loaded_at.tzinfo is not None:
+        loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
+    return load_drops(Warehouse(spark, location, prefix), [Drop(loaded_at, source_folder)], retry)
 
 
 def load_drops(
     warehouse: Warehouse, drops: Iterable[Drop], retry: RetryPolicy = DEFAULT_RETRY
-) -> list[LoadReport]:
-    """Run the daily load for each drop, oldest first, going on after a broken one."""
-    loads = (DailyLoad(warehouse, drop.folder, drop.loaded_at, retry) for drop in sorted(drops))
-    return [load.run() for load in loads]
+) -> LoadReport:
+    """Run the daily job for a backlog of drops."""
+    return DailyLoad(warehouse, drops, retry).run()

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import any_unreadable
-from tallystar.jobs.screening import (
-    Delivery,
-    Verdict,
-    in_batches,
-    screen_dates,
-    screen_delivery,
-    screen_ids,
-)
+from tallystar.functions.dates import any_unreadable, in_batches
+from tallystar.jobs.screening import Delivery, Verdict, screen_dates, screen_delivery, screen_ids
 from tallystar.plans import dimensions, facts, quality
 from tallystar.plans.star import TableSource
 from tallystar.schemas import (
@@ -38,30 +31,49 @@ from tallystar.sources.store import Store, Transaction
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CatchUpReport:
-    """Which batches were applied or skipped, and the checks that the fact table now fails."""
+@dataclass
+class LoadReport:
+    """What became of the batches of a load.
+
+    Attributes:
+        verdict: Which batches were loaded, and why the others changed no dimension or fact.
+        fact_rows: How many facts were written.
+        failed_checks: The quality checks that failed after loading. They remove nothing.
+        line_counts: The lines after the header of each source file, by path.
+    """
+
+    verdict: Verdict = field(default_factory=Verdict)
+    fact_rows: int = 0
+    failed_checks: list[str] = field(default_factory=list)
+    line_counts: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def ok(self) -> bool:
+        return not self.verdict.refusals and not self.failed_checks
 
-    verdict: Verdict
-    failed_checks: list[str]
+    def log(self) -> None:
+        for path, count in self.line_counts.items():
+            log.info("%s has %d lines", path, count)
+        loaded, examined = len(self.verdict.accepted), len(self.verdict.batches)
+        log.info("Loaded %d facts from %d of %d batches", self.fact_rows, loaded, examined)
+        if self.failed_checks:
+            log.warning("Quality checks failed: %s", "; ".join(self.failed_checks))
 
 
-def catch_up(store: Store, orders: DataFrame, customers: DataFrame) -> CatchUpReport:
+def catch_up(store: Store, orders: DataFrame, customers: DataFrame) -> LoadReport:
     """Apply any number of staged batches to a warehouse in one commit, then check the facts."""
     with store.transaction() as changes:
-        verdict = merge_batches(changes, orders, customers)
-    failed_checks = quality.failures(quality.fact_checks(store.read(FACT_SALES)))
-    if failed_checks:
-        log.warning("Quality checks failed: %s", "; ".join(failed_checks))
-    return CatchUpReport(verdict, failed_checks)
+        report = merge_batches(changes, orders, customers)
+    report.failed_checks = quality.failures(quality.fact_checks(store.read(FACT_SALES)))
+    report.log()
+    return report
 
 
-def merge_batches(changes: Transaction, orders: DataFrame, customers: DataFrame) -> Verdict:
+def merge_batches(changes: Transaction, orders: DataFrame, customers: DataFrame) -> LoadReport:
     """Write the dimensions and then the facts of all batches that have no fault."""
     delivery, verdict = screen_delivery(orders, customers)
     load_dimensions(changes, delivery)
-    replace_facts(changes, orders, verdict.accepted, as_of_batch=True)
-    return verdict
+    return LoadReport(verdict, replace_facts(changes, orders, verdict.accepted))
 
 
 def load_dimensions(changes: Transaction, delivery: Delivery) -> None:
@@ -142,9 +154,8 @@ def load_facts(
 def replace_facts(
     changes: Transaction,
     orders: DataFrame,
-    batches: Iterable[datetime],
+    batches: Collection[datetime],
     keys_from: TableSource | None = None,
-    as_of_batch: bool = False,
 ) -> int:
     """Replace the facts of each batch's day with its matching lines; return the new facts' count.
 
@@ -152,12 +163,15 @@ def replace_facts(
     facts of other days are neither read nor rewritten.
 
     Args:
-        keys_from: Where the dimensions are, if not in the same store.
-        as_of_batch: See `facts.resolve`.
+        keys_from: Where the dimensions are. By default they are those of `changes`, which are
+            taken to be up to date with all the batches.
     """
     last_of_day = {batch.date(): batch for batch in sorted(batches)}
     lines = orders.filter(in_batches(last_of_day.values()))
-    resolved = facts.resolve(lines, keys_from or changes, as_of_batch)
+    if keys_from is None:
+        resolved = facts.resolve(lines, changes, applied=batches)
+    else:
+        resolved = facts.resolve(lines, keys_from)
     return changes.replace_partitions(FACT_SALES, facts.to_facts(resolved), last_of_day)
 
 

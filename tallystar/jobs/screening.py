@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import timestamp
+from tallystar.errors import RefusedError
+from tallystar.functions.dates import in_batches
 from tallystar.plans.dimensions import date_spans, is_unusable, sightings
 from tallystar.schemas import CUSTOMER, LOADED_AT, PRODUCT, Entity
 from tallystar.session import checkpoint, concurrently
@@ -30,17 +31,35 @@ class Refusal(NamedTuple):
 class Verdict:
     """The batches that were examined, and the refusals among them."""
 
-    batches: frozenset[datetime]
+    batches: frozenset[datetime] = frozenset()
     refusals: tuple[Refusal, ...] = ()
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, fault: str) -> Verdict:
-        """Judge by one row per batch, of `_loaded_at` and a count of faults. Logs the refusals."""
-        faults = dict(counts.collect())
-        refusals = tuple(Refusal(at, f"{n} {fault}") for at, n in sorted(faults.items()) if n)
+    def reach(cls, batches: Iterable[datetime], reasons: Mapping[datetime, str]) -> Verdict:
+        """Refuse those of the batches for which there is a reason, and log it."""
+        refusals = tuple(Refusal(*each) for each in sorted(reasons.items()))
         for refusal in refusals:
             log.warning("Batch %s is refused: %s", *refusal)
-        return cls(frozenset(faults), refusals)
+        return cls(frozenset(batches), refusals)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, fault: str) -> Verdict:
+        """Judge by one row per batch, of `_loaded_at` and a count of faults."""
+        faults = dict(counts.collect())
+        return cls.reach(faults, {at: f"{count} {fault}" for at, count in faults.items() if count})
+
+    @classmethod
+    def from_json(cls, stored: dict[str, list[str]]) -> Verdict:
+        reasons = {datetime.fromisoformat(at): texts for at, texts in stored.items()}
+        refusals = (Refusal(at, text) for at, texts in reasons.items() for text in texts)
+        return cls(frozenset(reasons), tuple(refusals))
+
+    def to_json(self) -> dict[str, list[str]]:
+        """The reasons against each batch."""
+        reasons = {at.isoformat(): [] for at in sorted(self.batches)}
+        for at, reason in self.refusals:
+            reasons[at.isoformat()].append(reason)
+        return reasons
 
     def __or__(self, other: Verdict) -> Verdict:
         return Verdict(self.batches | other.batches, tuple(sorted(self.refusals + other.refusals)))
@@ -67,10 +86,17 @@ class Delivery:
     seen: dict[Entity, DataFrame]
 
 
-def in_batches(batches: Iterable[datetime]) -> Column:
-    """Whether a row belongs to one of the batches."""
-    moments = [timestamp(batch) for batch in sorted(batches)]
-    return F.col(LOADED_AT).isin(moments) if moments else F.lit(False)
+def screen_each[Given, Opened](
+    inputs: Mapping[datetime, Given], attempt: Callable[[Given], Opened]
+) -> tuple[dict[datetime, Opened], Verdict]:
+    """The result of `attempt` for each batch, and a verdict against those that it refuses."""
+    results, reasons = {}, {}
+    for batch, given in inputs.items():
+        try:
+            results[batch] = attempt(given)
+        except RefusedError as refusal:
+            reasons[batch] = str(refusal)
+    return results, Verdict.reach(inputs, reasons)
 
 
 def screen_dates(orders: DataFrame) -> tuple[DataFrame, Verdict]:

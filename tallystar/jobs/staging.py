@@ -1,53 +1,67 @@
-"""Full refresh of a staging table from a CSV file."""
+"""Full refresh of a staging table from CSV files."""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallystar.errors import RefusedError
 from tallystar.functions.cells import any_invalid, typed_cells
 from tallystar.functions.dates import timestamp
+from tallystar.jobs.screening import Verdict, screen_each
 from tallystar.schemas import LOADED_AT, Feed
-from tallystar.sources.csv_files import CsvFile
+from tallystar.sources.csv_files import CsvFile, read_cells
 from tallystar.sources.drops import Drop
 from tallystar.sources.store import Store, Transaction
 
-log = logging.getLogger(__name__)
 
+def stage_files(changes: Transaction, feed: Feed, sources: Mapping[datetime, CsvFile]) -> Verdict:
+    """Replace the feed's staging table with the records of files, each a batch of its own.
 
-def stage_file(changes: Transaction, source: CsvFile, feed: Feed, loaded_at: datetime) -> int:
-    """Replace the feed's staging table with the file's records, and return their number.
+    A file is refused whole if its header lacks a column or a cell does not fit its column. If
+    no file is accepted, the table stays as it was.
 
-    The file is parsed once: invalid records are counted while the new content is written, and
-    if there are any, the error keeps the transaction from publishing it.
+    The files are parsed only once: invalid records are counted while the table is written, and
+    their batches are taken out again before the transaction can publish them.
 
-    Raises:
-        RefusedError: If the header lacks a column or a cell does not fit its column.
+    Args:
+        sources: The files by the load time of their batch.
     """
-    lineage = {LOADED_AT: timestamp(loaded_at), "_source_file": F.lit(feed.file_name)}
+    readable, verdict = screen_each(sources, lambda source: source.require(feed.columns))
+    if not readable or not _write(changes, feed, readable):
+        return verdict
+    staged = changes.read(feed.staging)
+    counts = staged.filter(any_invalid(feed.columns)).groupBy(LOADED_AT).count()
+    verdict |= Verdict.from_counts(counts, f"records with invalid cells in {feed.file_name}")
+    if verdict.accepted:
+        changes.replace(feed.staging, verdict.keep_accepted(staged))
+    else:
+        changes.revert(feed.staging)
+    return verdict
+
+
+def refresh_staging(store: Store, drop: Drop, feed: Feed) -> Verdict:
+    """Stage one file of a drop. An absent or refused file is reported and changes nothing."""
+    paths = {drop.loaded_at: drop.path(feed)}
+    sources, verdict = screen_each(paths, lambda path: CsvFile.open(store.spark, path))
+    with store.transaction() as changes:
+        return verdict | stage_files(changes, feed, sources)
+
+
+def _write(changes: Transaction, feed: Feed, sources: Mapping[datetime, CsvFile]) -> int:
+    """Write all records in the types of the staging table, and return how many are invalid."""
+    lineage = {
+        LOADED_AT: F.get(F.array(*map(timestamp, sources)), F.col("file_id").cast("int")),
+        "_source_file": F.lit(feed.file_name),
+    }
+    added = (value.alias(name) for name, value in lineage.items() if name in feed.staging.columns)
     faults = Observation()
     rows = (
-        source.cells(feed.columns)
-        .select(*typed_cells(feed.columns))
+        read_cells(changes.spark, list(sources.values()), feed.columns)
+        .select(*typed_cells(feed.columns), *added)
         .observe(faults, F.count_if(any_invalid(feed.columns)).alias("invalid"))
-        .withColumns({name: lineage[name] for name in lineage if name in feed.staging.columns})
     )
-    count = changes.replace(feed.staging, rows)
-    if invalid := faults.get["invalid"]:
-        raise RefusedError(f"{source.path} has {invalid} records with invalid cells")
-    return count
-
-
-def refresh_staging(store: Store, drop: Drop, feed: Feed) -> bool:
-    """Stage one file of a drop. An absent or refused file is logged and changes nothing."""
-    try:
-        with store.transaction() as changes:
-            stage_file(changes, CsvFile.open(store.spark, drop.path(feed)), feed, drop.loaded_at)
-    except RefusedError as refusal:
-        log.warning("%s stays as it was: %s", feed.staging.full_name, refusal)
-        return False
-    return True
+    changes.replace(feed.staging, rows)
+    return faults.get["invalid"]

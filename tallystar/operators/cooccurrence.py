@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.operators.lookup import Dimension, lookup
-from tallystar.session import materialize
+from tallystar.session import materialize, shuffle_tasks
 
 # Baskets with more items than this are large: they are probed or split instead of expanded.
 CHUNK_ITEMS = 256
@@ -69,7 +69,7 @@ def _pairs_within(chunks: DataFrame) -> DataFrame:
 
 def _pairs_between(chunks: DataFrame) -> DataFrame:
     """Pairs from different chunks of a basket; every two chunks meet under a key of their own."""
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(chunks.sparkSession)
     meeting = ["basket", "lower", "upper"]
     lower = chunks.filter("chunk < chunks - 1").selectExpr(
         "basket", "chunk AS lower", "explode(sequence(chunk + 1, chunks - 1)) AS upper", "items"

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.operators.frames import literal_rows
+from tallystar.session import shuffle_tasks
 
 
 def frequent_candidates(rows: DataFrame, share: float) -> list[list]:
     """For each column, at most 1 / `share` values, among them all that exceed that share.
 
-    One scan with a summary of fixed size per task; no rows are shuffled.
+    One scan with a summary of fixed size per task; no rows are shuffled. A single task merges the
+    summaries, so their number follows the size of the cluster and not that of the table.
     """
-    return list(rows.freqItems(rows.columns, share).first())
+    spark = rows.sparkSession
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return list(rows.coalesce(tasks).freqItems(rows.columns, share).first())
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.heavy_hitters import frequent_candidates
+from tallystar.session import shuffle_tasks
 
 # A key with more than this share of the rows is spread over several tasks.
 HOT_SHARE = 0.002
@@ -60,7 +61,7 @@ def _salted_join(rows: DataFrame, dimension: Dimension, hot: Sequence[int], how:
     keys = list(dimension.keys)
     if not hot:
         return rows.join(dimension.rows, keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     key_list = ", ".join(f"`{key}`" for key in keys)
     is_hot = F.expr(f"xxhash64({key_list}) IN ({', '.join(f'{value}L' for value in hot)})")
     # The input partition is a salt that a retried task reproduces and that separates equal rows.

@@ -54,7 +54,8 @@ def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> Data
 
     `order` must not have ties; group by it first.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = checkpoint(ranges)
     so_far = (
         Window.partitionBy("_range")
         .orderBy(*order)
@@ -65,9 +66,11 @@ def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> Data
 
 
 def _sum_of_earlier_ranges(ranges: DataFrame, subtotal: Column) -> Column:
+    count = ranges.rdd.getNumPartitions()
+    if count < 2:
+        return F.lit(0)
     per_range = ranges.groupBy("_range").agg(subtotal.alias("subtotal"))
     subtotals = dict(per_range.collect())
-    in_order = (subtotals.get(index, 0) for index in range(max(subtotals, default=0)))
-    starts = ",".join(map(str, accumulate(in_order, initial=0)))
+    starts = accumulate((subtotals.get(index, 0) for index in range(count - 1)), initial=0)
     kind = dict(per_range.dtypes)["subtotal"]
-    return F.get(F.split(F.lit(starts), ",").cast(f"array<{kind}>"), "_range")
+    return F.expr(f"CAST(array({', '.join(map(str, starts))}) AS array<{kind}>)[_range]")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import percent, total, total_or_zero
 from tallystar.functions.dates import month_number, read_date
 from tallystar.operators.as_of import value_as_of
+from tallystar.operators.grouping import aggregate_by
 from tallystar.operators.ordered import running_total
 from tallystar.plans.marts import CUSTOMER_LTV
 from tallystar.plans.star import Star, customer, order_date
@@ -31,9 +32,9 @@ def best_customers(star: Star, count: int) -> DataFrame:
 def customer_value(star: Star) -> DataFrame:
     """`recency_days`, `total_orders` and `revenue` of each current customer who has bought."""
     customers = checkpoint(
-        star.lines(order_date("full_date"), customer("customer_id", current_only=True))
-        .groupBy("customer_id")
-        .agg(
+        aggregate_by(
+            star.lines(order_date("full_date")),
+            star.dimension(customer("customer_id", current_only=True)),
             F.max("full_date").alias("last_order"),
             F.count_distinct("order_id").alias("total_orders"),
             total_or_zero("sales").alias("revenue"),
@@ -78,15 +79,12 @@ def rfm_scores(star: Star) -> DataFrame:
 
 def cohorts(star: Star) -> DataFrame:
     """Active customers and revenue by month of first order and months since then."""
-    activity = (
-        star.lines(
-            order_date("trunc(full_date, 'month') AS order_month"),
-            customer("customer_id", current_only=True),
-        )
-        .groupBy("customer_id", "order_month")
-        .agg(F.sum("sales").alias("sales"))
-        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
-    )
+    activity = aggregate_by(
+        star.lines(order_date("trunc(full_date, 'month') AS order_month")),
+        star.dimension(customer("customer_id", current_only=True)),
+        F.sum("sales").alias("sales"),
+        also_by=["order_month"],
+    ).withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     months_since = month_number("order_month") - month_number("cohort_month")
     cells = activity.groupBy("cohort_month", months_since.alias("months_since")).agg(
         F.count("*").alias("active_customers"), total_or_zero("sales").alias("revenue")

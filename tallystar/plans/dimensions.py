@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import any_unreadable, calendar_columns, read_date
 from tallystar.operators.frames import stack
-from tallystar.operators.merge import absent_rows, has_key, overwrite_matches
+from tallystar.operators.merge import has_key, overwrite_matches
 from tallystar.operators.ordered import number_rows
 from tallystar.schemas import LOADED_AT, ORDERS, PLACE, Entity
 
@@ -82,7 +82,9 @@ def add_versions(dimension: DataFrame, seen: DataFrame, entity: Entity, last_key
     stored = current.select(
         entity.id, F.struct(*entity.attributes).alias("attributes"), "valid_from"
     ).withColumn("stored", F.lit(True))
-    staged = seen.selectExpr(entity.id, "attributes", f"{LOADED_AT} AS valid_from", "false AS stored")
+    staged = seen.selectExpr(
+        entity.id, "attributes", f"{LOADED_AT} AS valid_from", "false AS stored"
+    )
 
     by_id = Window.partitionBy(entity.id)
     timeline = by_id.orderBy("valid_from")
@@ -134,14 +136,15 @@ def extend_geography(geography: DataFrame, orders: DataFrame, last_key: int) ->
     part matches nothing, not even itself, so each batch adds its variants again.
     """
     seen = orders.select(LOADED_AT, *PLACE, "region").distinct()
+    variant = F.when(~has_key(PLACE), F.struct(LOADED_AT, "region"))
     # Within a batch, rows that have a region sort before those that have none.
-    first = F.min(F.struct(LOADED_AT, F.isnull("region"), "region"))
-    complete = (
-        seen.filter(has_key(PLACE))
-        .groupBy(*PLACE)
-        .agg(first[LOADED_AT].alias(LOADED_AT), first["region"].alias("region"))
+    first = F.min(F.struct(LOADED_AT, F.isnull("region"), "region")).alias("first")
+    unseen = (
+        seen.groupBy(*PLACE, variant)
+        .agg(first)
+        .select(f"first.{LOADED_AT}", *PLACE, "first.region")
+        .join(geography, list(PLACE), "left_anti")
     )
-    unseen = absent_rows(complete, geography, PLACE).unionByName(seen.filter(~has_key(PLACE)))
     added = number_rows(unseen, [LOADED_AT, *PLACE, "region"], "geo_key", after=last_key)
     return geography.unionByName(added.drop(LOADED_AT))
 

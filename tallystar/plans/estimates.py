@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.lookup import lookup
 from tallystar.plans.star import Star, customer, order_date, place
 from tallystar.schemas import MONEY, Table
 
@@ -58,18 +57,15 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(star: Star) -> DataFrame:
     """The number of orders and estimated quantiles of their value, per customer segment."""
     orders = (
-        star.facts.filter("order_id IS NOT NULL AND sales IS NOT NULL")
-        .groupBy("order_id", "customer_key")
+        star.lines(customer("segment"))
+        .filter("order_id IS NOT NULL AND sales IS NOT NULL")
+        .groupBy("order_id", "customer_key", "segment")
         .agg(F.sum("sales").alias("value"))
     )
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        lookup(orders, star.dimension(customer("segment")))
-        .groupBy("segment")
-        .agg(
-            F.count("*").alias("order_count"),
-            *(estimates[n].cast(MONEY).alias(name) for n, name in enumerate(QUANTILES)),
-        )
+    return orders.groupBy("segment").agg(
+        F.count("*").alias("order_count"),
+        *(estimates[n].cast(MONEY).alias(name) for n, name in enumerate(QUANTILES)),
     )
 
 

@@ -2,47 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import date_key, read_date
+from tallystar.functions.dates import date_key, in_batches, read_date
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.operators.merge import has_key
 from tallystar.operators.ordered import number_rows
 from tallystar.plans.dimensions import places
 from tallystar.plans.star import TableSource
-from tallystar.schemas import CUSTOMER, DIM_GEOGRAPHY, LOADED_AT, PLACE, PRODUCT, Entity
+from tallystar.schemas import CUSTOMER, DIM_GEOGRAPHY, LOADED_AT, ORDERS, PLACE, PRODUCT, Entity
 from tallystar.session import materialize
 
 # The flag that says that a lookup has failed, by the key that it would have given.
 MISS_FLAGS = {"customer_key": "no_customer", "product_key": "no_product", "geo_key": "no_place"}
 MEASURES = ("quantity", "sales", "discount", "profit")
+# The columns of a resolved line that `to_facts` needs.
+FACT_INPUTS = ("order_id", *ORDERS.date_columns, *MISS_FLAGS, "ship_mode", *MEASURES, LOADED_AT)
 
 
-def resolve(orders: DataFrame, dimensions: TableSource, as_of_batch: bool = False) -> DataFrame:
+def resolve(
+    orders: DataFrame, dimensions: TableSource, applied: Iterable[datetime] = ()
+) -> DataFrame:
     """Add `customer_key`, `product_key` and `geo_key` to every line; null where nothing matches.
 
     Only current customers and products match.
 
     Args:
-        as_of_batch: Do not match customers that became valid after the line's batch. This is
-            for dimensions that have been brought up to date with later batches already.
+        applied: Batches that were applied to the dimensions all at once. A customer whom one of
+            them brought does not match the lines of an earlier one.
     """
     customers = _current_keys(dimensions, CUSTOMER, F.min("valid_from").alias("_known_from"))
-    geography = places(dimensions.read(DIM_GEOGRAPHY)).drop("region")
-    resolved = lookup(
-        orders,
-        customers,
-        _current_keys(dimensions, PRODUCT),
-        Dimension(geography, PLACE),
-        how="left",
-    )
-    if as_of_batch:
-        known_key = F.expr(f"if(_known_from <= {LOADED_AT}, customer_key, NULL)")
-        resolved = resolved.withColumn("customer_key", known_key)
-    return resolved.selectExpr(*orders.columns, *MISS_FLAGS)
+    geography = Dimension(places(dimensions.read(DIM_GEOGRAPHY)).drop("region"), PLACE)
+    resolved = lookup(orders, customers, _current_keys(dimensions, PRODUCT), geography, how="left")
+    too_early = in_batches(applied, "_known_from") & F.expr(f"{LOADED_AT} < _known_from")
+    known = resolved.withColumn("customer_key", F.when(~too_early, F.col("customer_key")))
+    return known.selectExpr(*orders.columns, *MISS_FLAGS)
 
 
 def is_matched() -> Column:
@@ -72,7 +70,8 @@ def to_rejects(resolved: DataFrame) -> DataFrame:
 def with_consecutive_keys(orders: DataFrame, last_key: int) -> DataFrame:
     """Add a gap-free `sale_key` that ascends with batch, order and product, nulls last."""
     order = [F.asc_nulls_last(name) for name in (LOADED_AT, "order_id", "product_id")]
-    return number_rows(orders, order, "sale_key", after=last_key).select("sale_key", *orders.columns)
+    numbered = number_rows(orders, order, "sale_key", after=last_key)
+    return numbered.select("sale_key", *orders.columns)
 
 
 def latest_load_date(facts: DataFrame) -> date | None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import percent_sql, ratio_sql
+from tallystar.operators.grouping import aggregate_by
 from tallystar.plans.star import Link, Star, customer, order_date, place, product
 from tallystar.schemas import FACT_SALES, MONEY, Table
 
@@ -20,6 +21,7 @@ class Mart:
     sums on the map side, so even a group with a large share of the facts is spread evenly.
 
     Attributes:
+        links: The dimensions to join. One that supplies the whole grain comes last.
         grain: SQL type by name of the grouping columns.
         totals: SQL aggregates by name.
         measures: The mart's other columns: name, SQL type and expression over the totals.
@@ -40,12 +42,11 @@ class Mart:
 
     def over(self, star: Star) -> DataFrame:
         """The mart of a star schema."""
-        return self.finish(self.add_up(star.lines(*self.links)))
-
-    def add_up(self, lines: DataFrame) -> DataFrame:
-        """The totals of each group of linked facts."""
-        totals = (F.expr(f"{sql} AS {name}") for name, sql in self.totals.items())
-        return lines.groupBy(*self.grain).agg(*totals)
+        totals = [F.expr(f"{sql} AS {name}") for name, sql in self.totals.items()]
+        *others, last = self.links
+        if last.columns == tuple(self.grain):
+            return self.finish(aggregate_by(star.lines(*others), star.dimension(last), *totals))
+        return self.finish(star.lines(*self.links).groupBy(*self.grain).agg(*totals))
 
     def finish(self, totals: DataFrame) -> DataFrame:
         """The mart's columns, computed from the totals."""

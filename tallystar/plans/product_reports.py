@@ -87,24 +87,31 @@ def bought_together(star: Star, min_orders: int) -> DataFrame:
     members = materialize(
         star.lines(product("product_id"))
         .filter("quantity > 0 AND order_id <> ''")
-        .selectExpr("order_id AS basket", "product_id AS item")
+        .selectExpr("order_id AS basket", "product_id")
         .distinct()
     )
-    support = materialize(members.groupBy("item").count().filter(F.col("count") >= min_orders))
-    frequent_members = lookup(members, Dimension(support.select("item"), ["item"]))
-    pairs = materialize(frequent_pairs(frequent_members, min_orders))
-    sides = (Dimension(support.toDF(f"item_{s}", f"orders_{s}"), [f"item_{s}"]) for s in "ab")
+    # Pairs are counted on numbers, which is much cheaper than on the ids' text.
+    products = materialize(
+        members.groupBy("product_id")
+        .count()
+        .filter(F.col("count") >= min_orders)
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    numbered = lookup(members, Dimension(products, ["product_id"])).select("basket", "item")
+    pairs = materialize(frequent_pairs(numbered, min_orders))
+    described = products.select("item", F.struct("product_id", "count"))
+    sides = (Dimension(described.toDF(f"item_{side}", side), [f"item_{side}"]) for side in "ab")
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     return (
         lookup(pairs, *sides)
-        .withColumn("all_orders", all_orders)
+        .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"), "all_orders": all_orders})
         .selectExpr(
-            "item_a AS product_a",
-            "item_b AS product_b",
+            "a.product_id AS product_a",
+            "b.product_id AS product_b",
             "shared AS pair_orders",
-            "orders_a",
-            "orders_b",
-            "double(shared) * all_orders / (double(orders_a) * orders_b) AS lift",
+            "a.count AS orders_a",
+            "b.count AS orders_b",
+            "double(shared) * all_orders / (double(a.count) * b.count) AS lift",
         )
     )
 

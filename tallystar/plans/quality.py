@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallystar.functions.amounts import percent, total_or_zero
 from tallystar.operators.frames import literal_rows, stack
 from tallystar.plans.star import FOREIGN_KEYS, Star
 from tallystar.schemas import LOADED_AT
+from tallystar.session import concurrently
 
 # What makes a single fact fail, by the name of the check.
 FACT_FAULTS = {
@@ -96,13 +99,14 @@ def names_that_hold(conditions: dict[str, str]) -> Column:
     return F.expr(f"array_compact(array({names}))")
 
 
-def failures(report: DataFrame) -> list[str]:
-    """One line, with all its counts, for each row of a report whose `passed` is false."""
-    failed = report.filter("NOT passed").drop("passed").collect()
-    return sorted(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in failed)
+def failures(*reports: DataFrame) -> list[str]:
+    """One line, with all its counts, for each row of the reports whose `passed` is false."""
+    failing = [report.filter("NOT passed").drop("passed").collect for report in reports]
+    rows = chain.from_iterable(concurrently(reports[0].sparkSession, failing))
+    return sorted(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in rows)
 
 
 def enforce(*reports: DataFrame) -> None:
     """Raise a single `QualityError` that lists every failed check of the reports."""
-    if lines := [line for report in reports for line in failures(report)]:
+    if lines := failures(*reports):
         raise QualityError("\n".join(["Quality checks failed:", *lines]))

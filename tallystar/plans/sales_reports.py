@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import percent, ratio, total, total_or_zero
+from tallystar.operators.grouping import rollup_with_distinct_counts
 from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.star import Star, customer, order_date, place, product, ship_date
-from tallystar.schemas import DIM_DATE, DIM_GEOGRAPHY
+from tallystar.schemas import DIM_DATE, DIM_GEOGRAPHY, MONEY
 from tallystar.session import checkpoint
 
 SUBTOTAL_LEVELS = ("year", "quarter", "category", "region")
@@ -37,31 +38,19 @@ def ranked_monthly_revenue(star: Star) -> DataFrame:
 
 
 def subtotals(star: Star) -> DataFrame:
-    """Sales by year, quarter, category and region, with a subtotal at every `depth`.
-
-    Two distinct counts in one rollup would copy each fact fifteen times. Instead each count
-    reduces the facts to one row per id and finest group first, and only those are rolled up.
-    """
+    """Sales by year, quarter, category and region, with a subtotal at every `depth`."""
     lines = star.lines(order_date("year", "quarter"), product("category"), place("region"))
-    per_order = lines.groupBy(*SUBTOTAL_LEVELS, "order_id").agg(
-        *(F.sum(name).alias(name) for name in ("quantity", "sales", "profit"))
-    )
-    per_customer = lines.select(*SUBTOTAL_LEVELS, "customer_key").distinct()
-    depth = (len(SUBTOTAL_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
-    orders = per_order.rollup(*SUBTOTAL_LEVELS).agg(
-        depth,
-        F.count_distinct("order_id").alias("orders"),
-        *(F.sum(name).alias(name) for name in ("quantity", "sales", "profit")),
-    )
-    customers = per_customer.rollup(*SUBTOTAL_LEVELS).agg(
-        depth, F.count_distinct("customer_key").alias("customers")
-    )
-    return _side_by_side(["depth", *SUBTOTAL_LEVELS], orders, customers).agg(
-        F.sum("orders").alias("orders_count"),
-        F.sum("customers").alias("customer_count"),
-        F.sum("quantity").alias("units_sold"),
-        total("sales").alias("total_revenue"),
-        total("profit").alias("total_profit"),
+    rolled_up = rollup_with_distinct_counts(
+        lines, SUBTOTAL_LEVELS, ["order_id", "customer_key"], ["quantity", "sales", "profit"]
+    )
+    return rolled_up.selectExpr(
+        "depth",
+        *SUBTOTAL_LEVELS,
+        "order_id AS orders_count",
+        "customer_key AS customer_count",
+        "quantity AS units_sold",
+        f"CAST(sales AS {MONEY}) AS total_revenue",
+        f"CAST(profit AS {MONEY}) AS total_profit",
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,13 @@ from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.star import Star, customer, place, product
 from tallystar.queries.scratch import new_store, new_warehouse, restored_drops
 from tallystar.schemas import CUSTOMER, PLACE, PRODUCT
-from tallystar.session import scratch_folder
+from tallystar.session import concurrently, scratch_folder
 from tallystar.sources.archive import Archive
+from tallystar.sources.drops import Drop
 from tallystar.sources.extract import Extract
 from tallystar.streaming.drops import watch_drops
 from tallystar.streaming.inbox import deliver_in_runs
+from tallystar.warehouse import Warehouse
 
 # Somebody is waiting for these runs, so a failed step is tried again at once.
 RETRY = RetryPolicy(delay_seconds=0)
@@ -52,7 +57,6 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for every drop; the monthly sales view of the resulting warehouse."""
     warehouse = new_warehouse(spark)
-    warehouse.define()
     load_drops(warehouse, restored_drops(spark, data_dir), RETRY)
     return warehouse.view(MONTHLY_SALES.name)
 
@@ -63,17 +67,20 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the facts per load date and customer, which must show no trace of it.
     """
     archive = Archive.open(Extract(spark, data_dir))
-    (last_sound_day,) = drop_faults(archive).filter("sound").agg(F.max("drop_date")).first()
+    sound_days, drops = concurrently(
+        spark,
+        [
+            drop_faults(archive).filter("sound").select("drop_date").collect,
+            partial(archive.restore, scratch_folder(spark, "landing")),
+        ],
+    )
+    last_sound_day = max((day for (day,) in sound_days), default=date.max)
     warehouse = new_warehouse(spark)
-    for drop in archive.restore(scratch_folder(spark, "landing")):
-        interrupt = drop.day == last_sound_day
-        DailyLoad(warehouse, drop.folder, drop.loaded_at, RETRY).run(dimensions_only=interrupt)
-        if interrupt:
-            # Both runs know nothing but what is stored: the first resumes, the second repeats.
-            for _ in range(2):
-                run_daily_load(
-                    spark, drop.folder, warehouse.location, drop.loaded_at, warehouse.prefix, RETRY
-                )
+    load_drops(warehouse, [drop for drop in drops if drop.day < last_sound_day], RETRY)
+    for drop in drops:
+        if drop.day == last_sound_day:
+            _stop_resume_and_rerun(warehouse, drop)
+    load_drops(warehouse, [drop for drop in drops if drop.day > last_sound_day], RETRY)
     buyers = customer("customer_id", "segment", "to_date(valid_from) AS customer_since")
     return (
         Star(warehouse.snapshot())
@@ -112,3 +119,11 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
             total("sales").alias("total_revenue"),
         )
     )
+
+
+def _stop_resume_and_rerun(warehouse: Warehouse, drop: Drop) -> None:
+    DailyLoad(warehouse, [drop], RETRY).run(dimensions_only=True)
+    # Both runs know nothing but what is stored: the first resumes, the second repeats.
+    spark, location, prefix = warehouse.spark, warehouse.location, warehouse.prefix
+    for _ in range(2):
+        run_daily_load(spark, drop.folder, location, drop.loaded_at, prefix, RETRY)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.errors import RefusedError
 from tallystar.functions.cells import typed_cells
+from tallystar.jobs.screening import screen_each
 from tallystar.jobs.staging import refresh_staging
 from tallystar.operators.frames import literal_rows, stack
 from tallystar.plans import drop_checks
@@ -16,11 +14,9 @@ from tallystar.queries.scratch import new_store, restored_drops
 from tallystar.schemas import CUSTOMERS, ORDERS, STAGING_CUSTOMERS, STAGING_ORDERS
 from tallystar.session import scratch_folder
 from tallystar.sources.archive import Archive
-from tallystar.sources.csv_files import CsvFile, write_csv
+from tallystar.sources.csv_files import CsvFile, read_cells, write_csv
 from tallystar.sources.extract import Extract
 
-log = logging.getLogger(__name__)
-
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each drop has both files, and how many lines and records they hold."""
@@ -39,16 +35,12 @@ def invalid_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all order files as delivered. A file lacking a column is logged and skipped."""
-    text_columns = ", ".join(f"{name} string" for name in ORDERS.columns)
-    files = [literal_rows(spark, f"drop_date date, {text_columns}")]
-    for drop in restored_drops(spark, data_dir):
-        try:
-            cells = CsvFile.open(spark, drop.path(ORDERS)).cells(ORDERS.columns)
-        except RefusedError as refusal:
-            log.warning("The orders of %s are not read: %s", drop.day, refusal)
-        else:
-            files.append(cells.withColumn("drop_date", F.lit(drop.day)))
-    return stack(files)
+    paths = {drop.loaded_at: drop.path(ORDERS) for drop in restored_drops(spark, data_dir)}
+    files, _ = screen_each(paths, lambda path: CsvFile.open(spark, path).require(ORDERS.columns))
+    days = F.lit([batch.date() for batch in files]).cast("array<date>")
+    return read_cells(spark, list(files.values()), ORDERS.columns).select(
+        F.get(days, F.col("file_id").cast("int")).alias("drop_date"), *ORDERS.columns
+    )
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +48,7 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     contents = [store.read(STAGING_ORDERS)]
     for drop in restored_drops(spark, data_dir):
-        if refresh_staging(store, drop, ORDERS):
+        if refresh_staging(store, drop, ORDERS).accepted:
             contents.append(store.read(STAGING_ORDERS))
     return stack(contents)
 

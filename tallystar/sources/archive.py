@@ -95,8 +95,11 @@ class Archive:
             layouts.append((file.file_id, file.drop_date, complete, positions))
             width = max(width, len(header))
         ddl = "file_id bigint, drop_date date, header_complete boolean, positions array<int>"
-        records = self.records.filter("record_text <> ''").join(
-            F.broadcast(literal_rows(self.spark, ddl, layouts)), "file_id"
+        # The join implies the first condition, but only a literal one reaches the scan.
+        records = (
+            self.records.filter(F.col("file_id").isin([file_id for file_id, *_ in layouts]))
+            .filter("record_text <> ''")
+            .join(F.broadcast(literal_rows(self.spark, ddl, layouts)), "file_id")
         )
         return with_cells(records, width).selectExpr(
             "record_id",
@@ -112,7 +115,8 @@ class Archive:
         A large file comes back as a folder of parts, so that no task writes or reads all of it.
         """
         unsorted = f"{landing}/_restoring"
-        self._lines_by_part().write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(unsorted)
+        writer = self._lines_by_part().write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_id").text(unsorted)
         files = FileSystem(self.spark, landing)
         for file in self.files:
             path = f"{landing}/{file.drop_date}/{file.file_name}"
@@ -120,7 +124,7 @@ class Archive:
                 files.create(path)
             else:
                 files.rename(f"{unsorted}/file_id={file.file_id}", path)
-        return [Drop(day, f"{landing}/{day}") for day in self.days]
+        return [Drop.dated(f"{landing}/{day}") for day in self.days]
 
     def _lines_by_part(self) -> DataFrame:
         """One Spark partition per part: the header, then the part's records in file order."""

@@ -6,26 +6,28 @@ A "file" is either a single file or a folder of parts that each start with the s
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
-from tallystar.operators.frames import literal_rows
+from tallystar.operators.frames import literal_rows, stack
 from tallystar.session import concurrently
 from tallystar.sources.csv_records import (
     DIALECT,
     assemble_records,
     cell_count_sql,
+    is_one_record_per_line,
     read_lines,
     with_cells,
 )
 from tallystar.sources.files import Entry, FileSystem
 
-# A part up to this size is read by one task, which needs no shuffle. A larger one is split.
-ONE_TASK_BYTES = 512 * 1024 * 1024
+# A part up to this size is read by one task. A larger one is split into blocks.
+ONE_TASK_BYTES = 256 * 1024 * 1024
 RECORDS_PER_PART = 500_000
 
 
@@ -57,7 +59,7 @@ class CsvFile:
         if not files.exists(path):
             raise RefusedError(f"Source file not found: {path}")
         parts = tuple(part for part in files.data_files(path) if part.size)
-        first_lines = set(concurrently(spark, (partial(files.first_line, p.path) for p in parts)))
+        first_lines = set(concurrently(spark, [partial(files.first_line, p.path) for p in parts]))
         if len(first_lines) > 1:
             raise RefusedError(f"The parts of {path} have different headers")
         if not first_lines:
@@ -66,61 +68,104 @@ class CsvFile:
         line_end = "\r\n" if line.endswith("\r\n") else "\n"
         return cls(spark, path, parts, line.removesuffix(line_end), line_end)
 
-    def count_lines(self) -> int:
-        """Physical lines without the header, blank ones included; -1 for a file of zero bytes."""
-        if not self.parts:
-            return -1
-        return self.spark.read.text(self._paths, lineSep="\n").count() - len(self.parts)
+    def require(self, columns: Iterable[str]) -> CsvFile:
+        """The file itself. Raises `RefusedError`, naming them, if its header lacks columns."""
+        if lacking := lacking_columns(self.header_text, columns):
+            raise RefusedError(f"{self.path} lacks the columns {', '.join(lacking)}")
+        return self
 
     def lines(self, file_id: int = 0) -> DataFrame:
         """The lines of a file that is not empty, for `assemble_records`."""
-        return read_lines(self.spark, self._paths, file_id, crlf=self.line_end == "\r\n")
+        return read_lines(self.spark, _paths([self]), file_id, crlf=self.line_end == "\r\n")
 
     def cells(self, columns: Iterable[str], one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
-        """The named cells of every non-blank record, as delivered.
-
-        An empty cell is empty text, and the cells that a short record lacks are null.
-
-        Raises:
-            RefusedError: If the header lacks some of the columns; it names them.
-        """
-        columns = list(columns)
-        if lacking := lacking_columns(self.header_text, columns):
-            raise RefusedError(f"{self.path} lacks the columns {', '.join(lacking)}")
-        if not self.parts:
-            return literal_rows(self.spark, ", ".join(f"{name} string" for name in columns))
-        header = header_names(self.header_text)
-        positions = {name: header.index(name) for name in columns}
-        if max(part.size for part in self.parts) > one_task_bytes:
-            return self._read_by_block(positions, len(header))
-        return self._read_by_part(positions, len(header))
-
-    def _read_by_part(self, positions: dict[str, int], width: int) -> DataFrame:
-        names = {position: name for name, position in positions.items()}
-        fields = [names.get(position, f"_unused_{position}") for position in range(width)]
-        # Spark keeps the raw text of the records that have too few or too many cells.
-        rows = (
-            self.spark.read.schema(", ".join(f"{name} string" for name in [*fields, "_raw"]))
-            .options(**DIALECT | {"lineSep": self.line_end, "columnNameOfCorruptRecord": "_raw"})
-            .options(header=True, multiLine=True, columnPruning=False)
-            .csv(self._paths)
-            .selectExpr("*", f"coalesce({cell_count_sql('_raw')}, {width}) AS _cells")
-        )
-        return rows.selectExpr(
-            *(f"if(_cells > {at}, coalesce({c}, ''), NULL) AS {c}" for c, at in positions.items())
-        )
-
-    def _read_by_block(self, positions: dict[str, int], width: int) -> DataFrame:
-        records = assemble_records(self.lines()).filter("record_text <> ''")
-        return with_cells(records, width).selectExpr(
-            *(f"get(cells, {position}) AS {name}" for name, position in positions.items())
-        )
-
-    @property
-    def _paths(self) -> list[str]:
-        return [part.path for part in self.parts]
+        """`read_cells` for this file alone."""
+        return read_cells(self.spark, [self], columns, one_task_bytes).drop("file_id")
+
+
+def read_cells(
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    columns: Iterable[str],
+    one_task_bytes: int = ONE_TASK_BYTES,
+) -> DataFrame:
+    """The named cells of every non-blank record as delivered, and its file's index as `file_id`.
+
+    An empty cell is empty text, and the cells that a short record lacks are null. Files with the
+    same header share a scan, so the plan does not grow with their number.
+
+    Raises:
+        RefusedError: If a header lacks some of the columns.
+    """
+    columns = list(columns)
+    scans, by_header = [], {}
+    for file_id, file in enumerate(files):
+        file.require(columns)
+        if any(part.size > one_task_bytes for part in file.parts):
+            scans.append(_read_in_blocks(file, file_id, columns))
+        elif file.parts:
+            by_header.setdefault((file.header_text, file.line_end), {})[file_id] = file
+    scans += [_parse(alike, columns, multi_line=True) for alike in by_header.values()]
+    if not scans:
+        return literal_rows(spark, ", ".join(["file_id bigint", *(f"{c} string" for c in columns)]))
+    return stack(scans)
+
+
+def count_lines(spark: SparkSession, files: Sequence[CsvFile]) -> list[int]:
+    """Each file's lines without the header, blank ones included; -1 for a file of zero bytes."""
+    filled = {file_id: file for file_id, file in enumerate(files) if file.parts}
+    counts = {}
+    if filled:
+        lines = spark.read.text(_paths(files), lineSep="\n")
+        counts = dict(_with_file_id(lines, filled).groupBy("file_id").count().collect())
+    return [counts[n] - len(file.parts) if file.parts else -1 for n, file in enumerate(files)]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of parts that `CsvFile` reads. Null becomes an empty cell."""
     rows.write.options(**DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART).csv(folder)
+
+
+def _parse(alike: Mapping[int, CsvFile], columns: list[str], multi_line: bool) -> DataFrame:
+    """Read files that have the same header with Spark's CSV reader."""
+    first = next(iter(alike.values()))
+    header = header_names(first.header_text)
+    positions = {name: header.index(name) for name in columns}
+    names = {position: name for name, position in positions.items()}
+    fields = [names.get(position, f"_unused_{position}") for position in range(len(header))]
+    # Spark keeps the raw text of the records that have too few or too many cells.
+    rows = (
+        first.spark.read.schema(", ".join(f"{name} string" for name in [*fields, "_raw"]))
+        .options(**DIALECT | {"lineSep": first.line_end, "columnNameOfCorruptRecord": "_raw"})
+        .options(header=True, multiLine=multi_line, columnPruning=False)
+        .csv(_paths(alike.values()))
+    )
+    cells = (f"if(_cells > {at}, coalesce({c}, ''), NULL) AS {c}" for c, at in positions.items())
+    return (
+        _with_file_id(rows, alike)
+        .selectExpr("*", f"coalesce({cell_count_sql('_raw')}, {len(header)}) AS _cells")
+        .selectExpr("file_id", *cells)
+    )
+
+
+def _read_in_blocks(file: CsvFile, file_id: int, columns: list[str]) -> DataFrame:
+    lines = file.lines(file_id)
+    if is_one_record_per_line(lines):
+        return _parse({file_id: file}, columns, multi_line=False)
+    header = header_names(file.header_text)
+    records = assemble_records(lines).filter("record_text <> ''")
+    cells = (f"get(cells, {header.index(name)}) AS {name}" for name in columns)
+    return with_cells(records, len(header)).selectExpr("file_id", *cells)
+
+
+def _with_file_id(scan: DataFrame, files: Mapping[int, CsvFile]) -> DataFrame:
+    if len(files) == 1:
+        return scan.selectExpr("*", f"{next(iter(files))}L AS file_id")
+    # The listing of the parts, which the plan of the scan holds as well.
+    owners = [(part.uri, file_id) for file_id, file in files.items() for part in file.parts]
+    listing = F.broadcast(literal_rows(scan.sparkSession, "_part string, file_id bigint", owners))
+    return scan.selectExpr("*", "_metadata.file_path AS _part").join(listing, "_part")
+
+
+def _paths(files: Iterable[CsvFile]) -> list[str]:
+    return [part.path for file in files for part in file.parts]

@@ -29,12 +29,17 @@ def cell_count_sql(record: str) -> str:
 
 
 def with_cells(records: DataFrame, width: int) -> DataFrame:
-    """Add `cells`: the unquoted cells of `record_text`, at most `width` of them."""
+    """Add `cells`: the unquoted cells of `record_text`. Those beyond `width` may be left out.
+
+    Only records with quotes need the CSV parser. Splitting the others is several times faster.
+    """
     names = [f"cell_{position}" for position in range(width)]
-    parsed = F.from_csv("record_text", ", ".join(f"{name} string" for name in names), DIALECT)
+    quoted = F.expr("""if(contains(record_text, '"'), record_text, NULL)""")
+    parsed = F.from_csv(quoted, ", ".join(f"{name} string" for name in names), DIALECT)
     filled = ", ".join(f"coalesce(cells.{name}, '')" for name in names)
-    present = F.expr(f"slice(array({filled}), 1, {cell_count_sql('record_text')})")
-    return records.withColumn("cells", parsed).withColumn("cells", present)
+    present = f"slice(array({filled}), 1, {cell_count_sql('record_text')})"
+    cells = F.expr(f"if(cells IS NULL, split(record_text, ','), {present})")
+    return records.withColumn("cells", parsed).withColumn("cells", cells)
 
 
 def read_lines(spark: SparkSession, parts: Sequence[str], file_id: int, crlf: bool) -> DataFrame:
@@ -50,6 +55,14 @@ def read_lines(spark: SparkSession, parts: Sequence[str], file_id: int, crlf: bo
     )
 
 
+def is_one_record_per_line(lines: DataFrame) -> bool:
+    """Whether Spark's CSV reader can be left to split the file at any line.
+
+    It cannot if a cell holds a line break, or if a line holds only white space, which it skips.
+    """
+    return lines.filter(r"toggles = 1 OR line RLIKE r'^(?!\r\z)[\x00-\x20]+\z'").isEmpty()
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Turn lines into `record_id`, `file_id` and `record_text`, leaving out the headers.
 

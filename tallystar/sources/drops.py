@@ -1,4 +1,4 @@
-"""Drops: folders, named by their date, in which a day's source files are delivered."""
+"""Drops: folders in which a day's source files are delivered."""
 
 from __future__ import annotations
 
@@ -19,14 +19,20 @@ DROP_FOLDER_PATTERN = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
 
 @dataclass(frozen=True, order=True)
 class Drop:
-    """One day's delivery."""
+    """A delivery: the time, without a zone, that its rows are stamped with, and its folder."""
 
-    day: date
+    loaded_at: datetime
     folder: str
 
+    @classmethod
+    def dated(cls, folder: str) -> Drop:
+        """The drop in a folder that is named by its day, as YYYY-MM-DD."""
+        day = date.fromisoformat(folder.rsplit("/", 1)[-1])
+        return cls(datetime.combine(day, LOAD_TIME), folder)
+
     @property
-    def loaded_at(self) -> datetime:
-        return datetime.combine(self.day, LOAD_TIME)
+    def day(self) -> date:
+        return self.loaded_at.date()
 
     def path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.file_name}"
@@ -35,7 +41,7 @@ class Drop:
 def list_drops(spark: SparkSession, landing: str) -> list[Drop]:
     """The drops in a landing folder, oldest first."""
     folders = FileSystem(spark, landing).glob(f"{landing}/{DROP_FOLDER_PATTERN}")
-    return sorted(Drop(date.fromisoformat(folder.name), folder.path) for folder in folders)
+    return sorted(Drop.dated(folder.path) for folder in folders)
 
 
 def open_sources(spark: SparkSession, folder: str) -> dict[Feed, CsvFile]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +13,15 @@ _READ_BYTES = 4096
 
 
 class Entry(NamedTuple):
-    """A file or folder that a pattern matched."""
+    """A listed file or folder. `uri` is its path, escaped as in Spark's `_metadata.file_path`."""
 
-    path: str
+    uri: str
     size: int
 
+    @property
+    def path(self) -> str:
+        return unquote(self.uri)
+
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
@@ -71,6 +77,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
-    @staticmethod
-    def _entries(statuses) -> list[Entry]:
-        return sorted(Entry(each.getPath().toString(), each.getLen()) for each in statuses)
+    def _entries(self, statuses: Iterable) -> list[Entry]:
+        return sorted(Entry(self._uri(each.getPath()), each.getLen()) for each in statuses)
+
+    def _uri(self, path) -> str:
+        # Parsing the text again gives "file:/a" and "file:///a" the same spelling.
+        return self._path(path.toString()).toUri().toString()

@@ -30,6 +30,8 @@ Partition = date | int | tuple
 
 # Named like a partition, so that one scan can read the folders of many writes.
 _WRITE_FOLDER = "write_id="
+# A partition that is fed by many tasks is written by at least this many.
+_WRITE_LANES = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -93,6 +95,7 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, deepcopy(base.manifest))
+        self._base = base
         self._lock = threading.Lock()
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -126,6 +129,12 @@ class Transaction(Snapshot):
         live = self.manifest.folders.get(table.full_name, [])
         self.manifest.folders[table.full_name] = [f for f in live if _partition_of(f) not in names]
 
+    def revert(self, table: Table) -> None:
+        """Undo what this transaction has done to one table."""
+        self.manifest.folders.pop(table.full_name, None)
+        if (folders := self._base.manifest.folders.get(table.full_name)) is not None:
+            self.manifest.folders[table.full_name] = list(folders)
+
     def compact(self, table: Table) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
         scattered = {name for name, paths in self.partitions(table).items() if len(paths) > 1}
@@ -142,8 +151,7 @@ class Transaction(Snapshot):
         needs_identity = table.identity is not None and table.identity not in rows.columns
         rows = conform(rows, table)
         if regroup:
-            # Few files for small partitions and many tasks for large ones.
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = _regrouped(rows, table.partition_by)
         if needs_identity:
             # Given by the writing task, whose output counts once however often it is retried.
             first = self.last_key(table.identity) + 1
@@ -222,8 +230,7 @@ class Store:
         }
         writes = self.files.glob(f"{self.location}/*/*/{_WRITE_FOLDER}*")
         # A higher version belongs to a transaction that may still be open.
-        ended = (w for w in writes if int(w.name.removeprefix(_WRITE_FOLDER).split("-")[0]) <= latest)
-        return [write.path for write in ended if write.path not in live]
+        return [w.path for w in writes if _version_of(w.name) <= latest and w.path not in live]
 
     def _publish(self, changes: Transaction) -> None:
         draft = f"{self.location}/_commits/{uuid.uuid4().hex}.draft"
@@ -248,10 +255,23 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _regrouped(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Shuffle rows so that small partitions get few files and large ones many writing tasks."""
+    if not partition_by:
+        return rows.hint("rebalance")
+    # Spark splits a partition by its compressed size, which says little if its rows are alike.
+    lane = F.expr(f"pmod(spark_partition_id(), {_WRITE_LANES})")
+    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _version_of(write_folder: str) -> int:
+    return int(write_folder.removeprefix(_WRITE_FOLDER).partition("-")[0])
+
+
 def _partition_names(table: Table, partitions: Iterable[Partition]) -> set[str]:
     tuples = (each if isinstance(each, tuple) else (each,) for each in partitions)
     return {

@@ -1,22 +1,21 @@
-"""Watch a landing folder and run the daily load for each drop that appears."""
+"""Watch a landing folder and run the daily load for the drops that appear."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.jobs.daily import DEFAULT_RETRY, DailyLoad, LoadReport, RetryPolicy
+from tallystar.jobs.daily import DEFAULT_RETRY, DailyLoad, RetryPolicy
+from tallystar.jobs.loading import LoadReport
 from tallystar.sources.drops import DROP_FOLDER_PATTERN, Drop
 from tallystar.streaming.inbox import FILE_STREAM_OPTIONS
 from tallystar.streaming.sink import start_query
 from tallystar.warehouse import Warehouse
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_PROGRESS = "streams.drops"
 
 
 def watch_drops(
@@ -29,8 +28,9 @@ def watch_drops(
     """Load each drop that is moved, as a whole, to `landing/YYYY-MM-DD`, exactly once.
 
     The stream carries file names only. The files are read by the daily load, which binds each
-    file's columns by its own header; a CSV stream would bind them by position. A broken drop is
-    logged, passed to `on_report` like any other, and does not stop the stream.
+    file's columns by its own header; a CSV stream would bind them by position. Drops that arrive
+    together are one run of it. A broken drop is named in the run's report, which is logged and
+    passed to `on_report`, and does not stop the stream.
     """
     days = (
         warehouse.spark.readStream.format("binaryFile")
@@ -41,15 +41,12 @@ def watch_drops(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for (day,) in sorted(batch.distinct().collect()):
-            # When a batch is repeated, its finished drops must not see the later ones' customers.
-            if [batch_id, day] <= warehouse.snapshot().marks.get(_PROGRESS, []):
-                continue
-            drop = Drop(date.fromisoformat(day), f"{landing}/{day}")
-            report = DailyLoad(warehouse, drop.folder, drop.loaded_at, retry).run()
-            with warehouse.transaction() as changes:
-                changes.marks[_PROGRESS] = [batch_id, day]
-            if on_report is not None:
-                on_report(report)
+        drops = [Drop.dated(f"{landing}/{day}") for (day,) in batch.distinct().collect()]
+        load = DailyLoad(warehouse, drops, retry, name=f"micro-batch {batch_id}")
+        if load.has_finished:
+            return
+        report = load.run()
+        if on_report is not None:
+            on_report(report)
 
     return start_query(days, warehouse, "drops", handle, interval)

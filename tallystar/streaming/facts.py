@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.quality import fact_alerts
 from tallystar.plans.star import Star
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, Table
-from tallystar.session import cached, concurrently
+from tallystar.session import checkpoint, concurrently
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.sink import start_transactional
 
@@ -67,16 +69,16 @@ def start_monthly_sales(
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         lines = star.with_table(FACT_SALES, batch).lines(*MONTHLY_SALES.links)
-        with cached(lines.groupBy(*COUNTED_ORDERS.columns).agg(*sums)) as per_order:
-            months = [tuple(row) for row in per_order.select("year", "month").distinct().collect()]
-            with cached(_uncounted(per_order, changes.read(COUNTED_ORDERS, months))) as new_orders:
-                concurrently(
-                    changes.spark,
-                    [
-                        lambda: changes.append(COUNTED_ORDERS, new_orders),
-                        lambda: _add_to_mart(changes, per_order, new_orders, months),
-                    ],
-                )
+        per_order = checkpoint(lines.groupBy(*COUNTED_ORDERS.columns).agg(*sums))
+        months = [tuple(row) for row in per_order.select("year", "month").distinct().collect()]
+        new_orders = checkpoint(_uncounted(per_order, changes.read(COUNTED_ORDERS, months)))
+        concurrently(
+            changes.spark,
+            [
+                partial(changes.append, COUNTED_ORDERS, new_orders),
+                partial(_add_to_mart, changes, per_order, new_orders, months),
+            ],
+        )
 
     return start_transactional(facts, store, "monthly_sales", apply, interval)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallystar.session import scratch_folder
+from tallystar.session import concurrently, scratch_folder
 from tallystar.sources.files import FileSystem
 
 # A backlog is worked off in micro-batches of about this much input each.
@@ -28,13 +29,15 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], runs: int = 2) -> None:
     """Send all rows of a table through a streaming job that is stopped and resumed on the way.
 
-    The rows are dealt out in turn, so each run gets old and new rows alike.
+    The rows are dealt out by their hash, so each run gets old and new rows alike.
     """
     spark = rows.sparkSession
     pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
-    turn = F.pmod(F.monotonically_increasing_id(), runs)
-    rows.withColumn("turn", turn).write.partitionBy("turn").parquet(pending)
-    portions = [[entry.path] for entry in FileSystem(spark, pending).glob(f"{pending}/turn=*")]
+    turn = F.expr(f"pmod(xxhash64(*), {runs})")
+    folders = [f"{pending}/run-{n}" for n in range(runs)]
+    writes = [partial(rows.filter(turn == n).write.parquet, folders[n]) for n in range(runs)]
+    concurrently(spark, writes)
+    portions = [[folder] for folder in folders]
     deliver_in_runs(spark, portions, inbox, lambda: start(read_inbox(spark, inbox, rows.schema)))
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import any_unreadable, read_date
-from tallystar.plans.facts import MISS_FLAGS, resolve, to_facts
+from tallystar.plans.facts import FACT_INPUTS, MISS_FLAGS, resolve, to_facts
 from tallystar.plans.star import TableSource
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, ORDERS, STAGING_ORDERS, Table
-from tallystar.session import cached, session_settings
+from tallystar.session import checkpoint, concurrently, session_settings
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.sink import start_transactional
 
@@ -52,11 +54,24 @@ def start_fact_load(
     faults = {flag: F.isnull(key) for key, flag in MISS_FLAGS.items()}
     faults["unreadable_date"] = any_unreadable(ORDERS.date_columns)
     reason = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    whole_line = F.struct(*STREAM_REJECTS.columns)
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        with cached(resolve(batch, keys_from).withColumn("reason", reason)) as lines:
-            changes.append(FACT_SALES, to_facts(lines.filter("reason = ''")))
-            changes.append(STREAM_REJECTS, lines.filter("reason <> ''").drop(*MISS_FLAGS))
+        # Only rejects need their descriptive columns, so accepted lines travel without them.
+        lines = checkpoint(
+            resolve(batch, keys_from)
+            .withColumn("reason", reason)
+            .select(*FACT_INPUTS, F.when(F.expr("reason <> ''"), whole_line).alias("reject"))
+        )
+        facts = to_facts(lines.filter("reject IS NULL"))
+        rejects = lines.filter("reject IS NOT NULL").select("reject.*")
+        concurrently(
+            changes.spark,
+            [
+                partial(changes.append, FACT_SALES, facts),
+                partial(changes.append, STREAM_REJECTS, rejects),
+            ],
+        )
 
     return start_transactional(orders, store, "fact_load", apply, interval)
 
@@ -113,7 +128,13 @@ def start_weekly_revenue(
         week = ["week_start", "region"]
         sums = (F.sum(name).alias(name) for name in WEEKLY_REVENUE.columns if name not in week)
         totals = additions.unionByName(changes.read(WEEKLY_REVENUE)).groupBy(*week).agg(*sums)
-        changes.replace(WEEKLY_REVENUE, totals)
-        changes.append(LATE_LINES, batch.filter("late").selectExpr(*LATE_LINES.columns))
+        late_lines = batch.filter("late").selectExpr(*LATE_LINES.columns)
+        concurrently(
+            changes.spark,
+            [
+                partial(changes.replace, WEEKLY_REVENUE, totals),
+                partial(changes.append, LATE_LINES, late_lines),
+            ],
+        )
 
     return start_transactional(dated, store, "weekly_revenue", apply, interval)

@@ -15,7 +15,7 @@ from tallystar.schemas import CUSTOMERS
 from tallystar.session import session_settings
 from tallystar.sources import archive
 from tallystar.sources.archive import Archive
-from tallystar.sources.csv_files import ONE_TASK_BYTES, CsvFile, write_csv
+from tallystar.sources.csv_files import ONE_TASK_BYTES, CsvFile, count_lines, read_cells, write_csv
 from tallystar.sources.drops import list_drops, open_sources
 from tallystar.sources.extract import Extract
 from tests.support import bag, csv_text, write_drop
@@ -80,7 +80,32 @@ def test_empty_cells_stay_empty_and_missing_ones_are_null(spark, tmp_path, limit
 )
 def test_lines_and_records_are_counted_apart(spark, tmp_path, text, lines, records):
     source = open_text(spark, tmp_path, text)
-    assert (source.count_lines(), source.cells(COLUMNS).count()) == (lines, records)
+    assert (count_lines(spark, [source]), source.cells(COLUMNS).count()) == ([lines], records)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_without_line_breaks_in_cells_is_split_in_place(spark, tmp_path, line_end):
+    records = [['a "b", c', "", str(n), "x", "", "more"][: n % 7] for n in range(20_000)]
+    text = csv_text([HEADER, *records], line_end)
+    source = open_text(spark, tmp_path, text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "65536"}):
+        cells = source.cells(COLUMNS, one_task_bytes=0)
+        assert cells.rdd.getNumPartitions() > 4
+        assert [path.rsplit("/", 1)[-1] for path in cells.inputFiles()] == ["file.csv"]
+        assert bag(cells) == read_with_python(text)
+
+
+@both_readers
+def test_files_that_are_read_together_stay_apart(spark, tmp_path, limit):
+    texts = ["a,b,c\n1,2,3\n", "c,b,a\n4,5,6\n\n", "", "a,b,c\n7,8,9\n7,8,9\n"]
+    files = []
+    for number, text in enumerate(texts):
+        folder = tmp_path / f"café {number} + 100%"
+        folder.mkdir()
+        files.append(open_text(spark, folder, text))
+    expected = [(0, "1", "2", "3"), (1, "6", "5", "4"), *[(3, "7", "8", "9")] * 2]
+    assert bag(read_cells(spark, files, COLUMNS, limit)) == bag(expected)
+    assert count_lines(spark, files) == [1, 2, -1, 2]
 
 
 def test_a_file_is_refused_with_the_columns_it_lacks(spark, tmp_path):

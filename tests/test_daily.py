@@ -2,15 +2,26 @@
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallystar.jobs import loading
 from tallystar.jobs.daily import DailyLoad, RetryPolicy, load_drops, run_daily_load
 from tallystar.jobs.quarantine import OUTCOMES, QUARANTINE, load_with_quarantine
-from tallystar.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIMENSION_TABLES, FACT_SALES, STAR_TABLES
+from tallystar.jobs.staging import refresh_staging
+from tallystar.schemas import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSION_TABLES,
+    FACT_SALES,
+    ORDERS,
+    STAGING_ORDERS,
+    STAR_TABLES,
+)
 from tallystar.sources.archive import Archive
-from tallystar.sources.drops import list_drops
+from tallystar.sources.drops import Drop, list_drops
+from tallystar.warehouse import Warehouse
 from tests.support import ORDER, bag, batch, csv_text, write_drop
 
 AT_ONCE = RetryPolicy(delay_seconds=0)
@@ -48,8 +59,9 @@ def test_a_drop_ends_up_in_the_marts(warehouse, tmp_path):
     lines = [{}, {"sales": "19.995", "ship_mode": "By\nhand"}, {"customer_id": "unknown"}]
     report = run(warehouse, write_drop(tmp_path / "drop", lines), batch(5))
     assert report.ok
-    assert report.line_counts == {"orders.csv": 4, "customers.csv": 1}
-    assert (report.staged_rows["orders.csv"], report.fact_rows) == (3, 2)
+    line_counts = {Path(path).name: count for path, count in report.line_counts.items()}
+    assert line_counts == {"orders.csv": 4, "customers.csv": 1}
+    assert (warehouse.read(STAGING_ORDERS).count(), report.fact_rows) == (3, 2)
     found = bag(warehouse.view("customer_ltv"), "customer_name", "total_orders", "lifetime_revenue")
     assert found == bag([("Ann", 1, Decimal("30.00"))])
 
@@ -57,12 +69,49 @@ def test_a_drop_ends_up_in_the_marts(warehouse, tmp_path):
 def test_broken_drops_are_reported_and_change_no_dimension_or_fact(spark, warehouse, tmp_path):
     for day, content in enumerate(BROKEN_DROPS.values(), 1):
         write_drop(tmp_path / f"2025-01-0{day}", **content)
-    reports = load_drops(warehouse, list_drops(spark, str(tmp_path)), AT_ONCE)
-    for reason, report in zip(BROKEN_DROPS, reports, strict=True):
-        assert reason in report.refusal
+    report = load_drops(warehouse, list_drops(spark, str(tmp_path)), AT_ONCE)
+    for reason, refusal in zip(BROKEN_DROPS, report.verdict.refusals, strict=True):
+        assert reason in refusal.reason
     assert all(warehouse.read(table).isEmpty() for table in STAR_TABLES)
 
 
+def test_a_backlog_ends_like_its_drops_loaded_one_by_one(spark, warehouse, tmp_path):
+    early_bird, renamed = {"customer_id": "C2"}, {"product_name": "Renamed", "region": "South"}
+    write_drop(tmp_path / "the shop's/2025-01-05", [{}, early_bird, {"city": None}])
+    write_drop(tmp_path / "the shop's/2025-01-06", [{"sales": "?"}], [("C3", "Cy", "Trade")])
+    later_lines = [renamed | line for line in (early_bird, {"customer_id": "C3"})]
+    write_drop(tmp_path / "the shop's/2025-01-07", later_lines, [("C2", "Bob", "")])
+    drops = list_drops(spark, str(tmp_path / "the shop's"))
+
+    report = load_drops(warehouse, drops, AT_ONCE)
+    assert (report.verdict.accepted, report.fact_rows) == ({batch(5), batch(7)}, 3)
+    assert list(report.line_counts.values()) == [3, 1, 1, 1, 2, 1]
+    assert bag(warehouse.read(STAGING_ORDERS), "_loaded_at").keys() == {(batch(5),), (batch(7),)}
+
+    one_by_one = Warehouse(spark, str(tmp_path / "other"), f"other_{warehouse.prefix}")
+    for drop in drops:
+        load_drops(one_by_one, [drop], AT_ONCE)
+    for table in STAR_TABLES:
+        found, expected = (each.read(table).drop("sale_key") for each in (warehouse, one_by_one))
+        assert bag(found) == bag(expected)
+
+
+def test_a_drop_that_is_loaded_after_a_newer_one_keeps_its_facts(warehouse, tmp_path):
+    folder = write_drop(tmp_path / "drop")
+    assert [run(warehouse, folder, batch(day)).fact_rows for day in (6, 5)] == [1, 1]
+
+
+def test_a_refused_file_leaves_staging_as_it_was(store, tmp_path):
+    good = Drop(batch(5), write_drop(tmp_path / "good"))
+    # A deliberately corrupted quantity, made up for the test.
+    bad = Drop(batch(6), write_drop(tmp_path / "bad", [{}, {"quantity": ""}]))
+    absent = Drop(batch(7), write_drop(tmp_path / "absent", orders=None))
+    verdicts = [refresh_staging(store, drop, ORDERS) for drop in (good, bad, absent)]
+    assert [len(verdict.refusals) for verdict in verdicts] == [0, 1, 1]
+    assert bag(store.read(STAGING_ORDERS), "_loaded_at") == bag([(batch(5),)])
+    assert store.snapshot().version == 1
+
+
 def test_all_failed_checks_are_reported_together_and_remove_nothing(warehouse, tmp_path):
     lines = [{"sales": "-1"}, {"ship_date": "2024-12-31"}]
     report = run(warehouse, write_drop(tmp_path / "drop", lines), batch(5))
@@ -83,7 +132,7 @@ def test_a_rerun_without_records_clears_its_day_and_no_other(warehouse, tmp_path
 
 def test_a_stopped_run_resumes_from_stored_tables_alone(warehouse, tmp_path):
     folder = write_drop(tmp_path / "drop")
-    DailyLoad(warehouse, folder, batch(5)).run(dimensions_only=True)
+    DailyLoad(warehouse, [Drop(batch(5), folder)]).run(dimensions_only=True)
     keys = [bag(warehouse.read(table)) for table in DIMENSION_TABLES]
     assert warehouse.read(FACT_SALES).isEmpty()
 

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from tallystar.functions.dates import in_batches
 from tallystar.jobs import loading, rejects
-from tallystar.jobs.screening import Refusal, in_batches
+from tallystar.jobs.screening import Refusal
 from tallystar.plans.facts import without_reloads
 from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.star import Star
@@ -57,7 +58,7 @@ def test_all_batches_at_once_equal_one_batch_after_another(spark, awkward):
     extract = Extract(spark, awkward)
     orders, customers = extract.read(STAGING_ORDERS), extract.read(STAGING_CUSTOMERS)
     at_once, in_turn = (stored_copy(extract, *STAR_TABLES) for _ in range(2))
-    verdict = apply(at_once, loading.merge_batches, orders, customers)
+    verdict = apply(at_once, loading.merge_batches, orders, customers).verdict
     for each in sorted(verdict.batches):
         alone = in_batches([each])
         apply(in_turn, loading.merge_batches, orders.filter(alone), customers.filter(alone))

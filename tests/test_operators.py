@@ -11,6 +11,7 @@ from tallystar.operators.as_of import value_as_of
 from tallystar.operators.components import component_roots
 from tallystar.operators.cooccurrence import frequent_pairs
 from tallystar.operators.frames import literal_rows
+from tallystar.operators.grouping import aggregate_by, rollup_with_distinct_counts
 from tallystar.operators.heavy_hitters import heavy_hitters
 from tallystar.operators.lookup import Dimension, fits_broadcast, lookup
 from tallystar.operators.ordered import number_rows, rank_rows, running_total
@@ -43,6 +44,25 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("label", ["string(id)", "string(nullif(mod(id, 40), 0))"])
+def test_aggregating_before_the_join_equals_joining_first(spark, as_if_large, skewed, label):
+    rows = skewed.selectExpr("key", "mod(id, 5) AS visit", "mod(id, 2) AS half", "id AS amount")
+    labels = spark.range(1500).selectExpr("id AS key", f"{label} AS label")
+    aggregates = (F.count_distinct("visit").alias("visits"), F.sum("amount").alias("amount"))
+    found = aggregate_by(rows, Dimension(labels, ["key"]), *aggregates, also_by=["half"])
+    assert bag(found) == bag(rows.join(labels, "key").groupBy("label", "half").agg(*aggregates))
+
+
+def test_a_rollup_counts_distinct_ids_like_sparks_own(skewed):
+    levels = ("nullif(mod(id, 4), 0) AS a", "nullif(mod(id, 7), 1) AS b")
+    rows = skewed.selectExpr(*levels, "key", "nullif(id div 9, 5) AS visit", "id AS amount")
+    expected = rows.rollup("a", "b").agg(
+        F.count_distinct("key"), F.count_distinct("visit"), F.sum("amount"), F.grouping_id()
+    )
+    found = rollup_with_distinct_counts(rows, ["a", "b"], ["key", "visit"], ["amount"])
+    assert bag(found) == bag((2 - row[-1].bit_count(), *row[:-1]) for row in expected.collect())
+
+
 def test_numbers_are_consecutive_and_ordered_and_ties_are_split(as_if_large, skewed):
     numbered = number_rows(skewed, [F.asc_nulls_last("key")], "number", after=2**40)
     rows = sorted(numbered.collect(), key=lambda row: row.number)

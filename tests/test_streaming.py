@@ -107,15 +107,23 @@ def test_after_a_crash_finished_drops_are_not_loaded_again(warehouse, tmp_path):
     write_drop(landing / "2025-01-07", customers=None)
     reports = []
 
-    def crash_after_two(report):
+    def crash_once(report):
         reports.append(report)
-        if len(reports) == 2:
+        if len(reports) == 1:
             raise ConnectionError("power cut")
 
-    start = partial(watch_drops, warehouse, str(landing), None, RetryPolicy(0), crash_after_two)
+    start = partial(watch_drops, warehouse, str(landing), None, RetryPolicy(0), crash_once)
     with pytest.raises(StreamingQueryException, match="power"):
         start().awaitTermination()
+    version = warehouse.snapshot().version
     start().awaitTermination()
     start().awaitTermination()
-    assert [(each.loaded_at.day, each.ok) for each in reports] == [(5, True), (6, True), (7, False)]
+    assert warehouse.snapshot().version == version
+    (verdict,) = (report.verdict for report in reports)
+    assert verdict.accepted == {batch(5), batch(6)}
+    assert [refusal.loaded_at for refusal in verdict.refusals] == [batch(7)]
     assert bag(warehouse.read(FACT_SALES), "_loaded_at") == bag([(batch(5),), (batch(6),)])
+
+    write_drop(landing / "2025-01-07", orders=None)
+    start().awaitTermination()
+    assert bag(warehouse.read(FACT_SALES), "_loaded_at") == bag((batch(n),) for n in (5, 6, 7))
