@@ -16,7 +16,10 @@ CLUSTERS = 5
 def fit_clusters(customers: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> PipelineModel:
     """Learn the scaling and the k-means centres from at least one row of `customer_value`."""
     scaler = StandardScaler(inputCol="_logs", outputCol="_point", withMean=True, withStd=True)
-    means = KMeans(featuresCol="_point", predictionCol="cluster_id", k=clusters, seed=seed)
+    # The block solver fails when there are fewer points than clusters.
+    means = KMeans(
+        featuresCol="_point", predictionCol="cluster_id", k=clusters, seed=seed, solver="row"
+    )
     return Pipeline(stages=[scaler, means]).fit(_with_logs(customers))
 
 

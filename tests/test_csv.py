@@ -34,6 +34,7 @@ def open_text(spark, folder, text):
 
 
 def read_with_python(text):
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     records = csv.DictReader(io.StringIO(text, newline=""))
     return bag([record[name] for name in COLUMNS] for record in records)
 

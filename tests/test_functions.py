@@ -13,7 +13,7 @@ from tallystar.functions.cells import any_invalid, cell_problem, typed_cells
 from tallystar.functions.dates import calendar_columns, date_key, day_of_key, read_date, timestamp
 from tallystar.operators.frames import literal_rows
 from tallystar.schemas import ORDERS
-from tallystar.session import session_setting
+from tallystar.session import session_settings
 
 
 def evaluate(spark, ddl, values, column):
@@ -39,7 +39,7 @@ def test_date_text_becomes_a_key_or_null(spark):
 
 def test_calendar_columns_agree_with_python_in_any_time_zone(spark):
     days = [date(2018, 10, 1) + timedelta(n) for n in range(2300)]
-    with session_setting(spark, "spark.sql.session.timeZone", "America/Sao_Paulo"):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         calendar = evaluate(spark, "day date", days, F.struct(*calendar_columns("day")))
     for day, row in calendar.items():
         assert row.asDict() == {
@@ -63,7 +63,7 @@ def test_a_key_leads_back_to_its_day(spark):
 
 def test_a_timestamp_literal_is_not_shifted_by_the_session_zone(spark):
     skipped_by_daylight_saving = datetime(2025, 3, 9, 2, 30, 0, 123)
-    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         (found,) = spark.range(1).select(timestamp(skipped_by_daylight_saving)).first()
     assert found == skipped_by_daylight_saving
 
