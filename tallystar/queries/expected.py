@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
+_STATEMENTS = files(__package__) / "sql"
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_expected_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return (_STATEMENTS / f"{name}.sql").is_file()
+
+
 def expected_sql(name: str) -> str:
     """The statement in `sql/<name>.sql`, with each `{{other}}` filled in as a subquery."""
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: f"(\n{expected_sql(match[1])})", text)
