@@ -59,4 +59,7 @@ def _matches(name: str, pattern: str) -> str:
 
 
 def _too_long(name: str) -> str:
-    return f"((length({name}) > {TEXT_LIMITS[name]}) IS TRUE)" if name in TEXT_LIMITS else "false"
+    if (limit := TEXT_LIMITS.get(name)) is None:
+        return "false"
+    # The bytes are known at once, so code points are counted only in the rare long cells.
+    return f"((octet_length({name}) > {limit} AND length({name}) > {limit}) IS TRUE)"

@@ -110,7 +110,7 @@ def load_entity(changes: Transaction, staged: DataFrame, entity: Entity) -> Verd
 
 
 def write_entity(changes: Transaction, seen: DataFrame, entity: Entity) -> None:
-    """Upsert sightings that are known to be usable."""
+    """Upsert staged rows that are known to have no null or conflicting id."""
     stored, last_key = changes.read(entity.dimension), changes.last_key(entity.key)
     updated = dimensions.overwrite_attributes(stored, seen, entity, last_key)
     changes.replace(entity.dimension, updated)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import total_or_zero
 from tallystar.operators.frames import stack
+from tallystar.operators.layout import is_grouped
 from tallystar.plans.marts import CUSTOMER_LTV, MARTS, MONTHLY_SALES, Mart
 from tallystar.plans.quality import audit_loads
 from tallystar.plans.star import Star, TableSource
@@ -36,16 +37,17 @@ def publish_checked_loads(changes: Transaction, candidates: DataFrame) -> DataFr
     audit = materialize(audit_loads(candidates))
     audit = audit.withColumn("published", F.size("failed_checks") == 0)
     published = dict(audit.select("load_date", "published").collect())
-    passing = [day for day, passed in published.items() if passed]
+    passing = [day for day in published if published[day]]
     passes = F.col("load_date").isin(passing)
     # The audit has one row per day, so the calendar bounds this broadcast.
     reasons = F.broadcast(audit.select("load_date", "failed_checks"))
-    held = candidates.filter(~passes).join(reasons, "load_date")
+    passed, held = candidates.filter(passes), candidates.filter(~passes).join(reasons, "load_date")
+    grouped = is_grouped(candidates, FACT_SALES.partition_by)
     concurrently(
         changes.spark,
         [
-            lambda: changes.replace_partitions(FACT_SALES, candidates.filter(passes), passing),
-            lambda: changes.replace_partitions(HELD_FACTS, held, published),
+            lambda: changes.replace_partitions(FACT_SALES, passed, passing, grouped),
+            lambda: changes.replace_partitions(HELD_FACTS, held, published, grouped),
         ],
     )
     return audit

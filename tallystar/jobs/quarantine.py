@@ -15,7 +15,7 @@ from tallystar.jobs import loading
 from tallystar.jobs.screening import Delivery
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.operators.merge import has_key
-from tallystar.plans.dimensions import date_spans, is_unusable, known_since, sightings
+from tallystar.plans.dimensions import date_spans, is_unusable, late_customers, sightings, variants
 from tallystar.schemas import (
     CUSTOMER,
     DIM_CUSTOMER,
@@ -65,7 +65,7 @@ def load_with_quarantine(store: Store, archive: Archive) -> None:
     with store.transaction() as changes:
         orders = _mark_unmatched(orders, buyers, changes.read(DIM_CUSTOMER))
         lines = orders.filter(_IS_LOADED)
-        seen = {CUSTOMER: sightings(buyers, CUSTOMER), PRODUCT: sightings(lines, PRODUCT)}
+        seen = {CUSTOMER: variants(buyers, CUSTOMER), PRODUCT: variants(lines, PRODUCT)}
         loading.load_dimensions(changes, Delivery(lines, date_spans(lines), seen))
 
         batches = [datetime.combine(day, LOAD_TIME) for day in archive.days]
@@ -113,13 +113,14 @@ def _screen(archive: Archive, feed: Feed) -> DataFrame:
 
 
 def _mark_unmatched(orders: DataFrame, customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    known = materialize(known_since(dimension, customers, CUSTOMER))
-    matches = has_key(PLACE) & F.expr(f"(known_since <= {LOADED_AT}) IS TRUE")
-    outcome = F.when(F.expr(_IS_LOADED) & ~matches, "unmatched").otherwise(F.col("outcome"))
-    dated = lookup(orders, Dimension(known, [CUSTOMER.id]), how="left")
+    late = materialize(late_customers(orders, customers, dimension))
+    flagged = Dimension(late.withColumn("is_late", F.lit(True)), [CUSTOMER.id])
+    is_known = F.expr(f"is_late IS NULL OR (known_since <= {LOADED_AT}) IS TRUE")
+    is_unmatched = F.expr(_IS_LOADED) & ~(has_key(PLACE) & is_known)
     # From here on, only the quarantine needs raw text.
     return materialize(
-        dated.withColumn("outcome", outcome)
+        lookup(orders, flagged, how="left")
+        .withColumn("outcome", F.when(is_unmatched, "unmatched").otherwise(F.col("outcome")))
         .withColumn("record_text", F.expr(f"if({_IS_LOADED}, NULL, record_text)"))
-        .drop("known_since")
+        .drop("is_late", "known_since")
     )

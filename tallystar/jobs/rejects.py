@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import timestamp
 from tallystar.operators.lookup import Dimension, lookup
-from tallystar.plans.dimensions import known_since
+from tallystar.plans.dimensions import late_customers
 from tallystar.plans.facts import MISS_FLAGS, resolve, to_rejects
 from tallystar.plans.star import TableSource
 from tallystar.schemas import CUSTOMER, LOADED_AT, STAGING_ORDERS, Table
@@ -51,11 +51,13 @@ def hold_and_release(
         changes.marks[_EXAMINED_UNTIL] = newest.isoformat()
 
     waiting = changes.read(WAITING_ORDERS).withColumn("was_waiting", F.lit(True))
-    fresh = orders.filter("customer_id IS NOT NULL").withColumn("was_waiting", F.lit(False))
-    known = Dimension(known_since(dimension, staged_customers, CUSTOMER), [CUSTOMER.id])
+    lines = orders.withColumn("was_waiting", F.lit(False)).unionByName(waiting)
+    # A waiting line is released even by a record that claims to be older than the line.
+    ordered = F.when(F.col("was_waiting"), timestamp(datetime.min)).otherwise(F.col(LOADED_AT))
+    late = late_customers(lines.withColumn(LOADED_AT, ordered), staged_customers, dimension)
     held = materialize(
-        lookup(fresh.unionByName(waiting), known, how="left")
-        .filter(f"was_waiting OR known_since IS NULL OR known_since > {LOADED_AT}")
+        lookup(lines, Dimension(materialize(late), [CUSTOMER.id]))
+        .filter(F.isnull("known_since") | (F.col("known_since") > ordered))
         .drop("was_waiting")
     )
     released = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.functions.dates import in_batches
-from tallystar.plans.dimensions import date_spans, is_unusable, sightings
+from tallystar.plans.dimensions import date_spans, is_unusable, variants
 from tallystar.schemas import CUSTOMER, LOADED_AT, PRODUCT, Entity
 from tallystar.session import checkpoint, concurrently
 
@@ -78,7 +78,7 @@ class Delivery:
 
     Attributes:
         spans: The first and last day of each batch.
-        seen: The sightings of each entity.
+        seen: The variants of each entity.
     """
 
     orders: DataFrame
@@ -107,9 +107,10 @@ def screen_dates(orders: DataFrame) -> tuple[DataFrame, Verdict]:
 
 
 def screen_ids(staged: DataFrame, entity: Entity) -> tuple[DataFrame, Verdict]:
-    """The sightings of all batches, and a verdict against those with null or conflicting ids."""
-    seen = checkpoint(sightings(staged, entity))
-    counts = seen.groupBy(LOADED_AT).agg(F.count_if(is_unusable(entity)))
+    """The variants of all batches, and a verdict against those with null or conflicting ids."""
+    seen = checkpoint(variants(staged, entity))
+    ids = seen.groupBy(LOADED_AT, entity.id).agg(F.count("*").alias("variant_count"))
+    counts = ids.groupBy(LOADED_AT).agg(F.count_if(is_unusable(entity)))
     return seen, Verdict.from_counts(counts, f"{entity.name} ids are null or conflicting")
 
 

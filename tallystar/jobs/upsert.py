@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,47 +35,53 @@ def upsert(
             that of upserting them in ascending order, but the table is rewritten only once.
 
     Raises:
-        RefusedError: If a column is unknown, a key column is not supplied, or one delivery has
-            the same key twice.
+        RefusedError: If a column is unknown, a key column is not supplied, one delivery has the
+            same key twice, or a key comes without its place in the sequence.
     """
     supplied = rows.columns
     if not keys or not set(keys) <= set(supplied):
         raise RefusedError(f"An upsert needs key columns that the input supplies, not {list(keys)}")
-    rows = checkpoint(conform(rows, table).select(*supplied))
-    count = _count_unique(rows, keys, sequence_by)
-    if count == 0:
-        return 0
-
     on_insert = {name: value for name, value in (defaults or {}).items() if name not in supplied}
-    rows = rows.withColumns(on_insert)
-    if sequence_by is not None and sequence_by not in keys:
-        rows = checkpoint(_fold(rows, keys, sequence_by, keep_first=list(on_insert)))
-    stored = changes.read(table)
-    updated = overwrite_matches(stored, rows.select(*supplied), keys)
-    changes.replace(table, updated.unionByName(conform(absent_rows(rows, stored, keys), table)))
-    return count
-
+    rows = conform(rows, table).select(*supplied).withColumns(on_insert)
+    delivery = F.lit(0) if sequence_by is None else F.col(sequence_by)
+    folded = checkpoint(_fold(rows, keys, delivery, keep_first=on_insert))
 
-def _count_unique(rows: DataFrame, keys: Sequence[str], sequence_by: str | None) -> int:
-    unique_by = keys if sequence_by is None else [*keys, sequence_by]
-    per_key = rows.groupBy(*unique_by).agg(F.count("*").alias("_rows"))
-    is_repeated = has_key(keys) & (F.col("_rows") > 1)
-    count, repeated = per_key.agg(F.sum("_rows"), F.count_if(is_repeated)).first()
+    count, repeated, unplaced = folded.agg(
+        F.sum("_rows"), F.count_if("_is_repeated"), F.count_if("_is_unplaced")
+    ).first()
     if repeated:
         raise RefusedError(f"The input has {repeated} values of {list(keys)} more than once")
-    return count or 0
+    if unplaced:
+        raise RefusedError(f"The input has {unplaced} values of {list(keys)} without {sequence_by}")
+    if not count:
+        return 0
+
+    stored = changes.read(table)
+    updated = overwrite_matches(stored, folded.select(*supplied), keys)
+    inserted = absent_rows(folded.select(*rows.columns), stored, keys)
+    changes.replace(table, updated.unionByName(conform(inserted, table)))
+    return count
 
 
 def _fold(
-    rows: DataFrame, keys: Sequence[str], sequence_by: str, keep_first: list[str]
+    rows: DataFrame, keys: Sequence[str], delivery: Column, keep_first: Collection[str]
 ) -> DataFrame:
-    """One row per key, with the last delivery's values and the first delivery's defaults."""
-    # In a struct, a null sorts first instead of being skipped.
-    delivery = F.struct(sequence_by)
-    values = (
-        (F.min_by if name in keep_first else F.max_by)(name, delivery).alias(name)
-        for name in rows.columns
-        if name not in keys
+    """One row per key, with the last delivery's values and the first delivery's defaults.
+
+    The row count and the faults of each key ride along, so that checking needs no extra shuffle.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    deliveries = (
+        rows.filter(has_key(keys))
+        .withColumn("_delivery", delivery)
+        .groupBy(*keys, "_delivery")
+        .agg(F.count("*").alias("_rows"), *(F.any_value(name).alias(name) for name in others))
+    )
+    folded = deliveries.groupBy(*keys).agg(
+        *((F.min_by if c in keep_first else F.max_by)(c, "_delivery").alias(c) for c in others),
+        F.sum("_rows").alias("_rows"),
+        F.bool_or(F.col("_rows") > 1).alias("_is_repeated"),
+        F.bool_or(F.isnull("_delivery")).alias("_is_unplaced"),
     )
-    folded = rows.filter(has_key(keys)).groupBy(*keys).agg(*values)
-    return folded.unionByName(rows.filter(~has_key(keys)))
+    keyless = rows.filter(~has_key(keys)).withColumn("_rows", F.lit(1))
+    return folded.unionByName(keyless, allowMissingColumns=True)

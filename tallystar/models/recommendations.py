@@ -12,6 +12,8 @@ from tallystar.session import materialize
 
 # How many products of their own it takes until a customer's taste weighs as much as everybody's.
 PRIOR_PURCHASES = 5.0
+# Rankings are read in pages. The bits of one bigint tell which places a customer owns.
+PAGE_PLACES = 64
 
 
 def purchases(star: Star) -> DataFrame:
@@ -30,54 +32,96 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     A product's score is its share of the buyers on its shelf, times the customer's purchases
     from that shelf smoothed towards everybody's. Scores follow popularity within each shelf the
     customer knows, and overall popularity everywhere else. So the winners are among the first
-    `count` products of those few rankings, plus one for each product that the customer owns. The
-    result is exact, and the work grows with the history, not with customers times products.
+    `count` new products of those few rankings. The result is exact, and the work grows with the
+    history, not with customers times products.
     """
     pairs = history.groupBy("customer_id", "product_id").agg(F.max("shelf").alias("shelf"))
-    owned = materialize(pairs)
-    products, shelves = _rank_products(owned)
+    pairs = materialize(pairs)
+    products, shelves = _rank_products(pairs)
+    (all_buyers,) = shelves.agg(F.sum("shelf_buyers")).first()
     # A product that has moved between shelves counts on one of them for everybody.
-    tastes = materialize(
-        lookup(owned.drop("shelf"), Dimension(products, ["product_id"]))
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"))
-    )
-    shelf_slots = lookup(tastes, Dimension(shelves, ["shelf"])).selectExpr(
-        "customer_id",
-        "bought / shelf_buyers AS affinity",
-        f"explode(sequence(first, least(last, first + bought + {count - 1}))) AS slot",
-    )
-    overall_ranks = (
-        tastes.groupBy("customer_id")
-        .agg((F.sum("bought") + count).alias("depth"))
-        .selectExpr("customer_id", "0D AS affinity", "explode(sequence(1L, depth)) AS rank")
-    )
-    candidates = lookup(shelf_slots, Dimension(products, ["slot"])).unionByName(
-        lookup(overall_ranks, Dimension(products, ["rank"]))
+    owned = lookup(pairs.drop("shelf"), Dimension(products, ["product_id"]))
+    offers = _first_new_places(_places(owned, "customer_id"), count)
+    listed = Dimension(_places(products, "product_id", "buyers"), ["ranking", "place"])
+    affinity = F.expr("if(ranking.overall, 0, bought / shelf_buyers)")
+    score = F.col("buyers") * (affinity + PRIOR_PURCHASES / (all_buyers or 1))
+    scored = lookup(offers, listed).select("customer_id", "product_id", score.alias("score"))
+
+    # A product can come from two rankings. The first cut already applies before the shuffle.
+    rank = F.row_number().over(
+        Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     )
-    (all_buyers,) = shelves.agg(F.sum("shelf_buyers")).first()
-    score = F.col("buyers") * (F.col("affinity") + PRIOR_PURCHASES / (all_buyers or 1))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("sort_rank"), "product_id")
+        scored.withColumn("sort_rank", rank)
+        .filter(F.col("sort_rank") <= 2 * count)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .select("customer_id", rank.alias("sort_rank"), "product_id")
         .filter(F.col("sort_rank") <= count)
     )
 
 
-def _rank_products(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Products with their overall `rank` and their `slot` by shelf, and each shelf's slots."""
-    counted = owned.groupBy("product_id").agg(
-        F.max("shelf").alias("shelf"), F.count("*").alias("buyers")
+def _rank_products(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products with their places, from 0, overall and on their shelf; and the shelves' totals."""
+    counted = (
+        pairs.groupBy("product_id", "shelf")
+        .count()
+        .groupBy("product_id")
+        .agg(F.max("shelf").alias("shelf"), F.sum("count").alias("buyers"))
     )
     popular_first = [F.desc("buyers"), "product_id"]
-    ranked = number_rows(counted, popular_first, "rank")
-    products = materialize(number_rows(ranked, ["shelf", *popular_first], "slot"))
-    shelves = products.groupBy("shelf").agg(
-        F.sum("buyers").alias("shelf_buyers"),
-        F.min("slot").alias("first"),
-        F.max("slot").alias("last"),
+    ranked = number_rows(counted, popular_first, "overall_place", after=-1)
+    ranked = materialize(number_rows(ranked, ["shelf", *popular_first], "slot"))
+    shelves = ranked.groupBy("shelf").agg(
+        F.sum("buyers").alias("shelf_buyers"), F.min("slot").alias("first_slot")
+    )
+    placed = lookup(ranked, Dimension(shelves, ["shelf"]))
+    return materialize(placed.withColumn("shelf_place", F.expr("slot - first_slot"))), shelves
+
+
+def _places(products: DataFrame, *columns: str) -> DataFrame:
+    """Each row twice, with its product's `ranking` and `place`: overall and on its shelf."""
+    both = """array(
+        struct(struct(true AS overall, '' AS shelf) AS ranking, overall_place AS place),
+        struct(struct(false AS overall, shelf) AS ranking, shelf_place AS place))"""
+    return products.selectExpr(*columns, "shelf_buyers", f"inline({both})")
+
+
+def _first_new_places(owned: DataFrame, count: int) -> DataFrame:
+    """Places that a customer does not own, among them the first `count` of each known ranking.
+
+    A page can hold one of those only if it is the first, or if the page before it has fewer than
+    `count` new places. So every page is judged by itself and its neighbour, and an account that
+    has bought most of the catalogue is spread over all tasks like anybody else.
+
+    Returns `customer_id`, `ranking`, `place` and `bought`, the places owned in that ranking.
+    """
+    reader = ["customer_id", "ranking"]
+    pages = materialize(
+        owned.groupBy(*reader, F.expr(f"place div {PAGE_PLACES} AS page")).agg(
+            F.expr(f"bit_or(shiftleft(1L, int(mod(place, {PAGE_PLACES})))) AS owned")
+        )
+    )
+    first_pages = materialize(
+        pages.groupBy(*reader).agg(
+            F.expr("0L AS page"),
+            F.expr("bit_or(if(page = 0, owned, 0L)) AS owned"),
+            F.expr("sum(bit_count(owned)) AS bought"),
+        )
+    )
+    crowded = pages.filter(f"{PAGE_PLACES} - bit_count(owned) < {count}")
+    next_pages = materialize(crowded.selectExpr(*reader, "page + 1 AS page", "0L AS owned"))
+    later_pages = materialize(
+        pages.join(next_pages, [*reader, "page"], "left_semi")
+        .unionByName(next_pages)
+        .groupBy(*reader, "page")
+        .agg(F.bit_or("owned").alias("owned"))
+    )
+    totals = Dimension(first_pages.select(*reader, "bought"), reader)
+    last_needed = f"least({count} + bit_count(owned), {PAGE_PLACES}) - 1"
+    return (
+        first_pages.unionByName(lookup(later_pages, totals))
+        .selectExpr("*", f"explode(sequence(0, {last_needed})) AS line")
+        .filter("bit_get(owned, line) = 0")
+        .selectExpr(*reader, f"page * {PAGE_PLACES} + line AS place", "bought")
     )
-    return products, shelves

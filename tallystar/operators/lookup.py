@@ -47,6 +47,7 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataF
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    # The figure that `explain("cost")` prints; PySpark has no other way to get at it.
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 

@@ -15,6 +15,13 @@ from tallystar.operators.frames import stack
 from tallystar.operators.merge import has_key, overwrite_matches
 from tallystar.operators.ordered import number_rows
 from tallystar.schemas import LOADED_AT, ORDERS, PLACE, Entity
+from tallystar.session import checkpoint
+
+
+def variants(staged: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct combinations of `_loaded_at`, id and attributes, each with its `row_count`."""
+    combinations = staged.groupBy(LOADED_AT, entity.id, *entity.attributes)
+    return combinations.agg(F.count("*").alias("row_count"))
 
 
 def sightings(staged: DataFrame, entity: Entity) -> DataFrame:
@@ -23,9 +30,9 @@ def sightings(staged: DataFrame, entity: Entity) -> DataFrame:
     Returns `_loaded_at`, the id, `row_count`, `variant_count` (distinct combinations of the
     attributes) and the struct `attributes`, which is meaningful if there is just one variant.
     """
-    variants = staged.groupBy(LOADED_AT, entity.id, *entity.attributes).count()
-    return variants.groupBy(LOADED_AT, entity.id).agg(
-        F.sum("count").alias("row_count"),
+    by_id = variants(staged, entity).groupBy(LOADED_AT, entity.id)
+    return by_id.agg(
+        F.sum("row_count").alias("row_count"),
         F.count("*").alias("variant_count"),
         F.min(F.struct(*entity.attributes)).alias("attributes"),
     )
@@ -48,10 +55,25 @@ def key_conflicts(seen: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def known_since(dimension: DataFrame, staged: DataFrame, entity: Entity) -> DataFrame:
-    """Each id with `known_since`: when the dimension or a staged batch first had it."""
-    mentions = dimension.select(entity.id, "valid_from").union(staged.select(entity.id, LOADED_AT))
-    return mentions.groupBy(entity.id).agg(F.min("valid_from").alias("known_since"))
+def late_customers(orders: DataFrame, staged: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The customers who have an order line from before the dimension or a batch listed them.
+
+    They are usually few, so the lines can be joined with them without being shuffled.
+
+    Returns `customer_id` and `known_since`, which is null for one who was never listed.
+    """
+    mentions = [
+        orders.selectExpr("customer_id", f"{LOADED_AT} AS ordered", "NULL AS listed"),
+        staged.selectExpr("customer_id", "NULL AS ordered", f"{LOADED_AT} AS listed"),
+        dimension.selectExpr("customer_id", "NULL AS ordered", "valid_from AS listed"),
+    ]
+    return (
+        stack(mentions)
+        .groupBy("customer_id")
+        .agg(F.min("ordered").alias("ordered"), F.min("listed").alias("known_since"))
+        .filter("known_since IS NULL OR known_since > ordered")
+        .drop("ordered")
+    )
 
 
 def overwrite_attributes(
@@ -60,10 +82,14 @@ def overwrite_attributes(
     """Type 1: known ids take their latest attributes and keep everything else; new ids are added.
 
     New ids are valid from their first batch and are numbered in the order of those batches.
+
+    Args:
+        seen: `_loaded_at`, id and attributes, without null ids or conflicts within a batch.
     """
-    latest = (
+    last = F.max_by(F.struct(*entity.attributes), LOADED_AT)
+    latest = checkpoint(
         seen.groupBy(entity.id)
-        .agg(F.min(LOADED_AT).alias("valid_from"), F.max_by("attributes", LOADED_AT).alias("last"))
+        .agg(F.min(LOADED_AT).alias("valid_from"), last.alias("last"))
         .select(entity.id, "last.*", "valid_from")
     )
     unknown = latest.join(dimension, entity.id, "left_anti").withColumn("is_current", F.lit(True))
@@ -110,10 +136,13 @@ def add_versions(dimension: DataFrame, seen: DataFrame, entity: Entity, last_key
 
 def date_spans(orders: DataFrame) -> DataFrame:
     """Per batch: `first_day` ordered, `last_day` shipped and the count of `unreadable` rows."""
-    return orders.groupBy(LOADED_AT).agg(
+    # There are few distinct dates, so it pays to group the text before reading it.
+    texts = orders.groupBy(LOADED_AT, *ORDERS.date_columns).count()
+    unreadable = F.when(any_unreadable(ORDERS.date_columns), F.col("count")).otherwise(0)
+    return texts.groupBy(LOADED_AT).agg(
         F.min(read_date("order_date")).alias("first_day"),
         F.max(read_date("ship_date")).alias("last_day"),
-        F.count_if(any_unreadable(ORDERS.date_columns)).alias("unreadable"),
+        F.sum(unreadable).alias("unreadable"),
     )
 
 
@@ -135,8 +164,11 @@ def extend_geography(geography: DataFrame, orders: DataFrame, last_key: int) ->
     A new place gets the smallest region of the first batch that names it. A place with a null
     part matches nothing, not even itself, so each batch adds its variants again.
     """
-    seen = orders.select(LOADED_AT, *PLACE, "region").distinct()
-    variant = F.when(~has_key(PLACE), F.struct(LOADED_AT, "region"))
+    is_incomplete = ~has_key(PLACE)
+    seen = orders.groupBy(*PLACE, "region", F.when(is_incomplete, F.col(LOADED_AT))).agg(
+        F.min(LOADED_AT).alias(LOADED_AT)
+    )
+    variant = F.when(is_incomplete, F.struct(LOADED_AT, "region"))
     # Within a batch, rows that have a region sort before those that have none.
     first = F.min(F.struct(LOADED_AT, F.isnull("region"), "region")).alias("first")
     unseen = (

@@ -50,10 +50,12 @@ def is_matched() -> Column:
 
 def to_facts(resolved: DataFrame) -> DataFrame:
     """The matched lines in the columns of the fact table, still without `sale_key`."""
-    return resolved.filter(is_matched()).select(
+    # Read in a step of their own, or Spark would parse each date once per part of its key.
+    dated = resolved.withColumns({name: read_date(name) for name in ORDERS.date_columns})
+    return dated.filter(is_matched()).select(
         "order_id",
-        date_key(read_date("order_date")).alias("order_date_key"),
-        date_key(read_date("ship_date")).alias("ship_date_key"),
+        date_key("order_date").alias("order_date_key"),
+        date_key("ship_date").alias("ship_date_key"),
         *MISS_FLAGS,
         "ship_mode",
         *MEASURES,

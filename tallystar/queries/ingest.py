@@ -35,7 +35,8 @@ def invalid_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all order files as delivered. A file lacking a column is logged and skipped."""
-    paths = {drop.loaded_at: drop.path(ORDERS) for drop in restored_drops(spark, data_dir)}
+    drops = restored_drops(spark, data_dir, [ORDERS])
+    paths = {drop.loaded_at: drop.path(ORDERS) for drop in drops}
     files, _ = screen_each(paths, lambda path: CsvFile.open(spark, path).require(ORDERS.columns))
     days = F.lit([batch.date() for batch in files]).cast("array<date>")
     return read_cells(spark, list(files.values()), ORDERS.columns).select(
@@ -47,7 +48,7 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each drop's orders in turn; the table's content after every accepted file."""
     store = new_store(spark)
     contents = [store.read(STAGING_ORDERS)]
-    for drop in restored_drops(spark, data_dir):
+    for drop in restored_drops(spark, data_dir, [ORDERS]):
         if refresh_staging(store, drop, ORDERS).accepted:
             contents.append(store.read(STAGING_ORDERS))
     return stack(contents)
@@ -57,7 +58,7 @@ def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each drop's customers in turn; the table's content after every drop, good or bad."""
     store = new_store(spark)
     contents = [literal_rows(spark, f"after_drop date, {STAGING_CUSTOMERS.ddl}")]
-    for drop in restored_drops(spark, data_dir):
+    for drop in restored_drops(spark, data_dir, [CUSTOMERS]):
         refresh_staging(store, drop, CUSTOMERS)
         contents.append(store.read(STAGING_CUSTOMERS).withColumn("after_drop", F.lit(drop.day)))
     return stack(contents)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tallystar.schemas import Table
+from tallystar.schemas import FEEDS, Feed, Table
 from tallystar.session import scratch_folder
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop
@@ -31,6 +32,6 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
 
 
-def restored_drops(spark: SparkSession, data_dir: str) -> list[Drop]:
+def restored_drops(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> list[Drop]:
     """The archived drops as CSV files in a new landing folder, oldest first."""
-    return Archive.open(Extract(spark, data_dir)).restore(scratch_folder(spark, "landing"))
+    return Archive.open(Extract(spark, data_dir)).restore(scratch_folder(spark, "landing"), feeds)

@@ -27,7 +27,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     store = new_store(spark)
     start = partial(orders.start_fact_load, store=store, keys_from=extract)
-    replay(extract.read(STAGING_ORDERS), start)
+    replay(extract, STAGING_ORDERS, start)
     return store.read(FACT_SALES).drop("sale_key", "load_date")
 
 
@@ -35,7 +35,7 @@ def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct staged line once, however often the stream repeats it."""
     store = new_store(spark)
     start = partial(orders.start_deduplication, store=store)
-    replay(Extract(spark, data_dir).read(STAGING_ORDERS), start)
+    replay(Extract(spark, data_dir), STAGING_ORDERS, start)
     return store.read(orders.DISTINCT_LINES)
 
 
@@ -43,7 +43,7 @@ def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue per region from the order stream, with late lines counted apart."""
     store = new_store(spark)
     start = partial(orders.start_weekly_revenue, store=store)
-    replay(Extract(spark, data_dir).read(STAGING_ORDERS), start)
+    replay(Extract(spark, data_dir), STAGING_ORDERS, start)
     return store.read(orders.WEEKLY_REVENUE)
 
 
@@ -51,7 +51,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the staged records have arrived out of order."""
     extract = Extract(spark, data_dir)
     store = stored_copy(extract, DIM_CUSTOMER)
-    replay(extract.read(STAGING_CUSTOMERS), partial(customers.start_customer_upsert, store=store))
+    replay(extract, STAGING_CUSTOMERS, partial(customers.start_customer_upsert, store=store))
     newest = store.read(customers.NEWEST_RECORDS).select(CUSTOMER.id, LOADED_AT)
     return (
         store.read(DIM_CUSTOMER)
@@ -62,15 +62,17 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly mart after all facts have arrived as a stream."""
-    star = Star.open(spark, data_dir)
+    extract = Extract(spark, data_dir)
     store = new_store(spark)
-    replay(star.facts, partial(facts.start_monthly_sales, store=store, star=star))
+    start = partial(facts.start_monthly_sales, store=store, star=Star(extract))
+    replay(extract, FACT_SALES, start)
     return store.read(MONTHLY_SALES.table)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while all facts arrived as a stream."""
-    star = Star.open(spark, data_dir)
+    extract = Extract(spark, data_dir)
     store = new_store(spark)
-    replay(star.facts, partial(facts.start_quality_alerts, store=store, star=star))
+    start = partial(facts.start_quality_alerts, store=store, star=Star(extract))
+    replay(extract, FACT_SALES, start)
     return store.read(facts.ALERTS)

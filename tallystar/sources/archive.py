@@ -95,9 +95,8 @@ class Archive:
             layouts.append((file.file_id, file.drop_date, complete, positions))
             width = max(width, len(header))
         ddl = "file_id bigint, drop_date date, header_complete boolean, positions array<int>"
-        # The join implies the first condition, but only a literal one reaches the scan.
         records = (
-            self.records.filter(F.col("file_id").isin([file_id for file_id, *_ in layouts]))
+            self._records_of(self.files_of(feed).values())
             .filter("record_text <> ''")
             .join(F.broadcast(literal_rows(self.spark, ddl, layouts)), "file_id")
         )
@@ -109,16 +108,17 @@ class Archive:
             *(f"get(cells, positions[{n}]) AS {name}" for n, name in enumerate(feed.columns)),
         )
 
-    def restore(self, landing: str) -> list[Drop]:
+    def restore(self, landing: str, feeds: Iterable[Feed] = FEEDS) -> list[Drop]:
         """Write the drops as CSV files into a new landing folder, and list them oldest first.
 
         A large file comes back as a folder of parts, so that no task writes or reads all of it.
         """
         unsorted = f"{landing}/_restoring"
-        writer = self._lines_by_part().write.option("maxRecordsPerFile", 0)
+        wanted = [file for feed in feeds for file in self.files_of(feed).values()]
+        writer = self._lines_by_part(wanted).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("file_id").text(unsorted)
         files = FileSystem(self.spark, landing)
-        for file in self.files:
+        for file in wanted:
             path = f"{landing}/{file.drop_date}/{file.file_name}"
             if file.header_text is None:
                 files.create(path)
@@ -126,11 +126,15 @@ class Archive:
                 files.rename(f"{unsorted}/file_id={file.file_id}", path)
         return [Drop.dated(f"{landing}/{day}") for day in self.days]
 
-    def _lines_by_part(self) -> DataFrame:
+    def _records_of(self, files: Iterable[ArchivedFile]) -> DataFrame:
+        # A join with the files would do the same, but only a literal condition reaches the scan.
+        return self.records.filter(F.col("file_id").isin([file.file_id for file in files]))
+
+    def _lines_by_part(self, wanted: list[ArchivedFile]) -> DataFrame:
         """One Spark partition per part: the header, then the part's records in file order."""
+        files = [file for file in wanted if file.header_text is not None]
         line_bytes = F.sum(F.octet_length("record_text") + 1)
-        sizes = dict(self.records.groupBy("file_id").agg(line_bytes).collect())
-        files = [file for file in self.files if file.header_text is not None]
+        sizes = dict(self._records_of(files).groupBy("file_id").agg(line_bytes).collect())
         counts = [self._part_count(sizes.get(file.file_id, 0)) for file in files]
         layout = literal_rows(
             self.spark,
@@ -146,7 +150,7 @@ class Archive:
             "CAST(NULL AS bigint) AS record_id",
             "header_text AS line",
         )
-        records = self.records.join(F.broadcast(layout), "file_id").selectExpr(
+        records = self._records_of(files).join(F.broadcast(layout), "file_id").selectExpr(
             "file_id",
             "first_part + pmod(hash(record_id), parts) AS part",
             "record_id",

@@ -16,9 +16,12 @@ class Extract:
     spark: SparkSession
     folder: str
 
-    def read(self, table: Table) -> DataFrame:
+    def path(self, table: Table) -> str:
         name = f"staging_{table.name}" if table.layer == "staging" else table.name
-        rows = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{name}.parquet")
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         if not table.generated:
             return rows
         return rows.selectExpr(*(f"{table.generated.get(c, c)} AS {c}" for c in table.columns))

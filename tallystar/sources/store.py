@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.operators.frames import literal_rows
+from tallystar.operators.layout import regrouped
 from tallystar.schemas import Table
 from tallystar.sources.files import FileSystem
 
@@ -30,8 +31,6 @@ Partition = date | int | tuple
 
 # Named like a partition, so that one scan can read the folders of many writes.
 _WRITE_FOLDER = "write_id="
-# A partition that is fed by many tasks is written by at least this many.
-_WRITE_LANES = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -90,6 +89,7 @@ class Transaction(Snapshot):
     """Changes that only this object can read until they are published together.
 
     Columns are matched by name: those not supplied become null, and unknown ones are refused.
+    Rows for several partitions are shuffled first, unless the caller knows them to be `grouped`.
     Different tables may be written from different threads.
     """
 
@@ -105,18 +105,18 @@ class Transaction(Snapshot):
             self.manifest.folders.setdefault(table.full_name, []).extend(folders)
         return count
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+    def replace(self, table: Table, rows: DataFrame, grouped: bool = False) -> int:
         """Make `rows` the whole table and return their number. They may come from the table."""
-        folders, count = self._write(table, rows, regroup=bool(table.partition_by))
+        folders, count = self._write(table, rows, regroup=bool(table.partition_by) and not grouped)
         self.manifest.folders[table.full_name] = folders
         return count
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Iterable[Partition]
+        self, table: Table, rows: DataFrame, partitions: Iterable[Partition], grouped: bool = False
     ) -> int:
         """Replace the given partitions, also those for which there are no rows."""
         partitions = set(partitions)
-        folders, count = self._write(table, rows, regroup=len(partitions) > 1)
+        folders, count = self._write(table, rows, regroup=len(partitions) > 1 and not grouped)
         if strays := {_partition_of(f) for f in folders} - _partition_names(table, partitions):
             raise RefusedError(f"Rows for {table.full_name} also fall in {sorted(strays)}")
         self.delete_partitions(table, partitions)
@@ -151,7 +151,7 @@ class Transaction(Snapshot):
         needs_identity = table.identity is not None and table.identity not in rows.columns
         rows = conform(rows, table)
         if regroup:
-            rows = _regrouped(rows, table.partition_by)
+            rows = regrouped(rows, table.partition_by)
         if needs_identity:
             # Given by the writing task, whose output counts once however often it is retried.
             first = self.last_key(table.identity) + 1
@@ -255,15 +255,6 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _regrouped(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Shuffle rows so that small partitions get few files and large ones many writing tasks."""
-    if not partition_by:
-        return rows.hint("rebalance")
-    # Spark splits a partition by its compressed size, which says little if its rows are alike.
-    lane = F.expr(f"pmod(spark_partition_id(), {_WRITE_LANES})")
-    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
-
-
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

@@ -36,7 +36,4 @@ def _apply(changes: Transaction, batch: DataFrame) -> None:
     winner = F.max(F.struct(LOADED_AT, *CUSTOMER.attributes, "just_arrived")).alias("winner")
     newest = contenders.groupBy(CUSTOMER.id).agg(winner).select(CUSTOMER.id, "winner.*")
     changes.replace(NEWEST_RECORDS, newest)
-
-    attributes = F.struct(*CUSTOMER.attributes).alias("attributes")
-    news = changes.read(NEWEST_RECORDS).filter("just_arrived")
-    write_entity(changes, news.select(LOADED_AT, CUSTOMER.id, attributes), CUSTOMER)
+    write_entity(changes, changes.read(NEWEST_RECORDS).filter("just_arrived"), CUSTOMER)

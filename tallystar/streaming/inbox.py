@@ -1,44 +1,52 @@
-"""Streams of Parquet files, and the replay of a stored table through a streaming job."""
+"""Streams of Parquet files, and the replay of stored files through a streaming job."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallystar.session import concurrently, scratch_folder
+from tallystar.schemas import Table
+from tallystar.session import scratch_folder
+from tallystar.sources.extract import Extract
 from tallystar.sources.files import FileSystem
+from tallystar.sources.store import conform
 
 # A backlog is worked off in micro-batches of about this much input each.
 BYTES_PER_BATCH = 64 * 1024**3
+# A replay is stopped after half of the files, or after this many if that comes first.
+FILES_BEFORE_STOP = 200
 
 # By default Spark would overlook files that are a week older than the newest it has seen.
 FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, file_pattern: str = "*"
+) -> DataFrame:
     """The rows of the Parquet files that are moved into a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
+    return (
+        spark.readStream.schema(schema)
+        .options(**FILE_STREAM_OPTIONS)
+        .options(maxBytesPerTrigger=BYTES_PER_BATCH, pathGlobFilter=file_pattern)
+        .parquet(inbox)
+    )
 
 
-def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], runs: int = 2) -> None:
-    """Send all rows of a table through a streaming job that is stopped and resumed on the way.
+def replay(extract: Extract, table: Table, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Send a whole exported table through a streaming job that is stopped and resumed on the way.
 
-    The rows are dealt out by their hash, so each run gets old and new rows alike.
+    The first run is shown only some of the files, and not the earliest. The second resumes from
+    the checkpoint and finds all the others, so the job also meets rows out of order.
     """
-    spark = rows.sparkSession
-    pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
-    turn = F.expr(f"pmod(xxhash64(*), {runs})")
-    folders = [f"{pending}/run-{n}" for n in range(runs)]
-    writes = [partial(rows.filter(turn == n).write.parquet, folders[n]) for n in range(runs)]
-    concurrently(spark, writes)
-    portions = [[folder] for folder in folders]
-    deliver_in_runs(spark, portions, inbox, lambda: start(read_inbox(spark, inbox, rows.schema)))
+    spark, inbox = extract.spark, _as_several_files(extract, table)
+    names = [part.name for part in FileSystem(spark, inbox).data_files(inbox)]
+    before_stop = ",".join(names[1::2][:FILES_BEFORE_STOP])
+    for pattern in (f"{{{before_stop}}}", "*"):
+        start(conform(read_inbox(spark, inbox, table.ddl, pattern), table)).awaitTermination()
 
 
 def deliver_in_runs(
@@ -53,3 +61,13 @@ def deliver_in_runs(
         for folder in portion:
             files.rename(folder, f"{inbox}/{folder.rsplit('/', 1)[-1]}")
         start().awaitTermination()
+
+
+def _as_several_files(extract: Extract, table: Table) -> str:
+    """The table's own folder; or, since a stream cannot stop within a file, a copy in parts."""
+    path = extract.path(table)
+    if len(FileSystem(extract.spark, path).data_files(path)) > 1:
+        return path
+    rows, copy = extract.read(table), scratch_folder(extract.spark, "inbox")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(copy)
+    return copy

@@ -43,13 +43,17 @@ def start_transactional(
     """Apply each micro-batch in a transaction of its own, exactly once.
 
     Spark delivers a batch again if it stopped before noting its completion. The batch's number
-    is published together with its rows, so such a repeat is recognised and skipped.
+    is published together with its rows, so such a repeat is recognised and skipped. An even
+    older number means that the checkpoint was lost; skipping would then lose rows, so it fails.
     """
     mark = f"streams.{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as changes:
-            if batch_id > changes.marks.get(mark, -1):
+            applied = changes.marks.get(mark, -1)
+            if batch_id < applied:
+                raise RuntimeError(f"The checkpoint of {name} is behind its tables ({applied})")
+            if batch_id > applied:
                 apply(changes, batch)
                 changes.marks[mark] = batch_id
             else:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.errors import RefusedError
+from tallystar.operators.layout import is_grouped
 from tallystar.plans.marts import MARTS
 from tallystar.plans.star import TableSource
 from tallystar.schemas import STAGING_TABLES, STAR_TABLES, Table
@@ -123,9 +124,13 @@ class Warehouse(Store):
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:
     """Replace tables of the store with those of another source, all in one commit."""
+
+    def copy(changes: Transaction, table: Table) -> None:
+        rows = source.read(table)
+        changes.replace(table, rows, grouped=is_grouped(rows, table.partition_by))
+
     with store.transaction() as changes:
-        copies = [partial(changes.replace, table, source.read(table)) for table in tables]
-        concurrently(store.spark, copies)
+        concurrently(store.spark, [partial(copy, changes, table) for table in tables])
 
 
 def _text(value: str) -> str:
