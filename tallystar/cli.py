@@ -16,9 +16,10 @@ from tallystar.jobs.database_sync import sync_database
 from tallystar.jobs.flat_export import export_flat
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
 from tallystar.plans import drop_checks, quality
+from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.star import Star
 from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
-from tallystar.session import build_session, checkpoint
+from tallystar.session import build_session, checkpoint, temporary_scratch
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop, list_drops
 from tallystar.sources.extract import Extract
@@ -38,6 +39,9 @@ def init(spark: SparkSession, args: Arguments) -> bool:
     warehouse = _open(spark, args)
     if args.extract:
         copy_tables(Extract(spark, args.extract), warehouse, STAR_TABLES)
+    if args.keep_history:
+        with warehouse.transaction() as changes:
+            loading.keep_history(changes)
     return True
 
 
@@ -94,9 +98,11 @@ def withdraw(spark: SparkSession, args: Arguments) -> bool:
 
 
 def check(spark: SparkSession, args: Arguments) -> bool:
-    """Run the quality and foreign key checks on the whole fact table."""
+    """Check the quality of all facts, their foreign keys and the constraints of all tables."""
     star = Star(_open(spark, args).snapshot())
-    quality.enforce(quality.fact_checks(star.facts), quality.foreign_key_checks(star))
+    quality.enforce(
+        quality.fact_checks(star.facts), quality.foreign_key_checks(star), constraint_checks(star)
+    )
     return True
 
 
@@ -143,8 +149,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        return 0 if args.command(build_session(), args) else 1
+        with temporary_scratch(spark):
+            return 0 if args.command(spark, args) else 1
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -172,7 +180,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    add(init, stored).add_argument("--extract", help="a folder with the five tables as Parquet")
+    setup = add(init, stored)
+    setup.add_argument("--extract", help="a folder with the five tables as Parquet")
+    setup.add_argument(
+        "--keep-history", action="store_true", help="keep versions of customers and products"
+    )
     one_day = add(load, stored, retrying)
     one_day.add_argument("source", help="the folder with the two files")
     one_day.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now, in UTC")

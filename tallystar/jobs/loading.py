@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -18,6 +18,7 @@ from tallystar.schemas import (
     CUSTOMER,
     DIM_DATE,
     DIM_GEOGRAPHY,
+    ENTITIES,
     FACT_SALES,
     LOADED_AT,
     ORDERS,
@@ -30,6 +31,9 @@ from tallystar.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
+# Lists the entities whose dimension keeps history.
+_VERSIONED = "versioned_entities"
+
 
 @dataclass
 class LoadReport:
@@ -110,22 +114,33 @@ def load_entity(changes: Transaction, staged: DataFrame, entity: Entity) -> Verd
 
 
 def write_entity(changes: Transaction, seen: DataFrame, entity: Entity) -> None:
-    """Upsert staged rows that are known to have no null or conflicting id."""
+    """Apply staged rows that are known to hold each id once per batch, and no null id."""
+    is_versioned = entity in _versioned(changes)
+    update = dimensions.add_versions if is_versioned else dimensions.overwrite_attributes
     stored, last_key = changes.read(entity.dimension), changes.last_key(entity.key)
-    updated = dimensions.overwrite_attributes(stored, seen, entity, last_key)
-    changes.replace(entity.dimension, updated)
+    changes.replace(entity.dimension, update(stored, seen, entity, last_key))
+
+
+def keep_history(changes: Transaction, entities: Iterable[Entity] = ENTITIES) -> None:
+    """Make all later loads add versions (Type 2) instead of overwriting attributes (Type 1).
+
+    Facts then keep the segment and category that they were loaded under. The choice is stored
+    with the tables, so that no job can overwrite the history by accident.
+    """
+    names = {entity.name for entity in (*_versioned(changes), *entities)}
+    changes.marks[_VERSIONED] = sorted(names)
 
 
 def load_history(changes: Transaction, staged: DataFrame, entity: Entity) -> DataFrame:
-    """Keep every change of a customer or product as a version of its own.
+    """Keep every change of a customer or product as a version of its own, from now on.
 
     Null and conflicting ids do not hold up their batch. They are set aside in a table of the
     `audit` layer, which is also returned.
     """
+    keep_history(changes, [entity])
     seen = checkpoint(dimensions.sightings(staged, entity))
     usable = seen.filter(~dimensions.is_unusable(entity))
-    stored, last_key = changes.read(entity.dimension), changes.last_key(entity.key)
-    changes.replace(entity.dimension, dimensions.add_versions(stored, usable, entity, last_key))
+    write_entity(changes, usable.select(LOADED_AT, entity.id, "attributes.*"), entity)
 
     conflicts = dimensions.key_conflicts(seen, entity)
     set_aside = Table.like("audit", f"{entity.name}_ids_set_aside", conflicts)
@@ -169,11 +184,15 @@ def replace_facts(
     last_of_day = {batch.date(): batch for batch in sorted(batches)}
     lines = orders.filter(in_batches(last_of_day.values()))
     if keys_from is None:
-        resolved = facts.resolve(lines, changes, applied=batches)
+        resolved = facts.resolve(lines, changes, applied=batches, versioned=_versioned(changes))
     else:
         resolved = facts.resolve(lines, keys_from)
     return changes.replace_partitions(FACT_SALES, facts.to_facts(resolved), last_of_day)
 
 
+def _versioned(changes: Transaction) -> list[Entity]:
+    return [entity for entity in ENTITIES if entity.name in changes.marks.get(_VERSIONED, ())]
+
+
 def _write_calendar(changes: Transaction, spans: DataFrame) -> None:
     changes.replace(DIM_DATE, dimensions.extend_calendar(changes.read(DIM_DATE), spans))

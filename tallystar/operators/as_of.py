@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def value_as_of(
+    events: DataFrame, changes: DataFrame, key: str, time: str, value: str
+) -> DataFrame:
     """Add to each event the `value` of its key's latest change at or before the event's time.
 
     A change with a null time is in force from the beginning, and a null key matches nothing.

@@ -12,7 +12,9 @@ from tallystar.session import materialize, shuffle_tasks
 CHUNK_ITEMS = 256
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_shared: int, chunk_items: int = CHUNK_ITEMS
+) -> DataFrame:
     """Count the shared baskets of every pair of items that shares at least `min_shared`.
 
     This is prefix filtering as known from set similarity joins. A qualifying pair shares a

@@ -27,7 +27,7 @@ def overwrite_matches(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
         return stored
     updates = changes.select(*keys, F.struct(*changed).alias("_update"))
     update = F.col("_update")
-    values = {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in changed}
+    values = {c: F.when(update.isNull(), F.col(c)).otherwise(update[c]) for c in changed}
     keyed = stored.filter(has_key(keys)).join(updates, list(keys), "left").withColumns(values)
     return keyed.select(*stored.columns).unionByName(stored.filter(~has_key(keys)))
 

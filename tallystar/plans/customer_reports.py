@@ -117,7 +117,8 @@ def revenue_by_segment_at_order_time(
         .groupBy("customer_id", F.to_date(LOADED_AT).alias("day"))
         .agg(F.max_by("state", LOADED_AT).alias("state"))
     )
-    changes = observed.unionByName(dimension.select("customer_id", segment), allowMissingColumns=True)
+    initial = dimension.select("customer_id", segment)
+    changes = observed.unionByName(initial, allowMissingColumns=True)
     daily = (
         orders.groupBy("customer_id", read_date("order_date").alias("day"))
         .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))

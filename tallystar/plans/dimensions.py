@@ -103,14 +103,14 @@ def add_versions(dimension: DataFrame, seen: DataFrame, entity: Entity, last_key
 
     Sightings that are not later than the current row are history already and are skipped, so
     applying the same batches again changes nothing. An id's timeline has one row per batch.
+
+    Args:
+        seen: `_loaded_at`, id and attributes; one row per batch and non-null id.
     """
     current = dimension.filter("is_current")
-    stored = current.select(
-        entity.id, F.struct(*entity.attributes).alias("attributes"), "valid_from"
-    ).withColumn("stored", F.lit(True))
-    staged = seen.selectExpr(
-        entity.id, "attributes", f"{LOADED_AT} AS valid_from", "false AS stored"
-    )
+    state = (entity.id, f"struct({', '.join(entity.attributes)}) AS attributes")
+    stored = current.selectExpr(*state, "valid_from", "true AS stored")
+    staged = seen.selectExpr(*state, f"{LOADED_AT} AS valid_from", "false AS stored")
 
     by_id = Window.partitionBy(entity.id)
     timeline = by_id.orderBy("valid_from")

@@ -71,7 +71,8 @@ def _file_faults(archive: Archive) -> DataFrame:
         for day in archive.days:
             lacking = lacking_columns(headers.get(day), feed.columns)
             rows.append((day, int(day not in headers), len(lacking)))
-    return literal_rows(archive.spark, "drop_date date, missing_files int, missing_columns int", rows)
+    ddl = "drop_date date, missing_files int, missing_columns int"
+    return literal_rows(archive.spark, ddl, rows)
 
 
 def _record_faults(archive: Archive, feed: Feed) -> DataFrame:
@@ -87,15 +88,16 @@ def _record_faults(archive: Archive, feed: Feed) -> DataFrame:
         )
     )
     carried = [F.sum(name).alias(name) for name in ("invalid_records", "bad_date_records")]
-    ids = variants.groupBy("drop_date", entity.id).agg(*carried, F.count("*").alias("variant_count"))
+    variant_count = F.count("*").alias("variant_count")
+    ids = variants.groupBy("drop_date", entity.id).agg(*carried, variant_count)
     bad_ids = F.count_if(is_unusable(entity)).alias(f"bad_{entity.name}_ids")
     return ids.groupBy("drop_date").agg(*carried, bad_ids)
 
 
 def _invalid_cells(archive: Archive, feed: Feed) -> DataFrame:
     verdicts = (
-        F.struct(F.col(name).alias("cell_text"), cell_problem(name, kind).alias("problem")).alias(name)
-        for name, kind in feed.columns.items()
+        F.struct(F.col(c).alias("cell_text"), cell_problem(c, kind).alias("problem")).alias(c)
+        for c, kind in feed.columns.items()
     )
     return (
         archive.cells(feed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,10 @@ FACT_INPUTS = ("order_id", *ORDERS.date_columns, *MISS_FLAGS, "ship_mode", *MEAS
 
 
 def resolve(
-    orders: DataFrame, dimensions: TableSource, applied: Iterable[datetime] = ()
+    orders: DataFrame,
+    dimensions: TableSource,
+    applied: Iterable[datetime] = (),
+    versioned: Collection[Entity] = (),
 ) -> DataFrame:
     """Add `customer_key`, `product_key` and `geo_key` to every line; null where nothing matches.
 
@@ -34,10 +37,25 @@ def resolve(
     Args:
         applied: Batches that were applied to the dimensions all at once. A customer whom one of
             them brought does not match the lines of an earlier one.
+        versioned: Entities whose dimension keeps history. A line gets the version that was
+            current at its load time.
     """
-    customers = _current_keys(dimensions, CUSTOMER, F.min("valid_from").alias("_known_from"))
+
+    def keys_of(entity: Entity, *extras: Column) -> Dimension:
+        # Grouping makes sure that no line can match twice.
+        aggregates = (F.min(entity.key).alias(entity.key), *extras)
+        rows = dimensions.read(entity.dimension)
+        if entity not in versioned:
+            current = rows.filter("is_current")
+            return Dimension(current.groupBy(entity.id).agg(*aggregates), [entity.id])
+        wanted = orders.select(entity.id, LOADED_AT).distinct()
+        open_then = wanted.join(rows, entity.id).filter(f"is_current OR {LOADED_AT} < valid_to")
+        earliest = open_then.groupBy(*wanted.columns).agg(*aggregates)
+        return Dimension(materialize(earliest), wanted.columns)
+
+    customers = keys_of(CUSTOMER, F.min("valid_from").alias("_known_from"))
     geography = Dimension(places(dimensions.read(DIM_GEOGRAPHY)).drop("region"), PLACE)
-    resolved = lookup(orders, customers, _current_keys(dimensions, PRODUCT), geography, how="left")
+    resolved = lookup(orders, customers, keys_of(PRODUCT), geography, how="left")
     too_early = in_batches(applied, "_known_from") & F.expr(f"{LOADED_AT} < _known_from")
     known = resolved.withColumn("customer_key", F.when(~too_early, F.col("customer_key")))
     return known.selectExpr(*orders.columns, *MISS_FLAGS)
@@ -103,10 +121,3 @@ def without_reloads(facts: DataFrame) -> DataFrame:
         .filter(f"_first_load IS NULL OR _first_load = {LOADED_AT}")
         .select(*facts.columns)
     )
-
-
-def _current_keys(dimensions: TableSource, entity: Entity, *extras: Column) -> Dimension:
-    """The key of each current id. Grouping makes sure that no line can match twice."""
-    current = dimensions.read(entity.dimension).filter("is_current")
-    keys = current.groupBy(entity.id).agg(F.min(entity.key).alias(entity.key), *extras)
-    return Dimension(keys, [entity.id])

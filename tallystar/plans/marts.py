@@ -139,5 +139,7 @@ MARTS = (MONTHLY_SALES, CUSTOMER_LTV, PRODUCT_PERFORMANCE)
 def query_marts(star: Star, sql: str) -> DataFrame:
     """Answer SQL text in which the marts of any star are temporary views under their names."""
     for mart in MARTS:
-        mart.over(star).createOrReplaceTempView(mart.name)
+        # Planning a mart over large dimensions already runs jobs, so unused ones are left out.
+        if mart.name in sql.lower():
+            mart.over(star).createOrReplaceTempView(mart.name)
     return star.facts.sparkSession.sql(sql)

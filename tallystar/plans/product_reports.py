@@ -132,7 +132,8 @@ def identity_groups(listings: DataFrame) -> DataFrame:
         .agg(F.min("product_id").alias("first_id"), F.count("*").alias("ids"))
         .filter("ids > 1")
     )
-    links = lookup(named, Dimension(shared_names, ["product_name"])).select("product_id", "first_id")
+    sharing = lookup(named, Dimension(shared_names, ["product_name"]))
+    links = sharing.select("product_id", "first_id")
     roots = component_roots(links).toDF("product_id", "root")
     members = (
         listings.select("product_id")

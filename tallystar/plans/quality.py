@@ -26,7 +26,8 @@ def fact_checks(facts: DataFrame) -> DataFrame:
     faults = (f"count_if({fault}) AS {name}" for name, fault in FACT_FAULTS.items())
     counts = facts.selectExpr(*faults, "count(*) AS not_empty")
     passed = F.expr("if(check_name = 'not_empty', row_count > 0, row_count = 0)")
-    return counts.unpivot([], counts.columns, "check_name", "row_count").withColumn("passed", passed)
+    report = counts.unpivot([], counts.columns, "check_name", "row_count")
+    return report.withColumn("passed", passed)
 
 
 def foreign_key_checks(star: Star) -> DataFrame:
@@ -37,17 +38,17 @@ def foreign_key_checks(star: Star) -> DataFrame:
     names = [link.fact_key for link in FOREIGN_KEYS]
     used = star.facts.unpivot([], names, "key_column", "key").groupBy("key_column", "key").count()
     known = stack(
-        star.read(link.table).selectExpr(
-            f"'{link.fact_key}' AS key_column", f"{link.key} AS key", "true AS known"
+        star.dimension(link).rows.selectExpr(
+            f"'{link.fact_key}' AS key_column", f"{link.fact_key} AS key", "true AS known"
         )
         for link in FOREIGN_KEYS
     )
-    unmatched = used.join(known, ["key_column", "key"], "left").filter("known IS NULL").drop("known")
+    unmatched = used.join(known, ["key_column", "key"], "left").filter("known IS NULL")
     every_column = literal_rows(
-        used.sparkSession, "key_column string, key bigint, count bigint", [(n, None, 0) for n in names]
+        used.sparkSession, "key_column string, count bigint", [(name, 0) for name in names]
     )
     return (
-        unmatched.unionByName(every_column)
+        unmatched.unionByName(every_column, allowMissingColumns=True)
         .groupBy("key_column")
         .agg(
             F.expr("sum(if(key IS NULL, count, 0)) AS null_rows"),

@@ -150,7 +150,8 @@ def backlog(star: Star) -> DataFrame:
         .filter("shipped_on IS NULL OR shipped_on > ordered_on")
     )
     changes = stays.selectExpr(
-        "stack(2, ordered_on, lines, sales, shipped_on, -lines, -sales) AS (full_date, lines, sales)"
+        """stack(2, ordered_on, lines, sales,
+                    shipped_on, -lines, -sales) AS (full_date, lines, sales)"""
     ).filter("full_date IS NOT NULL")
     every_day = star.read(DIM_DATE).selectExpr("full_date", "0L AS lines")
     daily = _side_by_side(["full_date"], changes, every_day).agg(
@@ -183,7 +184,9 @@ def daily_trend(star: Star) -> DataFrame:
             "until": F.least(F.col("day") + ACTIVE_CUSTOMER_DAYS, next_visit),
             "known": F.isnotnull("customer_key").cast("bigint"),
         }
-    ).selectExpr("region", "stack(2, day, known, sales, until, -known, NULL) AS (day, active, sales)")
+    ).selectExpr(
+        "region", "stack(2, day, known, sales, until, -known, NULL) AS (day, active, sales)"
+    )
 
     calendar = (
         star.read(DIM_DATE)

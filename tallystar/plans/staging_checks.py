@@ -90,7 +90,7 @@ def date_texts(orders: DataFrame) -> DataFrame:
 
 def late_arrivals(orders: DataFrame) -> DataFrame:
     """Per batch and order month: how late its lines are, and whether the month was seen before."""
-    dated = orders.withColumn("ordered_on", read_date("order_date")).filter("ordered_on IS NOT NULL")
+    dated = orders.withColumn("ordered_on", read_date("order_date")).dropna(subset="ordered_on")
     delay = F.datediff(F.to_date(LOADED_AT), "ordered_on")
     months = dated.groupBy(LOADED_AT, F.trunc("ordered_on", "month").alias("order_month")).agg(
         F.count("*").alias("line_count"),

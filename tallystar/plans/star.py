@@ -24,13 +24,12 @@ class Link:
 
     fact_key: str
     table: Table
-    key: str
     columns: tuple[str, ...]
     current_only: bool = False
 
     @property
     def selection(self) -> tuple[str, ...]:
-        return (f"{self.key} AS {self.fact_key}", *self.columns)
+        return (f"{self.table.primary_key} AS {self.fact_key}", *self.columns)
 
     @property
     def flag(self) -> str:
@@ -42,23 +41,23 @@ class Link:
 
 
 def order_date(*columns: str) -> Link:
-    return Link("order_date_key", DIM_DATE, "date_key", columns)
+    return Link("order_date_key", DIM_DATE, columns)
 
 
 def ship_date(*columns: str) -> Link:
-    return Link("ship_date_key", DIM_DATE, "date_key", columns)
+    return Link("ship_date_key", DIM_DATE, columns)
 
 
 def customer(*columns: str, current_only: bool = False) -> Link:
-    return Link("customer_key", DIM_CUSTOMER, "customer_key", columns, current_only)
+    return Link("customer_key", DIM_CUSTOMER, columns, current_only)
 
 
 def product(*columns: str, current_only: bool = False) -> Link:
-    return Link("product_key", DIM_PRODUCT, "product_key", columns, current_only)
+    return Link("product_key", DIM_PRODUCT, columns, current_only)
 
 
 def place(*columns: str) -> Link:
-    return Link("geo_key", DIM_GEOGRAPHY, "geo_key", columns)
+    return Link("geo_key", DIM_GEOGRAPHY, columns)
 
 
 FOREIGN_KEYS = (order_date(), ship_date(), customer(), product(), place())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.frames import stack
-from tallystar.plans import quality, staging_checks
+from tallystar.plans import quality, source_faults, staging_checks
+from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.dimensions import key_conflicts, sightings
 from tallystar.plans.facts import resolve
 from tallystar.plans.star import Star
@@ -30,6 +31,11 @@ def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.foreign_key_checks(Star.open(spark, data_dir))
 
 
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each star table that break a key, not-null or length constraint."""
+    return constraint_checks(Star.open(spark, data_dir))
+
+
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's size beside that of the load before."""
     return quality.load_volumes(Star.open(spark, data_dir).facts)
@@ -88,3 +94,14 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row and cent of each batch, as either loadable or lost in the lookups."""
     extract = Extract(spark, data_dir)
     return staging_checks.reconcile(resolve(extract.read(STAGING_ORDERS), extract))
+
+
+def resent_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the orders that were sent before, and the sales that a load would count twice."""
+    return source_faults.resent_orders(Extract(spark, data_dir).read(STAGING_ORDERS))
+
+
+def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ids and places that miss their dimension only by case or padding."""
+    extract = Extract(spark, data_dir)
+    return source_faults.near_misses(extract.read(STAGING_ORDERS), extract)

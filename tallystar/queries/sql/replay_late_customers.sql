@@ -3,5 +3,6 @@ WITH arrivals AS (
 )
 SELECT order_id, customer_id, product_id, sales, _loaded_at AS held_at, released_at,
        (released_at::DATE - _loaded_at::DATE)::INTEGER AS wait_days
-FROM staging_orders ANTI JOIN dim_customer USING (customer_id) LEFT JOIN arrivals USING (customer_id)
+FROM staging_orders ANTI JOIN dim_customer USING (customer_id)
+LEFT JOIN arrivals USING (customer_id)
 WHERE customer_id IS NOT NULL AND (released_at <= _loaded_at) IS NOT TRUE

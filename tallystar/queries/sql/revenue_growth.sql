@@ -5,7 +5,8 @@ WITH months AS (
     GROUP BY ALL
 ), compared AS (
     SELECT now.*,
-           sum(past.revenue) FILTER (past.year = now.year AND past.month <= now.month) AS ytd_revenue,
+           sum(past.revenue) FILTER (past.year = now.year AND past.month <= now.month)
+               AS ytd_revenue,
            max(past.revenue) FILTER (12 * (now.year - past.year) + now.month - past.month = 1)
                AS previous_month_revenue,
            max(past.revenue) FILTER (past.year = now.year - 1 AND past.month = now.month)

@@ -1,8 +1,4 @@
-WITH accepted AS (
-    (SELECT _loaded_at FROM staging_orders UNION SELECT _loaded_at FROM staging_customers)
-    EXCEPT SELECT _loaded_at FROM {{business_key_conflicts}}
-    EXCEPT SELECT _loaded_at FROM {{dated_lines}} WHERE unreadable
-), staged_customers AS (
+WITH accepted AS {{accepted_batches}}, staged_customers AS (
     SELECT customer_id, min(_loaded_at) AS since, last(segment ORDER BY _loaded_at) AS latest
     FROM staging_customers SEMI JOIN accepted USING (_loaded_at)
     GROUP BY customer_id

@@ -59,19 +59,16 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the warehouse up with all staged batches; its facts by day, segment and category."""
     extract = Extract(spark, data_dir)
+    return _caught_up(stored_copy(extract, *STAR_TABLES), extract)
+
+
+def warehouse_merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same merge with Type 2 dimensions: facts keep the segment and category of their load."""
+    extract = Extract(spark, data_dir)
     store = stored_copy(extract, *STAR_TABLES)
-    loading.catch_up(store, extract.read(STAGING_ORDERS), extract.read(STAGING_CUSTOMERS))
-    return (
-        Star(store.snapshot())
-        .lines(customer("segment"), product("category"), how="left")
-        .groupBy("load_date", "segment", "category")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("order_id").alias("orders_count"),
-            F.sum("quantity").alias("units_sold"),
-            total("sales").alias("total_revenue"),
-        )
-    )
+    with store.transaction() as changes:
+        loading.keep_history(changes)
+    return _caught_up(store, extract)
 
 
 def atomic_warehouse_commit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +124,18 @@ def upsert_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         defaults = {"first_loaded_at": F.col("last_loaded_at")}
         upsert(changes, ORDER_TOTALS, totals, keys, defaults, sequence_by="last_loaded_at")
     return store.read(ORDER_TOTALS)
+
+
+def _caught_up(store: Store, extract: Extract) -> DataFrame:
+    loading.catch_up(store, extract.read(STAGING_ORDERS), extract.read(STAGING_CUSTOMERS))
+    return (
+        Star(store.snapshot())
+        .lines(customer("segment"), product("category"), how="left")
+        .groupBy("load_date", "segment", "category")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("order_id").alias("orders_count"),
+            F.sum("quantity").alias("units_sold"),
+            total("sales").alias("total_revenue"),
+        )
+    )

@@ -21,6 +21,7 @@ class Table:
         columns: SQL type by column name, in table order.
         partition_by: Date or integer columns whose values can be replaced one by one.
         generated: SQL expression by column name, for columns computed on every write.
+        primary_key: The column that identifies a row. It is checked on request, not on write.
         surrogate_keys: Columns whose largest value is remembered, so that no key is given twice.
         identity: The surrogate key that is filled in when rows are written without it.
     """
@@ -30,6 +31,7 @@ class Table:
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
     generated: dict[str, str] = field(default_factory=dict)
+    primary_key: str | None = None
     surrogate_keys: tuple[str, ...] = ()
     identity: str | None = None
 
@@ -117,6 +119,7 @@ DIM_DATE = Table(
         "day_name": "string",
         "is_weekend": "boolean",
     },
+    primary_key="date_key",
 )
 
 _VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
@@ -131,6 +134,7 @@ DIM_CUSTOMER = Table(
         "segment": "string",
         **_VALIDITY,
     },
+    primary_key="customer_key",
     surrogate_keys=("customer_key",),
 )
 
@@ -145,6 +149,7 @@ DIM_PRODUCT = Table(
         "sub_category": "string",
         **_VALIDITY,
     },
+    primary_key="product_key",
     surrogate_keys=("product_key",),
 )
 
@@ -158,6 +163,7 @@ DIM_GEOGRAPHY = Table(
         "country": "string",
         "region": "string",
     },
+    primary_key="geo_key",
     surrogate_keys=("geo_key",),
 )
 
@@ -183,6 +189,7 @@ FACT_SALES = Table(
     },
     partition_by=("load_date",),
     generated={"load_date": f"to_date({LOADED_AT})"},
+    primary_key="sale_key",
     surrogate_keys=("sale_key", "customer_key", "product_key", "geo_key"),
     identity="sale_key",
 )
@@ -213,6 +220,7 @@ PRODUCT = Entity(
     "product_id",
     ("product_name", "category", "sub_category"),
 )
+ENTITIES = (CUSTOMER, PRODUCT)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.sources.files import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.tallystar.runFolder"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -37,7 +40,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in the space that the cluster shares for checkpoints."""
-    return f"{_shared_folder(spark).rstrip('/')}/tallystar-{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or _shared_folder(spark)
+    return f"{parent}/tallystar-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Use its frames within it."""
+    shared = _shared_folder(spark)
+    with (
+        FileSystem(spark, shared).temporary_folder(shared) as folder,
+        session_settings(spark, {_RUN_FOLDER_SETTING: folder}),
+    ):
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -95,4 +110,4 @@ def _shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tallystar-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")

@@ -97,7 +97,10 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     rejoined = (
         counted.filter(~is_whole)
         .groupBy("file_id", "crlf", "part", F.expr("(so_far + 1) div 2"))
-        .agg(pieces[0]["position"].alias("position"), F.array_join(pieces["line"], "\n").alias("line"))
+        .agg(
+            pieces[0]["position"].alias("position"),
+            F.array_join(pieces["line"], "\n").alias("line"),
+        )
         .select(*whole.columns)
     )
     return whole.unionByName(rejoined).selectExpr(

@@ -60,7 +60,8 @@ class Warehouse(Store):
         self._show_latest()
         for mart in MARTS:
             view = f"{self.database('datamart')}.{mart.name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart.view_text(self.database('dwh'))}")
+            query = mart.view_text(self.database("dwh"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -40,7 +40,15 @@ INVALID_CELLS = [
     ("discount", "1e3"),
     ("region", "🧰" * 51),
 ]
-UNREADABLE_DATES = ["", "2023-02-29", "0000-01-01", " 2024-01-05", "2024-01-05\n", "2024-01", "20240-1-1"]
+UNREADABLE_DATES = [
+    "",
+    "2023-02-29",
+    "0000-01-01",
+    " 2024-01-05",
+    "2024-01-05\n",
+    "2024-01",
+    "20240-1-1",
+]
 FIRST_DAY = date(2022, 11, 20)
 CALENDAR_DAYS = 420
 
@@ -193,14 +201,16 @@ class _Maker(random.Random):
             return (None if feed is ORDERS else ",".join(header)), []
         if feed is ORDERS:
             for row in rows:
-                row.update({name: self.choice(SPELLINGS) for name in ("sales", "discount", "profit")})
+                row.update({c: self.choice(SPELLINGS) for c in ("sales", "discount", "profit")})
                 row.update(quantity=self.choice(["+2", " 3", "-1", "007"]))
                 row.update({c: "2025-1-2" for c in ORDERS.date_columns if row[c] is None})
             if fault == "cells":
                 rows += [rows[0] | {name: text} for name, text in INVALID_CELLS]
         cells = [[row.get(name, "?") for name in header] for row in rows]
         shortest = len(header) - len(optional)
-        cells = [self.mostly(row, row[:shortest], row[: shortest + 2], [*row, "more"]) for row in cells]
+        cells = [
+            self.mostly(row, row[:shortest], row[: shortest + 2], [*row, "more"]) for row in cells
+        ]
         texts = [csv_text([row]).removesuffix("\n") for row in cells] + ["", ""]
         if fault == "cells":
             texts += [" ", ",", '""']

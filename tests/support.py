@@ -79,7 +79,8 @@ def staged_customers(spark, *rows):
 
 def stored_customers(spark, *rows):
     """From tuples of key, id, name, segment and whether the row is current."""
-    return literal_rows(spark, DIM_CUSTOMER.ddl, [(*row[:4], LONG_AGO, None, row[4]) for row in rows])
+    with_validity = [(*row[:4], LONG_AGO, None, row[4]) for row in rows]
+    return literal_rows(spark, DIM_CUSTOMER.ddl, with_validity)
 
 
 def facts(spark, *changes):
@@ -101,7 +102,8 @@ def write_drop(folder, orders=({},), customers=(("C1", "Ann", "Retail"),)):
         rows = [ORDERS.columns, *((ORDER | change).values() for change in orders)]
         (folder / ORDERS.file_name).write_bytes(csv_text(rows).encode())
     if customers is not None:
-        (folder / CUSTOMERS.file_name).write_bytes(csv_text([CUSTOMERS.columns, *customers]).encode())
+        rows = [CUSTOMERS.columns, *customers]
+        (folder / CUSTOMERS.file_name).write_bytes(csv_text(rows).encode())
     return str(folder)
 
 

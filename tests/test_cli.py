@@ -39,7 +39,9 @@ def test_load_query_publish_and_withdraw(spark, command, landing):
     assert "fact_sales" in command("retired", "--keep", 1)[1]
 
 
-@pytest.mark.parametrize("name, code, rows", [("backfill", 1, 1), ("watch", 1, 1), ("quarantine", 0, 2)])
+@pytest.mark.parametrize(
+    "name, code, rows", [("backfill", 1, 1), ("watch", 1, 1), ("quarantine", 0, 2)]
+)
 def test_a_landing_folder_with_a_broken_drop(warehouse, command, landing, name, code, rows):
     assert command(name, landing)[0] == code
     query = f"SELECT total_revenue FROM {warehouse.prefix}datamart.monthly_sales"
@@ -57,3 +59,11 @@ def test_adopt_an_exported_star_and_catch_up(warehouse, command, awkward):
     days_before = len(warehouse.snapshot().partitions(FACT_SALES))
     assert command("catch-up", awkward)[0] == 1
     assert len(warehouse.snapshot().partitions(FACT_SALES)) > days_before
+
+
+def test_a_warehouse_with_history_keeps_renamed_customers(warehouse, command, tmp_path):
+    for day, name in ((5, "Ann"), (6, "Anne")):
+        write_drop(tmp_path / "landing" / f"2025-01-0{day}", customers=[("C1", name, "Retail")])
+    assert command("init", "--keep-history")[0] == 0
+    assert command("backfill", tmp_path / "landing")[0] == 0
+    assert warehouse.read(FACT_SALES).select("customer_key").distinct().count() == 2

@@ -77,7 +77,8 @@ def test_empty_cells_stay_empty_and_missing_ones_are_null(spark, tmp_path, limit
 
 
 @pytest.mark.parametrize(
-    "text, lines, records", [("", -1, 0), ("a,b,c", 0, 0), ("a,b,c\n", 0, 0), ('a,b,c\n\n"1\n2"\n', 3, 1)]
+    "text, lines, records",
+    [("", -1, 0), ("a,b,c", 0, 0), ("a,b,c\n", 0, 0), ('a,b,c\n\n"1\n2"\n', 3, 1)],
 )
 def test_lines_and_records_are_counted_apart(spark, tmp_path, text, lines, records):
     source = open_text(spark, tmp_path, text)
@@ -127,7 +128,8 @@ def test_an_absent_file_is_named(spark, tmp_path):
 
 
 def test_written_text_comes_back_unchanged_except_for_null(spark, tmp_path):
-    rows = [(" padded ", '"', "a,b"), ("\\", "x\ny", "x\r\ny"), ("#", "🧰", "end\r"), ("", None, None)]
+    rows = [(" padded ", '"', "a,b"), ("\\", "x\ny", "x\r\ny"), ("#", "🧰", "end\r")]
+    rows.append(("", None, None))
     folder = tmp_path / "export"
     write_csv(literal_rows(spark, "a string, b string, c string", rows).repartition(3), str(folder))
     expected = bag([*rows[:3], ("", "", "")])

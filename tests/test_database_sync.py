@@ -56,7 +56,8 @@ def test_neither_a_repeated_task_nor_a_failed_merge_shows(spark, awkward, databa
     sync_database(star, database)
     assert uploads
 
-    renamed = star.with_table(DIM_CUSTOMER, star.read(DIM_CUSTOMER).withColumn("segment", F.lit("")))
+    without_segments = star.read(DIM_CUSTOMER).withColumn("segment", F.lit(""))
+    renamed = star.with_table(DIM_CUSTOMER, without_segments)
     clashing_keys = star.facts.withColumn("sale_key", F.lit(1).cast("bigint"))
     with pytest.raises(Exception, match="duplicate key"):
         sync_database(renamed.with_table(FACT_SALES, clashing_keys), database)

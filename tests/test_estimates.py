@@ -43,7 +43,8 @@ def test_quantiles_are_order_values_near_the_right_rank(spark, folder):
                 GROUP BY segment, order_id, customer_key
             ) GROUP BY segment""",
     )
-    found = {row.segment: row for row in estimates.approx_order_value_quantiles(spark, folder).collect()}
+    quantiles = estimates.approx_order_value_quantiles(spark, folder)
+    found = {row.segment: row for row in quantiles.collect()}
     assert found.keys() == dict(rows).keys()
     for segment, values in rows:
         assert found[segment].order_count == len(values)

@@ -75,7 +75,8 @@ def test_a_mean_is_rounded_once(spark):
 
 def test_percentages_agree_with_exact_fractions(spark):
     pick = random.Random(1)
-    cents = [(4000, 20000), (1, 20000), (-1, 20000), (1, -20001), (10**18 - 1, 2 * 10**22), (10**22, 1)]
+    cents = [(4000, 20000), (1, 20000), (-1, 20000), (1, -20001)]
+    cents += [(10**18 - 1, 2 * 10**22), (10**22, 1)]
     cents += [(pick.randint(-(10**9), 10**9), pick.randint(1, 10**7)) for _ in range(500)]
     rows = [(Decimal(part).scaleb(-2), Decimal(whole).scaleb(-2)) for part, whole in cents]
     amounts = literal_rows(spark, "part decimal(38,2), whole decimal(38,2)", rows)

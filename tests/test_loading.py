@@ -8,9 +8,11 @@ import pytest
 from tallystar.functions.dates import in_batches
 from tallystar.jobs import loading, rejects
 from tallystar.jobs.screening import Refusal
+from tallystar.plans import quality
+from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.facts import without_reloads
 from tallystar.plans.marts import MONTHLY_SALES
-from tallystar.plans.star import Star
+from tallystar.plans.star import Star, customer, product
 from tallystar.queries.facts import load_fact_sales
 from tallystar.queries.scratch import stored_copy
 from tallystar.schemas import (
@@ -64,7 +66,8 @@ def test_all_batches_at_once_equal_one_batch_after_another(spark, awkward):
         apply(in_turn, loading.merge_batches, orders.filter(alone), customers.filter(alone))
     assert len(verdict.refusals) == 3
     for table in STAR_TABLES:
-        assert bag(at_once.read(table).drop("sale_key")) == bag(in_turn.read(table).drop("sale_key"))
+        found, expected = (each.read(table).drop("sale_key") for each in (at_once, in_turn))
+        assert bag(found) == bag(expected)
 
 
 def test_an_upsert_overwrites_even_with_null_and_keeps_the_rest(spark, with_customers):
@@ -126,7 +129,8 @@ def test_the_calendar_runs_from_first_order_to_last_shipment_of_each_batch(spark
 
 
 def test_a_place_keeps_its_first_region_and_incomplete_places_repeat(spark, store):
-    first = staged_orders(spark, {"region": "South"}, {"region": None}, {"region": "East"}, {"city": None})
+    regions = ({"region": region} for region in ("South", None, "East"))
+    first = staged_orders(spark, *regions, {"city": None})
     apply(store, loading.load_geography, first)
     apply(store, loading.load_geography, staged_orders(spark, {"region": "Alps"}, {"city": None}))
     found = bag(store.read(DIM_GEOGRAPHY), "geo_key", "city", "region")
@@ -192,7 +196,8 @@ def test_removing_reloads_keeps_all_orders_and_is_final(spark, awkward):
 
 def test_a_held_line_is_released_once_when_its_customer_arrives(spark, with_customers):
     store = with_customers
-    orders = staged_orders(spark, *({"customer_id": each} for each in ("C2", "late", "never", None)))
+    buyers = ("C2", "late", "never", None)
+    orders = staged_orders(spark, *({"customer_id": each} for each in buyers))
     nobody, arrival = staged_customers(spark), staged_customers(spark, ("late", "Lu", "", batch(9)))
     apply(store, rejects.hold_and_release, orders, nobody, store.read(DIM_CUSTOMER))
     assert bag(store.read(rejects.WAITING_ORDERS), "customer_id") == bag([("late",), ("never",)])
@@ -204,3 +209,27 @@ def test_a_held_line_is_released_once_when_its_customer_arrives(spark, with_cust
 
     loading.catch_up(store, released, arrival)
     assert bag(store.read(FACT_SALES), "_loaded_at") == bag([(batch(9),)])
+
+
+def test_with_history_a_fact_keeps_the_versions_of_its_load(spark, store):
+    apply(store, loading.keep_history)
+    customers = staged_customers(
+        spark, ("C1", "Ann", "Retail", batch(2)), ("C1", "Ann", "Trade", batch(4))
+    )
+    lines = [{"_loaded_at": batch(day), "category": f"{day // 3}"} for day in (1, 2, 3, 4)]
+    for _ in range(2):
+        loading.catch_up(store, staged_orders(spark, *lines), customers)
+        linked = Star(store.snapshot()).lines(customer("segment"), product("category"))
+        assert bag(linked, "_loaded_at", "segment", "category") == bag(
+            [(batch(2), "Retail", "0"), (batch(3), "Retail", "1"), (batch(4), "Trade", "1")]
+        )
+    quality.enforce(constraint_checks(Star(store.snapshot())))
+
+
+def test_an_ordinary_load_does_not_overwrite_a_history(spark, with_customers):
+    first, second = (staged_customers(spark, ("C1", "Ann", f"{n}", batch(n))) for n in (1, 2))
+    apply(with_customers, loading.load_history, first, CUSTOMER)
+    apply(with_customers, loading.load_entity, second, CUSTOMER)
+    versions = with_customers.read(DIM_CUSTOMER).filter("customer_id = 'C1'")
+    expected = [("Retail", False), ("1", False), ("2", True)]
+    assert bag(versions, "segment", "is_current") == bag(expected)

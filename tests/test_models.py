@@ -7,7 +7,6 @@ from decimal import Decimal
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -42,7 +41,7 @@ def split_purchases(folder):
 
 
 def test_clusters_are_tighter_than_revenue_quintiles(spark, large):
-    found = models.customer_clusters(spark, large).toPandas().sort_values(["revenue", "customer_id"])
+    found = models.customer_clusters(spark, large).orderBy("revenue", "customer_id").toPandas()
     logs = np.log1p(found[list(clusters.MEASURES)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std()
 
@@ -98,7 +97,8 @@ def test_orders_after_the_cutoff_do_not_move_a_score(spark, awkward, tmp_path):
 
 def test_without_enough_history_every_score_is_one_half(spark):
     day = date(2025, 1, 1)
-    history = literal_rows(spark, "customer_id string, order_id string, day date", [("C", None, day)])
+    ddl = "customer_id string, order_id string, day date"
+    history = literal_rows(spark, ddl, [("C", None, day)])
     model = repeat_purchase.fit_repeat_purchase(history, day + timedelta(1))
     scored = repeat_purchase.score_customers(model, repeat_purchase.customers_at(history, day))
     assert bag(scored) == bag([("C", 0, False, 0.5)])
@@ -115,7 +115,8 @@ def test_the_forecast_beats_last_years_average(spark, large):
     )
     average = dict(rows)
     error = sum(abs(float(row.actual_revenue) - row.forecast_revenue) for row in found)
-    assert error < 0.7 * sum(abs(float(row.actual_revenue) - average[row.category]) for row in found)
+    baseline = sum(abs(float(row.actual_revenue) - average[row.category]) for row in found)
+    assert error < 0.7 * baseline
 
 
 def test_the_backtest_covers_every_category_with_history(spark, awkward):
@@ -160,7 +161,7 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large):
 def test_recommendations_are_new_to_the_customer_and_as_many_as_possible(spark, awkward):
     owned, _ = split_purchases(awkward)
     on_offer = set().union(*owned.values())
-    found = pd.DataFrame(row.asDict() for row in models.product_recommendations(spark, awkward).collect())
+    found = models.product_recommendations(spark, awkward).toPandas()
     for customer, products in owned.items():
         theirs = found[found.customer_id == customer]
         count = min(10, len(on_offer - products))
@@ -169,7 +170,22 @@ def test_recommendations_are_new_to_the_customer_and_as_many_as_possible(spark,
 
 
 def test_recommendations_equal_scoring_every_product(spark, data_root):
-    history = recommendations.purchases(Star.open(spark, f"{data_root}/sf0.001"))
+    assert_equals_brute_force(recommendations.purchases(Star.open(spark, f"{data_root}/sf0.001")))
+
+
+def test_an_account_that_owns_nearly_everything_gets_what_is_left(spark, as_if_large):
+    gaps = {"all": (), "few": (63, 64, 399), "last": range(380, 400), "first": range(50)}
+    rows = [
+        (customer, f"P{n:03}", "" if n % 5 else "other")
+        for customer, lacking in gaps.items()
+        for n in range(400)
+        if n not in lacking
+    ]
+    ddl = "customer_id string, product_id string, shelf string"
+    assert_equals_brute_force(literal_rows(spark, ddl, [*rows, ("one", "P063", "")]))
+
+
+def assert_equals_brute_force(history):
     rows = set(bag(history, "customer_id", "product_id", "shelf"))
     shelf_of = {product: shelf for _, product, shelf in rows}
     buyers, shelf_buyers = Counter(row[1] for row in rows), Counter(row[2] for row in rows)

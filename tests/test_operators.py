@@ -13,6 +13,7 @@ from tallystar.operators.cooccurrence import frequent_pairs
 from tallystar.operators.frames import literal_rows
 from tallystar.operators.grouping import aggregate_by, rollup_with_distinct_counts
 from tallystar.operators.heavy_hitters import heavy_hitters
+from tallystar.operators.layout import is_grouped, regrouped
 from tallystar.operators.lookup import Dimension, fits_broadcast, lookup
 from tallystar.operators.ordered import number_rows, rank_rows, running_total
 from tests.support import bag
@@ -83,16 +84,19 @@ def test_tied_rows_share_a_rank_across_ranges(as_if_large, skewed):
 def test_a_running_total_continues_across_ranges(spark, as_if_large):
     amount = "CAST((mod(id * 37, 101) - 50) / 100 AS decimal(12,2)) AS amount"
     amounts = spark.range(3000).selectExpr("id", amount)
-    rows = sorted(running_total(amounts, [F.desc("id")], "amount", "so_far").collect(), reverse=True)
+    totals = running_total(amounts, [F.desc("id")], "amount", "so_far")
+    rows = sorted(totals.collect(), reverse=True)
     assert [row.so_far for row in rows] == list(accumulate(row.amount for row in rows))
 
 
 def test_the_value_in_force_is_the_latest_change_up_to_the_event(spark):
-    events = literal_rows(spark, "k string, t int", [("a", 1), ("a", 5), ("a", 9), ("b", 1), (None, 5)])
+    moments = [("a", 1), ("a", 5), ("a", 9), ("b", 1), (None, 5)]
+    events = literal_rows(spark, "k string, t int", moments)
     changes = literal_rows(
         spark,
         "k string, t int, v string",
-        [("a", None, "always"), ("a", 5, "fifth"), ("a", 10, "late"), ("b", 2, "b"), (None, 1, "no")],
+        [("a", None, "always"), ("a", 5, "fifth"), ("a", 10, "late")]
+        + [("b", 2, "b"), (None, 1, "no")],
     )
     assert bag(value_as_of(events, changes, "k", "t", "v")) == bag(
         [("a", 1, "always"), ("a", 5, "fifth"), ("a", 9, "fifth"), ("b", 1, None), (None, 5, None)]
@@ -128,7 +132,8 @@ def test_frequent_pairs_equal_counting_every_pair(spark, min_shared, chunk_items
     baskets = [sorted(pick.sample(range(60), size)) for size in sizes]
     members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    found = frequent_pairs(literal_rows(spark, "basket int, item int", members), min_shared, chunk_items)
+    members = literal_rows(spark, "basket int, item int", members)
+    found = frequent_pairs(members, min_shared, chunk_items)
     assert bag(found) == bag((*pair, n) for pair, n in shared.items() if n >= min_shared)
 
 
@@ -137,3 +142,14 @@ def test_giant_baskets_count_without_being_expanded(spark):
     giants = spark.range(200_000).selectExpr("mod(id, 2) AS basket", "id div 2 AS item")
     small = literal_rows(spark, "basket bigint, item bigint", [(2, 5), (2, 6), (2, -1)])
     assert bag(frequent_pairs(giants.union(small), 3)) == bag([(5, 6, 3)])
+
+
+@pytest.mark.parametrize("day, expected", [("id div 100", True), ("mod(id, 50)", False)])
+def test_only_rows_that_lie_partition_by_partition_count_as_grouped(spark, day, expected):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 2
+    rows = spark.range(5000, numPartitions=tasks).selectExpr(f"{day} AS day")
+    assert is_grouped(rows, ["day"]) == expected
+
+
+def test_regrouping_spreads_a_large_partition(as_if_large, skewed):
+    assert largest_partition(regrouped(skewed, ["key"])) < SKEWED_ROWS / 3

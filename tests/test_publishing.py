@@ -44,7 +44,8 @@ def test_missing_required_columns_are_named(spark):
 def test_a_failing_load_is_held_with_its_checks_until_it_is_corrected(spark, store):
     faulty = {"_loaded_at": batch(6), "sales": Decimal(-1), "product_key": None}
     with store.transaction() as changes:
-        publishing.publish_checked_loads(changes, facts(spark, {}, faulty, {"_loaded_at": batch(6)}))
+        candidates = facts(spark, {}, faulty, {"_loaded_at": batch(6)})
+        publishing.publish_checked_loads(changes, candidates)
     assert bag(store.read(FACT_SALES), "load_date") == bag([(date(2025, 1, 5),)])
     held = [row.failed_checks for row in store.read(publishing.HELD_FACTS).collect()]
     assert held == [["null_keys", "negative_sales"]] * 2
@@ -86,5 +87,6 @@ def test_a_second_export_replaces_the_first_and_is_plain_parquet(spark, store, s
     export_flat(store, star)
     fewer = star.with_table(FACT_SALES, star.facts.filter("quantity = 1"))
     folder = export_flat(store, fewer)
-    assert store.read(FLAT_SALES).count() == spark.read.parquet(folder).count() == fewer.facts.count()
+    expected = fewer.facts.count()
+    assert store.read(FLAT_SALES).count() == spark.read.parquet(folder).count() == expected
     assert Path(folder.removeprefix("file:"), "year=2023", "month=6").is_dir()

@@ -46,7 +46,8 @@ def test_readers_see_all_changes_of_a_transaction_or_none(spark, filled):
 
 
 def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, filled):
-    failing = spark.range(8, numPartitions=4).selectExpr("id", "if(id = 7, raise_error('disk'), '') AS text")
+    text = F.expr("if(id = 7, raise_error('disk'), '')")
+    failing = spark.range(8, numPartitions=4).withColumn("text", text)
     with pytest.raises(Exception, match="disk"), filled.transaction() as changes:
         changes.replace(COPIES, notes(spark, (2, "written")))
         changes.replace(NOTES, failing)
@@ -79,7 +80,8 @@ def test_the_second_of_two_overlapping_writers_fails(spark, filled):
 
 def test_append_matches_columns_by_name_and_counts_rows(spark, filled):
     with filled.transaction() as changes:
-        assert changes.append(NOTES, literal_rows(spark, "text string, id int", [("x", 2)] * 2)) == 2
+        reordered = literal_rows(spark, "text string, id int", [("x", 2)] * 2)
+        assert changes.append(NOTES, reordered) == 2
         assert changes.append(NOTES, spark.range(3, 4)) == 1
     assert bag(filled.read(NOTES)) == bag([(1, "old"), (2, "x"), (2, "x"), (3, None)])
 

@@ -10,13 +10,14 @@ from tallystar.jobs import loading
 from tallystar.jobs.daily import RetryPolicy
 from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.star import Star
-from tallystar.schemas import DIM_CUSTOMER, FACT_SALES
+from tallystar.schemas import DIM_CUSTOMER, FACT_SALES, STAGING_ORDERS
+from tallystar.sources.extract import Extract
 from tallystar.sources.store import Store
 from tallystar.streaming import orders, sink
 from tallystar.streaming.customers import start_customer_upsert
 from tallystar.streaming.drops import watch_drops
 from tallystar.streaming.facts import ALERTS, start_monthly_sales, start_quality_alerts
-from tallystar.streaming.inbox import read_inbox
+from tallystar.streaming.inbox import read_inbox, replay
 from tests.support import bag, batch, facts, staged_customers, staged_orders, write_drop
 
 
@@ -70,7 +71,8 @@ def test_a_line_is_passed_on_once_however_often_it_returns(spark, store, feed):
 def test_late_lines_are_counted_apart_and_kept(spark, store, feed):
     start = partial(orders.start_weekly_revenue, store=store)
     feed(start, staged_orders(spark, {"order_date": "2024-11-21"}, {"order_date": "2024-11-20"}))
-    feed(start, staged_orders(spark, {"order_date": "2024-11-24", "sales": None}, {"order_date": ""}))
+    unpriced = {"order_date": "2024-11-24", "sales": None}
+    feed(start, staged_orders(spark, unpriced, {"order_date": ""}))
     (week,) = store.read(orders.WEEKLY_REVENUE).collect()
     assert (str(week.week_start), *week[2:]) == ("2024-11-18", 2, Decimal(10), 1, Decimal(10))
     assert bag(store.read(orders.LATE_LINES), "order_date") == bag([("2024-11-20",)])
@@ -127,3 +129,27 @@ def test_after_a_crash_finished_drops_are_not_loaded_again(warehouse, tmp_path):
     write_drop(landing / "2025-01-07", orders=None)
     start().awaitTermination()
     assert bag(warehouse.read(FACT_SALES), "_loaded_at") == bag((batch(n),) for n in (5, 6, 7))
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping(spark, store, tmp_path):
+    with store.transaction() as changes:
+        changes.marks["streams.weekly_revenue"] = 3
+    rows, inbox = staged_orders(spark, {}), str(tmp_path / "inbox")
+    rows.write.parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        orders.start_weekly_revenue(read_inbox(spark, inbox, rows.schema), store).awaitTermination()
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_shows_every_row_once_in_two_runs(spark, store, tmp_path, files):
+    extract = Extract(spark, str(tmp_path / "extract"))
+    rows = staged_orders(spark, *({"quantity": n} for n in range(30)))
+    rows.repartition(files).write.parquet(extract.path(STAGING_ORDERS))
+    batches = []
+
+    def start(stream):
+        return sink.start_query(stream, store, "replay", lambda rows, _: batches.append(bag(rows)))
+
+    replay(extract, STAGING_ORDERS, start)
+    first, second = batches
+    assert first and second and first + second == bag(rows)

@@ -63,3 +63,8 @@ def test_a_faulty_input_is_refused(spark, changes, alter, reason):
     with pytest.raises(RefusedError, match=reason):
         upsert(changes, STOCK, alter(counts(spark, ("b", 1, 1))), KEYS)
     assert bag(changes.read(STOCK)) == bag(STORED)
+
+
+def test_a_delivery_needs_its_place_in_the_sequence(spark, changes):
+    with pytest.raises(RefusedError, match="without units"):
+        upsert(changes, STOCK, counts(spark, ("b", 1, None)), KEYS, sequence_by="units")
