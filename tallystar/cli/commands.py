@@ -1,44 +1,78 @@
-"""The command line. A command exits with 1 if its data was refused or failed a check."""
+"""The commands. Each returns whether its data was accepted and passed all checks."""
 
 from __future__ import annotations
 
-import argparse
-import logging
 import os
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from argparse import Namespace as Arguments
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.errors import DataError
 from tallystar.jobs import daily, loading, publishing
 from tallystar.jobs.database_sync import sync_database
 from tallystar.jobs.flat_export import export_flat
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
-from tallystar.plans import drop_checks, quality
+from tallystar.models import recommendations
+from tallystar.plans import customer_reports, drop_checks, product_reports, quality, sales_reports
 from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.star import Star
-from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
-from tallystar.session import build_session, checkpoint, temporary_scratch
+from tallystar.schemas import (
+    FACT_SALES,
+    STAGING_CUSTOMERS,
+    STAGING_ORDERS,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
+from tallystar.session import checkpoint
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop, list_drops
 from tallystar.sources.extract import Extract
 from tallystar.sources.jdbc import Database
+from tallystar.sources.store import Store
+from tallystar.streaming import customers, facts, orders
 from tallystar.streaming.drops import watch_drops
+from tallystar.streaming.inbox import read_inbox
 from tallystar.warehouse import Warehouse, copy_tables
 
-log = logging.getLogger(__name__)
-
 PASSWORD_VARIABLE = "TALLYSTAR_JDBC_PASSWORD"
 
-Arguments = argparse.Namespace
+REPORTS = {
+    "revenue-by-region": sales_reports.ranked_monthly_revenue,
+    "subtotals": sales_reports.subtotals,
+    "growth": sales_reports.growth,
+    "daily-trend": sales_reports.daily_trend,
+    "discounts": sales_reports.profitability_by_discount,
+    "lead-times": sales_reports.lead_times,
+    "backlog": sales_reports.backlog,
+    "top-customers": partial(customer_reports.best_customers, count=10),
+    "rfm": customer_reports.rfm_scores,
+    "cohorts": customer_reports.cohorts,
+    "best-sellers": product_reports.best_sellers,
+    "top-products": partial(product_reports.regional_best_sellers, count=5),
+    "abc": product_reports.abc_classes,
+    "bought-together": partial(product_reports.bought_together, min_orders=3),
+    "recommendations": lambda star: recommendations.recommend(recommendations.purchases(star), 10),
+    "load-volumes": lambda star: quality.load_volumes(star.facts),
+}
+
+# Each streaming job, the table whose rows it takes, and whether it looks up dimensions.
+STREAMS = {
+    "fact-load": (orders.start_fact_load, STAGING_ORDERS, True),
+    "deduplication": (orders.start_deduplication, STAGING_ORDERS, False),
+    "weekly-revenue": (orders.start_weekly_revenue, STAGING_ORDERS, False),
+    "customer-upsert": (customers.start_customer_upsert, STAGING_CUSTOMERS, False),
+    "monthly-sales": (facts.start_monthly_sales, FACT_SALES, True),
+    "quality-alerts": (facts.start_quality_alerts, FACT_SALES, True),
+}
 
 
 def init(spark: SparkSession, args: Arguments) -> bool:
-    """Create the tables and views, optionally starting from an exported star schema."""
+    """Create the tables and views, optionally taking over a star from files or a database."""
     warehouse = _open(spark, args)
-    if args.extract:
-        copy_tables(Extract(spark, args.extract), warehouse, STAR_TABLES)
+    if args.extract or args.url:
+        source = Extract(spark, args.extract) if args.extract else _database(spark, args)
+        copy_tables(source, warehouse, STAR_TABLES)
     if args.keep_history:
         with warehouse.transaction() as changes:
             loading.keep_history(changes)
@@ -49,7 +83,9 @@ def load(spark: SparkSession, args: Arguments) -> bool:
     """Run the daily job on a folder that holds orders.csv and customers.csv."""
     loaded_at = args.loaded_at or datetime.now(UTC)
     retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
-    return daily.run_daily_load(spark, args.source, args.location, loaded_at, args.prefix, retry).ok
+    return daily.run_daily_load(
+        spark, args.source, args.location, loaded_at, args.prefix, retry, args.gate
+    ).ok
 
 
 def backfill(spark: SparkSession, args: Arguments) -> bool:
@@ -72,7 +108,7 @@ def watch(spark: SparkSession, args: Arguments) -> bool:
     retry, reports = daily.RetryPolicy(delay_seconds=args.retry_delay), []
     query = watch_drops(_open(spark, args), args.landing, args.interval, retry, reports.append)
     query.awaitTermination()
-    return all(report.ok for report in reports)
+    return all(each.ok for each in reports)
 
 
 def validate(spark: SparkSession, args: Arguments) -> bool:
@@ -90,6 +126,16 @@ def catch_up(spark: SparkSession, args: Arguments) -> bool:
     return loading.catch_up(_open(spark, args), *staged).ok
 
 
+def stream(spark: SparkSession, args: Arguments) -> bool:
+    """Run a streaming job on the Parquet files that arrive in a folder, each exactly once."""
+    start, table, needs_dimensions = STREAMS[args.job]
+    inputs = [read_inbox(spark, args.inbox, table.ddl), Store(spark, args.output or args.location)]
+    if needs_dimensions:
+        inputs.append(Star(Store(spark, args.location)))
+    start(*inputs, interval=args.interval).awaitTermination()
+    return True
+
+
 def withdraw(spark: SparkSession, args: Arguments) -> bool:
     """Take one day's load out of the fact table."""
     with _open(spark, args).transaction() as changes:
@@ -99,7 +145,7 @@ def withdraw(spark: SparkSession, args: Arguments) -> bool:
 
 def check(spark: SparkSession, args: Arguments) -> bool:
     """Check the quality of all facts, their foreign keys and the constraints of all tables."""
-    star = Star(_open(spark, args).snapshot())
+    star = _star(spark, args)
     quality.enforce(
         quality.fact_checks(star.facts), quality.foreign_key_checks(star), constraint_checks(star)
     )
@@ -109,7 +155,13 @@ def check(spark: SparkSession, args: Arguments) -> bool:
 def sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer a query on the databases staging, dwh and datamart."""
     _open(spark, args)
-    _show(spark.sql(args.query), args)
+    _show_or_write(spark.sql(args.query), args)
+    return True
+
+
+def report(spark: SparkSession, args: Arguments) -> bool:
+    """Compute one of the reports on sales, customers and products."""
+    _show_or_write(REPORTS[args.name](_star(spark, args)), args)
     return True
 
 
@@ -131,89 +183,33 @@ def export(spark: SparkSession, args: Arguments) -> bool:
 
 def sync(spark: SparkSession, args: Arguments) -> bool:
     """Deliver what has changed in the star and the marts to a relational database."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {name: value for name, value in login.items() if value is not None}
-    database = Database(spark, args.url, properties, args.connections)
-    _show(sync_database(Star(_open(spark, args).snapshot()), database), args)
+    _show(sync_database(_star(spark, args), _database(spark, args)), args)
     return True
 
 
 def retired(spark: SparkSession, args: Arguments) -> bool:
     """List the data folders that recent commits no longer use, for a retention job."""
-    for folder in _open(spark, args).retired_folders(args.keep):
+    for folder in Store(spark, args.location).retired_folders(args.keep):
         print(folder)
     return True
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session()
-    try:
-        with temporary_scratch(spark):
-            return 0 if args.command(spark, args) else 1
-    except DataError as error:
-        log.error("%s", error)
-        return 1
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallystar", description="A sales warehouse on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    stored, landing, retrying, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    stored.add_argument("location", help="the warehouse's folder")
-    stored.add_argument("--prefix", default="", help="put before the database names")
-    landing.add_argument("landing", help="a folder of drops named YYYY-MM-DD")
-    retrying.add_argument(
-        "--retry-delay", type=float, default=daily.DEFAULT_RETRY.delay_seconds, metavar="SECONDS"
-    )
-    showing.add_argument("--rows", type=int, default=100, help="the most rows to print")
-    dated = argparse.ArgumentParser(add_help=False, parents=[landing])
-    dated.add_argument("--since", type=date.fromisoformat, default=date.min, metavar="DAY")
-    dated.add_argument("--until", type=date.fromisoformat, default=date.max, metavar="DAY")
-
-    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, text = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=text, description=text, parents=shared)
-        options.set_defaults(command=command)
-        return options
-
-    setup = add(init, stored)
-    setup.add_argument("--extract", help="a folder with the five tables as Parquet")
-    setup.add_argument(
-        "--keep-history", action="store_true", help="keep versions of customers and products"
-    )
-    one_day = add(load, stored, retrying)
-    one_day.add_argument("source", help="the folder with the two files")
-    one_day.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now, in UTC")
-    add(backfill, stored, dated, retrying)
-    add(quarantine, stored, dated, showing)
-    add(watch, stored, landing, retrying).add_argument(
-        "--interval", help='keep running and look this often, such as "5 minutes"'
-    )
-    add(validate, dated, showing)
-    add(catch_up, stored).add_argument("extract", help="a folder with staging tables as Parquet")
-    add(withdraw, stored).add_argument("day", type=date.fromisoformat)
-    add(check, stored)
-    add(sql, stored, showing).add_argument("query")
-    add(publish, stored, showing)
-    add(export, stored)
-    delivery = add(sync, stored, showing)
-    delivery.add_argument("url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}")
-    delivery.add_argument("--user")
-    delivery.add_argument("--connections", type=int, default=Database.connections)
-    add(retired, stored).add_argument("--keep", type=int, default=30, help="commits to keep")
-    return parser
-
-
 def _open(spark: SparkSession, args: Arguments) -> Warehouse:
     warehouse = Warehouse(spark, args.location, args.prefix)
     warehouse.define()
     return warehouse
 
 
+def _star(spark: SparkSession, args: Arguments) -> Star:
+    return Star(Store(spark, args.location).snapshot())
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in login.items() if value is not None}
+    return Database(spark, args.url, properties, args.connections)
+
+
 def _drops(spark: SparkSession, args: Arguments) -> list[Drop]:
     drops = list_drops(spark, args.landing)
     return [drop for drop in drops if args.since <= drop.day <= args.until]
@@ -221,3 +217,10 @@ def _drops(spark: SparkSession, args: Arguments) -> list[Drop]:
 
 def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=False)
+
+
+def _show_or_write(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows, args)

@@ -1,5 +1,8 @@
 """Failures that are caused by the data, so that trying again cannot help."""
 
+from collections.abc import Iterable
+from typing import Self
+
 
 class DataError(ValueError):
     """Base class of all errors that only a change of the input can cure."""
@@ -11,3 +14,7 @@ class RefusedError(DataError):
 
 class QualityError(DataError):
     """One or more quality checks failed."""
+
+    @classmethod
+    def listing(cls, failed_checks: Iterable[str]) -> Self:
+        return cls("\n".join(["Quality checks failed:", *failed_checks]))

@@ -10,12 +10,12 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallystar.errors import DataError
+from tallystar.errors import DataError, QualityError
 from tallystar.jobs import loading
 from tallystar.jobs.loading import LoadReport
 from tallystar.jobs.screening import Verdict, screen_delivery, screen_each
@@ -26,7 +26,7 @@ from tallystar.schemas import CUSTOMERS, FACT_SALES, ORDERS, STAGING_ORDERS, STA
 from tallystar.session import concurrently
 from tallystar.sources.csv_files import count_lines
 from tallystar.sources.drops import Drop, open_sources
-from tallystar.sources.store import Transaction
+from tallystar.sources.store import Snapshot, Transaction
 from tallystar.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,8 @@ class DailyLoad:
 
     Args:
         name: Tells this run from other runs on the same drops.
+        gated: Check the new facts before they are published, and raise `QualityError` instead of
+            publishing any if a check fails. Otherwise failed checks are only reported.
     """
 
     def __init__(
@@ -72,10 +74,12 @@ class DailyLoad:
         drops: Iterable[Drop],
         retry: RetryPolicy = DEFAULT_RETRY,
         name: str = "",
+        gated: bool = False,
     ):
         drops = sorted(drops)
         self.warehouse = warehouse
         self.retry = retry
+        self.gated = gated
         self.report = LoadReport()
         self._folders = {drop.loaded_at: drop.folder for drop in drops}
         self._identity = [name, *(f"{drop.folder} at {drop.loaded_at}" for drop in drops)]
@@ -100,7 +104,7 @@ class DailyLoad:
         else:
             steps += [self._stage, self._load_dimensions]
         if not dimensions_only:
-            steps += [self._load_facts, self._check_quality]
+            steps.append(self._load_facts)
         for step in steps:
             self.retry.run(step)
         self.report.log()
@@ -145,19 +149,16 @@ class DailyLoad:
         with self.warehouse.transaction() as changes:
             orders = changes.read(STAGING_ORDERS)
             self.report.fact_rows = loading.replace_facts(changes, orders, batches)
-            self._note(changes, "facts")
-
-    def _check_quality(self) -> None:
-        """Check the new days' facts only: the others have not changed since they were checked."""
-        if not (days := {batch.date() for batch in self.report.verdict.accepted}):
-            return
-        stored = self.warehouse.snapshot()
-        new_facts = stored.read(FACT_SALES, days)
-        checks = quality.fact_checks(new_facts)
-        if stored.partitions(FACT_SALES):
-            checks = checks.filter("check_name <> 'not_empty'")
-        keys = quality.foreign_key_checks(Star(stored).with_table(FACT_SALES, new_facts))
-        self.report.failed_checks = quality.failures(checks, keys)
+            self.report.failed_checks = _failed_checks(changes, {at.date() for at in batches})
+            is_held = self.gated and bool(self.report.failed_checks)
+            if is_held:
+                # The next run must read the corrected source, not resume from this staging.
+                changes.revert(FACT_SALES)
+                del changes.marks[_PROGRESS]
+            else:
+                self._note(changes, "facts")
+        if is_held:
+            raise QualityError.listing(self.report.failed_checks)
 
     def _note(self, changes: Transaction, stored: str) -> None:
         verdict = self.report.verdict.to_json()
@@ -175,6 +176,7 @@ def run_daily_load(
     loaded_at: datetime,
     prefix: str = "",
     retry: RetryPolicy = DEFAULT_RETRY,
+    gated: bool = False,
 ) -> LoadReport:
     """Load the `orders.csv` and `customers.csv` of a folder into the warehouse at `location`.
 
@@ -183,7 +185,8 @@ def run_daily_load(
     """
     if loaded_at.tzinfo is not None:
         loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
-    return load_drops(Warehouse(spark, location, prefix), [Drop(loaded_at, source_folder)], retry)
+    warehouse, drop = Warehouse(spark, location, prefix), Drop(loaded_at, source_folder)
+    return DailyLoad(warehouse, [drop], retry, gated=gated).run()
 
 
 def load_drops(
@@ -191,3 +194,13 @@ def load_drops(
 ) -> LoadReport:
     """Run the daily job for a backlog of drops."""
     return DailyLoad(warehouse, drops, retry).run()
+
+
+def _failed_checks(stored: Snapshot, days: Iterable[date]) -> list[str]:
+    """Check the new days' facts only: the others have not changed since they were checked."""
+    new_facts = stored.read(FACT_SALES, days)
+    checks = quality.fact_checks(new_facts)
+    if stored.partitions(FACT_SALES):
+        checks = checks.filter("check_name <> 'not_empty'")
+    keys = quality.foreign_key_checks(Star(stored).with_table(FACT_SALES, new_facts))
+    return quality.failures(checks, keys)

@@ -116,7 +116,7 @@ def _mark_unmatched(orders: DataFrame, customers: DataFrame, dimension: DataFram
     late = materialize(late_customers(orders, customers, dimension))
     flagged = Dimension(late.withColumn("is_late", F.lit(True)), [CUSTOMER.id])
     is_known = F.expr(f"is_late IS NULL OR (known_since <= {LOADED_AT}) IS TRUE")
-    is_unmatched = F.expr(_IS_LOADED) & ~(has_key(PLACE) & is_known)
+    is_unmatched = F.expr(_IS_LOADED) & ~(has_key([CUSTOMER.id, *PLACE]) & is_known)
     # From here on, only the quarantine needs raw text.
     return materialize(
         lookup(orders, flagged, how="left")

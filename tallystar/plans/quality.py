@@ -110,4 +110,4 @@ def failures(*reports: DataFrame) -> list[str]:
 def enforce(*reports: DataFrame) -> None:
     """Raise a single `QualityError` that lists every failed check of the reports."""
     if lines := failures(*reports):
-        raise QualityError("\n".join(["Quality checks failed:", *lines]))
+        raise QualityError.listing(lines)

@@ -79,11 +79,13 @@ def _near_misses(orders: DataFrame, dimension: DataFrame, key: Sequence[str]) ->
     stored = known.groupBy(plain).agg(
         F.min(spelling).alias("stored_value"), F.count("*").alias("stored_spellings")
     )
+    # Spark could move an anti join below the grouping, where hot keys are not reduced yet.
     unknown = (
         orders.filter(has_key(key))
         .groupBy(*key)
         .agg(F.count("*").alias("line_count"), total_or_zero("sales").alias("total_revenue"))
-        .join(known, list(key), "left_anti")
+        .join(known.withColumn("is_known", F.lit(True)), list(key), "left")
+        .filter("is_known IS NULL")
         .withColumns({"plain": plain, "staged_value": spelling})
     )
     return unknown.join(stored, "plain").select(

@@ -222,15 +222,16 @@ class Store:
         A store never erases anything; this is the list for a retention job.
         """
         latest = self.snapshot().version
+        oldest = max(latest - max(keep_versions, 1) + 1, 0)
         live = {
             f"{self.location}/{table.replace('.', '/')}/{folder.partition('/')[0]}"
-            for version in range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+            for version in range(oldest, latest + 1)
             for table, folders in self.snapshot_at(version).manifest.folders.items()
             for folder in folders
         }
         writes = self.files.glob(f"{self.location}/*/*/{_WRITE_FOLDER}*")
-        # A higher version belongs to a transaction that may still be open.
-        return [w.path for w in writes if _version_of(w.name) <= latest and w.path not in live]
+        # Younger writes may belong to a transaction that is still open.
+        return [w.path for w in writes if _version_of(w.name) <= oldest and w.path not in live]
 
     def _publish(self, changes: Transaction) -> None:
         draft = f"{self.location}/_commits/{uuid.uuid4().hex}.draft"

@@ -67,6 +67,8 @@ class Warehouse(Store):
     def transaction(self) -> Iterator[Transaction]:
         with super().transaction() as changes:
             yield changes
+            if self.is_defined:
+                _merge_appended_pieces(changes)
         if self.is_defined:
             self._show_latest()
 
@@ -90,15 +92,14 @@ class Warehouse(Store):
         return self.snapshot_at(int(shown.value))
 
     def _show_latest(self) -> None:
-        # The catalog knows one folder per partition, so appended pieces are merged first.
-        with Store.transaction(self) as changes:
-            for table in TABLES:
-                changes.compact(table)
-        latest = self.snapshot()
+        published = self.snapshot()
+        # This transaction is never published, so a reader cannot collide with a running stream.
+        latest = Transaction(published)
+        _merge_appended_pieces(latest)
         for table, shown in self._shown.items():
             old, new = shown.partitions(table), latest.partitions(table)
             if old != new:
-                marker = f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {latest.version})"
+                marker = f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {published.version})"
                 for change in (*self._repointing(table, old, new), marker):
                     self.spark.sql(f"ALTER TABLE {self.sql_name(table)} {change}")
                 self.spark.catalog.refreshTable(self.sql_name(table))
@@ -134,6 +135,12 @@ def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> N
         concurrently(store.spark, [partial(copy, changes, table) for table in tables])
 
 
+def _merge_appended_pieces(changes: Transaction) -> None:
+    """Give each partition a single folder, since the catalog can only point at one."""
+    for table in TABLES:
+        changes.compact(table)
+
+
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -5,7 +5,9 @@ import pytest
 from tallystar.cli import main
 from tallystar.queries.database import trial_database
 from tallystar.schemas import FACT_SALES
-from tests.support import write_drop
+from tallystar.sources.store import Store
+from tallystar.streaming.orders import WEEKLY_REVENUE
+from tests.support import bag, staged_orders, write_drop
 
 
 @pytest.fixture
@@ -27,13 +29,16 @@ def landing(tmp_path):
     return tmp_path / "landing"
 
 
-def test_load_query_publish_and_withdraw(spark, command, landing):
+def test_load_query_publish_and_withdraw(spark, warehouse, command, landing, tmp_path):
     assert command("load", landing / "2025-01-05", "--loaded-at", "2025-01-05 02:00")[0] == 0
     assert command("check")[0] == 0
     assert "customer_ltv" in command("publish")[1]
     assert spark.read.parquet(command("export")[1].strip()).count() == 1
     with trial_database(spark) as database:
         assert "dwh.fact_sales" in command("sync", database.url)[1]
+        copy = Store(spark, str(tmp_path / "copy"))
+        main(["init", copy.location, "--prefix", "copy_", "--database", database.url])
+        assert bag(copy.read(FACT_SALES)) == bag(warehouse.read(FACT_SALES))
     assert command("withdraw", "2025-01-05")[0] == 0
     assert command("check")[0] == 1
     assert "fact_sales" in command("retired", "--keep", 1)[1]
@@ -67,3 +72,14 @@ def test_a_warehouse_with_history_keeps_renamed_customers(warehouse, command, tm
     assert command("init", "--keep-history")[0] == 0
     assert command("backfill", tmp_path / "landing")[0] == 0
     assert warehouse.read(FACT_SALES).select("customer_key").distinct().count() == 2
+
+
+def test_streamed_lines_show_up_in_a_report(spark, command, landing, tmp_path):
+    inbox, weekly, result = (str(tmp_path / name) for name in ("inbox", "weekly", "result"))
+    staged_orders(spark, {"order_id": "O2"}).write.parquet(inbox)
+    command("load", landing / "2025-01-05")
+    assert command("stream", "fact-load", inbox)[0] == 0
+    assert command("stream", "weekly-revenue", inbox, "--output", weekly)[0] == 0
+    assert command("report", "top-customers", "--output", result)[0] == 0
+    assert bag(spark.read.parquet(result), "customer_name", "total_orders") == bag([("Ann", 2)])
+    assert Store(spark, weekly).read(WEEKLY_REVENUE).count() == 1

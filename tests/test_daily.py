@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallystar.errors import QualityError
 from tallystar.jobs import loading
 from tallystar.jobs.daily import DailyLoad, RetryPolicy, load_drops, run_daily_load
 from tallystar.jobs.quarantine import OUTCOMES, QUARANTINE, load_with_quarantine
@@ -178,3 +179,21 @@ def test_bad_records_are_quarantined_with_their_text_until_a_rerun(spark, store,
     write_drop(tmp_path / "2025-01-05", [{}, {}])
     load_with_quarantine(store, Archive.scan(spark, drops[:1]))
     assert (store.read(QUARANTINE).count(), store.read(FACT_SALES).count()) == (0, 2)
+
+
+def test_a_record_that_ends_before_its_customer_is_unmatched(spark, store, tmp_path):
+    header = [*(name for name in ORDER if name != "customer_id"), "customer_id"]
+    line = [ORDER[name] for name in header]
+    write_drop(tmp_path / "2025-01-05", orders=None)
+    (tmp_path / "2025-01-05" / ORDERS.file_name).write_text(csv_text([header, line, line[:-1]]))
+    load_with_quarantine(store, Archive.scan(spark, list_drops(spark, str(tmp_path))))
+    assert bag(store.read(QUARANTINE), "outcome") == bag([("unmatched",)])
+
+
+def test_a_gated_load_publishes_no_facts_until_the_source_is_corrected(warehouse, tmp_path):
+    drops = [Drop(batch(5), write_drop(tmp_path / "drop", [{}, {"ship_date": "2024-12-31"}]))]
+    with pytest.raises(QualityError, match="ship_date_key"):
+        DailyLoad(warehouse, drops, AT_ONCE, gated=True).run()
+    assert warehouse.read(FACT_SALES).isEmpty()
+    write_drop(tmp_path / "drop")
+    assert DailyLoad(warehouse, drops, AT_ONCE, gated=True).run().fact_rows == 1

@@ -22,7 +22,7 @@ def assert_delivered(star, database):
     expected = {table: star.read(table) for table in STAR_TABLES}
     expected |= {mart.table: mart.over(star) for mart in MARTS}
     for table, rows in expected.items():
-        assert bag(database.read(f"SELECT * FROM {qualified(table)}")) == bag(rows)
+        assert bag(database.answer(f"SELECT * FROM {qualified(table)}")) == bag(rows)
 
 
 def sent(star, database):
@@ -42,6 +42,8 @@ def test_only_changes_are_sent_and_the_database_ends_up_equal(spark, awkward, da
     assert (counts["dwh.dim_customer"], counts["dwh.dim_product"]) == (customers.count(), 0)
     assert_delivered(later, database)
     assert set(sent(later, database).values()) == {0}
+    assert all(bag(database.read(table)) == bag(later.read(table)) for table in STAR_TABLES)
+    assert database.read(FACT_SALES).rdd.getNumPartitions() == database.connections
 
 
 def test_neither_a_repeated_task_nor_a_failed_merge_shows(spark, awkward, database, monkeypatch):

@@ -74,3 +74,12 @@ def test_a_location_may_contain_spaces_and_quotes(spark, warehouse, tmp_path):
     with odd.transaction() as changes:
         changes.replace(FACT_SALES, facts(spark, {}))
     assert by_name(odd, FACT_SALES).count() == odd.read(FACT_SALES).count() == 1
+
+
+def test_a_reader_sees_streamed_facts_without_disturbing_their_writer(spark, warehouse):
+    writer = Store(spark, warehouse.location)
+    for published in range(4):
+        with writer.transaction() as changes:
+            changes.append(FACT_SALES, facts(spark, {}))
+            Warehouse(spark, warehouse.location, warehouse.prefix).define()
+            assert by_name(warehouse, FACT_SALES).count() == published
