@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.lookup import fits_broadcast
+
 
 def has_key(keys: Sequence[str]) -> Column:
     """Whether none of the key columns is null."""
@@ -33,6 +35,13 @@ def overwrite_matches(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows that match no stored row."""
-    keyed = incoming.filter(has_key(keys)).join(stored.select(*keys), list(keys), "left_anti")
-    return incoming.filter(~has_key(keys)).unionByName(keyed)
+    """The incoming rows that match no stored row.
+
+    An anti join cannot broadcast its left side. So if few rows meet a large table, they first
+    pick out the stored keys that concern them, and the others are not shuffled.
+    """
+    keyed = incoming.filter(has_key(keys))
+    asked, taken = keyed.select(*keys), stored.select(*keys)
+    if not fits_broadcast(taken) and fits_broadcast(asked):
+        taken = taken.join(F.broadcast(asked), list(keys), "left_semi")
+    return incoming.filter(~has_key(keys)).unionByName(keyed.join(taken, list(keys), "left_anti"))

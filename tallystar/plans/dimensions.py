@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import any_unreadable, calendar_columns, read_date
 from tallystar.operators.frames import stack
-from tallystar.operators.merge import has_key, overwrite_matches
+from tallystar.operators.merge import absent_rows, has_key, overwrite_matches
 from tallystar.operators.ordered import number_rows
 from tallystar.schemas import LOADED_AT, ORDERS, PLACE, Entity
 from tallystar.session import checkpoint
@@ -92,7 +92,7 @@ def overwrite_attributes(
         .agg(F.min(LOADED_AT).alias("valid_from"), last.alias("last"))
         .select(entity.id, "last.*", "valid_from")
     )
-    unknown = latest.join(dimension, entity.id, "left_anti").withColumn("is_current", F.lit(True))
+    unknown = absent_rows(latest, dimension, [entity.id]).withColumn("is_current", F.lit(True))
     added = number_rows(unknown, ["valid_from", entity.id], entity.key, after=last_key)
     updated = overwrite_matches(dimension, latest.drop("valid_from"), [entity.id])
     return updated.unionByName(added, allowMissingColumns=True)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.jobs.loading import write_entity
 from tallystar.schemas import CUSTOMER, LOADED_AT, STAGING_CUSTOMERS, Table
+from tallystar.session import concurrently, materialize
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.sink import start_transactional
 
-# The winning record of each customer so far, and whether the latest micro-batch brought it.
-NEWEST_RECORDS = Table(
-    "streamed", "newest_customer_records", STAGING_CUSTOMERS.columns | {"just_arrived": "boolean"}
-)
+# The winning record of each customer so far.
+NEWEST_RECORDS = Table("streamed", "newest_customer_records", STAGING_CUSTOMERS.columns)
 
 
 def start_customer_upsert(
@@ -30,10 +31,17 @@ def start_customer_upsert(
 
 
 def _apply(changes: Transaction, batch: DataFrame) -> None:
-    contenders = batch.withColumn("just_arrived", F.lit(True)).unionByName(
-        changes.read(NEWEST_RECORDS).withColumn("just_arrived", F.lit(False))
+    stored = changes.read(NEWEST_RECORDS)
+    rivals = stored.join(batch.select(CUSTOMER.id).distinct(), CUSTOMER.id, "left_semi")
+    winner = F.max(F.struct(LOADED_AT, *CUSTOMER.attributes)).alias("winner")
+    winners = materialize(
+        batch.unionByName(rivals).groupBy(CUSTOMER.id).agg(winner).select(CUSTOMER.id, "winner.*")
+    )
+    unconcerned = stored.join(winners, CUSTOMER.id, "left_anti")
+    concurrently(
+        changes.spark,
+        [
+            partial(changes.replace, NEWEST_RECORDS, unconcerned.unionByName(winners)),
+            partial(write_entity, changes, winners, CUSTOMER),
+        ],
     )
-    winner = F.max(F.struct(LOADED_AT, *CUSTOMER.attributes, "just_arrived")).alias("winner")
-    newest = contenders.groupBy(CUSTOMER.id).agg(winner).select(CUSTOMER.id, "winner.*")
-    changes.replace(NEWEST_RECORDS, newest)
-    write_entity(changes, changes.read(NEWEST_RECORDS).filter("just_arrived"), CUSTOMER)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.operators.frames import literal_rows
+from tallystar.operators.merge import absent_rows
+from tallystar.plans.facts import MEASURES
 from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.quality import fact_alerts
-from tallystar.plans.star import Star
+from tallystar.plans.star import FOREIGN_KEYS, Star
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, Table
 from tallystar.session import checkpoint, concurrently
 from tallystar.sources.store import Store, Transaction
@@ -53,7 +55,9 @@ def start_quality_alerts(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         changes.append(ALERTS, fact_alerts(star.with_table(FACT_SALES, batch)))
 
-    return start_transactional(facts, store, "quality_alerts", apply, interval)
+    keys = (link.fact_key for link in FOREIGN_KEYS)
+    needed = facts.select("sale_key", "order_id", *keys, "sales", LOADED_AT)
+    return start_transactional(needed, store, "quality_alerts", apply, interval)
 
 
 def start_monthly_sales(
@@ -80,14 +84,15 @@ def start_monthly_sales(
             ],
         )
 
-    return start_transactional(facts, store, "monthly_sales", apply, interval)
+    needed = facts.select("order_id", *(link.fact_key for link in MONTHLY_SALES.links), *MEASURES)
+    return start_transactional(needed, store, "monthly_sales", apply, interval)
 
 
 def _uncounted(per_order: DataFrame, counted: DataFrame) -> DataFrame:
     # In a struct, a null category or region matches itself.
     identity = F.struct(*COUNTED_ORDERS.columns).alias("identity")
     orders = per_order.filter("order_id IS NOT NULL").select(identity)
-    return orders.join(counted.select(identity), "identity", "left_anti").select("identity.*")
+    return absent_rows(orders, counted.select(identity), ["identity"]).select("identity.*")
 
 
 def _add_to_mart(

@@ -20,6 +20,7 @@ def start_query(
     """Start a query whose checkpoint lies in the store, so that a restart resumes it.
 
     Args:
+        stream: Only the columns that `handle` needs; Spark cannot prune those of a micro-batch.
         interval: How often to look for input, such as "1 minute". Without one the query stops
             once it has processed everything that has arrived.
     """

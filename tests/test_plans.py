@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from tallystar.operators.merge import absent_rows
 from tallystar.queries import ingest, marts, quality, reports
 from tallystar.schemas import FACT_SALES
-from tests.support import facts
+from tests.support import bag, facts
 
 
 def plan_of(rows, capsys):
@@ -64,3 +65,9 @@ def test_no_nested_loops_and_no_python(spark, sample, as_if_large, capsys, query
 def test_ranked_reports_come_sorted(spark, awkward, as_if_large, query):
     ranks = [row.sort_rank for row in query(spark, awkward).collect()]
     assert ranks == sorted(ranks) and ranks[0] == 1
+
+
+def test_few_incoming_rows_filter_a_large_table_before_it_is_shuffled(spark, capsys):
+    absent = absent_rows(spark.range(-2, 2), spark.range(5_000_000), ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(absent, capsys)
+    assert bag(absent) == bag([(-2,), (-1,)])
