@@ -57,6 +57,9 @@ def build_parser() -> ArgumentParser:
 
     add(commands.check, _warehouse)
 
+    options = add(commands.diff, _warehouse, _rows)
+    options.add_argument("--commits", type=int, default=3, help="default: 3, those of a daily load")
+
     options = add(commands.sql, _warehouse, _rows, _output)
     options.add_argument("query")
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.jobs import daily, loading, publishing
+from tallystar.jobs.change_feed import change_counts
 from tallystar.jobs.database_sync import sync_database
 from tallystar.jobs.flat_export import export_flat
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
@@ -152,6 +153,15 @@ def check(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def diff(spark: SparkSession, args: Arguments) -> bool:
+    """Count the rows of the star that the latest commits have inserted, updated and deleted."""
+    store = Store(spark, args.location)
+    latest = store.snapshot()
+    earlier = store.snapshot_at(max(latest.version - args.commits, 0))
+    _show(change_counts(earlier, latest).orderBy("table_name", "change"), args)
+    return True
+
+
 def sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer a query on the databases staging, dwh and datamart."""
     _open(spark, args)

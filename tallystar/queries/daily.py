@@ -22,8 +22,8 @@ from tallystar.session import concurrently, scratch_folder
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop
 from tallystar.sources.extract import Extract
+from tallystar.sources.files import FileSystem
 from tallystar.streaming.drops import watch_drops
-from tallystar.streaming.inbox import deliver_in_runs
 from tallystar.warehouse import Warehouse
 
 # Somebody is waiting for these runs, so a failed step is tried again at once.
@@ -106,9 +106,12 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops arrive in a watched folder, with a restart midway; the sales per day and product."""
     warehouse = new_warehouse(spark)
     landing = scratch_folder(spark, "watched")
-    folders = [drop.folder for drop in restored_drops(spark, data_dir)]
-    halves = [folders[: len(folders) // 2], folders[len(folders) // 2 :]]
-    deliver_in_runs(spark, halves, landing, lambda: watch_drops(warehouse, landing, retry=RETRY))
+    drops, files = restored_drops(spark, data_dir), FileSystem(spark, landing)
+    midway = len(drops) // 2
+    for arrivals in filter(None, (drops[:midway], drops[midway:])):
+        for drop in arrivals:
+            files.rename(drop.folder, f"{landing}/{drop.day}")
+        watch_drops(warehouse, landing, retry=RETRY).awaitTermination()
     return (
         Star(warehouse.snapshot())
         .lines(product("product_id", "product_name", "category"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import row_hash, total
 from tallystar.jobs import loading, publishing
+from tallystar.jobs.change_feed import change_counts
 from tallystar.jobs.upsert import upsert
 from tallystar.operators.frames import stack
 from tallystar.plans.marts import MARTS
@@ -71,6 +72,16 @@ def warehouse_merge_with_history(spark: SparkSession, data_dir: str) -> DataFram
     return _caught_up(store, extract)
 
 
+def warehouse_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all staged batches; how many rows of each table that inserted, updated and deleted."""
+    extract = Extract(spark, data_dir)
+    store = stored_copy(extract, *STAR_TABLES)
+    before = store.snapshot()
+    with store.transaction() as changes:
+        loading.merge_batches(changes, *map(extract.read, (STAGING_ORDERS, STAGING_CUSTOMERS)))
+    return change_counts(before, store.snapshot())
+
+
 def atomic_warehouse_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an analyst sees of each table before, during and after a merge of all staged batches.
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RUN_FOLDER_SETTING = "spark.tallystar.runFolder"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -31,6 +31,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Set within `temporary_scratch`. Streams that share a session each see their own.
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session. Master and sizing come from `settings` or from spark-submit."""
@@ -40,7 +43,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in the space that the cluster shares for checkpoints."""
-    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or _shared_folder(spark)
+    parent = _run_folder.get() or _shared_folder(spark)
     return f"{parent}/tallystar-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -48,11 +51,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that a block makes when it ends. Use its frames within it."""
     shared = _shared_folder(spark)
-    with (
-        FileSystem(spark, shared).temporary_folder(shared) as folder,
-        session_settings(spark, {_RUN_FOLDER_SETTING: folder}),
-    ):
-        yield
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        outer = _run_folder.set(folder)
+        try:
+            yield
+        finally:
+            _run_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -91,8 +95,9 @@ def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
     """Run independent actions side by side. All have ended before any error is raised."""
     if len(actions) < 2:
         return [action() for action in actions]
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,12 @@ class Snapshot:
         by_partition = self.partitions(table)
         names = by_partition if partitions is None else _partition_names(table, partitions)
         paths = [path for name in sorted(names) for path in by_partition.get(name, [])]
-        if not paths:
-            return literal_rows(self.spark, table.ddl)
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.store.folder(table))
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in table.columns))
+        return self._scan(table, paths)
+
+    def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
+        """The rows in those folders of the table that another commit does not have."""
+        own, theirs = (set(chain(*each.partitions(table).values())) for each in (self, other))
+        return self._scan(table, sorted(own - theirs))
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
         """The live folders by partition, such as `load_date=2025-01-21`; "" if unpartitioned."""
@@ -84,6 +87,12 @@ class Snapshot:
         """The largest value that a surrogate key has ever had; found without a scan."""
         return self.manifest.last_keys.get(column, 0)
 
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, table.ddl)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.store.folder(table))
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in table.columns))
+
 
 class Transaction(Snapshot):
     """Changes that only this object can read until they are published together.
@@ -137,13 +146,12 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
-        scattered = {name for name, paths in self.partitions(table).items() if len(paths) > 1}
+        scattered = {name: paths for name, paths in self.partitions(table).items() if paths[1:]}
         if not scattered:
             return
+        pieces = self._scan(table, list(chain(*scattered.values())))
+        folders, _ = self._write(table, pieces, regroup=True)
         live = self.manifest.folders[table.full_name]
-        pieces = Manifest({table.full_name: [f for f in live if _partition_of(f) in scattered]})
-        rows = Snapshot(self.store, self.version, pieces).read(table)
-        folders, _ = self._write(table, rows, regroup=True)
         intact = [folder for folder in live if _partition_of(folder) not in scattered]
         self.manifest.folders[table.full_name] = intact + folders
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.session import temporary_scratch
 from tallystar.sources.store import Store, Transaction
 
 
@@ -24,9 +25,14 @@ def start_query(
         interval: How often to look for input, such as "1 minute". Without one the query stops
             once it has processed everything that has arrived.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(store.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy_up)
         .outputMode("update")
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
         .trigger(**trigger)

@@ -9,7 +9,7 @@ from tallystar.plans.star import Star
 from tallystar.queries.database import sync_to_database, trial_database
 from tallystar.schemas import DIM_CUSTOMER, FACT_SALES, STAR_TABLES
 from tallystar.sources.jdbc import Database, qualified
-from tests.support import bag
+from tests.support import bag, batch, facts
 
 
 @pytest.fixture
@@ -66,6 +66,16 @@ def test_neither_a_repeated_task_nor_a_failed_merge_shows(spark, awkward, databa
     assert_delivered(star, database)
 
 
+def test_of_a_store_only_rewritten_days_are_sent(spark, store, database):
+    with store.transaction() as changes:
+        changes.replace(FACT_SALES, facts(spark, {}, *[{"_loaded_at": batch(6)}] * 2))
+    assert sent(Star(store.snapshot()), database)["dwh.fact_sales"] == 3
+    with store.transaction() as changes:
+        changes.replace_partitions(FACT_SALES, facts(spark, {"quantity": 2}), [batch(5).date()])
+    assert sent(Star(store.snapshot()), database)["dwh.fact_sales"] == 1
+    assert bag(database.read(FACT_SALES)) == bag(store.read(FACT_SALES))
+
+
 def test_a_trial_run_accounts_for_all_rows(spark, data_root):
     report = sync_to_database(spark, f"{data_root}/sf0.001").collect()
     assert len(report) == len(STAR_TABLES) + len(MARTS)

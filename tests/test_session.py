@@ -4,15 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tallystar.session import materialize, temporary_scratch
+from tallystar.session import concurrently, materialize, temporary_scratch
 
 
 def test_a_run_removes_its_own_scratch_tables_and_no_others(spark):
     earlier = materialize(spark.range(3))
     with pytest.raises(ConnectionError), temporary_scratch(spark):
-        (own_file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-        own_file = Path(own_file.removeprefix("file:"))
-        assert own_file.exists()
+        tables = concurrently(spark, [lambda: materialize(spark.range(3))] * 2)
+        own_files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        assert all(file.exists() for file in own_files)
         raise ConnectionError
-    assert not own_file.exists()
+    assert not any(file.exists() for file in own_files)
     assert earlier.count() == materialize(spark.range(3)).count() == 3
