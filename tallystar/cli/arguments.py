@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from tallystar.cli import commands
+from tallystar.cli.choices import REPORTS, STREAMS
 from tallystar.jobs.daily import DEFAULT_RETRY
 from tallystar.sources.jdbc import Database
 
@@ -16,11 +17,11 @@ _URL_HELP = f"a JDBC URL; the password is read from {commands.PASSWORD_VARIABLE}
 def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen function in `command`."""
     parser = ArgumentParser(prog="tallystar", description="A sales warehouse on Spark.")
-    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
         name, text = command.__name__.replace("_", "-"), command.__doc__
-        options = choices.add_parser(name, help=text, description=text)
+        options = subparsers.add_parser(name, help=text, description=text)
         options.set_defaults(command=command)
         for add_shared in shared:
             add_shared(options)
@@ -48,13 +49,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("extract", help="a folder with staging tables as Parquet")
 
     options = add(commands.stream, _warehouse, _interval)
-    options.add_argument("job", choices=commands.STREAMS)
+    options.add_argument("job", choices=STREAMS)
     options.add_argument("inbox", help="the folder that Parquet files are moved into")
     options.add_argument("--output", help="keep the job's tables here, apart from the warehouse")
 
     options = add(commands.withdraw, _warehouse)
     options.add_argument("day", type=date.fromisoformat)
 
+    add(commands.remove_reloads, _warehouse)
     add(commands.check, _warehouse)
 
     options = add(commands.diff, _warehouse, _rows)
@@ -64,7 +66,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("query")
 
     options = add(commands.report, _warehouse, _rows, _output)
-    options.add_argument("name", choices=commands.REPORTS)
+    options.add_argument("name", choices=REPORTS)
 
     add(commands.publish, _warehouse, _rows)
     add(commands.export, _warehouse)

@@ -5,68 +5,33 @@ from __future__ import annotations
 import os
 from argparse import Namespace as Arguments
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.cli.choices import REPORTS, STREAMS
+from tallystar.errors import RefusedError
 from tallystar.jobs import daily, loading, publishing
 from tallystar.jobs.change_feed import change_counts
 from tallystar.jobs.database_sync import sync_database
 from tallystar.jobs.flat_export import export_flat
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
-from tallystar.models import recommendations
-from tallystar.plans import customer_reports, drop_checks, product_reports, quality, sales_reports
+from tallystar.plans import drop_checks, quality
 from tallystar.plans.constraints import constraint_checks
+from tallystar.plans.facts import without_reloads
 from tallystar.plans.star import Star
-from tallystar.schemas import (
-    FACT_SALES,
-    STAGING_CUSTOMERS,
-    STAGING_ORDERS,
-    STAGING_TABLES,
-    STAR_TABLES,
-)
+from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
 from tallystar.session import checkpoint
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop, list_drops
 from tallystar.sources.extract import Extract
 from tallystar.sources.jdbc import Database
 from tallystar.sources.store import Store
-from tallystar.streaming import customers, facts, orders
 from tallystar.streaming.drops import watch_drops
 from tallystar.streaming.inbox import read_inbox
 from tallystar.warehouse import Warehouse, copy_tables
 
 PASSWORD_VARIABLE = "TALLYSTAR_JDBC_PASSWORD"
 
-REPORTS = {
-    "revenue-by-region": sales_reports.ranked_monthly_revenue,
-    "subtotals": sales_reports.subtotals,
-    "growth": sales_reports.growth,
-    "daily-trend": sales_reports.daily_trend,
-    "discounts": sales_reports.profitability_by_discount,
-    "lead-times": sales_reports.lead_times,
-    "backlog": sales_reports.backlog,
-    "top-customers": partial(customer_reports.best_customers, count=10),
-    "rfm": customer_reports.rfm_scores,
-    "cohorts": customer_reports.cohorts,
-    "best-sellers": product_reports.best_sellers,
-    "top-products": partial(product_reports.regional_best_sellers, count=5),
-    "abc": product_reports.abc_classes,
-    "bought-together": partial(product_reports.bought_together, min_orders=3),
-    "recommendations": lambda star: recommendations.recommend(recommendations.purchases(star), 10),
-    "load-volumes": lambda star: quality.load_volumes(star.facts),
-}
-
-# Each streaming job, the table whose rows it takes, and whether it looks up dimensions.
-STREAMS = {
-    "fact-load": (orders.start_fact_load, STAGING_ORDERS, True),
-    "deduplication": (orders.start_deduplication, STAGING_ORDERS, False),
-    "weekly-revenue": (orders.start_weekly_revenue, STAGING_ORDERS, False),
-    "customer-upsert": (customers.start_customer_upsert, STAGING_CUSTOMERS, False),
-    "monthly-sales": (facts.start_monthly_sales, FACT_SALES, True),
-    "quality-alerts": (facts.start_quality_alerts, FACT_SALES, True),
-}
-
 
 def init(spark: SparkSession, args: Arguments) -> bool:
     """Create the tables and views, optionally taking over a star from files or a database."""
@@ -129,11 +94,11 @@ def catch_up(spark: SparkSession, args: Arguments) -> bool:
 
 def stream(spark: SparkSession, args: Arguments) -> bool:
     """Run a streaming job on the Parquet files that arrive in a folder, each exactly once."""
-    start, table, needs_dimensions = STREAMS[args.job]
-    inputs = [read_inbox(spark, args.inbox, table.ddl), Store(spark, args.output or args.location)]
-    if needs_dimensions:
+    job, store = STREAMS[args.job], Store(spark, args.output or args.location)
+    inputs = [read_inbox(spark, args.inbox, job.table.ddl), store]
+    if job.needs_star:
         inputs.append(Star(Store(spark, args.location)))
-    start(*inputs, interval=args.interval).awaitTermination()
+    job.start(*inputs, interval=args.interval).awaitTermination()
     return True
 
 
@@ -144,6 +109,13 @@ def withdraw(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def remove_reloads(spark: SparkSession, args: Arguments) -> bool:
+    """Rewrite the fact table without the facts that repeat one of an earlier load."""
+    with _open(spark, args).transaction() as changes:
+        changes.replace(FACT_SALES, without_reloads(changes.read(FACT_SALES)))
+    return True
+
+
 def check(spark: SparkSession, args: Arguments) -> bool:
     """Check the quality of all facts, their foreign keys and the constraints of all tables."""
     star = _star(spark, args)
@@ -170,7 +142,7 @@ def sql(spark: SparkSession, args: Arguments) -> bool:
 
 
 def report(spark: SparkSession, args: Arguments) -> bool:
-    """Compute one of the reports on sales, customers and products."""
+    """Compute a report on sales, customers, products or loads, or a prediction."""
     _show_or_write(REPORTS[args.name](_star(spark, args)), args)
     return True
 
@@ -211,7 +183,11 @@ def _open(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _star(spark: SparkSession, args: Arguments) -> Star:
-    return Star(Store(spark, args.location).snapshot())
+    latest = Store(spark, args.location).snapshot()
+    # A mistyped location must not pass for an empty warehouse: a sync would empty the database.
+    if latest.version == 0:
+        raise RefusedError(f"Nothing has been loaded into {args.location}")
+    return Star(latest)
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:

@@ -99,7 +99,8 @@ class DailyLoad:
         """
         steps = [] if self.warehouse.is_defined else [self.warehouse.define]
         progress = self._progress()
-        if progress.get("stored") == "dimensions":
+        # A run that its gate has stopped must read the source again, which may be corrected now.
+        if progress.get("stored") == "dimensions" and not self.gated:
             self.report.verdict = Verdict.from_json(progress["verdict"])
         else:
             steps += [self._stage, self._load_dimensions]
@@ -150,15 +151,9 @@ class DailyLoad:
             orders = changes.read(STAGING_ORDERS)
             self.report.fact_rows = loading.replace_facts(changes, orders, batches)
             self.report.failed_checks = _failed_checks(changes, {at.date() for at in batches})
-            is_held = self.gated and bool(self.report.failed_checks)
-            if is_held:
-                # The next run must read the corrected source, not resume from this staging.
-                changes.revert(FACT_SALES)
-                del changes.marks[_PROGRESS]
-            else:
-                self._note(changes, "facts")
-        if is_held:
-            raise QualityError.listing(self.report.failed_checks)
+            if self.gated and self.report.failed_checks:
+                raise QualityError.listing(self.report.failed_checks)
+            self._note(changes, "facts")
 
     def _note(self, changes: Transaction, stored: str) -> None:
         verdict = self.report.verdict.to_json()

@@ -11,6 +11,7 @@ from tallystar.plans.star import Star, order_date, product
 from tallystar.session import checkpoint
 
 YEAR = 12
+_YEAR_AND_MONTH = (f"int(period div {YEAR}) AS year", f"pmod(period, {YEAR}) + 1 AS month")
 
 
 def monthly_revenue(star: Star) -> DataFrame:
@@ -53,23 +54,30 @@ def forecast(revenue: DataFrame, first_period: int, months: int) -> DataFrame:
     )
 
 
+def outlook(revenue: DataFrame, months: int) -> DataFrame:
+    """Forecast the `months` periods that follow the latest one, which must be complete."""
+    revenue = checkpoint(revenue)
+    predicted = forecast(revenue, _last_period(revenue) + 1, months)
+    return predicted.selectExpr("category", *_YEAR_AND_MONTH, "forecast_revenue")
+
+
 def backtest(revenue: DataFrame, months: int) -> DataFrame:
     """Forecast the latest `months` periods from those before, beside what really happened."""
     revenue = checkpoint(revenue)
-    (last_period,) = revenue.agg(F.max("period")).first()
-    first_period = (last_period or 0) - months + 1
+    first_period = _last_period(revenue) - months + 1
     # In a struct, a null category matches itself.
     key = F.struct("category", "period").alias("key")
     predicted = forecast(revenue, first_period, months).select(key, "forecast_revenue")
-    return predicted.join(revenue.select(key, "revenue"), "key", "left").selectExpr(
-        "key.category",
-        f"int(key.period div {YEAR}) AS year",
-        f"pmod(key.period, {YEAR}) + 1 AS month",
-        "coalesce(revenue, 0) AS actual_revenue",
-        "forecast_revenue",
+    compared = predicted.join(revenue.select(key, "revenue"), "key", "left").select("key.*", "*")
+    return compared.selectExpr(
+        "category", *_YEAR_AND_MONTH, "coalesce(revenue, 0) AS actual_revenue", "forecast_revenue"
     )
 
 
+def _last_period(revenue: DataFrame) -> int:
+    return revenue.agg(F.max("period")).first()[0] or 0
+
+
 def _months_before(revenue: DataFrame, end: int) -> DataFrame:
     """Each category's months from its first until before `end`, with zero where nothing sold."""
     earlier = revenue.filter(F.col("period") < end)

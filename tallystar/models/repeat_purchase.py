@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import literal_rows
 from tallystar.plans.star import Star, customer, order_date
-from tallystar.session import checkpoint
+from tallystar.session import checkpoint, materialize
 
 HORIZON = timedelta(days=180)
 
@@ -79,3 +79,11 @@ def score_customers(model: LogisticRegressionModel, customers: DataFrame) -> Dat
     terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
     return customers.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
+
+
+def outlook(history: DataFrame) -> DataFrame:
+    """Each customer's `score` for the half year that follows the latest order of the history."""
+    history = materialize(history)
+    today = history.agg(F.max("day")).first()[0] or date.today()
+    scored = score_customers(fit_repeat_purchase(history, today), customers_at(history, today))
+    return scored.drop("bought_again")

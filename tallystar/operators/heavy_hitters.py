@@ -31,6 +31,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     Returns `column_name`, `key_value`, `key_rows` and `total_rows`.
     """
     rows = rows.select(*columns)
+    # At most 2 / share candidates per column, which bounds their broadcast.
     found = zip(columns, frequent_candidates(rows, share / 2), strict=True)
     candidates = literal_rows(
         rows.sparkSession,

@@ -44,7 +44,10 @@ class ArchivedFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Archive:
-    """A list of files, two a day at most, and the distributed table of their records."""
+    """A list of files, and the distributed table of their records.
+
+    There are two files a day at most, so the calendar bounds whatever is broadcast about them.
+    """
 
     files: tuple[ArchivedFile, ...]
     records: DataFrame

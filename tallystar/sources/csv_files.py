@@ -164,7 +164,10 @@ def _with_file_id(scan: DataFrame, files: Mapping[int, CsvFile]) -> DataFrame:
     # The listing of the parts, which the plan of the scan holds as well.
     owners = [(part.uri, file_id) for file_id, file in files.items() for part in file.parts]
     listing = F.broadcast(literal_rows(scan.sparkSession, "_part string, file_id bigint", owners))
-    return scan.selectExpr("*", "_metadata.file_path AS _part").join(listing, "_part")
+    owned = scan.selectExpr("*", "_metadata.file_path AS _part").join(listing, "_part", "left")
+    # Should a file system spell a path differently in the scan, fail rather than lose its rows.
+    unlisted = F.raise_error(F.concat(F.lit("Read a part that was not listed: "), "_part"))
+    return owned.withColumn("file_id", F.coalesce("file_id", unlisted))
 
 
 def _paths(files: Iterable[CsvFile]) -> list[str]:

@@ -15,7 +15,7 @@ from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.quality import fact_alerts
 from tallystar.plans.star import FOREIGN_KEYS, Star
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, Table
-from tallystar.session import checkpoint, concurrently
+from tallystar.session import checkpoint, concurrently, materialize
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.sink import start_transactional
 
@@ -73,7 +73,7 @@ def start_monthly_sales(
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         lines = star.with_table(FACT_SALES, batch).lines(*MONTHLY_SALES.links)
-        per_order = checkpoint(lines.groupBy(*COUNTED_ORDERS.columns).agg(*sums))
+        per_order = materialize(lines.groupBy(*COUNTED_ORDERS.columns).agg(*sums))
         months = [tuple(row) for row in per_order.select("year", "month").distinct().collect()]
         new_orders = checkpoint(_uncounted(per_order, changes.read(COUNTED_ORDERS, months)))
         concurrently(

@@ -83,3 +83,17 @@ def test_streamed_lines_show_up_in_a_report(spark, command, landing, tmp_path):
     assert command("report", "top-customers", "--output", result)[0] == 0
     assert bag(spark.read.parquet(result), "customer_name", "total_orders") == bag([("Ann", 2)])
     assert Store(spark, weekly).read(WEEKLY_REVENUE).count() == 1
+
+
+def test_a_reload_shows_in_the_difference_and_can_be_removed(warehouse, command, landing):
+    for day in ("2025-01-05", "2025-01-06"):
+        command("load", landing / "2025-01-05", "--loaded-at", day)
+    assert "|fact_sales|inserted|1" in command("diff")[1]
+    assert command("remove-reloads")[0] == 0
+    assert warehouse.read(FACT_SALES).count() == 1
+
+
+def test_a_location_without_a_warehouse_is_not_synced(command, caplog):
+    # A made-up address that is never contacted.
+    assert command("sync", "jdbc:unused")[0] == 1
+    assert "Nothing has been loaded" in caplog.text

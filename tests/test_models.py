@@ -145,6 +145,18 @@ def test_the_forecast_continues_trend_and_season_and_ignores_the_future(spark):
     assert found == pytest.approx({(None, p): revenue(p) for p in (36, 37, 38)}, rel=0.02)
 
 
+def test_outlooks_start_where_the_facts_end(spark, awkward):
+    star = Star.open(spark, awkward)
+    history = repeat_purchase.order_history(star)
+    scores = dict(repeat_purchase.outlook(history).select("customer_id", "score").collect())
+    assert scores.keys() == {customer for (customer,) in bag(history, "customer_id")}
+    assert all(0 < score < 1 for score in scores.values())
+
+    months = bag(forecast.outlook(forecast.monthly_revenue(star), 2), "year", "month")
+    assert max(bag(history, "day"))[0].replace(day=1) == date(2024, 1, 1)
+    assert months.keys() == {(2024, 2), (2024, 3)}
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, large):
     owned, later = split_purchases(large)
     buyers = Counter(product for products in owned.values() for product in products)

@@ -8,11 +8,19 @@ from tallystar.errors import RefusedError
 from tallystar.plans.marts import MARTS
 from tallystar.queries.expected import expected_sql
 from tallystar.schemas import FACT_SALES, STAGING_CUSTOMERS, STAR_TABLES
+from tallystar.session import session_settings
 from tallystar.sources.extract import Extract
 from tallystar.sources.store import Store
 from tallystar.warehouse import TABLES, Warehouse, copy_tables
 from tests.support import assert_matches_sql, bag, batch, facts, staged_customers
 
+# The foreign key of each view in which a few values are far ahead of the others.
+HOT_COLUMNS = {
+    "monthly_sales": "product_key",
+    "customer_ltv": "customer_key",
+    "product_performance": "product_key",
+}
+
 
 def by_name(warehouse, table):
     return warehouse.spark.sql(f"SELECT * FROM {warehouse.sql_name(table)}")
@@ -83,3 +91,19 @@ def test_a_reader_sees_streamed_facts_without_disturbing_their_writer(spark, war
             changes.append(FACT_SALES, facts(spark, {}))
             Warehouse(spark, warehouse.location, warehouse.prefix).define()
             assert by_name(warehouse, FACT_SALES).count() == published
+
+
+def test_spark_splits_the_hot_keys_in_the_views(spark, warehouse, data_root, as_if_large, capsys):
+    warehouse.define()
+    copy_tables(Extract(spark, f"{data_root}/sf0.01"), warehouse, STAR_TABLES)
+    small_is_skewed = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with session_settings(spark, small_is_skewed):
+        for name, hot_column in HOT_COLUMNS.items():
+            view = warehouse.view(name)
+            view.collect()
+            view.explain()
+            assert f"Join(skew=true) [{hot_column}#" in capsys.readouterr().out
