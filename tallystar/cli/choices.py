@@ -1,4 +1,4 @@
-"""The reports and streaming jobs that commands offer by name."""
+"""The tables, reports and streaming jobs that commands offer by name."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.jobs.quarantine import OUTCOMES, QUARANTINE
 from tallystar.models import forecast, recommendations, repeat_purchase
 from tallystar.plans import (
     customer_reports,
@@ -19,10 +20,23 @@ from tallystar.plans import (
     staging_checks,
 )
 from tallystar.plans.facts import resolve, to_rejects
+from tallystar.plans.marts import MARTS
 from tallystar.plans.star import Star
 from tallystar.schemas import FACT_SALES, STAGING_CUSTOMERS, STAGING_ORDERS, Table
 from tallystar.streaming import customers, facts, orders
 
+# What commands store beside staging and the star.
+SIDE_TABLES = (
+    *(mart.table for mart in MARTS),
+    QUARANTINE,
+    OUTCOMES,
+    orders.STREAM_REJECTS,
+    orders.DISTINCT_LINES,
+    orders.WEEKLY_REVENUE,
+    orders.LATE_LINES,
+    facts.ALERTS,
+)
+
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     # Sales, customers and products
     "revenue-by-region": sales_reports.ranked_monthly_revenue,

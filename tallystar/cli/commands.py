@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.cli.choices import REPORTS, STREAMS
+from tallystar.cli.choices import REPORTS, SIDE_TABLES, STREAMS
 from tallystar.errors import RefusedError
 from tallystar.jobs import daily, loading, publishing
 from tallystar.jobs.change_feed import change_counts
@@ -18,6 +18,7 @@ from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
 from tallystar.plans import drop_checks, quality
 from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.facts import without_reloads
+from tallystar.plans.marts import MARTS
 from tallystar.plans.star import Star
 from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
 from tallystar.session import checkpoint
@@ -135,8 +136,9 @@ def diff(spark: SparkSession, args: Arguments) -> bool:
 
 
 def sql(spark: SparkSession, args: Arguments) -> bool:
-    """Answer a query on the databases staging, dwh and datamart."""
-    _open(spark, args)
+    """Answer a query on the databases staging, dwh and datamart, or on what other jobs store."""
+    mentioned = (table for table in SIDE_TABLES if table.full_name in args.query.lower())
+    _open(spark, args).expose(*mentioned)
     _show_or_write(spark.sql(args.query), args)
     return True
 
@@ -150,6 +152,7 @@ def report(spark: SparkSession, args: Arguments) -> bool:
 def publish(spark: SparkSession, args: Arguments) -> bool:
     """Store the marts as tables and reconcile them with the facts."""
     warehouse = _open(spark, args)
+    warehouse.expose(*(mart.table for mart in MARTS))
     with warehouse.transaction() as changes:
         publishing.store_marts(changes, Star(changes))
     _show(publishing.reconcile_marts(changes, Star(changes)), args)

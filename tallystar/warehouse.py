@@ -16,7 +16,6 @@ from tallystar.schemas import STAGING_TABLES, STAR_TABLES, Table
 from tallystar.session import concurrently
 from tallystar.sources.store import Snapshot, Store, Transaction
 
-LAYERS = ("staging", "dwh", "datamart")
 TABLES = (*STAGING_TABLES, *STAR_TABLES)
 
 # A property of each catalog table: the commit whose folders it points at.
@@ -40,7 +39,7 @@ class Warehouse(Store):
 
     @property
     def is_defined(self) -> bool:
-        return bool(self._shown)
+        return self._shown.keys() >= set(TABLES)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -54,23 +53,26 @@ class Warehouse(Store):
 
     def define(self) -> None:
         """Create the layers and tables that are missing, and create or replace the mart views."""
-        for layer in LAYERS:
-            self._define_layer(layer)
-        self._shown = {table: self._define_table(table) for table in TABLES}
-        self._show_latest()
+        self.expose(*TABLES)
+        self._define_layer("datamart")
         for mart in MARTS:
             view = f"{self.database('datamart')}.{mart.name}"
             query = mart.view_text(self.database("dwh"))
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
+    def expose(self, *tables: Table) -> None:
+        """Make stored tables, such as published marts, reachable by name and keep them current."""
+        for layer in sorted({table.layer for table in tables}):
+            self._define_layer(layer)
+        self._shown |= {table: self._define_table(table) for table in tables}
+        self._show_latest()
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         with super().transaction() as changes:
             yield changes
-            if self.is_defined:
-                _merge_appended_pieces(changes)
-        if self.is_defined:
-            self._show_latest()
+            self._merge_appended_pieces(changes)
+        self._show_latest()
 
     def _define_layer(self, layer: str) -> None:
         name, folder = self.database(layer), f"{self.location}/{layer}"
@@ -95,7 +97,7 @@ class Warehouse(Store):
         published = self.snapshot()
         # This transaction is never published, so a reader cannot collide with a running stream.
         latest = Transaction(published)
-        _merge_appended_pieces(latest)
+        self._merge_appended_pieces(latest)
         for table, shown in self._shown.items():
             old, new = shown.partitions(table), latest.partitions(table)
             if old != new:
@@ -105,6 +107,11 @@ class Warehouse(Store):
                 self.spark.catalog.refreshTable(self.sql_name(table))
                 self._shown[table] = latest
 
+    def _merge_appended_pieces(self, changes: Transaction) -> None:
+        """Give each partition a single folder, since the catalog can only point at one."""
+        for table in self._shown:
+            changes.compact(table)
+
     def _repointing(self, table: Table, old: dict, new: dict) -> Iterator[str]:
         """Clauses that swap the table, or each changed partition, in one repeatable step."""
         if not table.partition_by:
@@ -135,12 +142,6 @@ def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> N
         concurrently(store.spark, [partial(copy, changes, table) for table in tables])
 
 
-def _merge_appended_pieces(changes: Transaction) -> None:
-    """Give each partition a single folder, since the catalog can only point at one."""
-    for table in TABLES:
-        changes.compact(table)
-
-
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -33,6 +33,7 @@ def test_load_query_publish_and_withdraw(spark, warehouse, command, landing, tmp
     assert command("load", landing / "2025-01-05", "--loaded-at", "2025-01-05 02:00")[0] == 0
     assert command("check")[0] == 0
     assert "customer_ltv" in command("publish")[1]
+    assert "Ann" in command("sql", f"SELECT * FROM {warehouse.prefix}reporting.customer_ltv")[1]
     assert spark.read.parquet(command("export")[1].strip()).count() == 1
     with trial_database(spark) as database:
         assert "dwh.fact_sales" in command("sync", database.url)[1]

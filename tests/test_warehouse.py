@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from tallystar.errors import RefusedError
-from tallystar.plans.marts import MARTS
+from tallystar.plans.marts import MARTS, MONTHLY_SALES
+from tallystar.plans.star import Star
 from tallystar.queries.expected import expected_sql
 from tallystar.schemas import FACT_SALES, STAGING_CUSTOMERS, STAR_TABLES
 from tallystar.session import session_settings
@@ -107,3 +108,13 @@ def test_spark_splits_the_hot_keys_in_the_views(spark, warehouse, data_root, as_
             view.collect()
             view.explain()
             assert f"Join(skew=true) [{hot_column}#" in capsys.readouterr().out
+
+
+def test_an_exposed_mart_follows_each_publication(spark, warehouse, awkward):
+    star = Star.open(spark, awkward)
+    warehouse.expose(MONTHLY_SALES.table)
+    for kept in ("true", "order_date_key < 20230601"):
+        mart = MONTHLY_SALES.over(star.with_table(FACT_SALES, star.facts.filter(kept)))
+        with warehouse.transaction() as changes:
+            changes.replace(MONTHLY_SALES.table, mart)
+        assert bag(by_name(warehouse, MONTHLY_SALES.table), *mart.columns) == bag(mart)
