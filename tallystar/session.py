@@ -41,9 +41,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallystar").config(map=options).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in the space that the cluster shares for checkpoints."""
-    parent = _run_folder.get() or _shared_folder(spark)
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """Name a new folder in the space that the cluster shares for checkpoints.
+
+    Args:
+        lasting: Keep the folder even if it is named within `temporary_scratch`.
+    """
+    parent = (None if lasting else _run_folder.get()) or _shared_folder(spark)
     return f"{parent}/tallystar-{purpose}-{uuid.uuid4().hex}"
 
 

@@ -62,10 +62,10 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; an existing one is an error."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
