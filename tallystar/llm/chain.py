@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 # A cue is used only if it is this much more common in a category than chance explains, as a G
-# statistic. One in some hundred thousand unrelated words gets there by luck.
-MIN_EVIDENCE = 19.0
+# statistic. About one in ten thousand unrelated words gets there by luck.
+MIN_EVIDENCE = 14.0
 RIDGE = 0.02
 
 _NEWTON_STEPS = 30

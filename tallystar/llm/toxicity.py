@@ -140,11 +140,11 @@ def _find_cues(sample: DataFrame, categories: int, max_cues: int) -> list[str]:
 
 
 def _spellings(words: Words) -> list[pa.Array]:
-    """The vocabulary itself and its stems of each length, null where a word is too short."""
-    lengths = pc.utf8_length(words.vocabulary)
-    spellings = [words.vocabulary]
+    """The lower-case vocabulary and its stems of each length, null where a word is too short."""
+    vocabulary = pc.utf8_lower(words.vocabulary)
+    lengths, spellings = pc.utf8_length(vocabulary), [vocabulary]
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length)
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, length)
         stems = pc.binary_join_element_wise(stems, "*", "")
         spellings.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
     return spellings
@@ -175,7 +175,10 @@ def _count_chunk(counters: Sequence[str], chunk: pa.RecordBatch) -> pa.RecordBat
 
 
 def _features(texts: pa.Array, cues: Sequence[str]) -> Features:
-    """The rate of each cue, and a constant, the shortness and the monotony of each text."""
+    """The root of each cue's rate, and a constant, the shortness and the monotony of each text.
+
+    With the root, several different cues weigh more than one that is used over and over.
+    """
     words = _WORDS.split(texts)
     numbers = pc.index_in(pa.concat_arrays(_spellings(words)), pa.array(cues, pa.string()))
     rows, found, counts = _tally(words, numbers)
@@ -183,7 +186,7 @@ def _features(texts: pa.Array, cues: Sequence[str]) -> Features:
     uses = np.sort(ragged.owners(words.counts) << 32 | words.codes)
     repeats = np.bincount(uses[~ragged.run_starts(uses)] >> 32, minlength=len(lengths))
     dense = np.column_stack([np.ones(len(lengths)), SMOOTHING_WORDS / lengths, repeats / lengths])
-    return Features(rows, found, 100 * counts / lengths[rows], len(cues), dense)
+    return Features(rows, found, np.sqrt(100 * counts / lengths[rows]), len(cues), dense)
 
 
 def _describe_chunk(cues: Sequence[str], chunk: pa.RecordBatch) -> pa.RecordBatch:
