@@ -33,6 +33,8 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 _WORDS_PER_CALL = 200
+# In UTF-8, no combining mark starts with a smaller byte.
+_FIRST_ACCENT_BYTE = 0xCC
 
 
 class TextEncoder:
@@ -81,9 +83,8 @@ class TextEncoder:
         return np.fromiter(ids, np.uint32, offsets[-1]), offsets
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Splitter(fold_case=True).split(texts)
-        # "word," is two pieces to the tokenizer. As two it needs no cache entry of its own.
-        pieces = Splitter().split(_detach_punctuation(words.vocabulary))
+        words = Splitter().split(texts)
+        pieces = Splitter().split(_simplified(words.vocabulary))
         by_piece = self._look_up(pieces.vocabulary.to_numpy(zero_copy_only=False).tolist())
         by_word = _concatenate(*by_piece, pieces.codes, pieces.offsets)
         return _concatenate(*by_word, words.codes, words.offsets)
@@ -125,9 +126,12 @@ def _is_wordwise(settings: dict) -> bool:
     )
 
 
-def _detach_punctuation(words: pa.Array) -> pa.BinaryArray:
-    """Put a space between each of a to z and an ASCII digit or punctuation mark after it."""
+def _simplified(words: pa.Array) -> pa.BinaryArray:
+    """Turn "Word," into "word ,": the same to the tokenizer, but with no cache entry of its own."""
     data, offsets = ragged.from_blobs(words, np.uint8)
+    # A capital stays if an accent may follow, since the two cases can combine differently.
+    is_capital = (data >= ord("A")) & (data <= ord("Z")) & (np.roll(data, -1) < _FIRST_ACCENT_BYTE)
+    data = np.where(is_capital, data | 0x20, data)
     is_letter = (data >= ord("a")) & (data <= ord("z"))
     cuts = np.flatnonzero(is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("@"))) + 1
     spaced = np.insert(data, cuts, ord(" "))
