@@ -41,7 +41,7 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     (all_buyers,) = shelves.agg(F.sum("shelf_buyers")).first()
     # A product that has moved between shelves counts on one of them for everybody.
     owned = lookup(pairs.drop("shelf"), Dimension(products, ["product_id"]))
-    offers = _first_new_places(_places(owned, "customer_id"), count)
+    offers = materialize(_first_new_places(_places(owned, "customer_id"), count))
     listed = Dimension(_places(products, "product_id", "buyers"), ["ranking", "place"])
     affinity = F.expr("if(ranking.overall, 0, bought / shelf_buyers)")
     score = F.col("buyers") * (affinity + PRIOR_PURCHASES / (all_buyers or 1))

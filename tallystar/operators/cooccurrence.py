@@ -100,7 +100,7 @@ def _add_deferred(
     left_out = deferred.groupBy("item").agg(F.collect_list("basket"))
     per_item = (Dimension(left_out.toDF(item, f"{item}_baskets"), [item]) for item in pair)
     baskets = F.array_union(*(F.coalesce(f"{item}_baskets", F.array()) for item in pair))
-    probes = (
+    probes = materialize(
         lookup(candidates, *per_item, how="left")
         .filter(F.col("shared") + F.size(baskets) >= min_shared)
         .select(*pair, F.explode(baskets).alias("basket"))

@@ -28,7 +28,8 @@ def aggregate_by(
     (key,) = dimension.keys
     attributes = [name for name in dimension.rows.columns if name != key]
     if fits_broadcast(dimension.rows):
-        return lookup(rows, dimension).groupBy(*attributes, *also_by).agg(*aggregates)
+        joined = rows.join(F.broadcast(dimension.rows), key)
+        return joined.groupBy(*attributes, *also_by).agg(*aggregates)
 
     # In a struct, null attributes match themselves.
     members = dimension.rows.select(key, F.struct(*attributes).alias("_group"))
@@ -43,7 +44,8 @@ def aggregate_by(
         rows = lookup(rows, Dimension(aliases, [key]), how="left")
         first_key = F.coalesce("_first", key)
     totals = rows.groupBy(first_key.alias("_first"), *also_by).agg(*aggregates)
-    return groups.join(totals, "_first").select("_group.*", *totals.columns[1:])
+    # The hint keeps Spark from broadcasting by compressed size what was just found too large.
+    return groups.hint("merge").join(totals, "_first").select("_group.*", *totals.columns[1:])
 
 
 def rollup_with_distinct_counts(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.heavy_hitters import frequent_candidates
+from tallystar.schemas import TEXT_LIMITS
 from tallystar.session import shuffle_tasks
 
 # A key with more than this share of the rows is spread over several tasks.
 HOT_SHARE = 0.002
+# The broadcast threshold counts compressed bytes. Decoded, a table may be this many times larger.
+DECODED_FACTOR = 8
 
 
 class Dimension(NamedTuple):
@@ -22,7 +26,9 @@ class Dimension(NamedTuple):
     keys: Sequence[str]
 
 
-def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, *dimensions: Dimension, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Add the columns of each dimension to `rows`, which has key columns of the same names.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined by
@@ -32,7 +38,10 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataF
 
     Args:
         how: "inner" drops rows without a match and "left" keeps them. Null never matches.
+        spread_by: A column that tells the rows of a hot key apart, such as their own key. Without
+            one they are spread by input partition, and later filters cannot reach the scans.
     """
+    lot = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
     small, large = [], []
     for dimension in dimensions:
         (small if fits_broadcast(dimension.rows) else large).append(dimension)
@@ -40,15 +49,38 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataF
     for dimension in small:
         rows = rows.join(F.broadcast(dimension.rows), list(dimension.keys), how)
     for dimension, hashes in zip(large, hot_hashes, strict=True):
-        rows = _salted_join(rows, dimension, hashes, how)
+        rows = _salted_join(rows, dimension, hashes, lot, how)
     return rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    # The figure that `explain("cost")` prints; PySpark has no other way to get at it.
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's estimate comes from file sizes, in which long, repetitive values take almost no room.
+    So columns without a length limit are also measured.
+    """
+    if not _looks_small(rows):
+        return False
+    sizes = [
+        f"coalesce(sum(octet_length(CAST(`{name}` AS string))), 0)"
+        for name, kind in rows.dtypes
+        if name not in TEXT_LIMITS and re.search("string|array|map", kind)
+    ]
+    decoded = sum(rows.coalesce(1).selectExpr(*sizes).first()) if sizes else 0
+    return decoded <= DECODED_FACTOR * _threshold(rows)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` prints; PySpark has no other way to get at it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _threshold(rows)
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_hashes(rows: DataFrame, dimensions: Sequence[Dimension]) -> list[list[int]]:
@@ -58,15 +90,18 @@ def _hot_hashes(rows: DataFrame, dimensions: Sequence[Dimension]) -> list[list[i
     return frequent_candidates(rows.select(*hashes), HOT_SHARE)
 
 
-def _salted_join(rows: DataFrame, dimension: Dimension, hot: Sequence[int], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, dimension: Dimension, hot: Sequence[int], lot: Column, how: str
+) -> DataFrame:
     keys = list(dimension.keys)
+    # Spark would broadcast a dimension that is only too large once it is decoded.
+    members = dimension.rows.hint("merge") if _looks_small(dimension.rows) else dimension.rows
     if not hot:
-        return rows.join(dimension.rows, keys, how)
+        return rows.join(members, keys, how)
     tasks = shuffle_tasks(rows.sparkSession)
     key_list = ", ".join(f"`{key}`" for key in keys)
     is_hot = F.expr(f"xxhash64({key_list}) IN ({', '.join(f'{value}L' for value in hot)})")
-    # The input partition is a salt that a retried task reproduces and that separates equal rows.
-    salt = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(0)
+    salt = F.when(is_hot, F.pmod(lot, tasks)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    copies = dimension.rows.withColumn("_salt", F.explode(every_salt))
+    copies = members.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -35,13 +35,19 @@ def overwrite_matches(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows that match no stored row.
-
-    An anti join cannot broadcast its left side. So if few rows meet a large table, they first
-    pick out the stored keys that concern them, and the others are not shuffled.
-    """
+    """The incoming rows that match no stored row."""
     keyed = incoming.filter(has_key(keys))
-    asked, taken = keyed.select(*keys), stored.select(*keys)
-    if not fits_broadcast(taken) and fits_broadcast(asked):
-        taken = taken.join(F.broadcast(asked), list(keys), "left_semi")
+    taken = possible_matches(stored.select(*keys), keyed, keys)
     return incoming.filter(~has_key(keys)).unionByName(keyed.join(taken, list(keys), "left_anti"))
+
+
+def possible_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows that match an incoming one.
+
+    If few rows meet a large table, they pick out the rows that concern them, so that a following
+    anti join or grouping does not shuffle the others.
+    """
+    asked = incoming.select(*keys)
+    if not fits_broadcast(stored.select(*keys)) and fits_broadcast(asked):
+        return stored.join(F.broadcast(asked), list(keys), "left_semi")
+    return stored

@@ -94,4 +94,6 @@ class Star:
 
     def lines(self, *links: Link, how: str = "inner") -> DataFrame:
         """The facts with the columns of the links; by default only those that match them all."""
-        return lookup(self.facts, *map(self.dimension, links), how=how)
+        facts = self.facts
+        own_key = FACT_SALES.primary_key if FACT_SALES.primary_key in facts.columns else None
+        return lookup(facts, *map(self.dimension, links), how=how, spread_by=own_key)

@@ -21,7 +21,10 @@ class Table:
         columns: SQL type by column name, in table order.
         partition_by: Date or integer columns whose values can be replaced one by one.
         generated: SQL expression by column name, for columns computed on every write.
-        primary_key: The column that identifies a row. It is checked on request, not on write.
+        primary_key: The column that identifies a row. Appends and upserts to a table that has one
+            check it, `required`, `unique` and the `TEXT_LIMITS`.
+        required: Further columns that must not be null.
+        unique: Further columns of which no two rows share all values, unless one is null.
         surrogate_keys: Columns whose largest value is remembered, so that no key is given twice.
         identity: The surrogate key that is filled in when rows are written without it.
     """
@@ -34,6 +37,8 @@ class Table:
     primary_key: str | None = None
     surrogate_keys: tuple[str, ...] = ()
     identity: str | None = None
+    required: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, layer: str, name: str, rows: DataFrame, *partition_by: str) -> Table:
@@ -86,7 +91,7 @@ STAGING_CUSTOMERS = Table(
     },
 )
 
-# The longest text, in code points, that each staging column accepts. Others have no limit.
+# The longest text, in code points, that each column accepts. Others have no limit.
 TEXT_LIMITS = {
     "order_id": 50,
     "customer_id": 50,
@@ -102,6 +107,8 @@ TEXT_LIMITS = {
     "region": 50,
     "customer_name": 150,
     "segment": 50,
+    "month_name": 20,
+    "day_name": 20,
 }
 
 DIM_DATE = Table(
@@ -120,6 +127,7 @@ DIM_DATE = Table(
         "is_weekend": "boolean",
     },
     primary_key="date_key",
+    required=("full_date",),
 )
 
 _VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
@@ -136,6 +144,8 @@ DIM_CUSTOMER = Table(
     },
     primary_key="customer_key",
     surrogate_keys=("customer_key",),
+    required=("customer_id",),
+    unique=("customer_id",),
 )
 
 DIM_PRODUCT = Table(
@@ -151,6 +161,8 @@ DIM_PRODUCT = Table(
     },
     primary_key="product_key",
     surrogate_keys=("product_key",),
+    required=("product_id",),
+    unique=("product_id",),
 )
 
 DIM_GEOGRAPHY = Table(
@@ -165,6 +177,7 @@ DIM_GEOGRAPHY = Table(
     },
     primary_key="geo_key",
     surrogate_keys=("geo_key",),
+    unique=PLACE,
 )
 
 # The dimension keys count as used here too: a new dimension row must not adopt orphaned facts.
