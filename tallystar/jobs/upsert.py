@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
+from tallystar.jobs.portions import Portion
 from tallystar.operators.merge import absent_rows, has_key, overwrite_matches
 from tallystar.schemas import Table
 from tallystar.session import checkpoint
 from tallystar.sources.store import Transaction, conform
+from tallystar.sources.write_checks import enforce_constraints
 
 
 def upsert(
@@ -25,7 +27,8 @@ def upsert(
     """Overwrite the supplied columns of matching rows, insert the others, and count the input.
 
     A row with a null in a key column matches nothing. If only key columns are supplied, the
-    absent rows are inserted and nothing else changes.
+    absent rows are inserted and nothing else changes. Only the partitions or key buckets that the
+    input concerns are rewritten.
 
     Args:
         keys: The conflict columns.
@@ -37,6 +40,7 @@ def upsert(
     Raises:
         RefusedError: If a column is unknown, a key column is not supplied, one delivery has the
             same key twice, or a key comes without its place in the sequence.
+        ConstraintError: If the rows would break a constraint of the table.
     """
     supplied = rows.columns
     if not keys or not set(keys) <= set(supplied):
@@ -49,20 +53,35 @@ def upsert(
     count, repeated, unplaced = folded.agg(
         F.sum("_rows"), F.count_if("_is_repeated"), F.count_if("_is_unplaced")
     ).first()
+    if not count:
+        return 0
+    portion = Portion.concerning(changes, table, folded, keys)
+    stored, latest = portion.read(), folded.select(*rows.columns)
+    if table.primary_key:
+        # Rows of one delivery are all checked, so that a repeated key counts as the clash it is.
+        written = _as_written(table, latest if sequence_by else rows, supplied, stored, keys)
+        enforce_constraints(table, written, absent_rows(changes.read(table), latest, keys))
     if repeated:
         raise RefusedError(f"The input has {repeated} values of {list(keys)} more than once")
     if unplaced:
         raise RefusedError(f"The input has {unplaced} values of {list(keys)} without {sequence_by}")
-    if not count:
-        return 0
 
-    stored = changes.read(table)
-    updated = overwrite_matches(stored, folded.select(*supplied), keys)
-    inserted = absent_rows(folded.select(*rows.columns), stored, keys)
-    changes.replace(table, updated.unionByName(conform(inserted, table)))
+    updated = overwrite_matches(stored, latest.select(*supplied), keys)
+    portion.replace(updated.unionByName(conform(absent_rows(latest, stored, keys), table)))
     return count
 
 
+def _as_written(
+    table: Table, rows: DataFrame, supplied: Sequence[str], stored: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The input rows with the values that they keep from their match, or get on insert."""
+    if set(supplied) == table.columns.keys():
+        return rows
+    kept = stored.drop(*(name for name in supplied if name not in keys))
+    updated = rows.select(*supplied).join(kept, list(keys))
+    return checkpoint(updated.unionByName(conform(absent_rows(rows, stored, keys), table)))
+
+
 def _fold(
     rows: DataFrame, keys: Sequence[str], delivery: Column, keep_first: Collection[str]
 ) -> DataFrame:

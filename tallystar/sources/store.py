@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
@@ -26,12 +26,14 @@ from tallystar.operators.frames import literal_rows
 from tallystar.operators.layout import regrouped
 from tallystar.schemas import Table
 from tallystar.sources.files import FileSystem
+from tallystar.sources.write_checks import enforce_constraints
 
 # The value of a table's partition column, or a tuple of values if it has several.
 Partition = date | int | tuple
 
 # Named like a partition, so that one scan can read the folders of many writes.
-_WRITE_FOLDER = "write_id="
+WRITE_ID = "write_id"
+_WRITE_FOLDER = f"{WRITE_ID}="
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -65,15 +67,18 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or only some of its partitions. A table never written is empty."""
+        return self.read_folders(table, self.folders_of(table, partitions))
+
+    def folders_of(self, table: Table, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The live folders of the table, or of some of its partitions."""
         by_partition = self.partitions(table)
         names = by_partition if partitions is None else _partition_names(table, partitions)
-        paths = [path for name in sorted(names) for path in by_partition.get(name, [])]
-        return self._scan(table, paths)
+        return [path for name in sorted(names) for path in by_partition.get(name, [])]
 
     def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in those folders of the table that another commit does not have."""
         own, theirs = (set(chain(*each.partitions(table).values())) for each in (self, other))
-        return self._scan(table, sorted(own - theirs))
+        return self.read_folders(table, sorted(own - theirs))
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
         """The live folders by partition, such as `load_date=2025-01-21`; "" if unpartitioned."""
@@ -83,11 +88,19 @@ class Snapshot:
             paths.setdefault(_partition_of(folder), []).append(path)
         return paths
 
+    def pieces(self, table: Table) -> dict[str, list[str]]:
+        """The live folders by the label that they were written under; "" if they got none."""
+        paths: dict[str, list[str]] = {}
+        for folder in self.manifest.folders.get(table.full_name, []):
+            paths.setdefault(_label_of(folder), []).append(f"{self.store.folder(table)}/{folder}")
+        return paths
+
     def last_key(self, column: str) -> int:
         """The largest value that a surrogate key has ever had; found without a scan."""
         return self.manifest.last_keys.get(column, 0)
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def read_folders(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not paths:
             return literal_rows(self.spark, table.ddl)
         reader = self.spark.read.schema(table.ddl).option("basePath", self.store.folder(table))
@@ -104,14 +117,23 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, deepcopy(base.manifest))
-        self._base = base
+        self.base = base
         self._lock = threading.Lock()
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to the table and return how many were written."""
+    def append(self, table: Table, rows: DataFrame, checked: bool = True) -> int:
+        """Add rows to the table and return how many were written.
+
+        Raises:
+            ConstraintError: If they break a constraint of the table, unless `checked` is false.
+        """
         folders, count = self._write(table, rows, regroup=bool(table.partition_by))
-        if folders:
-            self.manifest.folders.setdefault(table.full_name, []).extend(folders)
+        if not folders:
+            return 0
+        if checked and table.primary_key:
+            written = self.read_folders(table, [f"{self.store.folder(table)}/{f}" for f in folders])
+            fresh_keys = table.identity == table.primary_key and table.identity not in rows.columns
+            enforce_constraints(table, written, self.read(table), fresh_keys)
+        self.manifest.folders.setdefault(table.full_name, []).extend(folders)
         return count
 
     def replace(self, table: Table, rows: DataFrame, grouped: bool = False) -> int:
@@ -132,6 +154,25 @@ class Transaction(Snapshot):
         self.manifest.folders[table.full_name].extend(folders)
         return count
 
+    def replace_folders(
+        self, table: Table, rows: DataFrame, paths: Collection[str], label: Column | None = None
+    ) -> int:
+        """Put `rows` in the place of some of the table's folders, and leave the others alone.
+
+        Args:
+            label: Gives the rows of each of its values, in letters and digits, their own folder.
+        """
+        folders, count = self._write(table, rows, bool(table.partition_by), label)
+        self.delete_folders(table, paths)
+        self.manifest.folders[table.full_name].extend(folders)
+        return count
+
+    def delete_folders(self, table: Table, paths: Collection[str]) -> None:
+        """Take folders out of the table. No data is read, written or erased."""
+        gone = {path.removeprefix(f"{self.store.folder(table)}/") for path in paths}
+        live = self.manifest.folders.get(table.full_name, [])
+        self.manifest.folders[table.full_name] = [folder for folder in live if folder not in gone]
+
     def delete_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table. No data is read, written or erased."""
         names = _partition_names(table, partitions)
@@ -141,21 +182,30 @@ class Transaction(Snapshot):
     def revert(self, table: Table) -> None:
         """Undo what this transaction has done to one table."""
         self.manifest.folders.pop(table.full_name, None)
-        if (folders := self._base.manifest.folders.get(table.full_name)) is not None:
+        if (folders := self.base.manifest.folders.get(table.full_name)) is not None:
             self.manifest.folders[table.full_name] = list(folders)
 
+    def revert_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Undo what this transaction has done to some partitions of a table."""
+        self.delete_partitions(table, partitions)
+        names = _partition_names(table, partitions)
+        earlier = self.base.manifest.folders.get(table.full_name, [])
+        self.manifest.folders[table.full_name] += [f for f in earlier if _partition_of(f) in names]
+
     def compact(self, table: Table) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
         scattered = {name: paths for name, paths in self.partitions(table).items() if paths[1:]}
         if not scattered:
             return
-        pieces = self._scan(table, list(chain(*scattered.values())))
+        pieces = self.read_folders(table, list(chain(*scattered.values())))
         folders, _ = self._write(table, pieces, regroup=True)
         live = self.manifest.folders[table.full_name]
         intact = [folder for folder in live if _partition_of(folder) not in scattered]
         self.manifest.folders[table.full_name] = intact + folders
 
-    def _write(self, table: Table, rows: DataFrame, regroup: bool) -> tuple[list[str], int]:
+    def _write(
+        self, table: Table, rows: DataFrame, regroup: bool, label: Column | None = None
+    ) -> tuple[list[str], int]:
         needs_identity = table.identity is not None and table.identity not in rows.columns
         rows = conform(rows, table)
         if regroup:
@@ -170,7 +220,13 @@ class Transaction(Snapshot):
         rows = rows.observe(written, F.count("*").alias("rows"), *largest_keys)
         write_id = f"{self.version}-{uuid.uuid4().hex[:12]}"
         target = f"{self.store.folder(table)}/{_WRITE_FOLDER}{write_id}"
-        rows.write.partitionBy(*table.partition_by).parquet(target)
+        if label is None:
+            rows.write.partitionBy(*table.partition_by).parquet(target)
+        else:
+            labelled = rows.withColumn(WRITE_ID, F.concat(F.lit(f"{write_id}_"), label))
+            writer = labelled.write.partitionBy(WRITE_ID, *table.partition_by)
+            writer.parquet(self.store.folder(table), mode="append")
+            target += "_*"
 
         figures = written.get
         with self._lock:
@@ -268,6 +324,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _label_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix(_WRITE_FOLDER).partition("_")[2]
+
+
 def _version_of(write_folder: str) -> int:
     return int(write_folder.removeprefix(_WRITE_FOLDER).partition("-")[0])
 

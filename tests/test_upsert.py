@@ -1,4 +1,4 @@
-"""The upsert on chosen columns."""
+"""The upsert on chosen columns, and the constraints on upserts and appends."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallystar.errors import RefusedError
 from tallystar.jobs.upsert import upsert
 from tallystar.operators.frames import literal_rows
-from tallystar.schemas import Table
-from tests.support import bag
+from tallystar.schemas import DIM_CUSTOMER, FACT_SALES, Table
+from tallystar.sources.write_checks import ConstraintError
+from tests.support import bag, batch, facts, stored_customers
 
 STOCK = Table("test", "stock", {"shop": "string", "item": "int", "units": "int", "note": "string"})
 KEYS = ["shop", "item"]
@@ -68,3 +69,53 @@ def test_a_faulty_input_is_refused(spark, changes, alter, reason):
 def test_a_delivery_needs_its_place_in_the_sequence(spark, changes):
     with pytest.raises(RefusedError, match="without units"):
         upsert(changes, STOCK, counts(spark, ("b", 1, None)), KEYS, sequence_by="units")
+
+
+def test_one_row_rewrites_one_bucket(spark, changes):
+    upsert(changes, STOCK, counts(spark, *(("b", n, n) for n in range(200))), KEYS)
+    before, rows = set(changes.folders_of(STOCK)), bag(changes.read(STOCK))
+    upsert(changes, STOCK, counts(spark, ("b", 7, 70)), KEYS)
+    assert len(before) > 4 and len(before - set(changes.folders_of(STOCK))) == 1
+    assert bag(changes.read(STOCK)) == rows - bag([("b", 7, 7, None)]) + bag([("b", 7, 70, None)])
+
+
+def test_buckets_of_other_conflict_columns_hide_no_match(spark, changes):
+    upsert(changes, STOCK, counts(spark, *(("b", n, n) for n in range(100, 120))), KEYS)
+    upsert(changes, STOCK, counts(spark, ("c", 107, 0)), ["item"])
+    assert bag(changes.read(STOCK).filter("item = 107")) == bag([("c", 107, 0, None)])
+
+
+def test_one_row_rewrites_one_partition(spark, changes):
+    changes.replace(FACT_SALES, facts(spark, *({"_loaded_at": batch(n)} for n in (1, 2, 3))))
+    before = set(changes.folders_of(FACT_SALES))
+    change = literal_rows(spark, "sale_key long, quantity int", [(2, 9)])
+    upsert(changes, FACT_SALES, change, ["sale_key"])
+    (rewritten,) = before - set(changes.folders_of(FACT_SALES))
+    assert rewritten.endswith("2025-01-02")
+    assert bag(changes.read(FACT_SALES), "sale_key", "quantity") == bag([(1, 1), (2, 9), (3, 1)])
+
+
+@pytest.mark.parametrize("is_upsert", [False, True], ids=["append", "upsert"])
+def test_a_write_that_breaks_constraints_is_refused_whole(spark, changes, is_upsert):
+    stored = stored_customers(spark, (1, "C1", "Ann", "", True))
+    changes.replace(DIM_CUSTOMER, stored)
+    faulty = [(None, "a", "x" * 151), (1, "b", ""), (5, "c", ""), (5, "d", ""), (6, "e", "x" * 150)]
+    rows = stored_customers(spark, *((*row, "", True) for row in faulty))
+    with pytest.raises(ConstraintError, match="required value.*its limit.*unique key") as error:
+        if is_upsert:
+            upsert(changes, DIM_CUSTOMER, rows, ["customer_id"])
+        else:
+            changes.append(DIM_CUSTOMER, rows)
+    assert error.value.violations == (5, 1, 1, 3)
+    assert bag(changes.read(DIM_CUSTOMER)) == bag(stored)
+
+
+def test_an_update_may_leave_required_columns_out_but_an_insert_may_not(spark, changes):
+    changes.replace(DIM_CUSTOMER, stored_customers(spark, (1, "C1", "Ann", "", True)))
+    update, insert = (
+        literal_rows(spark, "customer_id string, segment string", [(each, "Trade")])
+        for each in ("C1", "C2")
+    )
+    assert upsert(changes, DIM_CUSTOMER, update, ["customer_id"]) == 1
+    with pytest.raises(ConstraintError, match="required value"):
+        upsert(changes, DIM_CUSTOMER, insert, ["customer_id"])
