@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Collection, Mapping
+from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -12,36 +13,43 @@ from tallystar.functions.cells import any_invalid, typed_cells
 from tallystar.functions.dates import timestamp
 from tallystar.jobs.screening import Verdict, screen_each
 from tallystar.schemas import LOADED_AT, Feed
-from tallystar.sources.csv_files import CsvFile, read_cells
+from tallystar.sources.csv_files import CsvFile, fault_reasons, faults_found, read_cells
 from tallystar.sources.drops import Drop
 from tallystar.sources.store import Store, Transaction
 
+# The folder of a batch is labelled with the microseconds from here to its load time.
+_EPOCH = datetime(1970, 1, 1)
+
 
 def stage_files(changes: Transaction, feed: Feed, sources: Mapping[datetime, CsvFile]) -> Verdict:
     """Replace the feed's staging table with the records of files, each a batch of its own.
 
-    A file is refused whole if its header lacks a column or a cell does not fit its column. If
-    no file is accepted, the table stays as it was.
+    A file is refused whole if it is malformed, its header lacks a column or a cell does not fit
+    its column. If no file is accepted, the table stays as it was.
 
-    The files are parsed only once: invalid records are counted while the table is written, and
-    their batches are taken out again before the transaction can publish them.
+    The files are parsed and written only once. Faults are counted on the way, and each batch gets
+    a folder of its own, so that a refused one is taken out without moving the others.
 
     Args:
         sources: The files by the load time of their batch.
     """
     readable, verdict = screen_each(sources, lambda source: source.require(feed.columns))
-    if not readable or not _write(changes, feed, readable):
-        return verdict
-    staged = changes.read(feed.staging)
-    counts = staged.filter(any_invalid(feed.columns)).groupBy(LOADED_AT).count()
-    verdict |= Verdict.from_counts(counts, f"records with invalid cells in {feed.file_name}")
+    if readable:
+        verdict |= _write(changes, feed, readable)
     if verdict.accepted:
-        changes.replace(feed.staging, verdict.keep_accepted(staged))
+        keep_batches(changes, feed, verdict.accepted)
     else:
         changes.revert(feed.staging)
     return verdict
 
 
+def keep_batches(changes: Transaction, feed: Feed, batches: Collection[datetime]) -> None:
+    """Take all other batches out of a table that `stage_files` has written. No data is moved."""
+    wanted = {str((batch - _EPOCH) // timedelta(microseconds=1)) for batch in batches}
+    others = (paths for label, paths in changes.pieces(feed.staging).items() if label not in wanted)
+    changes.delete_folders(feed.staging, list(chain(*others)))
+
+
 def refresh_staging(store: Store, drop: Drop, feed: Feed) -> Verdict:
     """Stage one file of a drop. An absent or refused file is reported and changes nothing."""
     paths = {drop.loaded_at: drop.path(feed)}
@@ -50,18 +58,27 @@ def refresh_staging(store: Store, drop: Drop, feed: Feed) -> Verdict:
         return verdict | stage_files(changes, feed, sources)
 
 
-def _write(changes: Transaction, feed: Feed, sources: Mapping[datetime, CsvFile]) -> int:
-    """Write all records in the types of the staging table, and return how many are invalid."""
+def _write(changes: Transaction, feed: Feed, sources: Mapping[datetime, CsvFile]) -> Verdict:
+    """Write all records in the types of the staging table, and judge their files."""
+    batches, files = list(sources), list(sources.values())
     lineage = {
-        LOADED_AT: F.get(F.array(*map(timestamp, sources)), F.col("file_id").cast("int")),
+        LOADED_AT: F.get(F.array(*map(timestamp, batches)), F.col("file_id").cast("int")),
         "_source_file": F.lit(feed.file_name),
     }
     added = (value.alias(name) for name, value in lineage.items() if name in feed.staging.columns)
+    invalid = ", ".join(f"count_if(invalid AND file_id = {n})" for n in range(len(files)))
     faults = Observation()
     rows = (
-        read_cells(changes.spark, list(sources.values()), feed.columns)
-        .select(*typed_cells(feed.columns), *added)
-        .observe(faults, F.count_if(any_invalid(feed.columns)).alias("invalid"))
+        read_cells(changes.spark, files, feed.columns)
+        .select("file_id", "fault", *typed_cells(feed.columns), *added)
+        .withColumn("invalid", any_invalid(feed.columns))
+        .observe(faults, F.expr(f"array({invalid}) AS invalid"), faults_found().alias("malformed"))
+        .select(*feed.staging.columns)
     )
-    changes.replace(feed.staging, rows)
-    return faults.get["invalid"]
+    label = F.expr(f"string(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{_EPOCH}', {LOADED_AT}))")
+    changes.replace_folders(feed.staging, rows, changes.folders_of(feed.staging), label)
+
+    counts = enumerate(faults.get["invalid"])
+    reasons = {n: f"{c} records with invalid cells in {feed.file_name}" for n, c in counts if c}
+    reasons |= fault_reasons(faults.get["malformed"], files)
+    return Verdict.reach(batches, {batches[n]: reason for n, reason in reasons.items()})

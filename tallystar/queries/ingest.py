@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import typed_cells
-from tallystar.jobs.screening import screen_each
+from tallystar.jobs.screening import Verdict, screen_each
 from tallystar.jobs.staging import refresh_staging
 from tallystar.operators.frames import literal_rows, stack
 from tallystar.plans import drop_checks
@@ -14,7 +14,7 @@ from tallystar.queries.scratch import new_store, restored_drops
 from tallystar.schemas import CUSTOMERS, ORDERS, STAGING_CUSTOMERS, STAGING_ORDERS
 from tallystar.session import scratch_folder
 from tallystar.sources.archive import Archive
-from tallystar.sources.csv_files import CsvFile, read_cells, write_csv
+from tallystar.sources.csv_files import CsvFile, fault_reasons, faults_found, read_cells, write_csv
 from tallystar.sources.extract import Extract
 
 
@@ -34,12 +34,16 @@ def invalid_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of all order files as delivered. A file lacking a column is logged and skipped."""
+    """The cells of all order files as delivered. A refused file is logged and skipped."""
     drops = restored_drops(spark, data_dir, [ORDERS])
     paths = {drop.loaded_at: drop.path(ORDERS) for drop in drops}
     files, _ = screen_each(paths, lambda path: CsvFile.open(spark, path).require(ORDERS.columns))
-    days = F.lit([batch.date() for batch in files]).cast("array<date>")
-    return read_cells(spark, list(files.values()), ORDERS.columns).select(
+    batches, sources = list(files), list(files.values())
+    cells = read_cells(spark, sources, ORDERS.columns)
+    malformed = fault_reasons(cells.agg(faults_found()).first()[0], sources)
+    Verdict.reach(batches, {batches[file_id]: reason for file_id, reason in malformed.items()})
+    days = F.lit([batch.date() for batch in batches]).cast("array<date>")
+    return cells.filter(~F.col("file_id").isin(list(malformed))).select(
         F.get(days, F.col("file_id").cast("int")).alias("drop_date"), *ORDERS.columns
     )
 

@@ -12,10 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import literal_rows, stack
+from tallystar.operators.frames import literal_rows
 from tallystar.schemas import FEEDS, Feed, Table
-from tallystar.sources.csv_files import CsvFile, header_names, lacking_columns
-from tallystar.sources.csv_records import assemble_records, with_cells
+from tallystar.session import materialize
+from tallystar.sources.csv_files import (
+    CsvFile,
+    header_names,
+    lacking_columns,
+    read_records,
+    refuse_malformed,
+)
+from tallystar.sources.csv_records import with_cells
 from tallystar.sources.drops import Drop
 from tallystar.sources.extract import Extract
 from tallystar.sources.files import FileSystem
@@ -30,7 +37,7 @@ DROP_RECORDS = Table(
 )
 
 SMALLEST_PART_BYTES = 1024 * 1024
-LARGEST_PART_BYTES = 128 * 1024 * 1024
+LARGEST_PART_BYTES = 48 * 1024 * 1024
 
 
 class ArchivedFile(NamedTuple):
@@ -60,18 +67,21 @@ class Archive:
 
     @classmethod
     def scan(cls, spark: SparkSession, drops: Iterable[Drop]) -> Archive:
-        """The archive of the files that are present in the given drop folders."""
-        files, lines = [], []
+        """The archive of the files that are present in the given drop folders.
+
+        Raises:
+            RefusedError: If a file cannot be cut into records.
+        """
+        files, sources = [], []
         for drop in drops:
             for feed in FEEDS:
                 if not FileSystem(spark, drop.folder).exists(drop.path(feed)):
                     continue
-                source = CsvFile.open(spark, drop.path(feed))
-                if source.parts:
-                    lines.append(source.lines(file_id=len(files)))
+                sources.append(source := CsvFile.open(spark, drop.path(feed)))
                 files.append(ArchivedFile(len(files), drop.day, feed.file_name, source.header_text))
-        records = assemble_records(stack(lines)) if lines else literal_rows(spark, DROP_RECORDS.ddl)
-        return cls(tuple(files), records)
+        records = materialize(read_records(spark, sources))
+        refuse_malformed(records, sources)
+        return cls(tuple(files), records.select(*DROP_RECORDS.columns))
 
     @property
     def spark(self) -> SparkSession:
@@ -90,20 +100,19 @@ class Archive:
         Beside the cells come `record_id`, `drop_date`, `record_text` and `header_complete`,
         which is false if the record's file lacks one of the feed's columns.
         """
-        layouts, width = [], 1
+        layouts = []
         for file in self.files_of(feed).values():
             header = header_names(file.header_text)
             positions = [header.index(name) if name in header else None for name in feed.columns]
             complete = not lacking_columns(file.header_text, feed.columns)
             layouts.append((file.file_id, file.drop_date, complete, positions))
-            width = max(width, len(header))
         ddl = "file_id bigint, drop_date date, header_complete boolean, positions array<int>"
         records = (
             self._records_of(self.files_of(feed).values())
             .filter("record_text <> ''")
             .join(F.broadcast(literal_rows(self.spark, ddl, layouts)), "file_id")
         )
-        return with_cells(records, width).selectExpr(
+        return with_cells(records).selectExpr(
             "record_id",
             "drop_date",
             "record_text",

@@ -6,29 +6,30 @@ A "file" is either a single file or a folder of parts that each start with the s
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.operators.frames import literal_rows, stack
-from tallystar.session import concurrently
-from tallystar.sources.csv_records import (
-    DIALECT,
-    assemble_records,
-    cell_count_sql,
-    is_one_record_per_line,
-    read_lines,
-    with_cells,
-)
+from tallystar.sources.csv_records import RECORDS, cut_lines, cut_parts, with_cells
 from tallystar.sources.files import Entry, FileSystem
 
-# A part up to this size is read by one task. A larger one is split into blocks.
-ONE_TASK_BYTES = 256 * 1024 * 1024
-RECORDS_PER_PART = 500_000
+# A part up to this size is cut into records by one task, and a larger one block by block. The
+# records are the same either way.
+ONE_TASK_BYTES = 64 * 1024 * 1024
+RECORDS_PER_PART = 250_000
+
+# Quotes inside quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
+_WRITER_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
 
 
 def header_names(header_text: str | None) -> list[str]:
@@ -44,7 +45,7 @@ def lacking_columns(header_text: str | None, needed: Iterable[str]) -> list[str]
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A CSV file of which only the listing and the header have been read."""
+    """A CSV file of which only the listing and the header of the first part have been read."""
 
     spark: SparkSession
     path: str
@@ -54,17 +55,14 @@ class CsvFile:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> CsvFile:
-        """Raises `RefusedError` if the file is absent or its parts have different headers."""
+        """Raises `RefusedError` if the file is absent."""
         files = FileSystem(spark, path)
         if not files.exists(path):
             raise RefusedError(f"Source file not found: {path}")
         parts = tuple(part for part in files.data_files(path) if part.size)
-        first_lines = set(concurrently(spark, [partial(files.first_line, p.path) for p in parts]))
-        if len(first_lines) > 1:
-            raise RefusedError(f"The parts of {path} have different headers")
-        if not first_lines:
+        if not parts:
             return cls(spark, path, parts, None, "\n")
-        (line,) = first_lines
+        line = files.first_line(parts[0].path)
         line_end = "\r\n" if line.endswith("\r\n") else "\n"
         return cls(spark, path, parts, line.removesuffix(line_end), line_end)
 
@@ -74,13 +72,39 @@ class CsvFile:
             raise RefusedError(f"{self.path} lacks the columns {', '.join(lacking)}")
         return self
 
-    def lines(self, file_id: int = 0) -> DataFrame:
-        """The lines of a file that is not empty, for `assemble_records`."""
-        return read_lines(self.spark, _paths([self]), file_id, crlf=self.line_end == "\r\n")
-
     def cells(self, columns: Iterable[str], one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
-        """`read_cells` for this file alone."""
-        return read_cells(self.spark, [self], columns, one_task_bytes).drop("file_id")
+        """`read_cells` for this file alone. Raises `RefusedError` if it is malformed."""
+        rows = read_cells(self.spark, [self], columns, one_task_bytes)
+        refuse_malformed(rows, [self])
+        return rows.drop("file_id", "fault")
+
+    @property
+    def uri(self) -> str:
+        """The file or folder, spelled as in a scan. It must have parts."""
+        first = self.parts[0]
+        is_single = first.path == FileSystem(self.spark, self.path).absolute(self.path)
+        return first.uri if is_single else first.uri.rpartition("/")[0]
+
+
+def read_records(
+    spark: SparkSession, files: Sequence[CsvFile], one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
+    """`record_id`, `record_text` and its file's index as `file_id`, without the headers.
+
+    A row with a `fault` is no record: it says why its file is malformed. The files share at most
+    two scans, so the plan does not grow with their number.
+    """
+    small, large = {}, {}
+    for file_id, file in enumerate(files):
+        if file.parts:
+            is_large = any(part.size > one_task_bytes for part in file.parts)
+            (large if is_large else small)[file_id] = file
+    frames = []
+    if small:
+        frames.append(cut_parts(_scan(spark, small, wholetext=True)))
+    if large:
+        frames.append(cut_lines(_scan(spark, large)))
+    return stack(frames or [literal_rows(spark, RECORDS)])
 
 
 def read_cells(
@@ -89,86 +113,73 @@ def read_cells(
     columns: Iterable[str],
     one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
-    """The named cells of every non-blank record as delivered, and its file's index as `file_id`.
+    """`file_id`, `fault` and the named cells of every non-blank record, as delivered.
 
-    An empty cell is empty text, and the cells that a short record lacks are null. Files with the
-    same header share a scan, so the plan does not grow with their number.
+    An empty cell is empty text, and the cells that a short record lacks are null. The caller must
+    refuse a file that has a row with a `fault`; see `read_records`.
 
     Raises:
         RefusedError: If a header lacks some of the columns.
     """
     columns = list(columns)
-    scans, by_header = [], {}
-    for file_id, file in enumerate(files):
-        file.require(columns)
-        if any(part.size > one_task_bytes for part in file.parts):
-            scans.append(_read_in_blocks(file, file_id, columns))
-        elif file.parts:
-            by_header.setdefault((file.header_text, file.line_end), {})[file_id] = file
-    scans += [_parse(alike, columns, multi_line=True) for alike in by_header.values()]
-    if not scans:
-        return literal_rows(spark, ", ".join(["file_id bigint", *(f"{c} string" for c in columns)]))
-    return stack(scans)
+    headers = [header_names(file.require(columns).header_text) for file in files]
+
+    def cell(name: str) -> str:
+        positions = ", ".join(str(header.index(name) if header else 0) for header in headers)
+        return f"get(cells, array({positions or 0})[int(file_id)]) AS {name}"
+
+    records = read_records(spark, files, one_task_bytes).filter("NOT record_text <=> ''")
+    return with_cells(records).selectExpr("file_id", "fault", *map(cell, columns))
+
+
+def faults_found() -> Column:
+    """An aggregate over records or cells: the distinct pairs of `file_id` and `fault`."""
+    return F.sort_array(F.collect_set(F.when(F.isnotnull("fault"), F.struct("file_id", "fault"))))
+
+
+def fault_reasons(found: Iterable[Sequence], files: Sequence[CsvFile]) -> dict[int, str]:
+    """Why each malformed file is refused, given the result of `faults_found`."""
+    return {file_id: f"{files[file_id].path} has {fault}" for file_id, fault in found}
+
+
+def refuse_malformed(rows: DataFrame, files: Sequence[CsvFile]) -> None:
+    """Raise a `RefusedError` that names every file of which a record or row has a `fault`."""
+    if reasons := fault_reasons(rows.agg(faults_found()).first()[0], files):
+        raise RefusedError("; ".join(reasons.values()))
 
 
 def count_lines(spark: SparkSession, files: Sequence[CsvFile]) -> list[int]:
     """Each file's lines without the header, blank ones included; -1 for a file of zero bytes."""
     filled = {file_id: file for file_id, file in enumerate(files) if file.parts}
-    counts = {}
-    if filled:
-        lines = spark.read.text(_paths(files), lineSep="\n")
-        counts = dict(_with_file_id(lines, filled).groupBy("file_id").count().collect())
+    counts = dict(_scan(spark, filled).groupBy("file_id").count().collect()) if filled else {}
     return [counts[n] - len(file.parts) if file.parts else -1 for n, file in enumerate(files)]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of parts that `CsvFile` reads. Null becomes an empty cell."""
-    rows.write.options(**DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART).csv(folder)
-
-
-def _parse(alike: Mapping[int, CsvFile], columns: list[str], multi_line: bool) -> DataFrame:
-    """Read files that have the same header with Spark's CSV reader."""
-    first = next(iter(alike.values()))
-    header = header_names(first.header_text)
-    positions = {name: header.index(name) for name in columns}
-    names = {position: name for name, position in positions.items()}
-    fields = [names.get(position, f"_unused_{position}") for position in range(len(header))]
-    # Spark keeps the raw text of the records that have too few or too many cells.
-    rows = (
-        first.spark.read.schema(", ".join(f"{name} string" for name in [*fields, "_raw"]))
-        .options(**DIALECT | {"lineSep": first.line_end, "columnNameOfCorruptRecord": "_raw"})
-        .options(header=True, multiLine=multi_line, columnPruning=False)
-        .csv(_paths(alike.values()))
-    )
-    cells = (f"if(_cells > {at}, coalesce({c}, ''), NULL) AS {c}" for c, at in positions.items())
-    return (
-        _with_file_id(rows, alike)
-        .selectExpr("*", f"coalesce({cell_count_sql('_raw')}, {len(header)}) AS _cells")
-        .selectExpr("file_id", *cells)
-    )
+    writer = rows.write.options(**_WRITER_DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART)
+    writer.csv(folder)
 
 
-def _read_in_blocks(file: CsvFile, file_id: int, columns: list[str]) -> DataFrame:
-    lines = file.lines(file_id)
-    if is_one_record_per_line(lines):
-        return _parse({file_id: file}, columns, multi_line=False)
-    header = header_names(file.header_text)
-    records = assemble_records(lines).filter("record_text <> ''")
-    cells = (f"get(cells, {header.index(name)}) AS {name}" for name in columns)
-    return with_cells(records, len(header)).selectExpr("file_id", *cells)
-
-
-def _with_file_id(scan: DataFrame, files: Mapping[int, CsvFile]) -> DataFrame:
-    if len(files) == 1:
-        return scan.selectExpr("*", f"{next(iter(files))}L AS file_id")
-    # The listing of the parts, which the plan of the scan holds as well.
-    owners = [(part.uri, file_id) for file_id, file in files.items() for part in file.parts]
-    listing = F.broadcast(literal_rows(scan.sparkSession, "_part string, file_id bigint", owners))
-    owned = scan.selectExpr("*", "_metadata.file_path AS _part").join(listing, "_part", "left")
+def _scan(spark: SparkSession, files: dict[int, CsvFile], wholetext: bool = False) -> DataFrame:
+    """The text of the files with its origin. The plan holds one entry per file, not per part."""
+    paths = [part.path for file in files.values() for part in file.parts]
+    names = ["file_id", "header", "crlf"]
+    described = (
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values, strict=True)))
+        for values in ((n, f.header_text, f.line_end == "\r\n") for n, f in files.items())
+    )
+    by_uri = F.map_from_arrays(F.lit([file.uri for file in files.values()]), F.array(*described))
+    part = F.col("_metadata.file_path")
+    folder = F.left(part, F.length(part) - F.length("_metadata.file_name") - 1)
     # Should a file system spell a path differently in the scan, fail rather than lose its rows.
-    unlisted = F.raise_error(F.concat(F.lit("Read a part that was not listed: "), "_part"))
-    return owned.withColumn("file_id", F.coalesce("file_id", unlisted))
-
-
-def _paths(files: Iterable[CsvFile]) -> list[str]:
-    return [part.path for file in files for part in file.parts]
+    unlisted = F.raise_error(F.concat(F.lit("Read a part that was not listed: "), part))
+    file = F.coalesce(F.try_element_at(by_uri, part), F.try_element_at(by_uri, folder), unlisted)
+    return spark.read.text(paths, wholetext, lineSep="\n").select(
+        file["file_id"].cast("bigint").alias("file_id"),
+        file["header"].alias("header"),
+        file["crlf"].alias("crlf"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )

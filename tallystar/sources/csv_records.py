@@ -1,110 +1,183 @@
-"""CSV records as raw text: read in parallel from files of any size, and split into cells."""
+"""Cut CSV text of any size into records, and records into cells, by one grammar.
 
-from __future__ import annotations
+A quote opens a cell only at the cell's start; anywhere else it is an ordinary character. Inside
+the quotes, commas and line breaks are text and a doubled quote is one. Whatever follows the closing
+quote belongs to the cell as it stands. This is how Python's `csv` module reads.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallystar.session import materialize
 
-# Quotes inside quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
-DIALECT = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-}
+RECORDS = "record_id bigint, file_id bigint, record_text string, fault string"
+# A longer record is taken for a quoting mistake. It is refused before its lines are gathered.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 
+OTHER_HEADER = "parts with different headers"
+UNCLOSED_QUOTE = "a quote that is never closed"
+LONG_RECORD = "a record that is too long"
 
-def cell_count_sql(record: str) -> str:
-    """SQL for the number of cells in a raw record: one more than its commas outside quotes.
+_IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_CELL = f'(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+'
+_RECORD = f"{_CELL}(?:,{_CELL})*+"
 
-    Spark reads both an empty cell and one that a short record lacks as null; this tells them
-    apart.
-    """
-    return f"""length(regexp_replace({record}, '"[^"]*"|[^,"]+', '')) + 1"""
+
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add `cells`: the unquoted cells of `record_text`."""
+
+    def unquoted(cell: Column) -> Column:
+        inside, after = (F.regexp_extract(cell, f'(?s)^"({_IN_QUOTES})"(.*)', n) for n in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(cell.startswith('"'), plain).otherwise(cell)
+
+    text = F.col("record_text")
+    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    cells = F.when(text.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(text, ","))
+    return records.withColumn("cells", cells)
 
 
-def with_cells(records: DataFrame, width: int) -> DataFrame:
-    """Add `cells`: the unquoted cells of `record_text`. Those beyond `width` may be left out.
+def cut_parts(parts: DataFrame) -> DataFrame:
+    """The `RECORDS` in rows of `file_id`, `header`, `crlf` and a whole part as `value`."""
+    # Where no record can be matched, a quote stays open, and the rest is one faulty piece.
+    pieces = F.regexp_extract_all("value", F.lit(rf"(?s)\G(?!\z)({_RECORD}|.+)(?:\n|\z)"), 1)
+    rows = parts.select("file_id", "header", "crlf", F.posexplode(pieces).alias("row", "value"))
+    rows = rows.withColumn("position", F.monotonically_increasing_id())
+    return _records(rows, F.col("row") == 0, _leaves_open(F.col("value")), F.octet_length("value"))
 
-    Only records with quotes need the CSV parser. Splitting the others is several times faster.
+
+def cut_lines(lines: DataFrame) -> DataFrame:
+    """The same for rows that each hold one line as `value`, and name its `part` and `block`.
+
+    Whether a line ends inside quotes depends only on whether it starts inside them. It either
+    settles the matter, flips it or passes it on. That can be summed up per block and then carried
+    from block to block, so no task sees more than one block.
     """
-    names = [f"cell_{position}" for position in range(width)]
-    quoted = F.expr("""if(contains(record_text, '"'), record_text, NULL)""")
-    parsed = F.from_csv(quoted, ", ".join(f"{name} string" for name in names), DIALECT)
-    filled = ", ".join(f"coalesce(cells.{name}, '')" for name in names)
-    present = f"slice(array({filled}), 1, {cell_count_sql('record_text')})"
-    cells = F.expr(f"if(cells IS NULL, split(record_text, ','), {present})")
-    return records.withColumn("cells", parsed).withColumn("cells", cells)
-
-
-def read_lines(spark: SparkSession, parts: Sequence[str], file_id: int, crlf: bool) -> DataFrame:
-    """The lines of one file's parts with their positions, for `assemble_records`."""
-    return spark.read.text(list(parts), lineSep="\n").selectExpr(
-        f"{file_id}L AS file_id",
-        f"{crlf} AS crlf",
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-        """(length(value) - length(replace(value, '"', ''))) & 1 AS toggles""",
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    value, size = F.col("value"), F.octet_length("value")
+    if _has_one_record_per_line(lines):
+        return _records(lines, _equals_header(), F.lit(False), size)
+
+    from_outside, from_inside = _leaves_open(value), _leaves_open(F.concat(F.lit('"'), value))
+    effects = {
+        "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
+        "flips": (from_outside & ~from_inside).cast("int"),
+    }
+    # Stored, so that all later steps see the same blocks and positions.
+    lines = materialize(_with_quote_state(materialize(lines.withColumns(effects))))
+    is_header = F.expr("block = 0 AND row = 1")
+    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
+    whole = _records(lines.filter(is_whole), is_header, F.lit(False), size)
+    rejoined = _rejoin(lines.filter(~is_whole))
+    return whole.unionByName(_records(rejoined, is_header, F.col("is_open"), F.col("size")))
+
+
+def _leaves_open(text: Column) -> Column:
+    return text.contains('"') & ~text.rlike(rf"^{_RECORD}\z")
+
+
+def _without_line_end() -> Column:
+    return F.expr(r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value)")
+
+
+def _equals_header() -> Column:
+    # Reading by line drops a byte order mark, so neither way of reading may count it.
+    mark = F.lit("\ufeff")
+    return F.ltrim(_without_line_end(), mark) == F.ltrim(F.col("header"), mark)
+
+
+def _records(pieces: DataFrame, is_header: Column, is_open: Column, size: Column) -> DataFrame:
+    fault = (
+        F.when(is_open, UNCLOSED_QUOTE)
+        .when(size > MAX_RECORD_BYTES, LONG_RECORD)
+        .when(is_header & ~_equals_header(), OTHER_HEADER)
     )
+    judged = pieces.withColumn("fault", fault).filter(~is_header | F.isnotnull("fault"))
+    text = F.when(F.isnull("fault"), _without_line_end()).alias("record_text")
+    return judged.select(F.col("position").alias("record_id"), "file_id", text, "fault")
 
 
-def is_one_record_per_line(lines: DataFrame) -> bool:
-    """Whether Spark's CSV reader can be left to split the file at any line.
+def _has_one_record_per_line(lines: DataFrame) -> bool:
+    """Whether no quote spans lines, and each part has the header as its first line and only there.
 
-    It cannot if a cell holds a line break, or if a line holds only white space, which it skips.
+    Such lines are records already, and need no shuffle.
     """
-    return lines.filter(r"toggles = 1 OR line RLIKE r'^(?!\r\z)[\x00-\x20]+\z'").isEmpty()
+    header_at = F.when(_equals_header(), F.struct("block", "position"))
+    first = F.min(F.struct("block", "position"))
+    is_plain = ~F.bool_or(_leaves_open(F.col("value"))) & F.max(header_at).eqNullSafe(first)
+    return lines.groupBy("part").agg(is_plain.alias("is_plain")).filter("NOT is_plain").isEmpty()
+
+
+def _so_far(group: list[str], order: str) -> WindowSpec:
+    rows = Window.partitionBy(*group).orderBy(order)
+    return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _accumulate(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Turn the effect of each row into that of all rows of its group up to and including it."""
+    so_far = _so_far(group, order)
+    counted = rows.withColumn("flips", F.sum("flips").over(so_far))
+    settled = F.last(F.col("settles") + F.col("flips"), ignorenulls=True).over(so_far)
+    return counted.withColumn("settles", (settled + F.col("flips")) % 2)
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add each line's `row` in its block, and whether it `starts_inside` and `ends_inside`."""
+    block = ["part", "block"]
+    lines = _accumulate(lines, block, "position")
+    last = F.max_by(F.struct("settles", "flips"), "position").alias("last")
+    blocks = _accumulate(lines.groupBy(block).agg(last).select(*block, "last.*"), ["part"], "block")
+    state = F.coalesce("settles", F.col("flips") % 2)
+    before = F.lag(state, default=0).over(Window.partitionBy("part").orderBy("block"))
+    in_block = Window.partitionBy(block).orderBy("position")
+    starts_inside = F.coalesce(F.lag("ends_inside").over(in_block), F.col("carried") == 1)
+    return (
+        lines.join(blocks.select(*block, before.alias("carried")), block)
+        .withColumn("ends_inside", F.expr("coalesce(settles, (carried + flips) % 2) = 1"))
+        .withColumns({"starts_inside": starts_inside, "row": F.row_number().over(in_block)})
+        .drop("settles", "flips", "carried")
+    )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn lines into `record_id`, `file_id` and `record_text`, leaving out the headers.
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """One row per record that spans lines, with its `size` and whether it `is_open`.
 
-    Spark gives a CSV file whose cells may hold line breaks to a single task. Lines, however,
-    can be read block by block, and a line lies inside a quoted cell exactly if an odd number of
-    quotes precedes it. That number is a sum over the earlier blocks plus a running sum within
-    the block, so no task sees more than one block. Quoting must be well formed.
+    Records are measured first, and the lines of an open or over-long one are never gathered.
     """
-    # Stored once, so that both sums see the same blocks and positions.
-    lines = materialize(lines)
-    earlier_blocks = Window.partitionBy("part").orderBy("block")
-    per_block = lines.groupBy("part", "block").agg(F.sum("toggles").alias("toggles"))
-    carried = per_block.select(
-        "part", "block", (F.sum("toggles").over(earlier_blocks) - F.col("toggles")).alias("carried")
-    )
-    in_block = (
-        Window.partitionBy("part", "block")
-        .orderBy("position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block, record = ["part", "block"], ["part", "number"]
+    opens = (~F.col("starts_inside")).cast("int")
+    per_block = lines.groupBy(block).agg(F.sum(opens).alias("opened"))
+    earlier = F.sum("opened").over(_so_far(["part"], "block")) - F.col("opened")
+    numbered = lines.join(per_block.select(*block, earlier.alias("earlier")), block).withColumn(
+        "number", F.col("earlier") + F.sum(opens).over(_so_far(block, "position"))
     )
-    counted = (
-        lines.withColumns(
-            {"so_far": F.sum("toggles").over(in_block), "row": F.row_number().over(in_block)}
-        )
-        .filter("block > 0 OR row > 1")
-        .join(carried, ["part", "block"])
-        .withColumn("so_far", F.expr("carried + so_far"))
+    # Each block joins its own share of a record, which leaves one row per block and record.
+    shares = numbered.groupBy(*record, "block", "file_id", "header", "crlf").agg(
+        F.min("row").alias("row"),
+        F.min("position").alias("position"),
+        F.bool_and("ends_inside").alias("is_open"),
+        _in_order_of("position"),
     )
-    is_whole = F.expr("toggles = 0 AND (so_far & 1) = 0")
-    whole = counted.filter(is_whole).select("position", "file_id", "crlf", "line")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    rejoined = (
-        counted.filter(~is_whole)
-        .groupBy("file_id", "crlf", "part", F.expr("(so_far + 1) div 2"))
-        .agg(
-            pieces[0]["position"].alias("position"),
-            F.array_join(pieces["line"], "\n").alias("line"),
-        )
-        .select(*whole.columns)
+    shares = materialize(shares)
+    measures = shares.groupBy(record).agg(
+        F.bool_and("is_open").alias("is_open"),
+        (F.sum(F.octet_length("value") + 1) - 1).alias("size"),
+        F.collect_list("block").alias("blocks"),
     )
-    return whole.unionByName(rejoined).selectExpr(
-        "position AS record_id",
-        "file_id",
-        r"if(crlf, regexp_replace(line, r'\r\z', ''), line) AS record_text",
+    per_share = measures.select(*record, F.explode("blocks").alias("block"), "is_open", "size")
+    is_sound = ~F.col("is_open") & (F.col("size") <= MAX_RECORD_BYTES)
+    return (
+        shares.drop("is_open")
+        .join(per_share, [*record, "block"])
+        .withColumn("value", F.when(is_sound, F.col("value")))
+        .groupBy(*record, "file_id", "header", "crlf", "is_open", "size")
+        .agg(F.min(F.struct("block", "row", "position")).alias("first"), _in_order_of("block"))
+        .select("*", "first.*")
     )
+
+
+def _in_order_of(place: str) -> Column:
+    pieces = F.sort_array(F.collect_list(F.struct(place, "value")))
+    return F.array_join(pieces["value"], "\n").alias("value")

@@ -10,15 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallystar.errors import RefusedError
+from tallystar.jobs.staging import refresh_staging
 from tallystar.operators.frames import literal_rows
 from tallystar.schemas import CUSTOMERS
 from tallystar.session import session_settings
-from tallystar.sources import archive
+from tallystar.sources import archive, csv_records
 from tallystar.sources.archive import Archive
 from tallystar.sources.csv_files import ONE_TASK_BYTES, CsvFile, count_lines, read_cells, write_csv
-from tallystar.sources.drops import list_drops, open_sources
+from tallystar.sources.csv_records import with_cells
+from tallystar.sources.drops import Drop, list_drops, open_sources
 from tallystar.sources.extract import Extract
-from tests.support import bag, csv_text, write_drop
+from tests.support import bag, batch, csv_text, write_drop
 
 COLUMNS = ["a", "b", "c"]
 HEADER = ["c", "unknown", "A", "a", "b"]
@@ -65,7 +67,7 @@ def test_records_survive_block_and_buffer_boundaries(spark, tmp_path, limit):
     text = csv_text([HEADER, *records]).removesuffix("\n")
     source = open_text(spark, tmp_path, text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "65536"}):
-        assert source.lines().rdd.getNumPartitions() > 20
+        assert spark.read.text(source.path).rdd.getNumPartitions() > 20
         assert bag(source.cells(COLUMNS, limit)) == read_with_python(text)
 
 
@@ -106,7 +108,7 @@ def test_files_that_are_read_together_stay_apart(spark, tmp_path, limit):
         folder.mkdir()
         files.append(open_text(spark, folder, text))
     expected = [(0, "1", "2", "3"), (1, "6", "5", "4"), *[(3, "7", "8", "9")] * 2]
-    assert bag(read_cells(spark, files, COLUMNS, limit)) == bag(expected)
+    assert bag(read_cells(spark, files, COLUMNS, limit).drop("fault")) == bag(expected)
     assert count_lines(spark, files) == [1, 2, -1, 2]
 
 
@@ -115,11 +117,51 @@ def test_a_file_is_refused_with_the_columns_it_lacks(spark, tmp_path):
         open_text(spark, tmp_path, "A,b, c\n1,2,3\n").cells(COLUMNS)
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
+@both_readers
+def test_parts_with_different_headers_are_refused(spark, tmp_path, limit):
     (tmp_path / "one").write_text("a,b,c\n")
     (tmp_path / "two").write_text("c,b,a\n")
     with pytest.raises(RefusedError, match="different headers"):
-        CsvFile.open(spark, str(tmp_path))
+        CsvFile.open(spark, str(tmp_path)).cells(COLUMNS, limit)
+
+
+@pytest.mark.parametrize("marks", [1, 2, 3000])
+def test_bare_quotes_are_read_as_python_reads_them_by_every_reader(spark, tmp_path, marks):
+    pick = random.Random(marks)
+    lines = [f"{n},x,y,z,w\n" for n in range(3000)] + [",".join(HEADER) + "\n"]
+    odd_cells = ['24" screen', 'a""b"', '"ab"c"d', ' "x', '"p\n"q"', '""x', '"1,""\n,2" ']
+    for at in pick.sample(range(3000), marks):
+        cells = pick.choices(odd_cells, k=pick.randint(1, 6)) if marks > 2 else odd_cells[:1]
+        lines[at] = ",".join(cells) + "\n"
+    text = ",".join(HEADER) + "\n" + "".join(lines)
+    (tmp_path / CUSTOMERS.file_name).write_text(text)
+    source = CsvFile.open(spark, str(tmp_path / CUSTOMERS.file_name))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        for limit in (ONE_TASK_BYTES, 0):
+            assert bag(source.cells(COLUMNS, limit)) == read_with_python(text)
+        archived = with_cells(Archive.scan(spark, [Drop(batch(5), str(tmp_path))]).records)
+    expected = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    assert bag(row.cells for row in archived.collect()) == bag(expected)
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize(
+    "record, reason",
+    [('1,"open', "never closed"), ('1,"' + "long\n" * 50 + '"', "too long")],
+    ids=["unclosed", "long"],
+)
+def test_every_reader_refuses_a_malformed_file(spark, store, tmp_path, monkeypatch, record, reason):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 200)
+    drop = Drop(batch(5), str(tmp_path))
+    lines = [",".join(CUSTOMERS.columns), "1,2,3", record, *["4,5,6"] * 100]
+    (tmp_path / CUSTOMERS.file_name).write_text("\n".join(lines))
+    for limit in (ONE_TASK_BYTES, 0):
+        with pytest.raises(RefusedError, match=reason):
+            CsvFile.open(spark, drop.path(CUSTOMERS)).cells(CUSTOMERS.columns, limit)
+    with pytest.raises(RefusedError, match=reason):
+        Archive.scan(spark, [drop])
+    assert reason in refresh_staging(store, drop, CUSTOMERS).refusals[0].reason
+    assert store.snapshot().version == 0
 
 
 def test_an_absent_file_is_named(spark, tmp_path):
