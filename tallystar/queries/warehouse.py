@@ -83,32 +83,35 @@ def warehouse_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atomic_warehouse_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an analyst sees of each table before, during and after a merge of all staged batches.
+    """What an analyst's session reads by name before, during and after a merge of all batches.
 
     "During" is the moment at which every new file is written and nothing is published, so it is
     also what a crash would leave. Its row count and checksum must be those of "before".
     """
     extract = Extract(spark, data_dir)
     orders, customers = extract.read(STAGING_ORDERS), extract.read(STAGING_CUSTOMERS)
-    store = stored_copy(extract, *STAR_TABLES)
-    seen = {"before": Store(spark, store.location).snapshot()}
-    with store.transaction() as changes:
+    warehouse, analyst = new_warehouse(spark), spark.newSession()
+    copy_tables(extract, warehouse, STAR_TABLES)
+    warehouse.define()
+
+    def read_by_name(moment: str) -> list[DataFrame]:
+        return [
+            analyst.table(warehouse.sql_name(table)).select(
+                F.lit(table.name).alias("table_name"),
+                F.lit(moment).alias("moment"),
+                F.lit(warehouse.snapshot().version).alias("version"),
+                row_hash(table.columns).alias("row_hash"),
+            )
+            for table in STAR_TABLES
+        ]
+
+    seen = read_by_name("before")
+    with warehouse.transaction() as changes:
         loading.merge_batches(changes, orders, customers)
-        seen["during"] = Store(spark, store.location).snapshot()
-    seen["after"] = Store(spark, store.location).snapshot()
-    hashes = stack(
-        snapshot.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(moment).alias("moment"),
-            F.lit(snapshot.version).alias("version"),
-            row_hash(table.columns).alias("row_hash"),
-        )
-        for moment, snapshot in seen.items()
-        for table in STAR_TABLES
-    )
-    return hashes.groupBy("table_name", "moment", "version").agg(
-        F.count("*").alias("row_count"), F.sum("row_hash").alias("checksum")
-    )
+        seen += read_by_name("during")
+    seen += read_by_name("after")
+    by_moment = stack(seen).groupBy("table_name", "moment", "version")
+    return by_moment.agg(F.count("*").alias("row_count"), F.sum("row_hash").alias("checksum"))
 
 
 def audit_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:

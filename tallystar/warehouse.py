@@ -14,13 +14,10 @@ from tallystar.plans.marts import MARTS
 from tallystar.plans.star import TableSource
 from tallystar.schemas import STAGING_TABLES, STAR_TABLES, Table
 from tallystar.session import concurrently
-from tallystar.sources.store import Snapshot, Store, Transaction
+from tallystar.sources.store import WRITE_ID, Store, Transaction
 
 TABLES = (*STAGING_TABLES, *STAR_TABLES)
 
-# A property of each catalog table: the commit whose folders it points at.
-_VERSION_PROPERTY = "tallystar.version"
-
 
 class Warehouse(Store):
     """Keeps the databases `staging`, `dwh` and `datamart` pointed at the published folders.
@@ -28,6 +25,10 @@ class Warehouse(Store):
     The location holds the truth and the catalog only mirrors it, so `define` can rebuild the
     catalog in any session, with or without a metastore.
 
+    Each table is in the catalog twice. `dwh.fact_sales__files` has every folder that was ever
+    shown as a partition, and `dwh.fact_sales` selects the live ones. So new folders are registered
+    out of sight, and one statement then shows all of them and hides all that they replace.
+
     Args:
         prefix: Put before the database names, so that one catalog can hold several warehouses.
     """
@@ -35,7 +36,7 @@ class Warehouse(Store):
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         super().__init__(spark, location)
         self.prefix = prefix
-        self._shown: dict[Table, Snapshot] = {}
+        self._shown: dict[Table, list[str]] = {}
 
     @property
     def is_defined(self) -> bool:
@@ -64,15 +65,19 @@ class Warehouse(Store):
         """Make stored tables, such as published marts, reachable by name and keep them current."""
         for layer in sorted({table.layer for table in tables}):
             self._define_layer(layer)
-        self._shown |= {table: self._define_table(table) for table in tables}
-        self._show_latest()
+        published = self.snapshot().manifest.folders
+        for table in tables:
+            self._define_files(table)
+            self._show(table, published.get(table.full_name, []))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         with super().transaction() as changes:
             yield changes
-            self._merge_appended_pieces(changes)
-        self._show_latest()
+        published = self.snapshot().manifest.folders
+        for table, shown in list(self._shown.items()):
+            if (live := published.get(table.full_name, [])) != shown:
+                self._show(table, live)
 
     def _define_layer(self, layer: str) -> None:
         name, folder = self.database(layer), f"{self.location}/{layer}"
@@ -82,53 +87,30 @@ class Warehouse(Store):
         if self.spark.catalog.getDatabase(name).description != folder:
             raise RefusedError(f"Database {name} does not belong to {self.location}; use a prefix")
 
-    def _define_table(self, table: Table) -> Snapshot:
+    def _define_files(self, table: Table) -> None:
+        self.files.make_folder(self.folder(table))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)}__files "
+            f"({table.ddl}, {WRITE_ID} string) USING parquet "
+            f"PARTITIONED BY ({', '.join((WRITE_ID, *table.partition_by))}) "
+            f"LOCATION {_text(self.folder(table))}"
+        )
+
+    def _show(self, table: Table, folders: list[str]) -> None:
         name = self.sql_name(table)
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.files.make_folder(self._empty_folder(table))
+        if unlisted := sorted(set(folders) - set(self._shown.get(table, ()))):
+            partitions = " ".join(map(_partition, unlisted))
+            self.spark.sql(f"ALTER TABLE {name}__files ADD IF NOT EXISTS {partitions}")
+        steps = ", ".join(f"concat('{c}=', {c})" for c in (WRITE_ID, *table.partition_by))
+        is_live = f"concat_ws('/', {steps}) IN ({', '.join(map(_text, folders))})"
+        # "CREATE OR REPLACE" would drop the view first, and a reader could find no table at all.
+        exists = table in self._shown or self.spark.catalog.tableExists(name)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {layout} "
-            f"LOCATION {_text(self._empty_folder(table))} TBLPROPERTIES ('{_VERSION_PROPERTY}' = 0)"
+            f"{'ALTER VIEW' if exists else 'CREATE VIEW IF NOT EXISTS'} {name} AS "
+            f"SELECT {', '.join(f'`{column}`' for column in table.columns)} "
+            f"FROM {name}__files WHERE {is_live if folders else 'false'}"
         )
-        (shown,) = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_VERSION_PROPERTY}')").collect()
-        return self.snapshot_at(int(shown.value))
-
-    def _show_latest(self) -> None:
-        published = self.snapshot()
-        # This transaction is never published, so a reader cannot collide with a running stream.
-        latest = Transaction(published)
-        self._merge_appended_pieces(latest)
-        for table, shown in self._shown.items():
-            old, new = shown.partitions(table), latest.partitions(table)
-            if old != new:
-                marker = f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {published.version})"
-                for change in (*self._repointing(table, old, new), marker):
-                    self.spark.sql(f"ALTER TABLE {self.sql_name(table)} {change}")
-                self.spark.catalog.refreshTable(self.sql_name(table))
-                self._shown[table] = latest
-
-    def _merge_appended_pieces(self, changes: Transaction) -> None:
-        """Give each partition a single folder, since the catalog can only point at one."""
-        for table in self._shown:
-            changes.compact(table)
-
-    def _repointing(self, table: Table, old: dict, new: dict) -> Iterator[str]:
-        """Clauses that swap the table, or each changed partition, in one repeatable step."""
-        if not table.partition_by:
-            yield f"SET LOCATION {_text(new[''][0] if new else self._empty_folder(table))}"
-            return
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        listed = {row.partition for row in listing}
-        if added := sorted(new.keys() - listed):
-            yield "ADD " + " ".join(f"{_partition(p)} LOCATION {_text(new[p][0])}" for p in added)
-        for name in sorted(listed):
-            if name not in new:
-                yield f"DROP {_partition(name)}"
-            elif old.get(name) != new[name]:
-                yield f"{_partition(name)} SET LOCATION {_text(new[name][0])}"
-
-    def _empty_folder(self, table: Table) -> str:
-        return f"{self.folder(table)}/empty"
+        self._shown[table] = folders
 
 
 def copy_tables(source: TableSource, store: Store, tables: Iterable[Table]) -> None:

@@ -1,7 +1,11 @@
 """The SQL catalog over a warehouse."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallystar.errors import RefusedError
@@ -54,13 +58,58 @@ def test_sql_follows_replaced_appended_and_deleted_rows(spark, warehouse):
         changes.delete_partitions(FACT_SALES, [date(2025, 1, 1)])
         rerun = facts(spark, {"_loaded_at": batch(2), "order_id": "rerun"})
         changes.replace_partitions(FACT_SALES, rerun, [date(2025, 1, 2)])
-        changes.append(FACT_SALES, facts(spark, {"_loaded_at": batch(3), "order_id": "appended"}))
+        appended = facts(spark, {"sale_key": 4, "_loaded_at": batch(3), "order_id": "appended"})
+        changes.append(FACT_SALES, appended)
         changes.replace(STAGING_CUSTOMERS, staged_customers(spark))
     orders = bag(by_name(warehouse, FACT_SALES), "order_id")
     assert orders == bag([("rerun",), ("O1",), ("appended",)])
     assert by_name(warehouse, STAGING_CUSTOMERS).isEmpty()
 
 
+def test_another_session_sees_old_or_new_days_after_a_crash_at_any_statement(
+    spark, warehouse, monkeypatch
+):
+    analyst, real_sql = spark.newSession(), spark.sql
+
+    def replace_three_days(name):
+        with warehouse.transaction() as changes:
+            days = ({"_loaded_at": batch(n), "order_id": name} for n in (1, 2, 3))
+            changes.replace(FACT_SALES, facts(spark, *days))
+
+    def crash_after(allowed):
+        statements = count()
+        return lambda text: real_sql(text) if next(statements) < allowed else 1 / 0
+
+    seen = []
+    for allowed in range(3):
+        warehouse.expose(FACT_SALES)
+        replace_three_days("old")
+        with monkeypatch.context() as patch, suppress(ZeroDivisionError):
+            patch.setattr(spark, "sql", crash_after(allowed))
+            replace_three_days("new")
+        seen.append(bag(analyst.table(warehouse.sql_name(FACT_SALES)), "order_id"))
+    assert seen == [bag([(name,)] * 3) for name in ("old", "old", "new")]
+
+
+def test_appending_writes_only_the_new_rows_and_opening_writes_none(spark, warehouse):
+    warehouse.define()
+    for key in (1, 2, 3):
+        with warehouse.transaction() as changes:
+            changes.append(FACT_SALES, facts(spark, {"sale_key": key}))
+    Warehouse(spark, warehouse.location, warehouse.prefix).define()
+    files = Path(warehouse.location.removeprefix("file:")).rglob("*.parquet")
+    written = sum(pq.read_metadata(file).num_rows for file in files)
+    assert written == by_name(warehouse, FACT_SALES).count() == 3
+
+
+def test_a_filter_on_the_load_date_prunes_the_partitions_behind_a_name(spark, warehouse):
+    warehouse.define()
+    with warehouse.transaction() as changes:
+        changes.replace(FACT_SALES, facts(spark, {}, {"_loaded_at": batch(1)}))
+    (file,) = by_name(warehouse, FACT_SALES).filter("load_date = '2025-01-01'").inputFiles()
+    assert "load_date=2025-01-01" in file
+
+
 def test_defining_again_catches_up_with_commits_that_the_catalog_missed(spark, warehouse):
     warehouse.define()
     with warehouse.transaction() as changes:
@@ -89,7 +138,7 @@ def test_a_reader_sees_streamed_facts_without_disturbing_their_writer(spark, war
     writer = Store(spark, warehouse.location)
     for published in range(4):
         with writer.transaction() as changes:
-            changes.append(FACT_SALES, facts(spark, {}))
+            changes.append(FACT_SALES, facts(spark, {"sale_key": published}))
             Warehouse(spark, warehouse.location, warehouse.prefix).define()
             assert by_name(warehouse, FACT_SALES).count() == published
 
