@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import row_hash, total_or_zero
+from tallystar.functions.dates import in_batches
 from tallystar.operators.frames import stack
 from tallystar.operators.merge import has_key
 from tallystar.plans.star import TableSource
@@ -25,7 +26,8 @@ def resent_orders(orders: DataFrame) -> DataFrame:
     """Per batch: the orders that are `new`, `repeated` unchanged or `corrected` since last sent.
 
     A load replaces only its own day, so an order that is sent again on a later day is counted
-    twice. `superseded_sales` is what these orders were worth when last sent.
+    twice. `superseded_sales` is what these orders were worth in their last stored delivery. Only
+    the last batch of a day stays stored, so a rerun on the same day counts nothing twice.
 
     An order is an order id of one customer. Its deliveries are compared by a checksum of their
     lines, so the lines are never gathered, and its window holds one row per batch.
@@ -42,13 +44,18 @@ def resent_orders(orders: DataFrame) -> DataFrame:
     )
     in_turn = Window.partitionBy(*order).orderBy(LOADED_AT)
     last_checksum = F.lag("checksum").over(in_turn)
+    last_of_each_day = orders.groupBy(F.to_date(LOADED_AT)).agg(F.max(LOADED_AT)).collect()
+    is_stored = in_batches(batch for _, batch in last_of_each_day)
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    last_stored = F.last(F.when(is_stored, F.struct("sales")), ignorenulls=True).over(earlier)
+    last_sales = F.when(is_stored, last_stored["sales"])
     kind = (
         F.when(last_checksum.isNull(), "new")
         .when(last_checksum == F.col("checksum"), "repeated")
         .otherwise("corrected")
     )
     return (
-        deliveries.withColumns({"delivery": kind, "last_sales": F.lag("sales").over(in_turn)})
+        deliveries.withColumns({"delivery": kind, "last_sales": last_sales})
         .groupBy(LOADED_AT, "delivery")
         .agg(
             F.count("*").alias("order_count"),

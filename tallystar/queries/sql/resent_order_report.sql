@@ -7,9 +7,15 @@ WITH deliveries AS (
     WHERE order_id <> ''
     GROUP BY order_id, customer_id, _loaded_at
 ), compared AS (
-    SELECT *, lag(content) OVER in_turn AS last_content, lag(amount) OVER in_turn AS last_amount
-    FROM deliveries
-    WINDOW in_turn AS (PARTITION BY order_id, customer_id ORDER BY _loaded_at)
+    SELECT *, lag(content) OVER in_turn AS last_content,
+           if(is_stored, lag(amount) OVER stored_in_turn, NULL) AS last_amount
+    FROM (
+        SELECT *, _loaded_at IN (SELECT max(_loaded_at) FROM staging_orders
+                                 GROUP BY _loaded_at::DATE) AS is_stored
+        FROM deliveries
+    )
+    WINDOW in_turn AS (PARTITION BY order_id, customer_id ORDER BY _loaded_at),
+           stored_in_turn AS (PARTITION BY order_id, customer_id, is_stored ORDER BY _loaded_at)
 )
 SELECT _loaded_at,
        CASE WHEN last_content IS NULL THEN 'new'

@@ -2,11 +2,21 @@
 
 from decimal import Decimal
 
+from tallystar.jobs.loading import merge_batches
 from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.source_faults import near_misses, resent_orders
 from tallystar.plans.star import Star
 from tallystar.schemas import DIM_CUSTOMER, DIM_GEOGRAPHY, FACT_SALES
-from tests.support import ORDER, bag, batch, facts, frame, staged_orders, stored_customers
+from tests.support import (
+    ORDER,
+    bag,
+    batch,
+    facts,
+    frame,
+    staged_customers,
+    staged_orders,
+    stored_customers,
+)
 
 
 def test_each_broken_constraint_is_counted(spark, store):
@@ -49,6 +59,18 @@ def test_an_order_is_compared_with_its_last_delivery_whatever_the_line_order(spa
     )
 
 
+def test_only_the_revenue_that_a_load_holds_twice_is_charged(spark, store):
+    sales = {batch(1): 7, batch(1, hour=9): 10, batch(2): 20, batch(2, hour=9): 40, batch(3): 80}
+    lines = ({"_loaded_at": at, "sales": Decimal(amount)} for at, amount in sales.items())
+    orders = staged_orders(spark, *lines)
+    charged = dict(resent_orders(orders).select("_loaded_at", "superseded_sales").collect())
+    assert [charged[at] for at in sales] == [0, 0, 0, 10, 40]
+    with store.transaction() as changes:
+        merge_batches(changes, orders, staged_customers(spark, ("C1", "Ann", "", batch(1))))
+    stored = sum(row.sales for row in store.read(FACT_SALES).collect())
+    assert sum(charged.values()) == stored - sales[batch(3)]
+
+
 def test_a_near_miss_names_the_stored_spelling(spark, store):
     known = stored_customers(spark, (1, "C1", "", "", True), (2, "C1 ", "", "", True))
     buyers = ("C1", " c1", " c1", "C2", None)
