@@ -35,8 +35,13 @@ def date_key(day: Column | str) -> Column:
 
 
 def day_of_key(key: str) -> Column:
-    """The day that a YYYYMMDD number stands for, whether or not the calendar has it."""
-    return F.expr(f"make_date({key} div 10000, mod({key} div 100, 100), mod({key}, 100))")
+    """The day that a YYYYMMDD number stands for, in the calendar or not; null if it is no day."""
+    year, month, day = f"{key} div 10000", f"mod({key} div 100, 100)", f"mod({key}, 100)"
+    return F.expr(
+        f"""CASE WHEN {year} NOT BETWEEN 1 AND 9999 OR {month} NOT BETWEEN 1 AND 12 THEN NULL
+                 WHEN {day} BETWEEN 1 AND day(last_day(make_date({year}, {month}, 1)))
+                 THEN make_date({year}, {month}, {day}) END"""
+    )
 
 
 def month_number(day: Column | str) -> Column:

@@ -9,24 +9,23 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallystar.errors import DataError, QualityError
+from tallystar.errors import DataError
 from tallystar.jobs import loading
-from tallystar.jobs.loading import LoadReport
+from tallystar.jobs.checking import CalendarGrowth
+from tallystar.jobs.loading import Gate, LoadReport
 from tallystar.jobs.screening import Verdict, screen_delivery, screen_each
-from tallystar.jobs.staging import stage_files
-from tallystar.plans import quality
-from tallystar.plans.star import Star
-from tallystar.schemas import CUSTOMERS, FACT_SALES, ORDERS, STAGING_ORDERS, STAGING_TABLES, Feed
+from tallystar.jobs.staging import keep_batches, stage_files
+from tallystar.schemas import DIM_DATE, FEEDS, STAGING_ORDERS, STAGING_TABLES, Feed
 from tallystar.session import concurrently
 from tallystar.sources.csv_files import count_lines
 from tallystar.sources.drops import Drop, open_sources
-from tallystar.sources.store import Snapshot, Transaction
+from tallystar.sources.store import Transaction
 from tallystar.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,8 +63,8 @@ class DailyLoad:
 
     Args:
         name: Tells this run from other runs on the same drops.
-        gated: Check the new facts before they are published, and raise `QualityError` instead of
-            publishing any if a check fails. Otherwise failed checks are only reported.
+        gate: The checks that a drop's facts must pass to be published. The other failed checks
+            are only reported.
     """
 
     def __init__(
@@ -74,13 +73,14 @@ class DailyLoad:
         drops: Iterable[Drop],
         retry: RetryPolicy = DEFAULT_RETRY,
         name: str = "",
-        gated: bool = False,
+        gate: Gate = Gate.OFF,
     ):
         drops = sorted(drops)
         self.warehouse = warehouse
         self.retry = retry
-        self.gated = gated
+        self.gate = gate
         self.report = LoadReport()
+        self._last_staged: dict[str, str] = {}
         self._folders = {drop.loaded_at: drop.folder for drop in drops}
         self._identity = [name, *(f"{drop.folder} at {drop.loaded_at}" for drop in drops)]
         if len(self._folders) < len(drops):
@@ -99,9 +99,9 @@ class DailyLoad:
         """
         steps = [] if self.warehouse.is_defined else [self.warehouse.define]
         progress = self._progress()
-        # A run that its gate has stopped must read the source again, which may be corrected now.
-        if progress.get("stored") == "dimensions" and not self.gated:
+        if progress.get("stored") == "dimensions":
             self.report.verdict = Verdict.from_json(progress["verdict"])
+            self._last_staged = progress["last_staged"]
         else:
             steps += [self._stage, self._load_dimensions]
         if not dimensions_only:
@@ -121,16 +121,14 @@ class DailyLoad:
                 return stage_files(changes, feed, {at: each[feed] for at, each in sources.items()})
 
             changes.marks.pop(_PROGRESS, None)
-            on_orders, on_customers, counts = concurrently(
-                spark,
-                [
-                    partial(stage, ORDERS),
-                    partial(stage, CUSTOMERS),
-                    partial(count_lines, spark, files),
-                ],
-            )
+            steps = [partial(count_lines, spark, files), *(partial(stage, feed) for feed in FEEDS)]
+            counts, *verdicts = concurrently(spark, steps)
         self.report.line_counts = {file.path: n for file, n in zip(files, counts, strict=True)}
-        self.report.verdict = on_presence | on_orders | on_customers
+        self.report.verdict = on_presence
+        for feed, verdict in zip(FEEDS, verdicts, strict=True):
+            self.report.verdict |= verdict
+            if verdict.accepted:
+                self._last_staged[feed.file_name] = max(verdict.accepted).isoformat()
 
     def _load_dimensions(self) -> None:
         verdict = self.report.verdict
@@ -141,23 +139,37 @@ class DailyLoad:
             delivery, on_content = screen_delivery(*staged)
             self.report.verdict = verdict | on_content
             if self.report.verdict.accepted:
-                loading.load_dimensions(changes, delivery)
-                self._note(changes, "dimensions")
+                spans = filter(all, loading.load_dimensions(changes, delivery).spans)
+                listed = [[day.isoformat() for day in span] for span in spans]
+                self._note(changes, "dimensions", before=changes.base.version, spans=listed)
 
     def _load_facts(self) -> None:
-        if not (batches := self.report.verdict.accepted):
-            return
+        report = self.report
         with self.warehouse.transaction() as changes:
-            orders = changes.read(STAGING_ORDERS)
-            self.report.fact_rows = loading.replace_facts(changes, orders, batches)
-            self.report.failed_checks = _failed_checks(changes, {at.date() for at in batches})
-            if self.gated and self.report.failed_checks:
-                raise QualityError.listing(self.report.failed_checks)
-            self._note(changes, "facts")
+            if report.verdict.accepted:
+                orders, growth = changes.read(STAGING_ORDERS), self._calendar_growth()
+                report = loading.load_checked_facts(
+                    changes, orders, report.verdict, growth, self.gate
+                )
+                self._note(changes, "facts")
+            # Loaded one by one, each drop would have replaced the one before in staging.
+            for feed in FEEDS:
+                if last := self._last_staged.get(feed.file_name):
+                    keep_batches(changes, feed, [datetime.fromisoformat(last)])
+        self.report = replace(report, line_counts=self.report.line_counts)
+
+    def _calendar_growth(self) -> CalendarGrowth:
+        progress = self._progress()
+        spans = [tuple(map(date.fromisoformat, span)) for span in progress["spans"]]
+        return CalendarGrowth(self.warehouse.snapshot_at(progress["before"]).read(DIM_DATE), spans)
 
-    def _note(self, changes: Transaction, stored: str) -> None:
-        verdict = self.report.verdict.to_json()
-        changes.marks[_PROGRESS] = {"run": self._identity, "verdict": verdict, "stored": stored}
+    def _note(self, changes: Transaction, stored: str, **details: object) -> None:
+        changes.marks[_PROGRESS] = details | {
+            "run": self._identity,
+            "verdict": self.report.verdict.to_json(),
+            "last_staged": self._last_staged,
+            "stored": stored,
+        }
 
     def _progress(self) -> dict:
         progress = self.warehouse.snapshot().marks.get(_PROGRESS, {})
@@ -171,7 +183,7 @@ def run_daily_load(
     loaded_at: datetime,
     prefix: str = "",
     retry: RetryPolicy = DEFAULT_RETRY,
-    gated: bool = False,
+    gate: Gate = Gate.OFF,
 ) -> LoadReport:
     """Load the `orders.csv` and `customers.csv` of a folder into the warehouse at `location`.
 
@@ -181,21 +193,14 @@ def run_daily_load(
     if loaded_at.tzinfo is not None:
         loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
     warehouse, drop = Warehouse(spark, location, prefix), Drop(loaded_at, source_folder)
-    return DailyLoad(warehouse, [drop], retry, gated=gated).run()
+    return DailyLoad(warehouse, [drop], retry, gate=gate).run()
 
 
 def load_drops(
-    warehouse: Warehouse, drops: Iterable[Drop], retry: RetryPolicy = DEFAULT_RETRY
+    warehouse: Warehouse,
+    drops: Iterable[Drop],
+    retry: RetryPolicy = DEFAULT_RETRY,
+    gate: Gate = Gate.OFF,
 ) -> LoadReport:
     """Run the daily job for a backlog of drops."""
-    return DailyLoad(warehouse, drops, retry).run()
-
-
-def _failed_checks(stored: Snapshot, days: Iterable[date]) -> list[str]:
-    """Check the new days' facts only: the others have not changed since they were checked."""
-    new_facts = stored.read(FACT_SALES, days)
-    checks = quality.fact_checks(new_facts)
-    if stored.partitions(FACT_SALES):
-        checks = checks.filter("check_name <> 'not_empty'")
-    keys = quality.foreign_key_checks(Star(stored).with_table(FACT_SALES, new_facts))
-    return quality.failures(checks, keys)
+    return DailyLoad(warehouse, drops, retry, gate=gate).run()

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
+from enum import Enum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.functions.dates import any_unreadable, in_batches
+from tallystar.jobs.checking import CHECKS, KEY_CHECKS, CalendarGrowth, check_days, record_checks
 from tallystar.jobs.screening import Delivery, Verdict, screen_dates, screen_delivery, screen_ids
-from tallystar.plans import dimensions, facts, quality
+from tallystar.plans import dimensions, facts
 from tallystar.plans.star import TableSource
 from tallystar.schemas import (
     CUSTOMER,
@@ -35,14 +36,22 @@ log = logging.getLogger(__name__)
 _VERSIONED = "versioned_entities"
 
 
+class Gate(Enum):
+    """The checks that a batch's own facts must pass to be published. Its dimension rows stay."""
+
+    OFF = ()
+    FOREIGN_KEYS = KEY_CHECKS
+    ALL = CHECKS
+
+
 @dataclass
 class LoadReport:
     """What became of the batches of a load.
 
     Attributes:
-        verdict: Which batches were loaded, and why the others changed no dimension or fact.
+        verdict: Which batches were loaded, and why the others were not.
         fact_rows: How many facts were written.
-        failed_checks: The quality checks that failed after loading. They remove nothing.
+        failed_checks: The checks of all facts that failed after each day. They remove nothing.
         line_counts: The lines after the header of each source file, by path.
     """
 
@@ -64,33 +73,70 @@ class LoadReport:
             log.warning("Quality checks failed: %s", "; ".join(self.failed_checks))
 
 
-def catch_up(store: Store, orders: DataFrame, customers: DataFrame) -> LoadReport:
-    """Apply any number of staged batches to a warehouse in one commit, then check the facts."""
-    with store.transaction() as changes:
-        report = merge_batches(changes, orders, customers)
-    report.failed_checks = quality.failures(quality.fact_checks(store.read(FACT_SALES)))
+def catch_up(
+    store: Store, orders: DataFrame, customers: DataFrame, gate: Gate = Gate.OFF
+) -> LoadReport:
+    """Apply any number of staged batches to a warehouse in one commit, and check each day."""
+    delivery, verdict = screen_delivery(orders, customers)
+    report = LoadReport(verdict)
+    if verdict.accepted:
+        with store.transaction() as changes:
+            growth = load_dimensions(changes, delivery)
+            report = load_checked_facts(changes, orders, verdict, growth, gate)
     report.log()
     return report
 
 
 def merge_batches(changes: Transaction, orders: DataFrame, customers: DataFrame) -> LoadReport:
-    """Write the dimensions and then the facts of all batches that have no fault."""
+    """Write the dimensions and then the facts of all batches that have no fault, unchecked."""
     delivery, verdict = screen_delivery(orders, customers)
+    if not verdict.accepted:
+        return LoadReport(verdict)
     load_dimensions(changes, delivery)
     return LoadReport(verdict, replace_facts(changes, orders, verdict.accepted))
 
 
-def load_dimensions(changes: Transaction, delivery: Delivery) -> None:
+def load_dimensions(changes: Transaction, delivery: Delivery) -> CalendarGrowth:
     """Write all four dimensions, side by side."""
-    concurrently(
+    calendar = changes.read(DIM_DATE)
+    spans, *_ = concurrently(
         changes.spark,
         [
+            delivery.calendar_spans,
             lambda: _write_calendar(changes, delivery.spans),
             lambda: write_entity(changes, delivery.seen[CUSTOMER], CUSTOMER),
             lambda: write_entity(changes, delivery.seen[PRODUCT], PRODUCT),
             lambda: load_geography(changes, delivery.orders),
         ],
     )
+    return CalendarGrowth(calendar, spans)
+
+
+def load_checked_facts(
+    changes: Transaction, orders: DataFrame, verdict: Verdict, growth: CalendarGrowth, gate: Gate
+) -> LoadReport:
+    """Write the facts of the accepted batches, check every day and record the results.
+
+    The day of a batch that the gate refuses falls back to its previous batch, or to the facts that
+    it had before. The other days are not held up.
+    """
+    applied = due = verdict.accepted
+    results = []
+    while last_of_day := {batch.date(): batch for batch in sorted(verdict.accepted)}:
+        if due:
+            replace_facts(changes, orders, due, applied=applied)
+        results, faults = check_days(changes, last_of_day, growth), {}
+        for result in results:
+            if result.is_own_fault and result.check_name in gate.value:
+                faults.setdefault(result.load_date, []).append(str(result))
+        if not faults:
+            record_checks(changes, results)
+            break
+        changes.revert_partitions(FACT_SALES, faults)
+        verdict |= Verdict.reach((), {last_of_day[day]: "; ".join(faults[day]) for day in faults})
+        due, results = [batch for batch in verdict.accepted if batch.date() in faults], []
+    written = sum(result.new_rows for result in results if result.check_name == "not_empty")
+    return LoadReport(verdict, written, [str(result) for result in results if not result.passed])
 
 
 def load_calendar(changes: Transaction, orders: DataFrame) -> Verdict:
@@ -115,10 +161,17 @@ def load_entity(changes: Transaction, staged: DataFrame, entity: Entity) -> Verd
 
 def write_entity(changes: Transaction, seen: DataFrame, entity: Entity) -> None:
     """Apply staged rows that are known to hold each id once per batch, and no null id."""
+    stored = changes.read(entity.dimension)
+    changes.replace(entity.dimension, updated_members(changes, stored, seen, entity))
+
+
+def updated_members(
+    changes: Transaction, stored: DataFrame, seen: DataFrame, entity: Entity
+) -> DataFrame:
+    """What such staged rows make of a dimension, or of a part of it that has all their ids."""
     is_versioned = entity in _versioned(changes)
     update = dimensions.add_versions if is_versioned else dimensions.overwrite_attributes
-    stored, last_key = changes.read(entity.dimension), changes.last_key(entity.key)
-    changes.replace(entity.dimension, update(stored, seen, entity, last_key))
+    return update(stored, seen, entity, changes.last_key(entity.key))
 
 
 def keep_history(changes: Transaction, entities: Iterable[Entity] = ENTITIES) -> None:
@@ -153,15 +206,13 @@ def load_facts(
     changes: Transaction, orders: DataFrame, keys_from: TableSource | None = None
 ) -> Verdict:
     """Load the facts of all batches in which no matching line has an unreadable date."""
-    unreadable = orders.filter(any_unreadable(ORDERS.date_columns))
-    matching = facts.resolve(unreadable, keys_from or changes).filter(facts.is_matched())
-    counts = (
-        orders.selectExpr(LOADED_AT, "0 AS faults")
-        .unionByName(matching.selectExpr(LOADED_AT, "1 AS faults"))
-        .groupBy(LOADED_AT)
-        .agg(F.sum("faults"))
-    )
-    verdict = Verdict.from_counts(counts, "matching order lines have unreadable dates")
+    unreadable = dict(dimensions.date_spans(orders).select(LOADED_AT, "unreadable").collect())
+    verdict = Verdict.reach(unreadable, {})
+    if doubtful := [batch for batch, count in unreadable.items() if count]:
+        lines = orders.filter(in_batches(doubtful) & any_unreadable(ORDERS.date_columns))
+        matching = facts.resolve(lines, keys_from or changes).filter(facts.is_matched())
+        counts = matching.groupBy(LOADED_AT).count()
+        verdict |= Verdict.from_counts(counts, "matching order lines have unreadable dates")
     replace_facts(changes, orders, verdict.accepted, keys_from)
     return verdict
 
@@ -171,6 +222,7 @@ def replace_facts(
     orders: DataFrame,
     batches: Collection[datetime],
     keys_from: TableSource | None = None,
+    applied: Collection[datetime] = (),
 ) -> int:
     """Replace the facts of each batch's day with its matching lines; return the new facts' count.
 
@@ -180,11 +232,12 @@ def replace_facts(
     Args:
         keys_from: Where the dimensions are. By default they are those of `changes`, which are
             taken to be up to date with all the batches.
+        applied: Further batches that were applied to those dimensions in the same pass.
     """
     last_of_day = {batch.date(): batch for batch in sorted(batches)}
     lines = orders.filter(in_batches(last_of_day.values()))
     if keys_from is None:
-        resolved = facts.resolve(lines, changes, applied=batches, versioned=_versioned(changes))
+        resolved = facts.resolve(lines, changes, {*batches, *applied}, _versioned(changes))
     else:
         resolved = facts.resolve(lines, keys_from)
     return changes.replace_partitions(FACT_SALES, facts.to_facts(resolved), last_of_day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -85,6 +85,11 @@ class Delivery:
     spans: DataFrame
     seen: dict[Entity, DataFrame]
 
+    def calendar_spans(self) -> list[tuple[date, date | None, date | None]]:
+        """The load day of each batch, with its first and last day."""
+        spans = self.spans.select(F.to_date(LOADED_AT), "first_day", "last_day")
+        return list(map(tuple, spans.collect()))
+
 
 def screen_each[Given, Opened](
     inputs: Mapping[datetime, Given], attempt: Callable[[Given], Opened]

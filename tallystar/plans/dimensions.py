@@ -101,12 +101,16 @@ def overwrite_attributes(
 def add_versions(dimension: DataFrame, seen: DataFrame, entity: Entity, last_key: int) -> DataFrame:
     """Type 2: every change closes the id's current row and opens a version with a new key.
 
-    Sightings that are not later than the current row are history already and are skipped, so
-    applying the same batches again changes nothing. An id's timeline has one row per batch.
+    A batch that is loaded again amends the versions that it opened itself, which keep their keys.
+    Its other sightings that are not later than the current row are history already and are
+    skipped. So applying the same batches again changes nothing. An id's timeline has one row per
+    batch.
 
     Args:
         seen: `_loaded_at`, id and attributes; one row per batch and non-null id.
     """
+    own_versions = seen.select(entity.id, F.col(LOADED_AT).alias("valid_from"), *entity.attributes)
+    dimension = checkpoint(overwrite_matches(dimension, own_versions, [entity.id, "valid_from"]))
     current = dimension.filter("is_current")
     state = (entity.id, f"struct({', '.join(entity.attributes)}) AS attributes")
     stored = current.selectExpr(*state, "valid_from", "true AS stored")

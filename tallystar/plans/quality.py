@@ -37,13 +37,7 @@ def foreign_key_checks(star: Star) -> DataFrame:
     """
     names = [link.fact_key for link in FOREIGN_KEYS]
     used = star.facts.unpivot([], names, "key_column", "key").groupBy("key_column", "key").count()
-    known = stack(
-        star.dimension(link).rows.selectExpr(
-            f"'{link.fact_key}' AS key_column", f"{link.fact_key} AS key", "true AS known"
-        )
-        for link in FOREIGN_KEYS
-    )
-    unmatched = used.join(known, ["key_column", "key"], "left").filter("known IS NULL")
+    unmatched = used.join(known_keys(star), ["key_column", "key"], "left").filter("known IS NULL")
     every_column = literal_rows(
         used.sparkSession, "key_column string, count bigint", [(name, 0) for name in names]
     )
@@ -60,6 +54,16 @@ def foreign_key_checks(star: Star) -> DataFrame:
     )
 
 
+def known_keys(star: Star) -> DataFrame:
+    """`key_column`, `key` and the flag `known` for every value that a foreign key may have."""
+    return stack(
+        star.dimension(link).rows.selectExpr(
+            f"'{link.fact_key}' AS key_column", f"{link.fact_key} AS key", "true AS known"
+        )
+        for link in FOREIGN_KEYS
+    )
+
+
 def fact_alerts(star: Star) -> DataFrame:
     """One row per fact and failed check; all foreign keys together are the check `orphan_key`."""
     links = [link.as_flag() for link in FOREIGN_KEYS]

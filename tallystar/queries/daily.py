@@ -1,4 +1,4 @@
-"""The archived drops, loaded into an empty warehouse in each of the ways there are."""
+"""The archived drops, loaded into a warehouse in each of the ways there are."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import total
 from tallystar.functions.dates import day_of_key
+from tallystar.jobs.checking import CHECK_HISTORY
 from tallystar.jobs.daily import DailyLoad, RetryPolicy, load_drops, run_daily_load
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
 from tallystar.plans.drop_checks import drop_faults
@@ -17,14 +18,14 @@ from tallystar.plans.facts import MEASURES
 from tallystar.plans.marts import MONTHLY_SALES
 from tallystar.plans.star import Star, customer, place, product
 from tallystar.queries.scratch import new_store, new_warehouse, restored_drops
-from tallystar.schemas import CUSTOMER, PLACE, PRODUCT
+from tallystar.schemas import CUSTOMER, PLACE, PRODUCT, STAR_TABLES
 from tallystar.session import concurrently, scratch_folder
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop
 from tallystar.sources.extract import Extract
 from tallystar.sources.files import FileSystem
 from tallystar.streaming.drops import watch_drops
-from tallystar.warehouse import Warehouse
+from tallystar.warehouse import Warehouse, copy_tables
 
 # Somebody is waiting for these runs, so a failed step is tried again at once.
 RETRY = RetryPolicy(delay_seconds=0)
@@ -61,6 +62,20 @@ def daily_load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view(MONTHLY_SALES.name)
 
 
+def daily_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on the filled warehouse; the checks of all its facts after each drop."""
+    warehouse = new_warehouse(spark)
+    drops, _ = concurrently(
+        spark,
+        [
+            partial(restored_drops, spark, data_dir),
+            partial(copy_tables, Extract(spark, data_dir), warehouse, STAR_TABLES),
+        ],
+    )
+    load_drops(warehouse, drops, RETRY)
+    return warehouse.read(CHECK_HISTORY)
+
+
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the last sound drop is stopped before its facts, resumed and rerun.
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.jobs.loading import write_entity
+from tallystar.jobs.loading import updated_members
+from tallystar.jobs.portions import Portion
 from tallystar.schemas import CUSTOMER, LOADED_AT, STAGING_CUSTOMERS, Table
 from tallystar.session import concurrently, materialize
 from tallystar.sources.store import Store, Transaction
@@ -24,24 +23,29 @@ def start_customer_upsert(
     """Upsert arriving records into the dimension, so that a late record never undoes a newer one.
 
     The record with the greatest `_loaded_at` wins. Ties go to the greatest name and then the
-    greatest segment, which makes the outcome independent of the order of arrival.
+    greatest segment, which makes the outcome independent of the order of arrival. A micro-batch
+    rewrites only the key buckets of its own customers.
     """
     keyed = records.filter(F.isnotnull(CUSTOMER.id))
     return start_transactional(keyed, store, "customer_upsert", _apply, interval)
 
 
 def _apply(changes: Transaction, batch: DataFrame) -> None:
-    stored = changes.read(NEWEST_RECORDS)
-    rivals = stored.join(batch.select(CUSTOMER.id).distinct(), CUSTOMER.id, "left_semi")
-    winner = F.max(F.struct(LOADED_AT, *CUSTOMER.attributes)).alias("winner")
-    winners = materialize(
-        batch.unionByName(rivals).groupBy(CUSTOMER.id).agg(winner).select(CUSTOMER.id, "winner.*")
-    )
-    unconcerned = stored.join(winners, CUSTOMER.id, "left_anti")
+    arrived = materialize(_winners(batch))
+    tables = NEWEST_RECORDS, CUSTOMER.dimension
+    newest, members = (Portion.concerning(changes, t, arrived, [CUSTOMER.id]) for t in tables)
+    rivals = newest.read().join(arrived, CUSTOMER.id, "left_semi")
+    winners = materialize(_winners(arrived.unionByName(rivals)))
+    unconcerned = newest.read().join(winners, CUSTOMER.id, "left_anti")
     concurrently(
         changes.spark,
         [
-            partial(changes.replace, NEWEST_RECORDS, unconcerned.unionByName(winners)),
-            partial(write_entity, changes, winners, CUSTOMER),
+            lambda: newest.replace(unconcerned.unionByName(winners)),
+            lambda: members.replace(updated_members(changes, members.read(), winners, CUSTOMER)),
         ],
     )
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(LOADED_AT, *CUSTOMER.attributes)).alias("winner")
+    return records.groupBy(CUSTOMER.id).agg(winner).select(CUSTOMER.id, "winner.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.jobs.daily import DEFAULT_RETRY, DailyLoad, RetryPolicy
-from tallystar.jobs.loading import LoadReport
+from tallystar.jobs.loading import Gate, LoadReport
 from tallystar.sources.drops import DROP_FOLDER_PATTERN, Drop
 from tallystar.streaming.inbox import FILE_STREAM_OPTIONS
 from tallystar.streaming.sink import start_query
@@ -24,13 +24,14 @@ def watch_drops(
     interval: str | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     on_report: Callable[[LoadReport], object] | None = None,
+    gate: Gate = Gate.OFF,
 ) -> StreamingQuery:
     """Load each drop that is moved, as a whole, to `landing/YYYY-MM-DD`, exactly once.
 
     The stream carries file names only. The files are read by the daily load, which binds each
     file's columns by its own header; a CSV stream would bind them by position. Drops that arrive
     together are one run of it. A broken drop is named in the run's report, which is logged and
-    passed to `on_report`, and does not stop the stream.
+    passed to `on_report`, and does not stop the stream. Nor does one that the `gate` refuses.
     """
     days = (
         warehouse.spark.readStream.format("binaryFile")
@@ -42,7 +43,7 @@ def watch_drops(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         drops = [Drop.dated(f"{landing}/{day}") for (day,) in batch.distinct().collect()]
-        load = DailyLoad(warehouse, drops, retry, name=f"micro-batch {batch_id}")
+        load = DailyLoad(warehouse, drops, retry, f"micro-batch {batch_id}", gate)
         if load.has_finished:
             return
         report = load.run()

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tallystar.errors import QualityError
 from tallystar.jobs import loading
+from tallystar.jobs.checking import CHECK_HISTORY
 from tallystar.jobs.daily import DailyLoad, RetryPolicy, load_drops, run_daily_load
+from tallystar.jobs.loading import Gate
 from tallystar.jobs.quarantine import OUTCOMES, QUARANTINE, load_with_quarantine
 from tallystar.jobs.staging import refresh_staging
 from tallystar.schemas import (
@@ -18,6 +19,7 @@ from tallystar.schemas import (
     FACT_SALES,
     ORDERS,
     STAGING_ORDERS,
+    STAGING_TABLES,
     STAR_TABLES,
 )
 from tallystar.sources.archive import Archive
@@ -46,8 +48,8 @@ def run(warehouse, folder, loaded_at):
 def fail_fact_load(monkeypatch, times):
     real, attempts = loading.replace_facts, []
 
-    def flaky(*arguments):
-        attempts.append(real(*arguments))
+    def flaky(*arguments, **options):
+        attempts.append(real(*arguments, **options))
         if len(attempts) <= times:
             raise ConnectionError
         return attempts[-1]
@@ -78,21 +80,23 @@ def test_broken_drops_are_reported_and_change_no_dimension_or_fact(spark, wareho
 
 def test_a_backlog_ends_like_its_drops_loaded_one_by_one(spark, warehouse, tmp_path):
     early_bird, renamed = {"customer_id": "C2"}, {"product_name": "Renamed", "region": "South"}
-    write_drop(tmp_path / "the shop's/2025-01-05", [{}, early_bird, {"city": None}])
+    # Only the last drop brings this day into the calendar.
+    shipped_early, ordered_early = {"ship_date": "2024-12-31"}, {"order_date": "2024-12-30"}
+    write_drop(tmp_path / "the shop's/2025-01-05", [{}, early_bird, {"city": None}, shipped_early])
     write_drop(tmp_path / "the shop's/2025-01-06", [{"sales": "?"}], [("C3", "Cy", "Trade")])
-    later_lines = [renamed | line for line in (early_bird, {"customer_id": "C3"})]
+    later_lines = [renamed | line for line in (early_bird | ordered_early, {"customer_id": "C3"})]
     write_drop(tmp_path / "the shop's/2025-01-07", later_lines, [("C2", "Bob", "")])
     drops = list_drops(spark, str(tmp_path / "the shop's"))
 
     report = load_drops(warehouse, drops, AT_ONCE)
-    assert (report.verdict.accepted, report.fact_rows) == ({batch(5), batch(7)}, 3)
-    assert list(report.line_counts.values()) == [3, 1, 1, 1, 2, 1]
-    assert bag(warehouse.read(STAGING_ORDERS), "_loaded_at").keys() == {(batch(5),), (batch(7),)}
+    assert (report.verdict.accepted, report.fact_rows) == ({batch(5), batch(7)}, 4)
+    assert list(report.line_counts.values()) == [4, 1, 1, 1, 2, 1]
+    assert report.failed_checks == ["2025-01-05 ship_date_key: 1 rows, 1 new"]
 
     one_by_one = Warehouse(spark, str(tmp_path / "other"), f"other_{warehouse.prefix}")
-    for drop in drops:
-        load_drops(one_by_one, [drop], AT_ONCE)
-    for table in STAR_TABLES:
+    reports = [load_drops(one_by_one, [drop], AT_ONCE) for drop in drops]
+    assert [line for each in reports for line in each.failed_checks] == report.failed_checks
+    for table in (*STAGING_TABLES, *STAR_TABLES, CHECK_HISTORY):
         found, expected = (each.read(table).drop("sale_key") for each in (warehouse, one_by_one))
         assert bag(found) == bag(expected)
 
@@ -116,14 +120,27 @@ def test_a_refused_file_leaves_staging_as_it_was(store, tmp_path):
 def test_all_failed_checks_are_reported_together_and_remove_nothing(warehouse, tmp_path):
     lines = [{"sales": "-1"}, {"ship_date": "2024-12-31"}]
     report = run(warehouse, write_drop(tmp_path / "drop", lines), batch(5))
-    names = [line.partition(",")[0] for line in report.failed_checks]
-    assert names == ["check_name=negative_sales", "key_column=ship_date_key"]
+    names = "negative_sales", "ship_date_key"
+    assert report.failed_checks == [f"2025-01-05 {name}: 1 rows, 1 new" for name in names]
     assert warehouse.read(FACT_SALES).count() == 2
 
 
+def test_an_old_fault_is_reported_without_a_rescan_until_it_is_withdrawn(warehouse, tmp_path):
+    run(warehouse, write_drop(tmp_path / "faulty", [{"sales": "-1"}]), batch(5))
+    for file in warehouse.read(FACT_SALES).inputFiles():
+        # Deliberately corrupted, so that reading the old day again would fail.
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable")
+    clean = write_drop(tmp_path / "clean")
+    failed = run(warehouse, clean, batch(6)).failed_checks
+    assert failed == ["2025-01-06 negative_sales: 1 rows, 0 new"]
+    with warehouse.transaction() as changes:
+        changes.delete_partitions(FACT_SALES, [batch(5).date()])
+    assert run(warehouse, clean, batch(7)).ok
+
+
 def test_a_rerun_without_records_clears_its_day_and_no_other(warehouse, tmp_path):
     full, empty = write_drop(tmp_path / "full"), write_drop(tmp_path / "empty", [], [])
-    assert run(warehouse, empty, batch(4)).failed_checks == ["check_name=not_empty, row_count=0"]
+    assert run(warehouse, empty, batch(4)).failed_checks == ["2025-01-04 not_empty: 0 rows, 0 new"]
     run(warehouse, full, batch(5))
     run(warehouse, full, batch(6))
     still_the_sixth_in_utc = datetime(2025, 1, 7, 1, tzinfo=timezone(timedelta(hours=5)))
@@ -192,8 +209,8 @@ def test_a_record_that_ends_before_its_customer_is_unmatched(spark, store, tmp_p
 
 def test_a_gated_load_publishes_no_facts_until_the_source_is_corrected(warehouse, tmp_path):
     drops = [Drop(batch(5), write_drop(tmp_path / "drop", [{}, {"ship_date": "2024-12-31"}]))]
-    with pytest.raises(QualityError, match="ship_date_key"):
-        DailyLoad(warehouse, drops, AT_ONCE, gated=True).run()
+    report = load_drops(warehouse, drops, AT_ONCE, Gate.ALL)
+    assert not report.ok and "ship_date_key" in report.verdict.refusals[0].reason
     assert warehouse.read(FACT_SALES).isEmpty()
     write_drop(tmp_path / "drop")
-    assert DailyLoad(warehouse, drops, AT_ONCE, gated=True).run().fact_rows == 1
+    assert load_drops(warehouse, drops, AT_ONCE, Gate.ALL).fact_rows == 1

@@ -7,6 +7,7 @@ import pytest
 
 from tallystar.functions.dates import in_batches
 from tallystar.jobs import loading, rejects
+from tallystar.jobs.loading import Gate
 from tallystar.jobs.screening import Refusal
 from tallystar.plans import quality
 from tallystar.plans.constraints import constraint_checks
@@ -50,10 +51,10 @@ def apply(store, load, *arguments):
         return load(changes, *arguments)
 
 
-def merge(store, *lines):
+def merge(store, *lines, gate=Gate.OFF):
     orders = staged_orders(store.spark, *lines)
     customers = staged_customers(store.spark, ("C1", "Ann", "Retail", batch(1)))
-    return loading.catch_up(store, orders, customers)
+    return loading.catch_up(store, orders, customers, gate)
 
 
 def test_all_batches_at_once_equal_one_batch_after_another(spark, awkward):
@@ -152,7 +153,22 @@ def test_a_reload_replaces_on_the_same_day_and_adds_a_copy_on_another(store):
 def test_a_batch_without_matches_still_clears_its_day(store):
     assert merge(store, {}).failed_checks == []
     report = merge(store, {"customer_id": "unknown"})
-    assert report.failed_checks == ["check_name=not_empty, row_count=0"]
+    assert report.failed_checks == ["2025-01-05 not_empty: 0 rows, 0 new"]
+
+
+def test_the_gate_holds_back_only_the_batches_with_orphans(store):
+    orphan = {"ship_date": "2024-12-31"}
+    loads = [
+        (batch(5), [{"sales": Decimal(-1)}]),
+        (batch(5, hour=9), [{}, orphan]),
+        (batch(6), [{}, orphan]),
+        (batch(7), [{"order_date": "2024-12-30"}, orphan]),
+    ]
+    lines = [line | {"_loaded_at": at} for at, own in loads for line in own]
+    report = merge(store, *lines, gate=Gate.FOREIGN_KEYS)
+    assert [refusal.loaded_at for refusal in report.verdict.refusals] == [batch(5, 9), batch(6)]
+    assert bag(store.read(FACT_SALES), "_loaded_at") == bag([(batch(5),), *[(batch(7),)] * 2])
+    assert report.fact_rows == 3
 
 
 def test_an_unreadable_date_refuses_facts_only_on_a_matching_line(spark, store):
@@ -233,3 +249,12 @@ def test_an_ordinary_load_does_not_overwrite_a_history(spark, with_customers):
     versions = with_customers.read(DIM_CUSTOMER).filter("customer_id = 'C1'")
     expected = [("Retail", False), ("1", False), ("2", True)]
     assert bag(versions, "segment", "is_current") == bag(expected)
+
+
+def test_a_corrected_rerun_amends_the_version_that_its_batch_opened(spark, with_customers):
+    for segment in ("Tarde", "Trade"):
+        staged = staged_customers(spark, ("C1", "Ann", segment, batch(1)))
+        apply(with_customers, loading.load_history, staged, CUSTOMER)
+    versions = with_customers.read(DIM_CUSTOMER).filter("customer_id = 'C1'")
+    expected = [(7, "Retail", False), (10, "Trade", True)]
+    assert bag(versions, "customer_key", "segment", "is_current") == bag(expected)

@@ -14,7 +14,7 @@ from tallystar.schemas import DIM_CUSTOMER, FACT_SALES, STAGING_ORDERS
 from tallystar.sources.extract import Extract
 from tallystar.sources.store import Store
 from tallystar.streaming import orders, sink
-from tallystar.streaming.customers import start_customer_upsert
+from tallystar.streaming.customers import NEWEST_RECORDS, start_customer_upsert
 from tallystar.streaming.drops import watch_drops
 from tallystar.streaming.facts import ALERTS, start_monthly_sales, start_quality_alerts
 from tallystar.streaming.inbox import read_inbox, replay
@@ -153,3 +153,13 @@ def test_a_replay_shows_every_row_once_in_two_runs(spark, store, tmp_path, files
     replay(extract, STAGING_ORDERS, start)
     first, second = batches
     assert first and second and first + second == bag(rows)
+
+
+def test_a_one_row_micro_batch_rewrites_one_bucket_of_each_table(spark, store, feed):
+    start = partial(start_customer_upsert, store=store)
+    feed(start, staged_customers(spark, *((f"C{n}", "old", "", batch(1)) for n in range(100))))
+    before = store.snapshot()
+    feed(start, staged_customers(spark, ("C7", "new", "", batch(2))))
+    for table in (DIM_CUSTOMER, NEWEST_RECORDS):
+        assert store.snapshot().read_unshared(table, before).count() < 30
+        assert bag(store.read(table), "customer_name") == bag([("old",)] * 99 + [("new",)])
