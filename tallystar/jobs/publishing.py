@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.amounts import total_or_zero
 from tallystar.operators.frames import stack
 from tallystar.operators.layout import is_grouped
+from tallystar.operators.lookup import Dimension, lookup
 from tallystar.plans.marts import CUSTOMER_LTV, MARTS, MONTHLY_SALES, Mart
 from tallystar.plans.quality import audit_loads
 from tallystar.plans.star import Star, TableSource
@@ -24,6 +25,8 @@ HELD_FACTS = Table(
     partition_by=("load_date",),
 )
 
+_LTV_INPUTS = "sale_key order_id order_date_key customer_key quantity sales profit".split()
+
 
 def publish_checked_loads(changes: Transaction, candidates: DataFrame) -> DataFrame:
     """Check each load day of candidate facts before anybody can read it.
@@ -108,7 +111,10 @@ def refresh_customers(changes: Transaction, star: Star, changed_facts: DataFrame
     affected = materialize(changed.select("customer_id").distinct())
     # Stored, so that their true size decides whether they can filter the facts by broadcast.
     customers = materialize(star.read(DIM_CUSTOMER).join(affected, "customer_id", "left_semi"))
-    recomputed = CUSTOMER_LTV.over(star.with_table(DIM_CUSTOMER, customers))
+    keys = Dimension(customers.select("customer_key"), ["customer_key"])
+    their_facts = materialize(lookup(star.facts.select(*_LTV_INPUTS), keys, spread_by="sale_key"))
+    narrowed = star.with_table(DIM_CUSTOMER, customers).with_table(FACT_SALES, their_facts)
+    recomputed = CUSTOMER_LTV.over(narrowed)
     carried = changes.read(CUSTOMER_LTV.table).join(affected, "customer_id", "left_anti")
     changes.replace(CUSTOMER_LTV.table, carried.unionByName(recomputed))
     return affected

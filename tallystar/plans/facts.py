@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import date_key, in_batches, read_date
+from tallystar.functions.dates import any_unreadable, date_key, in_batches, read_date
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.operators.merge import has_key
 from tallystar.operators.ordered import number_rows
@@ -87,6 +87,19 @@ def to_rejects(resolved: DataFrame) -> DataFrame:
     return resolved.filter(~is_matched()).withColumns(flags).drop(*MISS_FLAGS)
 
 
+def sort_out(orders: DataFrame, dimensions: TableSource) -> DataFrame:
+    """`FACT_INPUTS` of every line, and as `reject` the whole line if it cannot become a fact.
+
+    Only rejects need their descriptive columns, so the other lines travel without them. A reject's
+    `reason` lists the failed lookups and unreadable dates.
+    """
+    faults = {flag: F.isnull(key) for key, flag in MISS_FLAGS.items()}
+    faults["unreadable_date"] = any_unreadable(ORDERS.date_columns)
+    reason = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    reject = F.when(F.col("reason") != "", F.struct(*orders.columns, "reason")).alias("reject")
+    return resolve(orders, dimensions).withColumn("reason", reason).select(*FACT_INPUTS, reject)
+
+
 def with_consecutive_keys(orders: DataFrame, last_key: int) -> DataFrame:
     """Add a gap-free `sale_key` that ascends with batch, order and product, nulls last."""
     order = [F.asc_nulls_last(name) for name in (LOADED_AT, "order_id", "product_id")]
@@ -99,25 +112,28 @@ def latest_load_date(facts: DataFrame) -> date | None:
     return facts.agg(F.max("load_date")).first()[0]
 
 
-def without_reloads(facts: DataFrame) -> DataFrame:
-    """The facts without those that merely repeat a fact of an earlier load.
+def reloaded_copies(facts: DataFrame) -> DataFrame:
+    """`sale_key` and `load_date` of the facts that merely repeat a fact of an earlier load.
 
-    Equal facts of one load all stay, since an order may hold a line twice, and so do facts
-    without an order id. The first load of each line is found by grouping, not by a window, so
-    a line with very many copies is reduced before the shuffle. Only the reloaded lines are
-    joined back.
+    Equal facts of one load are no copies, since an order may hold a line twice, and neither are
+    facts without an order id. Only the lines of orders that occur in several loads are compared.
+    Their first load is found by grouping, so a line with very many copies is reduced early.
     """
     bookkeeping = ("sale_key", LOADED_AT, "load_date")
-    lines = facts.withColumn("_line", F.struct(*(c for c in facts.columns if c not in bookkeeping)))
-    reloaded = materialize(
-        lines.filter("order_id IS NOT NULL")
-        .groupBy("_line")
-        .agg(F.min(LOADED_AT).alias("_first_load"), F.max(LOADED_AT).alias("_last_load"))
-        .filter("_first_load < _last_load")
-        .drop("_last_load")
-    )
-    return (
-        lookup(lines, Dimension(reloaded, ["_line"]), how="left")
-        .filter(f"_first_load IS NULL OR _first_load = {LOADED_AT}")
-        .select(*facts.columns)
-    )
+    line = F.struct(*(c for c in facts.columns if c not in bookkeeping)).alias("_line")
+    orders = _in_several_loads(facts.filter("order_id IS NOT NULL"), "order_id")
+    suspects = materialize(lookup(facts, orders, spread_by="sale_key").select(*bookkeeping, line))
+    dated = lookup(suspects, _in_several_loads(suspects, "_line"), spread_by="sale_key")
+    return dated.filter(f"{LOADED_AT} > _first_load").select("sale_key", "load_date")
+
+
+def without_reloads(facts: DataFrame) -> DataFrame:
+    """The facts without their `reloaded_copies`."""
+    copies = materialize(reloaded_copies(facts).select("sale_key"))
+    return facts.join(copies, "sale_key", "left_anti").select(*facts.columns)
+
+
+def _in_several_loads(rows: DataFrame, key: str) -> Dimension:
+    loads = F.min(LOADED_AT).alias("_first_load"), F.max(LOADED_AT).alias("_last_load")
+    repeated = rows.groupBy(key).agg(*loads).filter("_first_load < _last_load")
+    return Dimension(materialize(repeated.drop("_last_load")), [key])

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.dates import any_unreadable, read_date
-from tallystar.plans.facts import FACT_INPUTS, MISS_FLAGS, resolve, to_facts
+from tallystar.functions.dates import read_date
+from tallystar.plans.facts import sort_out, to_facts
 from tallystar.plans.star import TableSource
 from tallystar.schemas import FACT_SALES, LOADED_AT, MONEY, ORDERS, STAGING_ORDERS, Table
 from tallystar.session import checkpoint, concurrently, session_settings
@@ -51,24 +51,15 @@ def start_fact_load(
 
     The dimensions are read anew for every micro-batch.
     """
-    faults = {flag: F.isnull(key) for key, flag in MISS_FLAGS.items()}
-    faults["unreadable_date"] = any_unreadable(ORDERS.date_columns)
-    reason = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-    whole_line = F.struct(*STREAM_REJECTS.columns)
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        # Only rejects need their descriptive columns, so accepted lines travel without them.
-        lines = checkpoint(
-            resolve(batch, keys_from)
-            .withColumn("reason", reason)
-            .select(*FACT_INPUTS, F.when(F.expr("reason <> ''"), whole_line).alias("reject"))
-        )
+        lines = checkpoint(sort_out(batch, keys_from))
         facts = to_facts(lines.filter("reject IS NULL"))
         rejects = lines.filter("reject IS NOT NULL").select("reject.*")
         concurrently(
             changes.spark,
             [
-                partial(changes.append, FACT_SALES, facts),
+                partial(changes.append, FACT_SALES, facts, checked=False),
                 partial(changes.append, STREAM_REJECTS, rejects),
             ],
         )

@@ -4,10 +4,17 @@ import re
 
 import pytest
 
+from tallystar.jobs import publishing
+from tallystar.models.recommendations import purchases
+from tallystar.operators.lookup import Dimension, lookup
 from tallystar.operators.merge import absent_rows
+from tallystar.plans import facts as fact_plans
+from tallystar.plans.marts import MONTHLY_SALES, Mart
+from tallystar.plans.star import Star
 from tallystar.queries import ingest, marts, quality, reports
 from tallystar.schemas import FACT_SALES
-from tests.support import bag, facts
+from tallystar.session import materialize
+from tests.support import bag, batch, facts
 
 
 def plan_of(rows, capsys):
@@ -71,3 +78,42 @@ def test_few_incoming_rows_filter_a_large_table_before_it_is_shuffled(spark, cap
     absent = absent_rows(spark.range(-2, 2), spark.range(5_000_000), ["id"])
     assert "BroadcastHashJoin LeftSemi" in plan_of(absent, capsys)
     assert bag(absent) == bag([(-2,), (-1,)])
+
+
+def test_filters_reach_the_scans_through_salted_joins(spark, sample, as_if_large, capsys):
+    star = Star.open(spark, sample)
+    plan = plan_of(purchases(star), capsys)
+    assert "_salt" in plan and "GreaterThan(quantity,0)" in plan
+    assert "EqualTo(year,2023)" in plan_of(MONTHLY_SALES.over(star).filter("year = 2023"), capsys)
+
+
+def test_long_repeated_names_are_not_broadcast_however_small_their_file(spark, capsys):
+    names = materialize(spark.range(30_000).selectExpr("id", "repeat('x', 4000) AS product_name"))
+    rows = spark.range(5_000_000, numPartitions=4)
+    assert "Broadcast" not in plan_of(lookup(rows, Dimension(names, ["id"])), capsys)
+    assert "Broadcast" in plan_of(lookup(rows, Dimension(names.select("id"), ["id"])), capsys)
+
+
+def test_only_the_facts_of_affected_customers_are_aggregated(
+    spark, sample, store, as_if_large, monkeypatch
+):
+    star, aggregated, real = Star.open(spark, sample), [], Mart.over
+
+    def spy(mart, narrowed):
+        aggregated.extend(bag(narrowed.facts, "customer_key"))
+        return real(mart, narrowed)
+
+    monkeypatch.setattr(Mart, "over", spy)
+    changed = materialize(star.facts.limit(5))
+    with store.transaction() as changes:
+        publishing.refresh_customers(changes, star, changed)
+    assert aggregated and set(aggregated) <= bag(changed, "customer_key").keys()
+
+
+def test_only_the_lines_of_reloaded_orders_are_compared(spark, as_if_large):
+    others = ({"order_id": f"other {n}"} for n in range(20))
+    rows = materialize(facts(spark, {}, {"_loaded_at": batch(6)}, *others))
+    copies = fact_plans.reloaded_copies(rows)
+    assert bag(copies, "sale_key") == bag([(2,)])
+    compared = spark.read.parquet(*copies.inputFiles())
+    assert bag(compared, "_line.order_id").keys() == {("O1",)}
