@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +14,27 @@ from tallystar.plans.customer_reports import customer_value
 from tallystar.plans.star import Star
 from tallystar.session import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current customer's group among five; the scaling and the model are saved."""
+
+def customer_clusters(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each current customer's group among five. The model is saved for `models.saved`."""
     customers = customer_value(Star.open(spark, data_dir))
     if customers.isEmpty():
         return customers.withColumn("cluster_id", F.lit(0))
     model = clusters.fit_clusters(customers)
-    model.save(scratch_folder(spark, "customer-clusters"))
+    _save(model, location or scratch_folder(spark, "customer-clusters"))
     return clusters.assign_clusters(model, customers)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Who was expected to order again in the last 180 days, and who did; the model is saved."""
     history = materialize(repeat_purchase.order_history(Star.open(spark, data_dir)))
     cutoff = _last_day_to_learn_from(history)
     model = repeat_purchase.fit_repeat_purchase(history, cutoff)
-    model.save(scratch_folder(spark, "repeat-purchase"))
+    _save(model, location or scratch_folder(spark, "repeat-purchase"))
     return repeat_purchase.score_customers(model, repeat_purchase.customers_at(history, cutoff))
 
 
@@ -44,6 +50,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(history, count=10)
 
 
+def _save(model: MLWritable, location: str) -> None:
+    model.save(location)
+    log.info("The model is saved in %s", location)
+
+
 def _last_day_to_learn_from(events: DataFrame) -> date:
     """One horizon before the latest event. Without events, any day will do."""
     (latest,) = events.agg(F.max("day")).first()
