@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from tallystar.cli import commands
-from tallystar.cli.choices import REPORTS, STREAMS
+from tallystar.cli.choices import GATES, MODELS, REPORTS, STREAMS
 from tallystar.jobs.daily import DEFAULT_RETRY
 from tallystar.sources.jdbc import Database
 
@@ -35,18 +35,21 @@ def build_parser() -> ArgumentParser:
         "--keep-history", action="store_true", help="keep versions of customers and products"
     )
 
-    options = add(commands.load, _warehouse, _retry_delay)
+    options = add(commands.load, _warehouse, _retry_delay, _gate)
     options.add_argument("source", help="the folder with the two files")
     options.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now, in UTC")
-    options.add_argument("--gate", action="store_true", help="publish no facts if a check fails")
 
-    add(commands.backfill, _warehouse, _landing, _days, _retry_delay)
-    add(commands.watch, _warehouse, _landing, _retry_delay, _interval)
+    add(commands.backfill, _warehouse, _landing, _days, _retry_delay, _gate)
+    add(commands.watch, _warehouse, _landing, _retry_delay, _interval, _gate)
     add(commands.validate, _landing, _days, _rows)
     add(commands.quarantine, _warehouse, _landing, _days, _rows)
 
-    options = add(commands.catch_up, _warehouse)
-    options.add_argument("extract", help="a folder with staging tables as Parquet")
+    add(commands.catch_up, _warehouse, _staged, _gate)
+    add(commands.correct, _warehouse, _staged)
+
+    options = add(commands.consolidate, _warehouse)
+    options.add_argument("extract", help="a folder with the other star's tables as Parquet")
+    options.add_argument("--table-prefix", default="", help="what their names start with")
 
     options = add(commands.stream, _warehouse, _interval)
     options.add_argument("job", choices=STREAMS)
@@ -57,6 +60,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("day", type=date.fromisoformat)
 
     add(commands.remove_reloads, _warehouse)
+    add(commands.repair_orphans, _warehouse)
+    add(commands.compact, _warehouse)
     add(commands.check, _warehouse)
 
     options = add(commands.diff, _warehouse, _rows)
@@ -68,6 +73,8 @@ def build_parser() -> ArgumentParser:
     options = add(commands.report, _warehouse, _rows, _output)
     options.add_argument("name", choices=REPORTS)
 
+    add(commands.train, _warehouse, _model)
+    add(commands.score, _warehouse, _model, _rows, _output)
     add(commands.publish, _warehouse, _rows)
     add(commands.export, _warehouse)
 
@@ -88,6 +95,20 @@ def _landing(options: ArgumentParser) -> None:
     options.add_argument("landing", help="a folder of drops named YYYY-MM-DD")
 
 
+def _staged(options: ArgumentParser) -> None:
+    options.add_argument("extract", help="a folder with staging tables as Parquet")
+
+
+def _gate(options: ArgumentParser) -> None:
+    text = "publish no facts of a batch that fails these checks; all of them if none is named"
+    options.add_argument("--gate", choices=GATES, nargs="?", const="all", default="off", help=text)
+
+
+def _model(options: ArgumentParser) -> None:
+    options.add_argument("name", choices=MODELS)
+    options.add_argument("model", help="the folder of the saved model")
+
+
 def _days(options: ArgumentParser) -> None:
     options.add_argument("--since", type=date.fromisoformat, default=date.min, metavar="DAY")
     options.add_argument("--until", type=date.fromisoformat, default=date.max, metavar="DAY")

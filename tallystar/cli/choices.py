@@ -1,4 +1,4 @@
-"""The tables, reports and streaming jobs that commands offer by name."""
+"""The tables, gates, models, reports and streaming jobs that commands offer by name."""
 
 from __future__ import annotations
 
@@ -9,8 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.jobs.checking import CHECK_HISTORY
+from tallystar.jobs.loading import Gate
 from tallystar.jobs.quarantine import OUTCOMES, QUARANTINE
-from tallystar.models import forecast, recommendations, repeat_purchase
+from tallystar.jobs.repairs import REJECTED_CORRECTIONS
+from tallystar.jobs.takeover import SET_ASIDE
+from tallystar.models import forecast, recommendations, repeat_purchase, saved
 from tallystar.plans import (
     customer_reports,
     product_reports,
@@ -30,6 +34,9 @@ SIDE_TABLES = (
     *(mart.table for mart in MARTS),
     QUARANTINE,
     OUTCOMES,
+    CHECK_HISTORY,
+    REJECTED_CORRECTIONS,
+    SET_ASIDE,
     orders.STREAM_REJECTS,
     orders.DISTINCT_LINES,
     orders.WEEKLY_REVENUE,
@@ -37,6 +44,14 @@ SIDE_TABLES = (
     facts.ALERTS,
 )
 
+GATES = {"off": Gate.OFF, "foreign-keys": Gate.FOREIGN_KEYS, "all": Gate.ALL}
+
+# How each model is trained, and how it is applied.
+MODELS = {
+    "clusters": (saved.train_clusters, saved.score_clusters),
+    "repeat-purchases": (saved.train_repeat_purchases, saved.score_repeat_purchases),
+}
+
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     # Sales, customers and products
     "revenue-by-region": sales_reports.ranked_monthly_revenue,

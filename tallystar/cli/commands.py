@@ -8,19 +8,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.cli.choices import REPORTS, SIDE_TABLES, STREAMS
+from tallystar.cli.choices import GATES, MODELS, REPORTS, SIDE_TABLES, STREAMS
 from tallystar.errors import RefusedError
-from tallystar.jobs import daily, loading, publishing
+from tallystar.jobs import daily, loading, publishing, repairs, takeover
 from tallystar.jobs.change_feed import change_counts
 from tallystar.jobs.database_sync import sync_database
 from tallystar.jobs.flat_export import export_flat
 from tallystar.jobs.quarantine import OUTCOMES, load_with_quarantine
 from tallystar.plans import drop_checks, quality
 from tallystar.plans.constraints import constraint_checks
-from tallystar.plans.facts import without_reloads
 from tallystar.plans.marts import MARTS
 from tallystar.plans.star import Star
-from tallystar.schemas import FACT_SALES, STAGING_TABLES, STAR_TABLES
+from tallystar.schemas import FACT_SALES, STAGING_ORDERS, STAGING_TABLES, STAR_TABLES
 from tallystar.session import checkpoint
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop, list_drops
@@ -51,14 +50,14 @@ def load(spark: SparkSession, args: Arguments) -> bool:
     loaded_at = args.loaded_at or datetime.now(UTC)
     retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
     return daily.run_daily_load(
-        spark, args.source, args.location, loaded_at, args.prefix, retry, args.gate
+        spark, args.source, args.location, loaded_at, args.prefix, retry, GATES[args.gate]
     ).ok
 
 
 def backfill(spark: SparkSession, args: Arguments) -> bool:
     """Run the daily job for the dated drops of a landing folder, oldest first."""
     retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
-    return daily.load_drops(_open(spark, args), _drops(spark, args), retry).ok
+    return daily.load_drops(_open(spark, args), _drops(spark, args), retry, GATES[args.gate]).ok
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> bool:
@@ -73,7 +72,8 @@ def quarantine(spark: SparkSession, args: Arguments) -> bool:
 def watch(spark: SparkSession, args: Arguments) -> bool:
     """Load every drop that is new in a landing folder, exactly once."""
     retry, reports = daily.RetryPolicy(delay_seconds=args.retry_delay), []
-    query = watch_drops(_open(spark, args), args.landing, args.interval, retry, reports.append)
+    warehouse, gate = _open(spark, args), GATES[args.gate]
+    query = watch_drops(warehouse, args.landing, args.interval, retry, reports.append, gate)
     query.awaitTermination()
     return all(each.ok for each in reports)
 
@@ -90,7 +90,23 @@ def validate(spark: SparkSession, args: Arguments) -> bool:
 def catch_up(spark: SparkSession, args: Arguments) -> bool:
     """Apply all batches of exported staging tables in one commit."""
     staged = map(Extract(spark, args.extract).read, STAGING_TABLES)
-    return loading.catch_up(_open(spark, args), *staged).ok
+    return loading.catch_up(_open(spark, args), *staged, GATES[args.gate]).ok
+
+
+def correct(spark: SparkSession, args: Arguments) -> bool:
+    """Load exported order lines so that the latest delivery of an order replaces the earlier."""
+    orders = Extract(spark, args.extract).read(STAGING_ORDERS)
+    with _open(spark, args).transaction() as changes:
+        rejected = repairs.replace_orders(changes, orders, keys_from=changes)
+    return not rejected
+
+
+def consolidate(spark: SparkSession, args: Arguments) -> bool:
+    """Merge another outlet's exported star into the warehouse."""
+    branch = takeover.Branch(Extract(spark, args.extract), args.table_prefix)
+    with _open(spark, args).transaction() as changes:
+        print(f"Added {takeover.consolidate(changes, branch)} facts")
+    return True
 
 
 def stream(spark: SparkSession, args: Arguments) -> bool:
@@ -111,9 +127,23 @@ def withdraw(spark: SparkSession, args: Arguments) -> bool:
 
 
 def remove_reloads(spark: SparkSession, args: Arguments) -> bool:
-    """Rewrite the fact table without the facts that repeat one of an earlier load."""
+    """Remove the facts that merely repeat one of an earlier load."""
+    with _open(spark, args).transaction() as changes:
+        repairs.remove_reloads(changes)
+    return True
+
+
+def repair_orphans(spark: SparkSession, args: Arguments) -> bool:
+    """Add placeholder members and missing days, so that all foreign keys hold."""
     with _open(spark, args).transaction() as changes:
-        changes.replace(FACT_SALES, without_reloads(changes.read(FACT_SALES)))
+        repairs.adopt_orphans(changes)
+    return True
+
+
+def compact(spark: SparkSession, args: Arguments) -> bool:
+    """Merge the folders that streams and appends have added to each day of the facts."""
+    with _open(spark, args).transaction() as changes:
+        changes.compact(FACT_SALES)
     return True
 
 
@@ -149,6 +179,20 @@ def report(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def train(spark: SparkSession, args: Arguments) -> bool:
+    """Train a customer model and save it in a new folder."""
+    learn, _ = MODELS[args.name]
+    learn(_star(spark, args), args.model)
+    return True
+
+
+def score(spark: SparkSession, args: Arguments) -> bool:
+    """Apply a saved model to the customers as they are now."""
+    _, apply = MODELS[args.name]
+    _show_or_write(apply(_star(spark, args), args.model), args)
+    return True
+
+
 def publish(spark: SparkSession, args: Arguments) -> bool:
     """Store the marts as tables and reconcile them with the facts."""
     warehouse = _open(spark, args)

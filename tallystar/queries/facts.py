@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.amounts import total
-from tallystar.jobs import loading, rejects
+from tallystar.jobs import loading, rejects, repairs
 from tallystar.jobs.flat_export import FLAT_SALES, export_flat
 from tallystar.plans import facts
-from tallystar.plans.star import Star
+from tallystar.plans.star import Star, customer, order_date, place, product
 from tallystar.queries.scratch import new_store, stored_copy
 from tallystar.schemas import (
     DIM_CUSTOMER,
@@ -18,6 +18,7 @@ from tallystar.schemas import (
     PLACE,
     STAGING_CUSTOMERS,
     STAGING_ORDERS,
+    STAR_TABLES,
 )
 from tallystar.sources.extract import Extract
 
@@ -91,6 +92,35 @@ def remove_reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACT_SALES).drop("load_date")
 
 
+def replace_corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the latest delivery of each order has replaced its earlier facts."""
+    extract = Extract(spark, data_dir)
+    store = stored_copy(extract, FACT_SALES)
+    with store.transaction() as changes:
+        repairs.replace_orders(changes, extract.read(STAGING_ORDERS), keys_from=extract)
+    return store.read(FACT_SALES).drop("load_date")
+
+
+def repair_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every orphaned fact a placeholder; all facts by year, segment, category and region."""
+    store = stored_copy(Extract(spark, data_dir), *STAR_TABLES)
+    with store.transaction() as changes:
+        repairs.adopt_orphans(changes)
+    links = order_date("year"), customer("segment"), product("category"), place("region")
+    return (
+        Star(store.snapshot())
+        .lines(*links, how="left")
+        .groupBy("year", "segment", "category", "region")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("customer_key").alias("customer_count"),
+            F.count_distinct("product_key").alias("product_count"),
+            F.count_distinct("geo_key").alias("place_count"),
+            total("sales").alias("total_revenue"),
+        )
+    )
+
+
 def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as one wide table in folders by order month, and read it back."""
     store = new_store(spark)

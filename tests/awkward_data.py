@@ -1,6 +1,7 @@
 """A small data set, made up for the tests, in which nearly every value is an edge case."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -19,6 +20,7 @@ from tallystar.schemas import (
     ORDERS,
     STAGING_CUSTOMERS,
     STAGING_ORDERS,
+    STAR_TABLES,
 )
 from tallystar.sources.archive import DROP_FILES, DROP_RECORDS
 from tests.support import LONG_AGO, csv_text
@@ -54,7 +56,7 @@ CALENDAR_DAYS = 420
 
 
 def write_tables(folder, seed=0, with_rows=True):
-    """Write all nine tables as Parquet. Without rows, they only have their columns."""
+    """Write all tables as Parquet. Without rows, they only have their columns."""
     for table, rows in _Maker(seed).tables().items():
         names = [name for name in table.columns if name not in table.generated]
         ddl = ", ".join(f"{name} {table.columns[name]}" for name in names)
@@ -69,7 +71,7 @@ class _Maker(random.Random):
     def tables(self):
         orders, customers = self.staging()
         files, records = self.drops()
-        return {
+        tables = {
             DIM_DATE: self.calendar(),
             DIM_CUSTOMER: self.dimension(CUSTOMER_IDS[:20], self.customer),
             DIM_PRODUCT: self.dimension(PRODUCT_IDS[:18], self.product),
@@ -80,6 +82,32 @@ class _Maker(random.Random):
             DROP_FILES: files,
             DROP_RECORDS: records,
         }
+        return tables | dict(self.branch(table, tables[table]) for table in STAR_TABLES)
+
+    def branch(self, table, rows):
+        """The table of a second star. Of its three loads, only the second breaks constraints."""
+        columns = table.columns | {"_loaded_at": "timestamp_ntz"}
+        names = [name for name in columns if name not in table.generated]
+        records = []
+        for number, row in enumerate(rows[:60]):
+            load, record = number % 3, dict(zip(names, row, strict=False))
+            record["_loaded_at"] = datetime(2024, 2 + load, 1)
+            if table is FACT_SALES:
+                # Members 0, 3 and 6 come with the first load, and member 2 only with the last.
+                members = [0, 3, 6, None, *([2, 99] if load == 1 else []), *range(3 * load - 3)]
+                record |= {key: self.choice(members) for key in table.surrogate_keys[1:]}
+                record |= {"ship_date_key": None} | ({} if load == 1 else {"order_date_key": None})
+            elif table is not DIM_DATE:
+                record[table.primary_key] = number
+                if number % 2 or table is DIM_GEOGRAPHY and number:
+                    record[table.unique[0]] = f"branch {number % 10}"
+            records.append(record)
+            if load == 1:
+                text = self.choice([name for name in names if columns[name] == "string"])
+                faults = [{}, {names[0]: None}, {text: "x" * 200}, {text: "other"}, {text: None}]
+                records.append(record | self.choice(faults))
+        declared = replace(table, name=f"branch_{table.name}", columns=columns)
+        return declared, [tuple(record.values()) for record in records]
 
     def mostly(self, usual, *unusual):
         return self.choice(unusual) if self.random() < 0.1 else usual

@@ -98,3 +98,22 @@ def test_a_location_without_a_warehouse_is_not_synced(command, caplog):
     # A made-up address that is never contacted.
     assert command("sync", "jdbc:unused")[0] == 1
     assert "Nothing has been loaded" in caplog.text
+
+
+def test_a_gated_watch_goes_on_after_a_drop_with_orphans(warehouse, command, tmp_path):
+    write_drop(tmp_path / "landing" / "2025-01-05", [{}, {"ship_date": "2024-12-31"}])
+    write_drop(tmp_path / "landing" / "2025-01-06")
+    assert command("watch", tmp_path / "landing", "--gate", "foreign-keys")[0] == 1
+    assert [str(row.load_date) for row in warehouse.read(FACT_SALES).collect()] == ["2025-01-06"]
+
+
+def test_saved_models_score_a_customer_who_came_later(spark, command, awkward, tmp_path):
+    columns = {"clusters": "cluster_id", "repeat-purchases": "score"}
+    command("init", "--extract", awkward)
+    for name in columns:
+        assert command("train", name, tmp_path / name)[0] == 0
+    command("load", write_drop(tmp_path / "drop", [{"customer_id": "new"}], [("new", "Nu", "")]))
+    for name, column in columns.items():
+        output = tmp_path / f"scored {name}"
+        assert command("score", name, tmp_path / name, "--output", output)[0] == 0
+        assert spark.read.parquet(str(output)).filter("customer_id = 'new'").first()[column] >= 0
