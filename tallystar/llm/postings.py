@@ -30,6 +30,8 @@ from tallystar.session import materialize
 TERMS = Splitter(NON_ALPHANUMERIC, fold_case=True)
 
 SEGMENT_BYTES = 6 << 20
+# A writing task keeps this much of the index in memory.
+ROW_GROUP_BYTES = 16 << 20
 # Phrases are broadcast in blocks of about this many words, with one pass over the index for each.
 BLOCK_WORDS = 1 << 20
 # The possible starts of phrases that a task follows at once.
@@ -59,7 +61,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, location: str, segment_bytes: int = SEGMENT_BYTES) -> Self:
         """Index all words of all documents in a new folder."""
         work = partial(_index_segments, segment_bytes)
-        map_batches(ids_and_texts(docs), work, _POSTINGS).write.parquet(location)
+        postings = map_batches(ids_and_texts(docs), work, _POSTINGS)
+        postings.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
         return cls(docs.sparkSession, location)
 
     def documents(self) -> DataFrame:

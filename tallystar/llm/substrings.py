@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
 from tallystar.llm.documents import ids_and_texts
-from tallystar.llm.tasks import ship_library
+from tallystar.llm.tasks import prepare_workers
 from tallystar.llm.words import Splitter, window_hashes
 from tallystar.session import shuffle_tasks
 
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     if width < 1:
         raise ValueError("A window has at least one word")
     spark, docs = docs.sparkSession, ids_and_texts(docs)
-    ship_library(spark)
+    prepare_workers(spark)
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     parts = max(ceil(size / PARTITION_BYTES), shuffle_tasks(spark))
     shards = max(ceil(size / SHARD_BYTES), shuffle_tasks(spark))

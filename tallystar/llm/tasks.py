@@ -28,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at once. Its arrays take about twenty times as much memory.
 CHUNK_BYTES = 1 << 21
+# What Spark hands to Python at once. Each task holds several copies of it outside the heap.
+BATCH_BYTES = 5_500_000
 
 # A step ends in a stored table, so its shuffle files are of no use once it has run.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,7 +41,7 @@ _shipping = threading.Lock()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -95,8 +97,14 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, and let Python import this library."""
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     with _shipping:
         if spark.sparkContext in _supplied:
             return

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallystar.llm import ragged
 from tallystar.llm.chain import MIN_EVIDENCE, Features, fit_chain, predict_chain
 from tallystar.llm.documents import ids_and_texts
-from tallystar.llm.tasks import chunks, map_chunks, ship_library
+from tallystar.llm.tasks import chunks, map_chunks, prepare_workers
 from tallystar.llm.words import NON_ALPHANUMERIC, Splitter, Words
 from tallystar.session import materialize, shuffle_tasks, temporary_scratch
 from tallystar.sources.files import FileSystem
@@ -89,7 +89,7 @@ class ToxicityModel:
 
     def probabilities(self, text: Column) -> Column:
         """A struct with the probability of each category for a whole text. Null is empty."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         def predict(texts: pa.Array) -> pa.Array:
             links = [np.array(weights) for weights in self.links]
