@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_payload(field: str) -> Column:
         return F.coalesce(f"original.response.{field}", f"response.{field}")
 
-    return warc.resolve_revisits(captures).select(
+    return warc.resolve_revisits(captures.drop("requests", "others")).select(
         page_id("metadata").alias("page_id"),
         of_payload("payload_bytes").alias("payload_bytes"),
         of_payload("payload_sha1").alias("payload_digest"),

@@ -21,8 +21,6 @@ from tallystar.llm.warc_format import BLANK_LINE, Page, Record, RecordReader, ca
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.session import materialize
 
-# An archive is closed once it has this size, as the standard advises.
-ARCHIVE_BYTES = 10**9
 # A capture with more requests and metadata records than this goes on in further rows.
 COMPANIONS_PER_ROW = 1000
 # The types of record that a capture is built around.
@@ -36,11 +34,7 @@ _RECORDS = (
 
 
 def write_archives(
-    pages: DataFrame,
-    location: str,
-    captured_at: datetime,
-    min_revisit_bytes: int = 0,
-    archive_bytes: int = ARCHIVE_BYTES,
+    pages: DataFrame, location: str, captured_at: datetime, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Store a response, a request and a metadata record for each `page_id`, `url` and `html`.
 
@@ -53,7 +47,7 @@ def write_archives(
         location: A new or empty folder in storage that all executors share.
 
     Returns:
-        The `file` name, number of `captures` and `size` of each archive.
+        The `file` name, number of `captures` and `size` of the archive of each partition.
     """
     folder = new_folder(pages.sparkSession, location)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -71,10 +65,8 @@ def write_archives(
         F.when(~is_revisit, F.col("text")).alias("text"),
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, folder, date, archive_bytes)
-    # Sorted, so that a retried task cuts its files at the same places and replaces them all.
-    in_order = captures.sortWithinPartitions("page_id", "url", "sha1")
-    return materialize(map_batches(in_order, write, "file string, captures long, size long"))
+    write = partial(_write_partition, folder, date)
+    return materialize(map_batches(captures, write, "file string, captures long, size long"))
 
 
 def read_records(spark: SparkSession, location: str, with_payloads: bool = True) -> DataFrame:
@@ -105,13 +97,14 @@ def assemble_captures(records: DataFrame, per_row: int = COMPANIONS_PER_ROW) ->
         `capture_id`; `response`, which may be a revisit or null; the arrays `requests`, `metadata`
         and `others`; and `part`, which is 0 unless a capture has more than `per_row` records.
     """
-    records = materialize(records.select(*Record._fields).dropDuplicates(["record_id"]))
+    records = materialize(records.select(*Record._fields))
     kind = F.coalesce("type", F.lit(""))
     is_answer = kind.isin(*ANSWERS)
     owners = materialize(_nearest_answers(records, is_answer))
     sizes = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / per_row).alias("parts"))
     crowded = Dimension(materialize(sizes.filter("parts > 1")), ["capture_id"])
-    placed = records.join(lookup(owners, crowded, how="left"), "record_id", "left")
+    distinct = records.dropDuplicates(["record_id"])
+    placed = distinct.join(lookup(owners, crowded, how="left"), "record_id", "left")
 
     capture_id = F.coalesce(F.when(~is_answer, F.col("capture_id")), "record_id")
     part = F.coalesce(F.when(~is_answer, F.pmod(F.xxhash64("record_id"), "parts")), F.lit(0))
@@ -149,36 +142,39 @@ def named_field(records: Column, name: str) -> Column:
 
 def _nearest_answers(records: DataFrame, is_answer: Column) -> DataFrame:
     """`record_id` and `capture_id` of the records within two links of an answer."""
-    named = records.select(is_answer.alias("is_answer"), "record_id", F.explode("concurrent_to"))
-    outward = named.filter("NOT is_answer").selectExpr("record_id", "col AS via")
-    links = outward.union(named.select("col", "record_id"))
-    answers = records.filter(is_answer).selectExpr("record_id AS via")
-    direct = links.join(answers, "via").groupBy("record_id").agg(F.min("via").alias("capture_id"))
-    direct = materialize(direct)
-    indirect = links.join(direct.toDF("via", "capture_id"), "via")
-    paths = direct.selectExpr("*", "1 AS hops").union(
-        indirect.selectExpr("record_id", "capture_id", "2")
+    named = records.select("record_id", is_answer.alias("is_answer"), F.explode("concurrent_to"))
+    answers = records.filter(is_answer).selectExpr("record_id AS col", "true AS to_answer")
+    links = materialize(lookup(named, Dimension(answers.distinct(), ["col"]), how="left"))
+
+    def pairs(condition: str, companion: str, other: str) -> DataFrame:
+        return links.filter(condition).select(companion, other).toDF("record_id", "via")
+
+    direct = pairs("NOT is_answer AND to_answer", "record_id", "col").union(
+        pairs("is_answer AND to_answer IS NULL", "col", "record_id")
     )
+    paths = direct.selectExpr("record_id", "1 AS hops", "via AS capture_id")
+    between = pairs("NOT is_answer AND to_answer IS NULL", "record_id", "col")
+    if not between.isEmpty():
+        owners = direct.groupBy("record_id").agg(F.min("via")).toDF("via", "capture_id")
+        both_ways = between.union(between.select("via", "record_id"))
+        indirect = lookup(both_ways, Dimension(owners, ["via"]))
+        paths = paths.union(indirect.selectExpr("record_id", "2", "capture_id"))
     nearest = F.min(F.struct("hops", "capture_id"))["capture_id"].alias("capture_id")
-    return paths.filter("record_id <> capture_id").groupBy("record_id").agg(nearest)
+    return paths.groupBy("record_id").agg(nearest)
 
 
-def _write_partition(folder: str, date: str, archive_bytes: int, batches: Batches) -> Batches:
+def _write_partition(folder: str, date: str, batches: Batches) -> Batches:
     def encode(row: dict) -> bytes:
         original = row["original"] and Page(**row["original"], sha1=row["sha1"])
         page = Page(row["page_id"], row["url"], row["sha1"])
         return capture_bytes(page, row["text"], original, date)
 
     captures = map(encode, chain.from_iterable(chunk.to_pylist() for chunk in chunks(batches)))
-    for number, first in enumerate(captures):
-        name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
-        written = size = 0
+    if first := next(captures, None):
+        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
         with published_file(f"{folder}/{name}") as file:
-            for capture in chain([first], captures):
-                written, size = written + 1, size + file.write(capture)
-                if size >= archive_bytes:
-                    break
-        yield pa.record_batch({"file": [name], "captures": [written], "size": [size]})
+            sizes = np.fromiter(map(file.write, chain([first], captures)), np.int64)
+        yield pa.record_batch({"file": [name], "captures": [len(sizes)], "size": [sizes.sum()]})
 
 
 def _parse_partition(schema: pa.Schema, with_payloads: bool, batches: Batches) -> Batches:
