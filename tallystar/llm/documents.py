@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words in the bitmap of `roughly_matching`, which bound its broadcast.
+SIEVE_WORDS = 1 << 20
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with a working name."""
@@ -15,3 +18,16 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is not in `unwanted`. Null is an id like any other."""
     ids = unwanted.select("doc_id").distinct().alias("unwanted")
     return docs.alias("docs").join(ids, F.expr("docs.doc_id <=> unwanted.doc_id"), "left_anti")
+
+
+def roughly_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in `wanted`, and a few others, found without shuffling the rows.
+
+    Put before an exact join, this keeps most texts out of its shuffle. The keys are hashed into a
+    bitmap of bounded size, which lets more rows through as it fills up.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})").alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.filter(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

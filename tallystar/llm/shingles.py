@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
+from tallystar.llm.documents import roughly_matching
 from tallystar.llm.tasks import map_chunks
 from tallystar.llm.words import Splitter, window_hashes
 from tallystar.session import materialize
@@ -88,7 +89,7 @@ def shared_shingles(docs: DataFrame, classes: DataFrame, similarity: Similarity)
         common among the first `n_prefix` of each. Near copies mostly have the same `anchor`.
     """
     key = ["doc_id", "text_hash"]
-    texts = docs.withColumn("text_hash", F.xxhash64("text"))
+    texts = roughly_matching(docs, classes, "doc_id").withColumn("text_hash", F.xxhash64("text"))
     chosen = texts.join(classes.select(*key, "class_no"), key).dropDuplicates(key)
     work = partial(_list_chunk, similarity.width)
     sets = map_chunks(chosen.select("class_no", "text"), work, "class_no long, set array<long>")
