@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.blocks import BLOCK_SHINGLES, block_pairs, family_pairs, place_in_blocks
 from tallystar.llm.documents import ids_and_texts, without_ids
 from tallystar.llm.shingles import Similarity, shared_shingles, summarize
 from tallystar.llm.signature_tree import Block, Pairs, similar_sets
@@ -25,10 +26,6 @@ from tallystar.operators.components import component_roots
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.session import materialize, shuffle_tasks
 
-# The shingles in one block. A set counts as at least `MIN_SET_WEIGHT`, which bounds their number.
-BLOCK_SHINGLES = 1 << 17
-MIN_SET_WEIGHT = 1 << 8
-
 NEAR_DUPLICATES = Similarity(width=5, threshold=0.8)
 
 Report = Callable[[pa.StructArray, Pairs], pa.RecordBatch]
@@ -52,13 +49,13 @@ class JaccardJoin:
         self._documents = settled(spark, lambda: summarize(docs, similarity))
         self._classes = materialize(_classes(self._documents))
         sets = settled(spark, lambda: shared_shingles(docs, self._classes, similarity))
-        placed = _with_block(sets, block_shingles)
-        self._root_pairs = materialize(_root_pairs(placed, self._ratio))
+        placed = place_in_blocks(sets, self._ratio, block_shingles)
+        self._family_pairs = materialize(family_pairs(placed, self._ratio))
         # Sets with the same rarest shingle are the most alike, and become neighbouring leaves.
         rarest = F.col("shingles")[0].alias("rarest")
         member = F.struct(rarest, "size", "class_no", "doc_id", "copies", "shingles")
         members = F.sort_array(F.collect_list(member)).alias("members")
-        self._blocks = materialize(placed.groupBy("block").agg(members))
+        self._blocks = materialize(placed.groupBy("block", "family", "is_clique").agg(members))
 
     def pairs(self) -> DataFrame:
         """The linked classes: `class_a`, the greater `class_b`, `intersection` and `union`.
@@ -66,7 +63,7 @@ class JaccardJoin:
         A group of near copies has the square of its size in pairs; `groups` lists none of them.
         """
         schema = "class_a long, class_b long, intersection long, union long"
-        return self._compare(_list_links, schema)
+        return self._compare(_list_links, schema, within_cliques=True)
 
     def groups(self) -> DataFrame:
         """One row for each input row.
@@ -76,7 +73,8 @@ class JaccardJoin:
             `class_id` (the smallest id with the same set) and `n_links` (the other rows that it is
             linked with, copies included).
         """
-        forests = self._compare(_span_links, "class_no long, doc_id long, root long, partners long")
+        schema = "class_no long, doc_id long, root long, partners long"
+        forests = self._compare(_span_links, schema, within_cliques=False).union(self._cliques())
         merged = forests.groupBy("class_no", "doc_id", "root")
         forests = materialize(merged.agg(F.sum("partners").alias("partners")))
         partners = forests.groupBy("class_no").agg(F.sum("partners").alias("partners"))
@@ -96,12 +94,21 @@ class JaccardJoin:
             "coalesce(n_links, 0) AS n_links",
         )
 
-    def _compare(self, report: Report, schema: str) -> DataFrame:
-        others = self._blocks.toDF("other", "others")
-        across = self._root_pairs.join(self._blocks, "block").join(others, "other")
+    def _cliques(self) -> DataFrame:
+        """What `_span_links` would find within the cliques."""
+        members = self._blocks.filter("is_clique").select("family", F.inline("members"))
+        totals = F.min("doc_id").alias("root"), F.sum("copies").alias("total")
+        cliques = Dimension(materialize(members.groupBy("family").agg(*totals)), ["family"])
+        return lookup(members, cliques).selectExpr("class_no", "doc_id", "root", "total - copies")
+
+    def _compare(self, report: Report, schema: str, within_cliques: bool) -> DataFrame:
+        is_due = F.lit(within_cliques) | ~F.col("is_clique")
+        blocks = self._blocks.select("block", "members")
+        pairs = block_pairs(self._family_pairs.filter(is_due))
+        across = pairs.join(blocks, "block").join(blocks.toDF("other", "others"), "other")
         # One block can have many partners, so their comparisons are dealt out anew.
         across = across.repartition(shuffle_tasks(across.sparkSession), "block", "other")
-        work = self._blocks.unionByName(across, allowMissingColumns=True)
+        work = self._blocks.filter(is_due).unionByName(across, allowMissingColumns=True)
         compare = partial(_compare_blocks, self._ratio, report)
         return map_batches(work.select("members", "others"), compare, schema)
 
@@ -129,31 +136,6 @@ def _classes(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_block(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Put the sets of an anchor into one block, or deal them over as many as they need."""
-    weight = F.sum(F.greatest(F.size("shingles"), F.lit(MIN_SET_WEIGHT)))
-    families = sets.groupBy("anchor").agg(F.ceil(weight / block_shingles).alias("blocks"))
-    large = Dimension(materialize(families.filter("blocks > 1")), ["anchor"])
-    piece = F.pmod(F.xxhash64("class_no"), F.coalesce("blocks", F.lit(1)))
-    return lookup(sets, large, how="left").withColumn("block", F.xxhash64("anchor", piece))
-
-
-def _root_pairs(placed: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of blocks in which sets of comparable size have a prefix shingle in common."""
-    prefix = F.explode(F.slice("shingles", 1, F.col("n_prefix"))).alias("shingle")
-    entries = placed.select("block", "size", prefix).groupBy("shingle", "block")
-    ours = entries.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    theirs = ours.toDF("shingle", "other", "other_smallest", "other_largest")
-    overlap, union = F.least("largest", "other_largest"), F.greatest("smallest", "other_smallest")
-    return (
-        ours.join(theirs, "shingle")
-        .filter("block < other")
-        .filter(overlap * ratio.denominator >= union * ratio.numerator)
-        .select("block", "other")
-        .distinct()
-    )
-
-
 def _compare_blocks(ratio: Fraction, report: Report, batches: Batches) -> Batches:
     for batch in batches:
         reports, waiting = [], 0
