@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.llm.documents import roughly_matching
 from tallystar.llm.tasks import map_chunks
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.schemas import Table
@@ -108,6 +109,8 @@ class SecretLedger:
         addresses = materialize(located.drop("text"))
         unseen = materialize(self._unseen(addresses, rules))
         if not unseen.isEmpty():
+            if self.store.snapshot().folders_of(LEDGER):
+                located = roughly_matching(located, unseen, "supplier")
             work = located.join(unseen, ["blob", "supplier"]).select("blob", "rules", "text")
             scanned = map_chunks(work, partial(_scan_chunk, rules), LEDGER.ddl)
             with self.store.transaction() as changes:
