@@ -132,7 +132,7 @@ class DailyLoad:
 
     def _load_dimensions(self) -> None:
         verdict = self.report.verdict
-        if not verdict.accepted:
+        if not verdict.accepted or self._was_published("dimensions"):
             return
         with self.warehouse.transaction() as changes:
             staged = (verdict.keep_accepted(changes.read(table)) for table in STAGING_TABLES)
@@ -144,22 +144,27 @@ class DailyLoad:
                 self._note(changes, "dimensions", before=changes.base.version, spans=listed)
 
     def _load_facts(self) -> None:
-        report = self.report
+        if self._was_published("facts"):
+            return
         with self.warehouse.transaction() as changes:
-            if report.verdict.accepted:
-                orders, growth = changes.read(STAGING_ORDERS), self._calendar_growth()
-                report = loading.load_checked_facts(
-                    changes, orders, report.verdict, growth, self.gate
-                )
+            if progress := self._progress():
+                verdict, growth = Verdict.from_json(progress["verdict"]), self._growth(progress)
+                orders = changes.read(STAGING_ORDERS)
+                report = loading.load_checked_facts(changes, orders, verdict, growth, self.gate)
+                self.report = replace(report, line_counts=self.report.line_counts)
                 self._note(changes, "facts")
             # Loaded one by one, each drop would have replaced the one before in staging.
             for feed in FEEDS:
                 if last := self._last_staged.get(feed.file_name):
                     keep_batches(changes, feed, [datetime.fromisoformat(last)])
-        self.report = replace(report, line_counts=self.report.line_counts)
 
-    def _calendar_growth(self) -> CalendarGrowth:
-        progress = self._progress()
+    def _was_published(self, stored: str) -> bool:
+        """Whether an earlier attempt failed only after its commit. If so, mend the catalog."""
+        if is_published := self._progress().get("stored") == stored:
+            self.warehouse.define()
+        return is_published
+
+    def _growth(self, progress: dict) -> CalendarGrowth:
         spans = [tuple(map(date.fromisoformat, span)) for span in progress["spans"]]
         return CalendarGrowth(self.warehouse.snapshot_at(progress["before"]).read(DIM_DATE), spans)
 

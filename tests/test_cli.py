@@ -112,7 +112,8 @@ def test_saved_models_score_a_customer_who_came_later(spark, command, awkward, t
     command("init", "--extract", awkward)
     for name in columns:
         assert command("train", name, tmp_path / name)[0] == 0
-    command("load", write_drop(tmp_path / "drop", [{"customer_id": "new"}], [("new", "Nu", "")]))
+    line = {"customer_id": "new", "product_id": "new"}
+    command("load", write_drop(tmp_path / "drop", [line], [("new", "Nu", "")]))
     for name, column in columns.items():
         output = tmp_path / f"scored {name}"
         assert command("score", name, tmp_path / name, "--output", output)[0] == 0

@@ -167,6 +167,21 @@ def test_a_step_that_fails_twice_is_retried_without_doubling_rows(warehouse, tmp
     assert (len(attempts), warehouse.read(FACT_SALES).count()) == (3, 1)
 
 
+def test_a_catalog_failure_after_the_commit_loses_no_day(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.define()
+    real, failures = Warehouse._show, [ConnectionError]
+
+    def flaky(self, table, folders):
+        if table is FACT_SALES and failures:
+            raise failures.pop()
+        real(self, table, folders)
+
+    monkeypatch.setattr(Warehouse, "_show", flaky)
+    drops = [Drop(batch(day), write_drop(tmp_path / f"drop {day}")) for day in (5, 6)]
+    assert load_drops(warehouse, drops, AT_ONCE).fact_rows == 2
+    assert not failures and spark.table(warehouse.sql_name(FACT_SALES)).count() == 2
+
+
 def test_a_third_failure_ends_the_run(warehouse, tmp_path, monkeypatch):
     attempts = fail_fact_load(monkeypatch, times=3)
     with pytest.raises(ConnectionError):
