@@ -1,9 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents with equal sets form a class and are compared once. The classes that may have a partner
-are packed into blocks of bounded size, near copies together. Each block is the root of a signature
-tree. Spark pairs the roots whose rare shingles and size ranges allow a link, and a task then walks
-the two trees of a pair. Any two classes meet at most once, so their links can be counted.
+are the leaves of signature trees, with near copies in the same tree. Spark pairs the roots whose
+rare shingles and size ranges allow a link and goes down to blocks of bounded size, and a task then
+walks the two subtrees of a pair. Any two classes meet at most once, so their links can be counted.
 """
 
 from __future__ import annotations

@@ -103,8 +103,9 @@ def _sorted_events(places: DataFrame, rules: DataFrame) -> DataFrame:
 def _rules_open_at_start(events: DataFrame) -> dict[int, list[tuple]]:
     """For each range, the rules that reach into it, outermost first."""
     firsts = events.groupBy("range").agg(F.min("key").alias("first"))
-    prefixes = F.transform(F.sequence(F.lit(1), F.length("first")), lambda n: F.left("first", n))
     rules = events.filter("verdict IS NOT NULL").drop("range")
+    lengths = F.lit(rules.agg(F.collect_set(F.length("key"))).first()[0]).cast("array<int>")
+    prefixes = F.array_distinct(F.transform(lengths, lambda length: F.left("first", length)))
     reaching = firsts.select("range", F.explode(prefixes).alias("key")).join(rules, "key")
     stacks = defaultdict(list)
     for number, *rule in sorted(reaching.select("range", *rules.columns).collect()):

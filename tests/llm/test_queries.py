@@ -1,4 +1,4 @@
-"""The ready-made queries and the pipeline, on sample, odd and empty tables."""
+"""The ready-made queries and the pipeline, on sample, odd, all-null and empty tables."""
 
 import os
 import zlib
@@ -133,7 +133,8 @@ def check_pipeline(spark, folder):
     assert ids(distinct) == ids(group for group in groups if group[0] == group[2])
     report = brute_force.contamination(distinct, rows_of(folder, "benchmark"))
     assert ids(clean) == ids(row for row in report if not row[-1])
-    assert bag(mixed) <= bag(clean * 2) and len(mixed) >= len(clean)
+    assert bag(mixed) <= bag(clean * 2)
+    assert len(mixed) >= sum(bool(brute_force.words(text)) for _, text, _ in clean)
     assert ids(packed) == ids(mixed)
 
 
@@ -162,9 +163,14 @@ def outcomes(request, spark, data_root, tmp_path_factory):
         "benchmark": [(9, docs[0][1]), (10, docs[0][1]), (11, None)],
         "labels": [(doc_id, None, 0) for doc_id, *_ in docs[::3]],
     }
+    only_ids = {
+        table: [(n, *[None] * (len(columns) - 1)) for n in range(3)]
+        for table, columns in COLUMNS.items()
+    }
     folders = {
         "sample": f"{data_root}/sf0.001",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd),
+        "null": write_tables(tmp_path_factory.mktemp("null"), **only_ids),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
     cases = (item for item in request.session.items if item.module is request.module)
@@ -174,7 +180,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "null", "empty"])
 @pytest.mark.parametrize("check", CHECKS, ids=lambda check: check.__name__.removeprefix("check_"))
 def test_the_result_equals_that_of_brute_force(outcomes, check, tables):
     outcomes[check, tables].result()

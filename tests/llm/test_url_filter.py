@@ -28,7 +28,7 @@ ODD_URLS = [
     "http://example.org?/es/",
     "http://example.org/en/1\n2",
     "http://com/fr/a://example.org/es/",
-    f"http://{'a.' * 3000}example.com/de/{'x' * 20_000}",
+    f"http://{'a.' * 3000}example.com/de/{'x' * 500_000}",
 ]
 
 
@@ -39,7 +39,7 @@ def assert_judged_right(spark, urls, rules, default="allow"):
     assert bag(judged, "url", "host", "path", "rule", "verdict", "key") == expected
 
 
-def test_odd_and_repeated_urls(spark):
+def test_odd_and_repeated_urls(spark, as_if_large):
     assert_judged_right(spark, ODD_URLS * 2, URL_RULES)
 
 
