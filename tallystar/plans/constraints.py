@@ -1,4 +1,4 @@
-"""The constraints that a relational database would enforce on the star, and Parquet does not."""
+"""Check the constraints of a star as it stands, however its rows came to be there."""
 
 from __future__ import annotations
 
@@ -7,29 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.cells import any_invalid
 from tallystar.operators.frames import stack
 from tallystar.operators.merge import has_key
 from tallystar.plans.star import Star
-from tallystar.schemas import (
-    CUSTOMER,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_GEOGRAPHY,
-    DIM_PRODUCT,
-    PLACE,
-    PRODUCT,
-    STAR_TABLES,
-    Table,
-)
-
-# What identifies a row to the business. Of the versions of an id, only one may be current.
-BUSINESS_KEYS = {
-    DIM_DATE: ("full_date",),
-    DIM_CUSTOMER: (CUSTOMER.id,),
-    DIM_PRODUCT: (PRODUCT.id,),
-    DIM_GEOGRAPHY: PLACE,
-}
+from tallystar.schemas import STAR_TABLES, Table
+from tallystar.sources.write_checks import has_long_text, lacks_required
 
 
 def constraint_checks(star: Star) -> DataFrame:
@@ -48,13 +30,12 @@ def constraint_checks(star: Star) -> DataFrame:
 
 
 def _violations(table: Table, rows: DataFrame) -> list[DataFrame]:
-    business_key = BUSINESS_KEYS.get(table, ())
-    required = [table.primary_key, *(name for name in business_key if name not in PLACE)]
-    texts = {name: kind for name, kind in table.columns.items() if kind == "string"}
+    # Of the versions of an id, only one may be current. A day is known by its date.
+    business_key = table.unique or table.required
     counts = [
         rows.agg(
-            F.count_if(~has_key(required)).alias("not_null"),
-            F.count_if(any_invalid(texts)).alias("text_length"),
+            F.count_if(lacks_required(table)).alias("not_null"),
+            F.count_if(has_long_text(table)).alias("text_length"),
         ),
         _rows_sharing(rows, [table.primary_key]).toDF("primary_key"),
     ]

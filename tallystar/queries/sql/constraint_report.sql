@@ -1,6 +1,6 @@
 WITH keyed(table_name, id, business_key, counts, lacks_key, too_long) AS (
     SELECT 'dim_date', date_key, [full_date::VARCHAR], full_date IS NOT NULL, full_date IS NULL,
-           false
+           greatest(length(month_name), length(day_name)) > 20
     FROM dim_date
     UNION ALL
     SELECT 'dim_customer', customer_key, [customer_id], is_current AND customer_id IS NOT NULL,

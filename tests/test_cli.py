@@ -118,3 +118,13 @@ def test_saved_models_score_a_customer_who_came_later(spark, command, awkward, t
         output = tmp_path / f"scored {name}"
         assert command("score", name, tmp_path / name, "--output", output)[0] == 0
         assert spark.read.parquet(str(output)).filter("customer_id = 'new'").first()[column] >= 0
+
+
+def test_repairs_leave_a_star_whose_foreign_keys_hold(warehouse, command, awkward):
+    command("init", "--extract", awkward)
+    assert command("correct", awkward)[0] == 1
+    assert "Added" in command("consolidate", awkward, "--table-prefix", "branch_")[1]
+    count = warehouse.read(FACT_SALES).count()
+    assert command("repair-orphans")[0] == command("compact")[0] == 0
+    assert warehouse.read(FACT_SALES).count() == count
+    assert {len(folders) for folders in warehouse.snapshot().partitions(FACT_SALES).values()} == {1}
