@@ -13,6 +13,7 @@ from importlib.resources.abc import Traversable
 from urllib.parse import quote
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -28,8 +29,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at once. Its arrays take about twenty times as much memory.
 CHUNK_BYTES = 1 << 21
+# Even an empty text counts as this long, which bounds the rows in a chunk.
+MIN_ROW_BYTES = 64
 # What Spark hands to Python at once. Each task holds several copies of it outside the heap.
-BATCH_BYTES = 5_500_000
+BATCH_BYTES = 2_000_000
 
 # A step ends in a stored table, so its shuffle files are of no use once it has run.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -53,11 +56,19 @@ def map_chunks(
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batches:
-    """Cut batches down to `limit` bytes of `text`. A longer text stays whole, on its own."""
+    """Regroup batches to hold up to `limit` bytes of `text`. A longer text stays whole, alone."""
+    held, room = [], limit
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), MIN_ROW_BYTES)
         for portion in ragged.portions(sizes, limit):
-            yield batch[portion]
+            size = sizes[portion].sum()
+            if held and size > room:
+                yield pa.concat_batches(held)
+                held, room = [], limit
+            held.append(batch[portion])
+            room -= size
+    if held:
+        yield pa.concat_batches(held)
 
 
 def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallystar.llm import ragged
-from tallystar.llm.words import Splitter
+from tallystar.llm.words import Splitter, Words
 
 # The words whose ids a worker remembers. It starts afresh when there are more.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 
 # The preparation of tokenizers that lower-case, drop white space and then encode each run of
 # letters, each digit and each run of other characters on its own.
@@ -50,7 +49,7 @@ class TextEncoder:
         settings = json.loads(self._definition)
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.is_wordwise = _is_wordwise(settings)
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text. Null is empty."""
@@ -77,38 +76,75 @@ class TextEncoder:
         return tokenizer
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        offsets = ragged.offsets_of(np.array([len(each) for each in encodings], np.int64))
-        ids = chain.from_iterable(each.ids for each in encodings)
-        return np.fromiter(ids, np.uint32, offsets[-1]), offsets
+        # One text at a time: the library's own form of an encoding is many times larger.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
+        lengths = np.array([len(ids) for ids in lists], np.int64)
+        return np.concatenate([np.empty(0, np.uint32), *lists]), ragged.offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Splitter().split(texts)
         pieces = Splitter().split(_simplified(words.vocabulary))
-        by_piece = self._look_up(pieces.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        by_word = _concatenate(*by_piece, pieces.codes, pieces.offsets)
-        return _concatenate(*by_word, words.codes, words.offsets)
-
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        found = pa.array(list(map(self._known.get, words)), pa.binary())
-        if found.null_count:
-            is_new = found.is_null()
-            new = [words[place] for place in pc.indices_nonzero(is_new).to_numpy().tolist()]
-            encoded = self._encode_words(new)
-            self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False), strict=True))
-            found = pc.replace_with_mask(found, is_new, encoded)
-        return ragged.from_blobs(found, np.uint32)
-
-    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
+        starts, lengths = self._look_up(pieces)
+        ids, offsets = _concatenate(self._cache.ids, starts, lengths, pieces)
+        return _concatenate(ids, offsets, np.diff(offsets), words)
+
+    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where the cache has the ids of each word of the vocabulary, and how many they are."""
+        if self._cache.is_full:
+            self._cache = _WordCache()
+        hashes = words.hashes()
+        order = np.argsort(hashes[0])
+        hashes = hashes[:, order]
+        places = self._cache.find(hashes)
+        new = np.flatnonzero(places[0] < 0)
+        encoded = self._encode_words(words.vocabulary.take(order[new]))
+        places[:, new] = self._cache.add(hashes[:, new], *encoded)
+        starts, lengths = np.empty_like(places)
+        starts[order], lengths[order] = places
+        return starts, lengths
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and part them again at an added token put after each."""
         mark, mark_id = next(iter(self._added.items()))
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = [mark.join(words[start : start + _WORDS_PER_CALL]) + mark for start in starts]
-        ids, _ = self._encode_whole(calls)
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        calls = pc.binary_join(pa.ListArray.from_arrays(bounds, words), mark).to_pylist()
+        ids, _ = self._encode_whole([call + mark for call in calls])
         marks = np.flatnonzero(ids == mark_id)
-        return ragged.to_blobs(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+        return np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))
+
+
+class _WordCache:
+    """The ids of words by their 128-bit hash. Sorted arrays take a quarter of a dictionary's room.
+
+    Hashes come as two rows, sorted by the first. A place is a start in `ids` and a length.
+    """
+
+    def __init__(self):
+        self.ids = np.empty(0, np.uint32)
+        # A last entry that stands for no word lets every search end on an entry.
+        self._hashes = [np.array([np.iinfo(np.uint64).max], np.uint64)] * 2
+        self._places = [np.array([-1], np.int32)] * 2
+
+    @property
+    def is_full(self) -> bool:
+        return len(self._hashes[0]) > CACHED_WORDS or len(self.ids) > 8 * CACHED_WORDS
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the words as two rows; -1 for those that are not there."""
+        at = np.searchsorted(self._hashes[0], hashes[0])
+        is_known = (self._hashes[0][at] == hashes[0]) & (self._hashes[1][at] == hashes[1])
+        return np.where(is_known, [row[at] for row in self._places], -1)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Remember new words, and return their places."""
+        places = np.stack([len(self.ids) + offsets[:-1], np.diff(offsets)])
+        at = np.searchsorted(self._hashes[0], hashes[0])
+        for half in range(2):
+            self._hashes[half] = np.insert(self._hashes[half], at, hashes[half])
+            self._places[half] = np.insert(self._places[half], at, places[half])
+        self.ids = np.append(self.ids, ids)
+        return places
 
 
 def _is_wordwise(settings: dict) -> bool:
@@ -139,8 +175,9 @@ def _simplified(words: pa.Array) -> pa.BinaryArray:
 
 
 def _concatenate(
-    ids: np.ndarray, bounds: np.ndarray, codes: np.ndarray, offsets: np.ndarray
+    ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: Words
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each code in some lists by the ids between its bounds."""
-    lengths = np.diff(bounds)[codes]
-    return ids[ragged.ranges(bounds[codes], lengths)], ragged.offsets_of(lengths)[offsets]
+    """The ids and offsets of texts, given where in `ids` each word of their vocabulary lies."""
+    lengths = lengths[words.codes]
+    offsets = ragged.offsets_of(lengths)[words.offsets]
+    return ids[ragged.ranges(starts[words.codes], lengths)], offsets

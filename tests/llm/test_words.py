@@ -53,9 +53,10 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(width):
 
 
 def test_chunks_are_bounded_but_never_cut_a_text():
-    batch = pa.record_batch({"text": ["ab", None, "cd", "much too long", "e"]})
-    found = [chunk["text"].to_pylist() for chunk in chunks([batch], 4)]
-    assert found == [["ab", None, "cd"], ["much too long"], ["e"]]
+    texts = ["a" * 100, None, "b" * 100, "long" * 200, "c", "d"]
+    batches = [pa.record_batch({"text": part}) for part in (texts[:2], texts[2:5], texts[5:])]
+    found = [chunk["text"].to_pylist() for chunk in chunks(batches, 300)]
+    assert found == [texts[:3], texts[3:4], texts[4:]]
 
 
 def test_python_gets_long_texts_in_bounded_batches(spark):
