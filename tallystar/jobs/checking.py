@@ -9,18 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import day_of_key
-from tallystar.operators.frames import literal_rows, stack
+from tallystar.operators.frames import literal_rows
 from tallystar.plans.quality import FACT_FAULTS, known_keys
 from tallystar.plans.star import FOREIGN_KEYS, Star
 from tallystar.schemas import DIM_DATE, FACT_SALES, Table
-from tallystar.session import checkpoint, concurrently
 from tallystar.sources.store import Snapshot, Transaction
 
 KEY_CHECKS = tuple(link.fact_key for link in FOREIGN_KEYS)
@@ -30,7 +28,6 @@ TALLIES = Table(
     "audit",
     "fact_tallies",
     {"check_name": "string", "key": "bigint", "facts": "bigint", "load_date": "date"},
-    partition_by=("load_date",),
 )
 CHECK_HISTORY = Table(
     "audit",
@@ -42,7 +39,6 @@ CHECK_HISTORY = Table(
         "new_rows": "bigint",
         "passed": "boolean",
     },
-    partition_by=("load_date",),
 )
 
 # The fact folders that the tallies of each day describe.
@@ -87,25 +83,19 @@ def check_days(
     """
     star = Star(changes).with_table(DIM_DATE, growth.before)
     folders, tallied = _folders_by_day(changes), changes.marks.get(_TALLIED, {})
-    stale = [date.fromisoformat(d) for d in folders | tallied if folders.get(d) != tallied.get(d)]
-    fresh = checkpoint(_without_known(_tally(changes.read(FACT_SALES, stale)), star))
-    tallies = [fresh]
-    if intact := set(map(date.fromisoformat, folders)) - set(stale):
-        tallies.append(_without_known(changes.read(TALLIES, intact), star))
-    current = stack(tallies).withColumn("is_replaced", F.lit(False))
+    intact = [date.fromisoformat(day) for day in folders if folders[day] == tallied.get(day)]
+    fresh = _tally(changes.read(FACT_SALES, set(map(date.fromisoformat, folders)) - set(intact)))
+    kept = changes.read(TALLIES).filter(F.col("load_date").isin(intact))
+    changes.replace(TALLIES, _without_known(fresh.unionByName(kept), star))
+    changes.marks[_TALLIED] = folders
+
+    current = changes.read(TALLIES).withColumn("is_replaced", F.lit(False))
     # The facts that a later day of the run replaces were still there on the days before.
-    if replaced := [day for day in sorted(days)[1:] if str(day) in _folders_by_day(changes.base)]:
+    earlier = _folders_by_day(changes.base)
+    if replaced := [day for day in sorted(days)[1:] if str(day) in earlier]:
         gone = _without_known(_tally(changes.base.read(FACT_SALES, replaced)), star)
         current = current.unionByName(gone.withColumn("is_replaced", F.lit(True)))
-
-    totals, _ = concurrently(
-        changes.spark,
-        [
-            _by_day_of_cure(current, growth).collect,
-            partial(changes.replace_partitions, TALLIES, fresh, stale, grouped=True),
-        ],
-    )
-    changes.marks[_TALLIED] = folders
+    totals = _by_day_of_cure(current, growth).collect()
     by_check = {name: [row for row in totals if row.check_name == name] for name in CHECKS}
     return [_result(day, name, by_check[name], days) for day in sorted(days) for name in CHECKS]
 
@@ -113,8 +103,10 @@ def check_days(
 def record_checks(changes: Transaction, results: Collection[CheckResult]) -> None:
     """Store the results in `CHECK_HISTORY`, in place of earlier ones of the same days."""
     rows = literal_rows(changes.spark, CHECK_HISTORY.ddl, [(*r, r.passed) for r in results])
-    days = {result.load_date for result in results}
-    changes.replace_partitions(CHECK_HISTORY, rows.coalesce(1), days, grouped=True)
+    days = list({result.load_date for result in results})
+    others = changes.read(CHECK_HISTORY).filter(~F.col("load_date").isin(days))
+    # A few rows a day: the calendar bounds this table.
+    changes.replace(CHECK_HISTORY, others.unionByName(rows).coalesce(1))
 
 
 def _folders_by_day(stored: Snapshot) -> dict[str, list[str]]:

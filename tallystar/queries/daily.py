@@ -33,8 +33,7 @@ RETRY = RetryPolicy(delay_seconds=0)
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for every drop; each stored fact with its final attributes."""
-    warehouse = new_warehouse(spark)
-    load_drops(warehouse, restored_drops(spark, data_dir), RETRY)
+    warehouse = _with_all_drops(new_warehouse(spark), data_dir)
     links = (
         customer(CUSTOMER.id, *CUSTOMER.attributes),
         product(PRODUCT.id, *PRODUCT.attributes),
@@ -57,23 +56,14 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for every drop; the monthly sales view of the resulting warehouse."""
-    warehouse = new_warehouse(spark)
-    load_drops(warehouse, restored_drops(spark, data_dir), RETRY)
-    return warehouse.view(MONTHLY_SALES.name)
+    return _with_all_drops(new_warehouse(spark), data_dir).view(MONTHLY_SALES.name)
 
 
 def daily_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the filled warehouse; the checks of all its facts after each drop."""
     warehouse = new_warehouse(spark)
-    drops, _ = concurrently(
-        spark,
-        [
-            partial(restored_drops, spark, data_dir),
-            partial(copy_tables, Extract(spark, data_dir), warehouse, STAR_TABLES),
-        ],
-    )
-    load_drops(warehouse, drops, RETRY)
-    return warehouse.read(CHECK_HISTORY)
+    copy_tables(Extract(spark, data_dir), warehouse, STAR_TABLES)
+    return _with_all_drops(warehouse, data_dir).read(CHECK_HISTORY)
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +129,13 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_all_drops(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    restore = partial(restored_drops, warehouse.spark, data_dir)
+    drops, _ = concurrently(warehouse.spark, [restore, warehouse.define])
+    load_drops(warehouse, drops, RETRY)
+    return warehouse
+
+
 def _stop_resume_and_rerun(warehouse: Warehouse, drop: Drop) -> None:
     DailyLoad(warehouse, [drop], RETRY).run(dimensions_only=True)
     # Both runs know nothing but what is stored: the first resumes, the second repeats.

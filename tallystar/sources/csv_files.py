@@ -6,6 +6,7 @@ A "file" is either a single file or a folder of parts that each start with the s
 from __future__ import annotations
 
 import csv
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -164,19 +165,19 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def _scan(spark: SparkSession, files: dict[int, CsvFile], wholetext: bool = False) -> DataFrame:
     """The text of the files with its origin. The plan holds one entry per file, not per part."""
     paths = [part.path for file in files.values() for part in file.parts]
-    names = ["file_id", "header", "crlf"]
-    described = (
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values, strict=True)))
-        for values in ((n, f.header_text, f.line_end == "\r\n") for n, f in files.items())
-    )
-    by_uri = F.map_from_arrays(F.lit([file.uri for file in files.values()]), F.array(*described))
+    described = {
+        file.uri: {"file_id": file_id, "header": file.header_text, "crlf": file.line_end == "\r\n"}
+        for file_id, file in files.items()
+    }
+    shape = "map<string, struct<file_id: bigint, header: string, crlf: boolean>>"
+    by_uri = F.from_json(F.lit(json.dumps(described)), shape)
     part = F.col("_metadata.file_path")
     folder = F.left(part, F.length(part) - F.length("_metadata.file_name") - 1)
     # Should a file system spell a path differently in the scan, fail rather than lose its rows.
     unlisted = F.raise_error(F.concat(F.lit("Read a part that was not listed: "), part))
     file = F.coalesce(F.try_element_at(by_uri, part), F.try_element_at(by_uri, folder), unlisted)
     return spark.read.text(paths, wholetext, lineSep="\n").select(
-        file["file_id"].cast("bigint").alias("file_id"),
+        file["file_id"].alias("file_id"),
         file["header"].alias("header"),
         file["crlf"].alias("crlf"),
         part.alias("part"),

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from datetime import date
 
 import pytest
@@ -99,6 +100,11 @@ def test_a_large_file_without_line_breaks_in_cells_is_split_in_place(spark, tmp_
         assert bag(cells) == read_with_python(text)
 
 
+def test_the_files_are_looked_up_in_a_constant_and_nothing_is_broadcast(spark, tmp_path, capsys):
+    open_text(spark, tmp_path, "a,b,c\n1,2,3\n").cells(COLUMNS).explain()
+    assert not re.search("from_json|Exchange", capsys.readouterr().out)
+
+
 @both_readers
 def test_files_that_are_read_together_stay_apart(spark, tmp_path, limit):
     texts = ["a,b,c\n1,2,3\n", "c,b,a\n4,5,6\n\n", "", "a,b,c\n7,8,9\n7,8,9\n"]
