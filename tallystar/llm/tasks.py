@@ -44,8 +44,15 @@ _shipping = threading.Lock()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and would keep their largest need while Spark does others.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def map_chunks(
