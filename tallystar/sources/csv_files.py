@@ -169,6 +169,8 @@ def _scan(spark: SparkSession, files: dict[int, CsvFile], wholetext: bool = Fals
         file.uri: {"file_id": file_id, "header": file.header_text, "crlf": file.line_end == "\r\n"}
         for file_id, file in files.items()
     }
+    if len(described) < len(files):
+        raise ValueError("A file can be read only once in a scan")
     shape = "map<string, struct<file_id: bigint, header: string, crlf: boolean>>"
     by_uri = F.from_json(F.lit(json.dumps(described)), shape)
     part = F.col("_metadata.file_path")
