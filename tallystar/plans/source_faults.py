@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ LOOKUPS = {
 }
 
 
-def resent_orders(orders: DataFrame) -> DataFrame:
+def resent_orders(orders: DataFrame, accepted: Collection[datetime] | None = None) -> DataFrame:
     """Per batch: the orders that are `new`, `repeated` unchanged or `corrected` since last sent.
 
     A load replaces only its own day, so an order that is sent again on a later day is counted
@@ -31,7 +32,13 @@ def resent_orders(orders: DataFrame) -> DataFrame:
 
     An order is an order id of one customer. Its deliveries are compared by a checksum of their
     lines, so the lines are never gathered, and its window holds one row per batch.
+
+    Args:
+        accepted: The batches that a load would apply; by default, all. A refused batch is listed,
+            but it neither supersedes a delivery nor is superseded.
     """
+    if accepted is None:
+        accepted = [batch for (batch,) in orders.select(LOADED_AT).distinct().collect()]
     order = ["order_id", "customer_id"]
     deliveries = (
         orders.filter("order_id <> ''")
@@ -44,8 +51,7 @@ def resent_orders(orders: DataFrame) -> DataFrame:
     )
     in_turn = Window.partitionBy(*order).orderBy(LOADED_AT)
     last_checksum = F.lag("checksum").over(in_turn)
-    last_of_each_day = orders.groupBy(F.to_date(LOADED_AT)).agg(F.max(LOADED_AT)).collect()
-    is_stored = in_batches(batch for _, batch in last_of_each_day)
+    is_stored = in_batches({batch.date(): batch for batch in sorted(accepted)}.values())
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     last_stored = F.last(F.when(is_stored, F.struct("sales")), ignorenulls=True).over(earlier)
     last_sales = F.when(is_stored, last_stored["sales"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.jobs.screening import screen_delivery
 from tallystar.operators.frames import stack
 from tallystar.plans import quality, source_faults, staging_checks
 from tallystar.plans.constraints import constraint_checks
@@ -98,7 +99,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the orders that were sent before, and the sales that a load would count twice."""
-    return source_faults.resent_orders(Extract(spark, data_dir).read(STAGING_ORDERS))
+    extract = Extract(spark, data_dir)
+    orders = extract.read(STAGING_ORDERS)
+    _, verdict = screen_delivery(orders, extract.read(STAGING_CUSTOMERS))
+    return source_faults.resent_orders(orders, verdict.accepted)
 
 
 def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:

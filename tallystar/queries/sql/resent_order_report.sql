@@ -10,7 +10,7 @@ WITH deliveries AS (
     SELECT *, lag(content) OVER in_turn AS last_content,
            if(is_stored, lag(amount) OVER stored_in_turn, NULL) AS last_amount
     FROM (
-        SELECT *, _loaded_at IN (SELECT max(_loaded_at) FROM staging_orders
+        SELECT *, _loaded_at IN (SELECT max(_loaded_at) FROM {{accepted_batches}}
                                  GROUP BY _loaded_at::DATE) AS is_stored
         FROM deliveries
     )

@@ -71,6 +71,19 @@ def test_only_the_revenue_that_a_load_holds_twice_is_charged(spark, store):
     assert sum(charged.values()) == stored - sales[batch(3)]
 
 
+def test_a_refused_batch_neither_supersedes_an_order_nor_replaces_its_day(spark, store):
+    sales = {batch(1): 7, batch(1, hour=9): 10, batch(2): 20, batch(3): 80}
+    faults = {batch(1, hour=9): {"product_id": None}, batch(2): {"ship_date": "2025-02-30"}}
+    lines = ({"_loaded_at": at, "sales": Decimal(sales[at])} | faults.get(at, {}) for at in sales)
+    orders = staged_orders(spark, *lines)
+    with store.transaction() as changes:
+        load = merge_batches(changes, orders, staged_customers(spark, ("C1", "Ann", "", batch(1))))
+    report = resent_orders(orders, load.verdict.accepted)
+    charged = dict(report.select("_loaded_at", "superseded_sales").collect())
+    assert [charged[at] for at in sales] == [0, 0, 0, 7]
+    assert sum(row.sales for row in store.read(FACT_SALES).collect()) == 7 + sales[batch(3)]
+
+
 def test_a_near_miss_names_the_stored_spelling(spark, store):
     known = stored_customers(spark, (1, "C1", "", "", True), (2, "C1 ", "", "", True))
     buyers = ("C1", " c1", " c1", "C2", None)
