@@ -140,13 +140,16 @@ def _find_cues(sample: DataFrame, categories: int, max_cues: int) -> list[str]:
 
 
 def _spellings(words: Words) -> list[pa.Array]:
-    """The lower-case vocabulary and its stems of each length, null where a word is too short."""
+    """The lower-case vocabulary and its stems of each length, null where a word is no longer.
+
+    A word is not its own stem, since it may be harmless while those that it begins are not.
+    """
     vocabulary = pc.utf8_lower(words.vocabulary)
     lengths, spellings = pc.utf8_length(vocabulary), [vocabulary]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length)
         stems = pc.binary_join_element_wise(stems, "*", "")
-        spellings.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        spellings.append(pc.if_else(pc.greater(lengths, length), stems, None))
     return spellings
 
 

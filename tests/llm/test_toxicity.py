@@ -59,6 +59,19 @@ def test_a_saved_model_reads_whole_texts_and_leaves_odd_rows_alone(spark, model,
     assert bag(kept, "doc_id", "text") == bag(clean)
 
 
+def test_a_harmless_word_is_not_blamed_for_the_words_that_it_begins(spark):
+    pick = random.Random(3)
+
+    def text(is_toxic):
+        marked = [f"grumbly{pick.randrange(10**6)}" if is_toxic else "grumbly" for _ in range(3)]
+        return " ".join(prose(pick, 80) + marked)
+
+    docs = documents(spark, [(n, text(n % 4 == 0)) for n in range(300)])
+    labels = docs.filter("doc_id < 200").selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    kept = ToxicityModel.fit(docs, labels, ["toxic"]).filter(docs, "toxic")
+    assert bag(kept, "doc_id") == bag((n,) for n in range(300) if n % 4)
+
+
 def test_held_out_sample_documents_are_told_apart(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels.filter("doc_id % 4 > 0"))
