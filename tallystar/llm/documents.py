@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.session import materialize
+
 # The 64-bit words in the bitmap of `roughly_matching`, which bound its broadcast.
 SIEVE_WORDS = 1 << 20
 
@@ -15,9 +17,32 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not in `unwanted`. Null is an id like any other."""
-    ids = unwanted.select("doc_id").distinct().alias("unwanted")
-    return docs.alias("docs").join(ids, F.expr("docs.doc_id <=> unwanted.doc_id"), "left_anti")
+    """The rows whose `doc_id` is not in `unwanted`. Null is an id like any other.
+
+    Args:
+        unwanted: A stored table of distinct ids, so that Spark knows its size and can split the
+            rows of a hot id. It does neither for a join with an aggregate.
+    """
+    return _join_ids(docs, unwanted, "left_anti")
+
+
+def split_repeated_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` occurs once, and all others. Only ids are read to tell them apart."""
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs, docs.limit(0)
+    return without_ids(docs, repeated), _join_ids(docs, repeated, "left_semi")
+
+
+def without_repeats(docs: DataFrame, *columns: str) -> DataFrame:
+    """One of each set of rows that are equal in id, text and `columns`, with all its columns.
+
+    Only rows that share an id are grouped, so a table with unique ids shuffles no text.
+    """
+    single, repeated = split_repeated_ids(docs)
+    key = F.struct("doc_id", F.xxhash64("text"), *columns).alias("key")
+    rows = repeated.select(key, F.struct("*").alias("row"))
+    return single.union(rows.dropDuplicates(["key"]).select("row.*"))
 
 
 def roughly_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -31,3 +56,7 @@ def roughly_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
     return probed.filter(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id <=> ids.doc_id"), how)

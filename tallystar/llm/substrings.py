@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
-from tallystar.llm.documents import ids_and_texts
+from tallystar.llm.documents import ids_and_texts, split_repeated_ids
 from tallystar.llm.tasks import prepare_workers
 from tallystar.llm.words import Splitter, window_hashes
-from tallystar.session import shuffle_tasks
+from tallystar.session import materialize, shuffle_tasks
 
 # The text in one partition, and the text whose windows one shard of the sketch counts.
 PARTITION_BYTES = 3 << 20
@@ -63,8 +63,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     parts = max(ceil(size / PARTITION_BYTES), shuffle_tasks(spark))
     shards = max(ceil(size / SHARD_BYTES), shuffle_tasks(spark))
-    part = F.pmod(F.xxhash64("doc_id", "text"), parts).cast("int")
-    partitions = docs.withColumn("part", part).groupBy("part")
+    partitions = deal_documents(docs, parts).groupBy("part")
 
     sketches = partitions.applyInArrow(lambda rows: _sketch(rows, width, shards), _MESSAGES)
     estimates = sketches.groupBy("shard").applyInArrow(_merge_and_estimate, _MESSAGES)
@@ -77,6 +76,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     )
 
 
+def deal_documents(docs: DataFrame, parts: int) -> DataFrame:
+    """`doc_id`, `text` and an evenly spread `part`, even if most rows are the same."""
+    single, repeated = split_repeated_ids(docs)
+    rows = single.withColumn("lot", F.col("doc_id"))
+    if not repeated.isEmpty():
+        # The numbers are stored, so that every pass and every retry deals these rows alike.
+        rows = rows.union(materialize(repeated.withColumn("lot", F.monotonically_increasing_id())))
+    return rows.select("doc_id", "text", F.pmod(F.xxhash64("lot"), parts).cast("int").alias("part"))
+
+
 def estimate_counts(probes: np.ndarray) -> np.ndarray:
     """For each 32-bit probe, a count-min estimate of how often it occurs: never too low."""
     bits = min(max(COUNTERS_PER_WINDOW * len(probes), 1).bit_length(), 32)

@@ -13,7 +13,7 @@ VOCABULARY = [f"w{n}" for n in range(300)] + ["The", "the", "É", "é", "🧰",
 # Names that the operators use for their own columns.
 CLASHING = (
     "size row key hash part host path rule verdict copies origin text_hash blob labels lot "
-    "_piece _salt docs unwanted"
+    "_piece _salt docs unwanted ids count"
 ).split()
 ODD_TEXTS = [
     None,

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallystar.llm import substrings
-from tallystar.llm.substrings import estimate_counts, remove_repeated_passages
+from tallystar.llm.substrings import deal_documents, estimate_counts, remove_repeated_passages
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import bag
@@ -48,3 +48,11 @@ def test_the_sketch_never_underestimates_and_clears_most_single_windows():
     estimates, truth = estimate_counts(probes), counts[inverse]
     assert (estimates >= truth).all()
     assert (estimates[truth == 1] > 1).mean() < 0.03
+
+
+def test_equal_rows_are_spread_over_all_partitions_and_always_alike(spark):
+    rows = [*[(None, "no id")] * 400, *[(7, "repeated")] * 400, *((n, "") for n in range(400))]
+    dealt = deal_documents(documents(spark, rows), parts=12)
+    assert bag(dealt, "doc_id", "text") == bag(rows)
+    sizes = bag(dealt, "part")
+    assert max(sizes.values()) < 150 and sizes == bag(dealt.coalesce(1), "part")
