@@ -68,6 +68,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **criteria: int) -> Dat
     def contaminated() -> DataFrame:
         index = PositionalIndex.build(docs, scratch_folder(spark, "index"))
         report = measure_contamination(index, benchmark, **criteria)
-        return report.filter("contaminated").select("doc_id")
+        return report.filter("contaminated").select("doc_id").distinct()
 
     return without_ids(docs, settled(spark, contaminated))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.blocks import BLOCK_SHINGLES, block_pairs, family_pairs, place_in_blocks
-from tallystar.llm.documents import ids_and_texts, without_ids
+from tallystar.llm.documents import ids_and_texts, without_ids, without_repeats
 from tallystar.llm.shingles import Similarity, shared_shingles, summarize
 from tallystar.llm.signature_tree import Block, Pairs, similar_sets
 from tallystar.llm.tasks import Batches, map_batches, settled
@@ -121,11 +121,9 @@ def deduplicate(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> Da
 
     def surplus() -> DataFrame:
         groups = JaccardJoin(docs, similarity).groups()
-        return groups.filter("component_id < doc_id").select("doc_id")
+        return groups.filter("component_id < doc_id").select("doc_id").distinct()
 
-    kept = without_ids(docs, settled(docs.sparkSession, surplus))
-    rows = kept.select("doc_id", F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc_id", "hash"]).select("row.*")
+    return without_ids(without_repeats(docs), settled(docs.sparkSession, surplus))
 
 
 def _classes(documents: DataFrame) -> DataFrame:

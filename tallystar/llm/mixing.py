@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.documents import without_repeats
 from tallystar.llm.prefix_sums import with_prefix_sum
 from tallystar.llm.words import Splitter
 from tallystar.operators.lookup import Dimension, lookup
@@ -95,8 +96,9 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     key = F.struct("doc_id", "source", "text_hash").alias("key")
     taken = plan_mix(docs, recipe).filter("copies > 0")
     counts = materialize(taken.groupBy(key).agg(F.sum("copies").alias("copies")))
-    rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
-    chosen = rows.join(counts, "key").dropDuplicates(["key"])
+    distinct = without_repeats(docs, "source")
+    rows = distinct.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
+    chosen = rows.join(counts, "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
