@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
@@ -47,8 +47,7 @@ def upsert(
         raise RefusedError(f"An upsert needs key columns that the input supplies, not {list(keys)}")
     on_insert = {name: value for name, value in (defaults or {}).items() if name not in supplied}
     rows = conform(rows, table).select(*supplied).withColumns(on_insert)
-    delivery = F.lit(0) if sequence_by is None else F.col(sequence_by)
-    folded = checkpoint(_fold(rows, keys, delivery, keep_first=on_insert))
+    folded = checkpoint(_fold(rows, keys, sequence_by, keep_first=on_insert))
 
     count, repeated, unplaced = folded.agg(
         F.sum("_rows"), F.count_if("_is_repeated"), F.count_if("_is_unplaced")
@@ -83,24 +82,46 @@ def _as_written(
 
 
 def _fold(
-    rows: DataFrame, keys: Sequence[str], delivery: Column, keep_first: Collection[str]
+    rows: DataFrame, keys: Sequence[str], sequence_by: str | None, keep_first: Collection[str]
 ) -> DataFrame:
     """One row per key, with the last delivery's values and the first delivery's defaults.
 
     The row count and the faults of each key ride along, so that checking needs no extra shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    deliveries = (
-        rows.filter(has_key(keys))
-        .withColumn("_delivery", delivery)
-        .groupBy(*keys, "_delivery")
-        .agg(F.count("*").alias("_rows"), *(F.any_value(name).alias(name) for name in others))
-    )
-    folded = deliveries.groupBy(*keys).agg(
-        *((F.min_by if c in keep_first else F.max_by)(c, "_delivery").alias(c) for c in others),
-        F.sum("_rows").alias("_rows"),
-        F.bool_or(F.col("_rows") > 1).alias("_is_repeated"),
-        F.bool_or(F.isnull("_delivery")).alias("_is_unplaced"),
-    )
+    keyed = rows.filter(has_key(keys))
+    if sequence_by is None:
+        folded = _fold_one_delivery(keyed, keys)
+    else:
+        folded = _fold_deliveries(keyed, keys, sequence_by, keep_first)
     keyless = rows.filter(~has_key(keys)).withColumn("_rows", F.lit(1))
     return folded.unionByName(keyless, allowMissingColumns=True)
+
+
+def _fold_one_delivery(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        *(F.any_value(name).alias(name) for name in rows.columns if name not in keys),
+        F.count("*").alias("_rows"),
+        (F.count("*") > 1).alias("_is_repeated"),
+        F.lit(False).alias("_is_unplaced"),
+    )
+
+
+def _fold_deliveries(
+    rows: DataFrame, keys: Sequence[str], sequence_by: str, keep_first: Collection[str]
+) -> DataFrame:
+    """Sort the rows of each key, of which a sound input has one per delivery, and keep the last.
+
+    Grouping by delivery and then by key would merge hardly any rows, and a task would hold all of
+    them several times over, once in the hash table of each step.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(sequence_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = F.row_number().over(in_order)
+    tallied = rows.select(
+        *(F.first(c).over(so_far).alias(c) if c in keep_first else c for c in rows.columns),
+        count.alias("_rows"),
+        (F.dense_rank().over(in_order) < count).alias("_is_repeated"),
+        F.bool_or(F.isnull(sequence_by)).over(so_far).alias("_is_unplaced"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("_is_last"),
+    )
+    return tallied.filter("_is_last").drop("_is_last")

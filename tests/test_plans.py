@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallystar.jobs import publishing
+from tallystar.jobs import publishing, upsert
 from tallystar.models.recommendations import purchases
 from tallystar.operators.lookup import Dimension, lookup
 from tallystar.operators.merge import absent_rows
@@ -12,8 +12,8 @@ from tallystar.plans import facts as fact_plans
 from tallystar.plans.marts import MONTHLY_SALES, Mart
 from tallystar.plans.star import Star
 from tallystar.queries import ingest, marts, quality, reports
-from tallystar.schemas import FACT_SALES
-from tallystar.session import materialize
+from tallystar.schemas import FACT_SALES, Table
+from tallystar.session import checkpoint, materialize
 from tests.support import bag, batch, facts
 
 
@@ -80,6 +80,25 @@ def test_few_incoming_rows_filter_a_large_table_before_it_is_shuffled(spark, cap
     assert bag(absent) == bag([(-2,), (-1,)])
 
 
+def test_deliveries_are_folded_with_at_most_one_hash_table_a_task(
+    spark, store, capsys, monkeypatch
+):
+    stages = []
+
+    def spy(rows):
+        rows.explain()
+        stages.extend(re.split("Exchange|Range", capsys.readouterr().out))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(upsert, "checkpoint", spy)
+    table = Table("test", "sold", {"item": "bigint", "day": "bigint", "count": "bigint"})
+    lines = spark.range(100).selectExpr("id % 20 AS item", "id % 3 AS day")
+    totals = lines.groupBy("item", "day").count()
+    with store.transaction() as changes:
+        assert upsert.upsert(changes, table, totals, ["item"], sequence_by="day") == 60
+    assert max(stage.count("HashAggregate") for stage in stages) == 1
+
+
 def test_filters_reach_the_scans_through_salted_joins(spark, sample, as_if_large, capsys):
     star = Star.open(spark, sample)
     plan = plan_of(purchases(star), capsys)

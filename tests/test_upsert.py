@@ -71,6 +71,29 @@ def test_a_delivery_needs_its_place_in_the_sequence(spark, changes):
         upsert(changes, STOCK, counts(spark, ("b", 1, None)), KEYS, sequence_by="units")
 
 
+@pytest.mark.parametrize(
+    "places, reason",
+    [
+        ((1, 1, 2), "1 values .* more than once"),
+        ((3, 2, 1, 2), "1 values .* more than once"),
+        ((None, 1, None), "1 values .* more than once"),
+        ((1, None, 2), "1 values .* without units"),
+    ],
+)
+def test_a_later_delivery_hides_no_fault_of_an_earlier_one(spark, changes, places, reason):
+    rows = counts(spark, ("c", 1, 1), *(("b", 1, place) for place in places))
+    with pytest.raises(RefusedError, match=reason):
+        upsert(changes, STOCK, rows, KEYS, sequence_by="units")
+    assert bag(changes.read(STOCK)) == bag(STORED)
+
+
+def test_a_last_value_and_a_first_default_may_be_null(spark, changes):
+    rows = counts(spark, ("b", None, 2), ("b", 7, 1), ("c", 7, 2), ("c", None, 1))
+    first = {"note": F.expr("concat('first ', item)")}
+    assert upsert(changes, STOCK, rows, ["shop"], first, sequence_by="units") == 4
+    assert bag(changes.read(STOCK)) == bag([*STORED, ("b", None, 2, "first 7"), ("c", 7, 2, None)])
+
+
 def test_one_row_rewrites_one_bucket(spark, changes):
     upsert(changes, STOCK, counts(spark, *(("b", n, n) for n in range(200))), KEYS)
     before, rows = set(changes.folders_of(STOCK)), bag(changes.read(STOCK))
