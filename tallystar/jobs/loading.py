Scan staged lines and facts less often in daily_load_restart

Symptom: daily_load_restart read 8,302,401 rows to load and report on 653,036 records (the large input).
Evidence: The event log shows each load scanning the staged lines for dates and again for places, and the report scanning all facts for hot customers before shuffling them for that join.
Fix: Reduce the rows first and work from the summary: dates and places share one scan, their spans are collected once, and only the daily totals are joined with the customers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 1370 s, shuffle 1.59 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.54 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 293 -> 256 MB; at 6 GB of input CPU 5133 -> 4582 s, shuffle 15.81 -> 14.30 GB, spill 0.31 -> 0.04 GB, read 22.88 -> 15.60 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 1215 -> 914 MB; with hot keys, at 1 GB of input CPU 1430 -> 1391 s, shuffle 1.59 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 293 -> 256 MB.

@@ -106,7 +106,7 @@ def load_dimensions(changes: Transaction, delivery: Delivery) -> CalendarGrowth:
             lambda: _write_calendar(changes, delivery.spans),
             lambda: write_entity(changes, delivery.seen[CUSTOMER], CUSTOMER),
             lambda: write_entity(changes, delivery.seen[PRODUCT], PRODUCT),
-            lambda: load_geography(changes, delivery.orders),
+            lambda: load_geography(changes, delivery.places),
         ],
     )
     return CalendarGrowth(calendar, spans)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.functions.dates import in_batches
-from tallystar.plans.dimensions import date_spans, is_unusable, variants
+from tallystar.operators.frames import literal_rows
+from tallystar.plans.dimensions import date_spans, dates_and_places, is_unusable, variants
 from tallystar.schemas import CUSTOMER, LOADED_AT, PRODUCT, Entity
 from tallystar.session import checkpoint, concurrently
 
@@ -74,14 +75,15 @@ class Verdict:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Accepted order lines, with the summaries from which the dimensions are loaded.
+    """The summaries of the accepted batches from which the dimensions are loaded.
 
     Attributes:
+        places: The places that each batch names, with their regions. Repeats do no harm.
         spans: The first and last day of each batch.
         seen: The variants of each entity.
     """
 
-    orders: DataFrame
+    places: DataFrame
     spans: DataFrame
     seen: dict[Entity, DataFrame]
 
@@ -104,9 +106,11 @@ def screen_each[Given, Opened](
     return results, Verdict.reach(inputs, reasons)
 
 
-def screen_dates(orders: DataFrame) -> tuple[DataFrame, Verdict]:
-    """The date spans of all batches, and a verdict against those with unreadable dates."""
-    spans = checkpoint(date_spans(orders))
+def screen_dates(orders: DataFrame, counted: bool = False) -> tuple[DataFrame, Verdict]:
+    """The `date_spans` of all batches, and a verdict against those with unreadable dates."""
+    found = date_spans(orders, counted)
+    # One row per batch, like the verdict. Held in the plan, they are read again without a job.
+    spans = literal_rows(orders.sparkSession, found.schema.toDDL(), found.collect())
     counts = spans.select(LOADED_AT, "unreadable")
     return spans, Verdict.from_counts(counts, "order lines have unreadable dates")
 
@@ -121,14 +125,19 @@ def screen_ids(staged: DataFrame, entity: Entity) -> tuple[DataFrame, Verdict]:
 
 def screen_delivery(orders: DataFrame, customers: DataFrame) -> tuple[Delivery, Verdict]:
     """Screen both staging tables together: a batch with a fault in either is left out of both."""
-    (spans, on_dates), (people, on_customers), (products, on_products) = concurrently(
+
+    def places_and_spans() -> tuple[DataFrame, DataFrame, Verdict]:
+        dates, places = dates_and_places(orders)
+        return places, *screen_dates(dates, counted=True)
+
+    (places, spans, on_dates), (people, on_customers), (products, on_products) = concurrently(
         orders.sparkSession,
         [
-            lambda: screen_dates(orders),
+            places_and_spans,
             lambda: screen_ids(customers, CUSTOMER),
             lambda: screen_ids(orders, PRODUCT),
         ],
     )
     verdict = on_dates | on_customers | on_products
-    orders, spans, people, products = map(verdict.keep_accepted, (orders, spans, people, products))
-    return Delivery(orders, spans, {CUSTOMER: people, PRODUCT: products}), verdict
+    places, spans, people, products = map(verdict.keep_accepted, (places, spans, people, products))
+    return Delivery(places, spans, {CUSTOMER: people, PRODUCT: products}), verdict

@@ -138,10 +138,32 @@ def add_versions(dimension: DataFrame, seen: DataFrame, entity: Entity, last_key
     return stack([retired, overwrite_matches(current, closings, [entity.id]), versions])
 
 
-def date_spans(orders: DataFrame) -> DataFrame:
-    """Per batch: `first_day` ordered, `last_day` shipped and the count of `unreadable` rows."""
+def dates_and_places(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each batch's distinct dates with their `count`, and its distinct places with their region.
+
+    Both are few, so they share one scan. Products can be many and are better grouped on their own.
+    """
+    dates, place = ORDERS.date_columns, (*PLACE, "region")
+    sets = [[LOADED_AT, *dates], [LOADED_AT, *place]]
+    both = checkpoint(
+        orders.groupingSets(sets, LOADED_AT, *dates, *place).agg(
+            F.count("*").alias("count"), (F.grouping("region") == 0).alias("is_place")
+        )
+    )
+    return (
+        both.filter("NOT is_place").select(LOADED_AT, *dates, "count"),
+        both.filter("is_place").select(LOADED_AT, *place),
+    )
+
+
+def date_spans(orders: DataFrame, counted: bool = False) -> DataFrame:
+    """Per batch: `first_day` ordered, `last_day` shipped and the count of `unreadable` rows.
+
+    Args:
+        counted: The lines are grouped by batch and dates already, each group with its `count`.
+    """
     # There are few distinct dates, so it pays to group the text before reading it.
-    texts = orders.groupBy(LOADED_AT, *ORDERS.date_columns).count()
+    texts = orders if counted else orders.groupBy(LOADED_AT, *ORDERS.date_columns).count()
     unreadable = F.when(any_unreadable(ORDERS.date_columns), F.col("count")).otherwise(0)
     return texts.groupBy(LOADED_AT).agg(
         F.min(read_date("order_date")).alias("first_day"),

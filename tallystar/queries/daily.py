@@ -86,18 +86,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if drop.day == last_sound_day:
             _stop_resume_and_rerun(warehouse, drop)
     load_drops(warehouse, [drop for drop in drops if drop.day > last_sound_day], RETRY)
-    buyers = customer("customer_id", "segment", "to_date(valid_from) AS customer_since")
-    return (
-        Star(warehouse.snapshot())
-        .lines(buyers, product("product_id"))
-        .groupBy("load_date", "customer_id", "segment", "customer_since")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("order_id").alias("orders_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            total("sales").alias("total_revenue"),
-        )
-    )
+    return _sales_per_day_and_customer(Star(warehouse.snapshot()))
 
 
 def daily_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +131,24 @@ def _stop_resume_and_rerun(warehouse: Warehouse, drop: Drop) -> None:
     spark, location, prefix = warehouse.spark, warehouse.location, warehouse.prefix
     for _ in range(2):
         run_daily_load(spark, drop.folder, location, drop.loaded_at, prefix, RETRY)
+
+
+def _sales_per_day_and_customer(star: Star) -> DataFrame:
+    """For a star that keeps no history, so that a customer has one key.
+
+    Only the totals meet the customers. They have one row per day and key, so no key is hot.
+    """
+    totals = (
+        star.lines(product("product_id"))
+        .groupBy("load_date", CUSTOMER.key)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("order_id").alias("orders_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            total("sales").alias("total_revenue"),
+        )
+    )
+    buyers = customer("customer_id", "segment", "to_date(valid_from) AS customer_since")
+    return totals.join(star.dimension(buyers).rows, CUSTOMER.key).select(
+        "load_date", "customer_id", "segment", "customer_since", *totals.columns[2:]
+    )

@@ -4,11 +4,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.functions.dates import in_batches
 from tallystar.jobs import loading, rejects
 from tallystar.jobs.loading import Gate
-from tallystar.jobs.screening import Refusal
+from tallystar.jobs.screening import Refusal, screen_delivery
 from tallystar.plans import quality
 from tallystar.plans.constraints import constraint_checks
 from tallystar.plans.facts import without_reloads
@@ -259,3 +260,38 @@ def test_a_corrected_rerun_amends_the_version_that_its_batch_opened(spark, with_
     versions = with_customers.read(DIM_CUSTOMER).filter("customer_id = 'C1'")
     expected = [(7, "Retail", False), (10, "Trade", True)]
     assert bag(versions, "customer_key", "segment", "is_current") == bag(expected)
+
+
+def test_the_lines_are_read_twice_for_all_dimensions(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    orders = staged_orders(spark, {}, {}, {"city": "Deeford"}).coalesce(1)
+    customers = staged_customers(spark, ("C1", "Ann", "Retail", batch(5)))
+    delivery, _ = screen_delivery(orders.filter(counted.asNondeterministic()()), customers)
+    apply(store, loading.load_dimensions, delivery)
+    assert reads.value == 2 * 3
+
+
+def test_null_dates_and_null_places_are_not_taken_for_each_other(spark, store):
+    nowhere = dict.fromkeys(("city", "state", "country", "region"))
+    undated = {"order_date": None, "ship_date": None, "_loaded_at": batch(6)}
+    # A deliberately corrupted date, made up for the test.
+    unreadable = {"order_date": "soon", "city": "Deeford", "_loaded_at": batch(7)}
+    orders = staged_orders(spark, nowhere, nowhere, undated, unreadable, unreadable)
+    delivery, verdict = screen_delivery(orders, staged_customers(spark))
+    assert verdict.refusals == (Refusal(batch(7), "2 order lines have unreadable dates"),)
+    spans = [(date(2025, 1, 5), date(2025, 1, 1), date(2025, 1, 3)), (date(2025, 1, 6), None, None)]
+    assert bag(apply(store, loading.load_dimensions, delivery).spans) == bag(spans)
+    places = [(1, None, None), (2, "Ayton", "North")]
+    assert bag(store.read(DIM_GEOGRAPHY), "geo_key", "city", "region") == bag(places)
+
+
+def test_customers_without_order_lines_bring_no_days_or_places(spark, store):
+    customers = staged_customers(spark, ("C1", "Ann", "Retail", batch(5)))
+    assert apply(store, loading.merge_batches, staged_orders(spark), customers).ok
+    assert [store.read(t).count() for t in (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY)] == [1, 0, 0]

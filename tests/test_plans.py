@@ -11,10 +11,10 @@ from tallystar.operators.merge import absent_rows
 from tallystar.plans import facts as fact_plans
 from tallystar.plans.marts import MONTHLY_SALES, Mart
 from tallystar.plans.star import Star
-from tallystar.queries import ingest, marts, quality, reports
-from tallystar.schemas import FACT_SALES, Table
+from tallystar.queries import daily, ingest, marts, quality, reports
+from tallystar.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, Table
 from tallystar.session import checkpoint, materialize
-from tests.support import bag, batch, facts
+from tests.support import bag, batch, facts, frame, stored_customers
 
 
 def plan_of(rows, capsys):
@@ -136,3 +136,20 @@ def test_only_the_lines_of_reloaded_orders_are_compared(spark, as_if_large):
     assert bag(copies, "sale_key") == bag([(2,)])
     compared = spark.read.parquet(*copies.inputFiles())
     assert bag(compared, "_line.order_id").keys() == {("O1",)}
+
+
+def test_only_the_totals_of_a_day_are_joined_with_their_customer(spark, store, as_if_large, capsys):
+    unmatched = [{key: value} for key in ("customer_key", "product_key") for value in (None, 9)]
+    lines = [{}, {}, {"order_id": None, "product_key": 2, "sales": None}, {"_loaded_at": batch(6)}]
+    products = [{"product_key": n, "product_id": f"P{n}"} for n in (1, 2)]
+    tables = {
+        FACT_SALES: facts(spark, *lines, *unmatched),
+        DIM_CUSTOMER: stored_customers(spark, (1, "C1", "", None, True), (2, "C2", "", "", True)),
+        DIM_PRODUCT: frame(spark, DIM_PRODUCT, products),
+    }
+    report = daily._sales_per_day_and_customer(Star(store, tables))
+    plan = plan_of(report, capsys)
+    assert plan.index("Join") < plan.index("Aggregate")
+    totals = {5: (3, 1, 2, 20), 6: (1, 1, 1, 10)}
+    expected = [(batch(day).date(), "C1", None, *each) for day, each in totals.items()]
+    assert bag(report.drop("customer_since")) == bag(expected)
