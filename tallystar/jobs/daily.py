Count lines while staging, so daily_check_history reads a drop once

Symptom: daily_check_history, like every daily load, read its CSV files twice: 196 MB of input for 98 MB of files (the large input).
Evidence: In the event log, a scan of 640,850 lines that only counts them runs beside the scans that stage the same files.
Fix: Staging counts the lines as it parses them. count_lines now scans only the files that staging could not read: those that lack a column or are malformed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 830 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3123 -> 3187 s, shuffle 14.01 -> 14.01 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 13.24 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 806 -> 847 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.19 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,7 +20,7 @@ from tallystar.jobs import loading
 from tallystar.jobs.checking import CalendarGrowth
 from tallystar.jobs.loading import Gate, LoadReport
 from tallystar.jobs.screening import Verdict, screen_delivery, screen_each
-from tallystar.jobs.staging import keep_batches, stage_files
+from tallystar.jobs.staging import Staged, keep_batches, stage_files
 from tallystar.schemas import DIM_DATE, FEEDS, STAGING_ORDERS, STAGING_TABLES, Feed
 from tallystar.session import concurrently
 from tallystar.sources.csv_files import count_lines
@@ -117,15 +117,16 @@ class DailyLoad:
         files = [file for by_feed in sources.values() for file in by_feed.values()]
         with self.warehouse.transaction() as changes:
 
-            def stage(feed: Feed) -> Verdict:
+            def stage(feed: Feed) -> Staged:
                 return stage_files(changes, feed, {at: each[feed] for at, each in sources.items()})
 
             changes.marks.pop(_PROGRESS, None)
-            steps = [partial(count_lines, spark, files), *(partial(stage, feed) for feed in FEEDS)]
-            counts, *verdicts = concurrently(spark, steps)
+            staged = concurrently(spark, [partial(stage, feed) for feed in FEEDS])
+            observed = {path: n for each in staged for path, n in each.line_counts.items()}
+            counts = count_lines(spark, files, observed)
         self.report.line_counts = {file.path: n for file, n in zip(files, counts, strict=True)}
         self.report.verdict = on_presence
-        for feed, verdict in zip(FEEDS, verdicts, strict=True):
+        for feed, (verdict, _) in zip(FEEDS, staged, strict=True):
             self.report.verdict |= verdict
             if verdict.accepted:
                 self._last_staged[feed.file_name] = max(verdict.accepted).isoformat()

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import csv
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
@@ -113,12 +113,16 @@ def read_cells(
     files: Sequence[CsvFile],
     columns: Iterable[str],
     one_task_bytes: int = ONE_TASK_BYTES,
+    lines: Observation | None = None,
 ) -> DataFrame:
     """`file_id`, `fault` and the named cells of every non-blank record, as delivered.
 
     An empty cell is empty text, and the cells that a short record lacks are null. The caller must
     refuse a file that has a row with a `fault`; see `read_records`.
 
+    Args:
+        lines: Counts the lines of the files while their cells are read; see `lines_observed`.
+
     Raises:
         RefusedError: If a header lacks some of the columns.
     """
@@ -129,8 +133,11 @@ def read_cells(
         positions = ", ".join(str(header.index(name) if header else 0) for header in headers)
         return f"get(cells, array({positions or 0})[int(file_id)]) AS {name}"
 
-    records = read_records(spark, files, one_task_bytes).filter("NOT record_text <=> ''")
-    return with_cells(records).selectExpr("file_id", "fault", *map(cell, columns))
+    records = read_records(spark, files, one_task_bytes)
+    if lines is not None:
+        records = records.observe(lines, _lines_by_file(len(files)), faults_found().alias("faults"))
+    filled = records.filter("NOT record_text <=> ''")
+    return with_cells(filled).selectExpr("file_id", "fault", *map(cell, columns))
 
 
 def faults_found() -> Column:
@@ -149,11 +156,30 @@ def refuse_malformed(rows: DataFrame, files: Sequence[CsvFile]) -> None:
         raise RefusedError("; ".join(reasons.values()))
 
 
-def count_lines(spark: SparkSession, files: Sequence[CsvFile]) -> list[int]:
-    """Each file's lines without the header, blank ones included; -1 for a file of zero bytes."""
-    filled = {file_id: file for file_id, file in enumerate(files) if file.parts}
-    counts = dict(_scan(spark, filled).groupBy("file_id").count().collect()) if filled else {}
-    return [counts[n] - len(file.parts) if file.parts else -1 for n, file in enumerate(files)]
+def lines_observed(lines: Observation, files: Sequence[CsvFile]) -> dict[str, int]:
+    """The lines that `read_cells` has counted, by path, once all its rows have been read.
+
+    A malformed file is left out, since its records do not hold all of its lines.
+    """
+    found = lines.get
+    malformed = {file_id for file_id, _ in found["faults"]}
+    return {files[n].path: count for n, count in enumerate(found["lines"]) if n not in malformed}
+
+
+def count_lines(
+    spark: SparkSession, files: Sequence[CsvFile], observed: Mapping[str, int] | None = None
+) -> list[int]:
+    """Each file's lines without the header, blank ones included; -1 for a file of zero bytes.
+
+    Args:
+        observed: The `lines_observed` of files that were read already, and are not read again.
+    """
+    counts = dict(observed or {})
+    unread = {n: file for n, file in enumerate(files) if file.parts and file.path not in counts}
+    if unread:
+        for n, lines in _scan(spark, unread).groupBy("file_id").count().collect():
+            counts[files[n].path] = lines - len(files[n].parts)
+    return [counts[file.path] if file.parts else -1 for file in files]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -162,6 +188,13 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder)
 
 
+def _lines_by_file(files: int) -> Column:
+    """An aggregate over records: an array of the lines that they take up in each file."""
+    lines = r"1 + octet_length(record_text) - octet_length(replace(record_text, '\n'))"
+    sums = (f"coalesce(sum(if(file_id = {n}, {lines}, 0)), 0)" for n in range(files))
+    return F.expr(f"array({', '.join(sums)}) AS lines")
+
+
 def _scan(spark: SparkSession, files: dict[int, CsvFile], wholetext: bool = False) -> DataFrame:
     """The text of the files with its origin. The plan holds one entry per file, not per part."""
     paths = [part.path for file in files.values() for part in file.parts]

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 
 from tallystar.errors import RefusedError
 from tallystar.jobs.staging import refresh_staging
@@ -17,7 +18,14 @@ from tallystar.schemas import CUSTOMERS
 from tallystar.session import session_settings
 from tallystar.sources import archive, csv_records
 from tallystar.sources.archive import Archive
-from tallystar.sources.csv_files import ONE_TASK_BYTES, CsvFile, count_lines, read_cells, write_csv
+from tallystar.sources.csv_files import (
+    ONE_TASK_BYTES,
+    CsvFile,
+    count_lines,
+    lines_observed,
+    read_cells,
+    write_csv,
+)
 from tallystar.sources.csv_records import with_cells
 from tallystar.sources.drops import Drop, list_drops, open_sources
 from tallystar.sources.extract import Extract
@@ -88,6 +96,21 @@ def test_lines_and_records_are_counted_apart(spark, tmp_path, text, lines, recor
     assert (count_lines(spark, [source]), source.cells(COLUMNS).count()) == ([lines], records)
 
 
+@both_readers
+@pytest.mark.parametrize("cell", ["é", '"x\n\r\n🧰"'], ids=["one_line", "three_lines"])
+def test_lines_counted_on_the_way_equal_those_of_a_scan(spark, tmp_path, limit, cell):
+    bodies = [[""], ["\n"], ["\n\n"], [f"\r\n{cell}\r\n\r\n,"], [f"\n{cell}\n\n", f"\n{cell}", ""]]
+    files = []
+    for number, parts in enumerate(bodies):
+        (folder := tmp_path / str(number)).mkdir()
+        for n, body in enumerate(parts):
+            (folder / f"part-{n}").write_bytes(f"a,b,c{body}".encode())
+        files.append(CsvFile.open(spark, str(folder)))
+    lines = Observation()
+    assert len(read_cells(spark, files, COLUMNS, limit, lines).collect()) == 4
+    assert list(lines_observed(lines, files).values()) == count_lines(spark, files)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_without_line_breaks_in_cells_is_split_in_place(spark, tmp_path, line_end):
     records = [['a "b", c', "", str(n), "x", "", "more"][: n % 7] for n in range(20_000)]

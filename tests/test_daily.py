@@ -22,6 +22,7 @@ from tallystar.schemas import (
     STAGING_TABLES,
     STAR_TABLES,
 )
+from tallystar.sources import csv_files
 from tallystar.sources.archive import Archive
 from tallystar.sources.drops import Drop, list_drops
 from tallystar.warehouse import Warehouse
@@ -69,6 +70,34 @@ def test_a_drop_ends_up_in_the_marts(warehouse, tmp_path):
     assert found == bag([("Ann", 1, Decimal("30.00"))])
 
 
+def test_only_files_that_staging_cannot_read_are_scanned_for_their_lines(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    real, scanned = csv_files._scan, []
+
+    def recorded(spark, files, **options):
+        scanned.extend(file.path for file in files.values())
+        return real(spark, files, **options)
+
+    monkeypatch.setattr(csv_files, "_scan", recorded)
+    header = "customer_id,customer_name,segment\n"
+    # Made up for the test; the last two files are deliberately corrupted.
+    texts = [f'{header}C1\n\nC1\nC2,"B\nob"', "", f'{header}C1,"open\nC2\nC3\n', "id\nC1\n"]
+    for day, text in enumerate(texts, 1):
+        folder = write_drop(tmp_path / f"2025-01-0{day}", [{}, {}], customers=None)
+        Path(folder, "customers.csv").write_text(text)
+    counts = load_drops(warehouse, list_drops(spark, str(tmp_path)), AT_ONCE).line_counts
+    assert list(counts.values()) == [2, 5, 2, -1, 2, 3, 2, 1]
+    assert [scanned.count(path) for path in counts] == [1, 1, 1, 0, 1, 2, 1, 1]
+
+
+def test_a_drop_of_zero_bytes_is_loaded_and_has_no_lines(warehouse, tmp_path):
+    for name in ("orders.csv", "customers.csv"):
+        (tmp_path / name).touch()
+    report = run(warehouse, str(tmp_path), batch(5))
+    assert (report.verdict.accepted, list(report.line_counts.values())) == ({batch(5)}, [-1, -1])
+
+
 def test_broken_drops_are_reported_and_change_no_dimension_or_fact(spark, warehouse, tmp_path):
     for day, content in enumerate(BROKEN_DROPS.values(), 1):
         write_drop(tmp_path / f"2025-01-0{day}", **content)
