Read the files of export_orders_csv back only once

Symptom: export_orders_csv read 662 MB of input for 331 MB of exported files (the large input).
Evidence: The event log shows two scans that cut every part into records, the first only to look for faults. In a file just written, only a record's length can be at fault.
Fix: write_csv bounds the record lengths as it writes, and the search is skipped unless one may be too long. The remaining scan cuts records from quote to quote and fails if the file was damaged since.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 3.64 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3395 -> 2554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.87 -> 21.93 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 783 -> 588 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 3.65 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -71,5 +71,7 @@ def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged orders in the form that the loader reads, and read them back."""
     folder = f"{scratch_folder(spark, 'export')}/{ORDERS.file_name}"
-    write_csv(Extract(spark, data_dir).read(STAGING_ORDERS).select(*ORDERS.columns), folder)
-    return CsvFile.open(spark, folder).cells(ORDERS.columns).select(*typed_cells(ORDERS.columns))
+    orders = Extract(spark, data_dir).read(STAGING_ORDERS).select(*ORDERS.columns)
+    well_formed = write_csv(orders, folder)
+    exported = CsvFile.open(spark, folder, well_formed)
+    return exported.cells(ORDERS.columns).select(*typed_cells(ORDERS.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.operators.frames import literal_rows, stack
-from tallystar.sources.csv_records import RECORDS, cut_lines, cut_parts, with_cells
+from tallystar.sources.csv_records import RECORDS, cut_lines, cut_parts, may_be_too_long, with_cells
 from tallystar.sources.files import Entry, FileSystem
 
 # A part up to this size is cut into records by one task, and a larger one block by block. The
@@ -46,26 +46,31 @@ def lacking_columns(header_text: str | None, needed: Iterable[str]) -> list[str]
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A CSV file of which only the listing and the header of the first part have been read."""
+    """A CSV file of which only the listing and the header of the first part have been read.
+
+    Attributes:
+        well_formed: `write_csv` has vouched for it, so it need not be searched for faults first.
+    """
 
     spark: SparkSession
     path: str
     parts: tuple[Entry, ...]
     header_text: str | None
     line_end: str
+    well_formed: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> CsvFile:
+    def open(cls, spark: SparkSession, path: str, well_formed: bool = False) -> CsvFile:
         """Raises `RefusedError` if the file is absent."""
         files = FileSystem(spark, path)
         if not files.exists(path):
             raise RefusedError(f"Source file not found: {path}")
         parts = tuple(part for part in files.data_files(path) if part.size)
         if not parts:
-            return cls(spark, path, parts, None, "\n")
+            return cls(spark, path, parts, None, "\n", well_formed)
         line = files.first_line(parts[0].path)
         line_end = "\r\n" if line.endswith("\r\n") else "\n"
-        return cls(spark, path, parts, line.removesuffix(line_end), line_end)
+        return cls(spark, path, parts, line.removesuffix(line_end), line_end, well_formed)
 
     def require(self, columns: Iterable[str]) -> CsvFile:
         """The file itself. Raises `RefusedError`, naming them, if its header lacks columns."""
@@ -118,7 +123,8 @@ def read_cells(
     """`file_id`, `fault` and the named cells of every non-blank record, as delivered.
 
     An empty cell is empty text, and the cells that a short record lacks are null. The caller must
-    refuse a file that has a row with a `fault`; see `read_records`.
+    refuse a file that has a row with a `fault`; see `read_records`. If a `well_formed` file has
+    one, it was damaged after it was written, and reading that row's cells fails.
 
     Args:
         lines: Counts the lines of the files while their cells are read; see `lines_observed`.
@@ -137,6 +143,11 @@ def read_cells(
     if lines is not None:
         records = records.observe(lines, _lines_by_file(len(files)), faults_found().alias("faults"))
     filled = records.filter("NOT record_text <=> ''")
+    if vouched := [n for n, file in enumerate(files) if file.well_formed]:
+        # Only a row with a fault has no text. Asking for the fault would compute it once more.
+        failure = F.raise_error("A CSV file was damaged after it was written")
+        text = F.coalesce("record_text", F.when(F.col("file_id").isin(vouched), failure))
+        filled = filled.withColumn("record_text", text)
     return with_cells(filled).selectExpr("file_id", "fault", *map(cell, columns))
 
 
@@ -151,8 +162,12 @@ def fault_reasons(found: Iterable[Sequence], files: Sequence[CsvFile]) -> dict[i
 
 
 def refuse_malformed(rows: DataFrame, files: Sequence[CsvFile]) -> None:
-    """Raise a `RefusedError` that names every file of which a record or row has a `fault`."""
-    if reasons := fault_reasons(rows.agg(faults_found()).first()[0], files):
+    """Raise a `RefusedError` that names every file of which a record or row has a `fault`.
+
+    Files that are known to be `well_formed` are not searched.
+    """
+    doubtful = F.col("file_id").isin([n for n, file in enumerate(files) if not file.well_formed])
+    if reasons := fault_reasons(rows.filter(doubtful).agg(faults_found()).first()[0], files):
         raise RefusedError("; ".join(reasons.values()))
 
 
@@ -182,10 +197,18 @@ def count_lines(
     return [counts[file.path] if file.parts else -1 for file in files]
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of parts that `CsvFile` reads. Null becomes an empty cell."""
+def write_csv(rows: DataFrame, folder: str) -> bool:
+    """Write a new folder of parts that `CsvFile` reads. Null becomes an empty cell.
+
+    Returns whether the file is sure to be well formed. The writer closes its quotes and gives all
+    parts one header, so only a record's length can be at fault, and that is measured on the way.
+    """
+    written = Observation()
+    flagged = rows.withColumn("_is_long", may_be_too_long(rows.schema))
+    rows = flagged.observe(written, F.count_if("_is_long").alias("long")).drop("_is_long")
     writer = rows.write.options(**_WRITER_DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART)
     writer.csv(folder)
+    return written.get["long"] == 0
 
 
 def _lines_by_file(files: int) -> Column:

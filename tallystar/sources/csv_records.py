@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from tallystar.session import materialize
 
 RECORDS = "record_id bigint, file_id bigint, record_text string, fault string"
 # A longer record is taken for a quoting mistake. It is refused before its lines are gathered.
 MAX_RECORD_BYTES = 16 * 1024 * 1024
+# Room for any written number, or for the quotes around a text, and for the comma.
+_CELL_BYTES = 64
 
 OTHER_HEADER = "parts with different headers"
 UNCLOSED_QUOTE = "a quote that is never closed"
@@ -22,7 +25,9 @@ LONG_RECORD = "a record that is too long"
 
 _IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _CELL = f'(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+'
-_RECORD = f"{_CELL}(?:,{_CELL})*+"
+_TO_QUOTE = '(?>[^"\n]*)'
+# Cells between commas, but matched from quote to quote, which is cheaper than cell by cell.
+_RECORD = f'{_TO_QUOTE}(?:(?:(?<=^|[,\n])"{_IN_QUOTES}"|(?<!^|[,\n])"){_TO_QUOTE})*+'
 
 
 def with_cells(records: DataFrame) -> DataFrame:
@@ -39,6 +44,13 @@ def with_cells(records: DataFrame) -> DataFrame:
     return records.withColumn("cells", cells)
 
 
+def may_be_too_long(schema: StructType) -> Column:
+    """Whether a row could be over the limit once written, were its text nothing but quotes."""
+    texts = (f.name.replace("`", "``") for f in schema if not isinstance(f.dataType, NumericType))
+    sizes = (f"2L * coalesce(octet_length(string(`{name}`)), 0)" for name in texts)
+    return F.expr(" + ".join([str(_CELL_BYTES * len(schema)), *sizes])) > MAX_RECORD_BYTES
+
+
 def cut_parts(parts: DataFrame) -> DataFrame:
     """The `RECORDS` in rows of `file_id`, `header`, `crlf` and a whole part as `value`."""
     # Where no record can be matched, a quote stays open, and the rest is one faulty piece.

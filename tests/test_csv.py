@@ -9,14 +9,17 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallystar.errors import RefusedError
 from tallystar.jobs.staging import refresh_staging
 from tallystar.operators.frames import literal_rows
-from tallystar.schemas import CUSTOMERS
+from tallystar.queries import ingest
+from tallystar.schemas import CUSTOMERS, ORDERS
 from tallystar.session import session_settings
-from tallystar.sources import archive, csv_records
+from tallystar.sources import archive, csv_files, csv_records
 from tallystar.sources.archive import Archive
 from tallystar.sources.csv_files import (
     ONE_TASK_BYTES,
@@ -29,7 +32,7 @@ from tallystar.sources.csv_files import (
 from tallystar.sources.csv_records import with_cells
 from tallystar.sources.drops import Drop, list_drops, open_sources
 from tallystar.sources.extract import Extract
-from tests.support import bag, batch, csv_text, write_drop
+from tests.support import ORDER, bag, batch, csv_text, staged_orders, write_drop
 
 COLUMNS = ["a", "b", "c"]
 HEADER = ["c", "unknown", "A", "a", "b"]
@@ -209,6 +212,56 @@ def test_written_text_comes_back_unchanged_except_for_null(spark, tmp_path):
     assert sum(parts, bag([])) == expected
 
 
+def export(spark, folder, *lines):
+    staged_orders(spark, *lines).write.parquet(str(folder / "staging_orders.parquet"))
+    return ingest.export_orders_csv(spark, str(folder))
+
+
+def test_an_export_is_not_read_until_its_rows_are_wanted(spark, tmp_path, monkeypatch):
+    real, reads = csv_files._scan, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    def counting_scan(*arguments, **options):
+        return real(*arguments, **options).filter(counted.asNondeterministic()())
+
+    monkeypatch.setattr(csv_files, "_scan", counting_scan)
+    rows = export(spark, tmp_path, {})
+    assert reads.value == 0
+    assert bag(rows) == bag([ORDER.values()])
+    assert reads.value == len(rows.inputFiles())
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_export_keeps_null_repeated_and_odd_lines(spark, tmp_path, copies):
+    names = ['"', '"open', 'a,"\n', '\\"', "\r", '\0"', ",".join(ORDERS.columns)]
+    lines = [ORDER | {"order_id": name, "region": name} for name in names]
+    blank = ["" if kind == "string" else None for kind in ORDERS.columns.values()]
+    rows = export(spark, tmp_path, *[dict.fromkeys(ORDER), *lines] * copies)
+    assert bag(rows) == bag([blank, *(line.values() for line in lines)] * copies)
+
+
+def test_an_export_is_refused_only_if_a_record_is_really_too_long(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 5000)
+    assert export(spark, tmp_path / "letters", {}, {"product_name": "x" * 3000}).count() == 2
+    with pytest.raises(RefusedError, match="too long"):
+        export(spark, tmp_path / "quotes", {}, {"product_name": '"' * 3000, "region": None})
+
+
+@both_readers
+def test_a_file_that_is_damaged_after_writing_fails_when_it_is_read(spark, tmp_path, limit):
+    folder = tmp_path / "export"
+    well_formed = write_csv(literal_rows(spark, "a int, b int, c int", [(1, 2, 3)]), str(folder))
+    # A deliberately corrupted part, made up for the test.
+    (folder / "part-late.csv").write_text('a,b,c\n1,"open\n')
+    cells = CsvFile.open(spark, str(folder), well_formed).cells(COLUMNS, limit)
+    with pytest.raises(SparkRuntimeException, match="was damaged"):
+        cells.collect()
+
+
 def test_only_dated_folders_are_drops(spark, tmp_path):
     for name in ("2025-02-01", "2025-01-31", "uploading"):
         write_drop(tmp_path / name)
